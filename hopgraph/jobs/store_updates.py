@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 
 from hopgraph.operators.overlay import registry
 from hopgraph.operators.store import COPIES, audits, change_log, local, maintenance, messages, replication, summaries
-from hopgraph.scratch import materialize
 from hopgraph.sources.folders import Folder
 
 

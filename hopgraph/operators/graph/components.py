@@ -15,6 +15,8 @@ from hopgraph.scratch import counted, materialize, release
 CONTRACTION_HOPS = 3
 LABELS = ("label_a", "label_b", "label_c", "label_d")
 HOPS_PER_JOB = 6
+# Once no more than this share of the labels is changing, only those travel through a job's shuffles.
+TAIL_SHARE = 0.05
 
 
 def weak_components(edges: DataFrame) -> DataFrame:
@@ -95,28 +97,39 @@ def _smallest_labels(edges: DataFrame, phase: int) -> DataFrame:
     inner = both_ends(edges).groupBy("id").agg(F.expr("min(is_out) != max(is_out) AS is_inner")).where("is_inner")
     # Hashing one 64-bit number is one-to-one, so no two labels of a phase are equal.
     drawn = [f"xxhash64((serial * {len(LABELS)} + {i}) ^ xxhash64({phase})) AS {name}" for i, name in enumerate(LABELS)]
-    inner = materialize(inner.select("id", F.monotonically_increasing_id().alias("serial")))
-    moves, n_changed = counted(
-        both_ends(with_both_ends(edges, inner, "serial")).toDF("move_from", "move_to", "move_forward")
-    )
+    inner, n_inner = counted(inner.select("id", F.monotonically_increasing_id().alias("serial")))
+    moves = materialize(both_ends(with_both_ends(edges, inner, "serial")).toDF("move_from", "move_to", "move_forward"))
     state = inner.selectExpr("id", "explode(array(true, false)) AS forward", *drawn, "true AS changed")
-    improved = " OR ".join(f"min({name}) < min(if(moved, NULL, {name}))" for name in LABELS)
+    n_changed = 2 * n_inner
     while n_changed:
-        previous = state
+        in_tail = n_changed <= TAIL_SHARE * 2 * n_inner
+        wave = state.where("changed") if in_tail else state
         for _ in range(HOPS_PER_JOB):
-            state = (
-                state.join(moves, F.expr("id = move_from AND forward = move_forward AND changed"), "left")
+            wave = _merge_labels(
+                wave.join(moves, F.expr("id = move_from AND forward = move_forward AND changed"), "left")
                 .selectExpr("*", "explode(if(move_to IS NULL, array(false), array(false, true))) AS moved")
-                .groupBy(F.expr("if(moved, move_to, id) AS id"), "forward")
-                .agg(*(F.expr(f"min({name}) AS {name}") for name in LABELS), F.expr(f"{improved} AS changed"))
+                .withColumn("id", F.expr("if(moved, move_to, id)"))
             )
-        state, n_changed = counted(state, "changed")
+        if in_tail:
+            settled = state.withColumns({"changed": F.lit(False), "moved": F.lit(False)})
+            wave = _merge_labels(settled.union(wave.withColumn("moved", F.lit(True))))
+        previous = state
+        state, n_changed = counted(wave, "changed")
         release(previous)
     agreed = ", ".join(f"if(min({name}) = max({name}), min({name}), NULL)" for name in LABELS)
     digest = f"bit_xor(xxhash64(forward, {', '.join(LABELS)}))"
     return materialize(state.groupBy("id").agg(F.expr(f"{digest} AS learnt"), F.expr(f"coalesce({agreed}) AS label")))
 
 
+def _merge_labels(rows: DataFrame) -> DataFrame:
+    """Each vertex's smallest labels. They have `changed` if a changed row `moved` in and one is below its own."""
+    improved = " OR ".join(f"min({name}) < min(if(moved, NULL, {name}))" for name in LABELS)
+    return rows.groupBy("id", "forward").agg(
+        *(F.expr(f"min({name}) AS {name}") for name in LABELS),
+        F.expr(f"any(changed AND moved) AND coalesce({improved}, true) AS changed"),
+    )
+
+
 def _named(tagged: DataFrame) -> DataFrame:
     """Add to `(id, tag)` the smallest id and the size of each tag's group."""
     groups = tagged.groupBy("tag").agg(F.min("id").alias("component"), F.count("*").alias("n_members"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from hopgraph.functions.formatting import spaced
 from hopgraph.operators.graph.basics import distinct_edges
 from hopgraph.operators.graph.search import DEEP_HOPS
+from hopgraph.operators.skew import join_summary, pruned
 from hopgraph.scratch import counted, materialize, measured
 
 FIRST_STRIDE = 2
@@ -41,9 +42,9 @@ def first_trails(
     while n_frontier:
         in_tail = n_frontier < TAIL_SHARE * n_visited
         stride = TAIL_STRIDE if in_tail else 1 if depth else FIRST_STRIDE
-        live = visited.join(frontier.select("origin").distinct(), "origin", "semi") if in_tail else visited
+        live = pruned(visited, frontier, "origin", n_frontier) if in_tail else visited
         if unsatisfied and (n_frontier > WIDE_FRONTIER * n_origins or depth >= DEEP_HOPS):
-            frontier = frontier.join(unsatisfied(live), "origin", "semi")
+            frontier = frontier.join(materialize(unsatisfied(live).select("origin").distinct()), "origin", "semi")
 
         reached = step = _extend(frontier, edges)
         for _ in range(stride - 1):
@@ -80,7 +81,7 @@ def shortest_routes(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     edges = materialize(distinct_edges(edges).where("src != dst"))
     pairs = materialize(distinct_edges(pairs).toDF("origin", "node_id"))
-    possible = pairs.where("origin != node_id").join(edges.selectExpr("dst AS node_id").distinct(), "node_id", "semi")
+    possible = join_summary(pairs.where("origin != node_id"), edges.selectExpr("dst AS node_id").distinct(), "node_id")
     trails = first_trails(
         edges.withColumn("label", F.col("dst")),
         possible,

@@ -13,13 +13,14 @@ from hopgraph.operators.store.local import free_capacity
 from hopgraph.scratch import materialize
 
 
-def _search_from_every_node(nodes: DataFrame, max_hops: int | None = None) -> Search:
+def search_from_every_node(nodes: DataFrame, max_hops: int | None = None) -> Search:
+    """A search over the links, with every registered node as an origin."""
     return Search(materialize(peer_links(nodes)), nodes.selectExpr("node_id AS origin"), max_hops)
 
 
 def eccentricity(nodes: DataFrame) -> DataFrame:
     """`(node_id, n_reached, max_hops, mean_hops)` over the other registered nodes that each node reaches."""
-    search = _search_from_every_node(nodes)
+    search = search_from_every_node(nodes)
     rings = search.all_rings().join(nodes, "node_id", "semi").groupBy("word", "hops", "mask").count()
     return (
         search.unpack(rings)
@@ -37,7 +38,7 @@ def update_reach_impact(nodes: DataFrame, updates: DataFrame) -> DataFrame:
 
     A node's reach includes itself and unregistered ids.
     """
-    old = _search_from_every_node(nodes)
+    old = search_from_every_node(nodes)
     new = old.over(materialize(peer_links(merge_nodes(nodes, updates))))
     before, after = together(nodes.sparkSession, old.all_rings, new.all_rings)
     compared = (
@@ -65,7 +66,7 @@ def write_headroom(nodes: DataFrame, holdings: DataFrame, copies: int = COPIES)
     Returns `(node_id, n_open, free_slots, can_store, last_copy_hops)`: the reachable nodes with space,
     their free slots, and the hops to the farthest of the nearest `copies` of them (null if too few).
     """
-    search = _search_from_every_node(nodes)
+    search = search_from_every_node(nodes)
     open_nodes = materialize(free_capacity(nodes, holdings).where("has_space"))
     rings = search.all_rings().join(open_nodes, "node_id")
     return (
@@ -83,26 +84,3 @@ def write_headroom(nodes: DataFrame, holdings: DataFrame, copies: int = COPIES)
         .fillna(0, ["n_open", "free_slots"])
         .select("node_id", "n_open", "free_slots", (F.col("n_open") >= copies).alias("can_store"), "last_copy_hops")
     )
-
-
-def key_coverage(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
-    """`(node_id, keys_local, keys_within_two, keys_within_four)`: the distinct keys at most 0, 2 and 4 hops away."""
-    ranges = {"keys_local": 0, "keys_within_two": 2, "keys_within_four": 4}
-    search = _search_from_every_node(nodes, max(ranges.values()))
-    in_range = (
-        search.all_rings()
-        .groupBy("word", "node_id")
-        .agg(*(F.expr(f"bit_or(if(hops <= {hops}, mask, 0L)) AS {name}") for name, hops in ranges.items()))
-    )
-    keys = (
-        in_range.join(holdings, "node_id")
-        .groupBy("word", "entry_key")
-        .agg(*(F.bit_or(name).alias(name) for name in ranges))
-        .groupBy("word", *ranges)
-        .count()
-    )
-    return (
-        search.slots.join(keys, "word", "left")
-        .groupBy(F.col("origin").alias("node_id"))
-        .agg(*(F.expr(f"sum(if({name} & bit != 0, count, 0L)) AS {name}") for name in ranges))
-    )

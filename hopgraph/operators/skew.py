@@ -11,6 +11,7 @@ ROWS_PER_SLICE = 100_000
 MAX_SLICES = 10_000
 # Bounds the broadcast list of hubs. A key that misses the list has under 1/MAX_HUBS of the join's output.
 MAX_HUBS = 10_000
+MAX_BROADCAST_KEYS = 100_000
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
@@ -22,6 +23,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(materialize(summary), on, how)
 
 
+def pruned(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
+    """Drop the rows whose `key` is not in `wanted` before they reach a shuffle, if `wanted` is small enough.
+
+    `n_wanted` is a measured bound on its rows. Above the limit, `rows` comes back whole.
+    """
+    if n_wanted > MAX_BROADCAST_KEYS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(key)), key, "semi")
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """A many-to-many inner join in which the keys with the most output rows are salted.
 

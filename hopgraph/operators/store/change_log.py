@@ -21,7 +21,7 @@ from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import ENTRY
 from hopgraph.scratch import counted, materialize, release
 
-CHUNK_ROWS = 200_000
+CHUNK_ROWS = 100_000
 _CHUNK = ["node_id", "chunk"]
 _STEP = [*_CHUNK, "seq", "is_removal", "entry_key", "is_held", "room"]
 

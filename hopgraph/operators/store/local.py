@@ -50,9 +50,11 @@ def store_snapshot(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
 
     A node's record is as large as its store. For nodes beyond the memory of one task, use `holdings` itself.
     """
-    entries = F.sort_array(F.collect_list(F.struct("entry_key", "entry_value")))
-    stores = holdings.groupBy("node_id").agg(F.map_from_entries(entries).alias("store"))
-    return nodes.join(stores, "node_id", "left").select("node_id", F.coalesce("store", F.create_map()).alias("store"))
+    listed = holdings.groupBy("node_id").agg(F.collect_list(F.struct("entry_key", "entry_value")).alias("entries"))
+    stores = nodes.join(listed, "node_id", "left").select("node_id", F.coalesce("entries", F.array()).alias("entries"))
+    # Every map that a task builds costs as much as the largest before it, so the large ones go last.
+    smallest_first = stores.sortWithinPartitions(F.size("entries"))
+    return smallest_first.select("node_id", F.map_from_entries(F.sort_array("entries")).alias("store"))
 
 
 def upsert_with_quota(nodes: DataFrame, holdings: DataFrame, writes: DataFrame) -> Upsert:

@@ -95,7 +95,7 @@ def rebalance_holdings(nodes: DataFrame, holdings: DataFrame) -> Rebalance:
             nodes.selectExpr("node_id", "bigint(greatest(capacity, 0)) AS room").union(holdings.selectExpr("node_id", "-1"))
         )
     )
-    donors = room.where("room < 0").selectExpr("node_id AS origin")
+    donors = materialize(room.where("room < 0").join(nodes, "node_id", "semi").selectExpr("node_id AS origin"))
     vicinity = Vicinity(peer_links(nodes), donors)
     movable = materialize(holdings.selectExpr("node_id AS origin", "entry_key").join(donors, "origin", "semi"))
     held = materialize(join_summary(holdings.select(*ENTRY), movable.select("entry_key").distinct(), "entry_key", "semi"))

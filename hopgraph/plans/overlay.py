@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopgraph.functions.formatting import spaced
 from hopgraph.jobs import store_updates
 from hopgraph.operators.graph import search
-from hopgraph.operators.overlay import reach, registry
+from hopgraph.operators.overlay import coverage, reach, registry
 from hopgraph.operators.store import messages
 from hopgraph.plans.inputs import NEIGHBOUR_TEXT, REQUEST_REACH, ROOM, WINNING_UPDATES, load, output_path, reach_sql
 
@@ -132,7 +132,7 @@ FROM overlay_nodes LEFT JOIN spare ON origin = node_id GROUP BY node_id"""
 
 def key_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """How many distinct keys each node finds on itself, within two hops and within four."""
-    return reach.key_coverage(*load(spark, tables, "overlay_nodes", "holdings"))
+    return coverage.key_coverage(*load(spark, tables, "overlay_nodes", "holdings"))
 
 
 KEY_COVERAGE_SQL = f"""

@@ -10,7 +10,9 @@ SQL_DEFAULTS = {
     # Split a skewed join even when the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Graph joins emit many rows per input row, so split skew early and merge partitions late.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Skip the sorts of a join once every partition of one side is measured to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",

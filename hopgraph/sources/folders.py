@@ -35,6 +35,11 @@ class Folder:
     def exists(self) -> bool:
         return self.filesystem.exists(self.location)
 
+    def contains(self, path: str) -> bool:
+        """Whether `path` is this folder or lies anywhere inside it."""
+        outer, inner = (f"{f.filesystem.makeQualified(f.location)}".rstrip("/") for f in (self, Folder(self.spark, path)))
+        return f"{inner}/".startswith(f"{outer}/")
+
     def names(self) -> list[str]:
         """The names of the entries directly inside, in order."""
         if not self.exists():

@@ -16,15 +16,15 @@ from hopgraph.sources.tables import SCHEMAS
 
 
 class FileStream(ABC):
-    """A stream whose checkpoint and tables lie under `path`. Started again there, it goes on where it stopped."""
+    """A stream whose checkpoint and tables lie under `output`. Started again there, it goes on where it stopped."""
 
     # The kind of table that the incoming files hold, and the column that they usually arrive in order of.
     source: ClassVar[str]
     arrival_order: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.folder = Folder(spark, path)
+        self.folder = Folder(spark, output)
 
     @abstractmethod
     def sink(self, rows: DataFrame) -> DataStreamWriter:

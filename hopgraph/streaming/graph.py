@@ -22,9 +22,9 @@ class FourHopStream(TableStream):
 
     source, arrival_order = "edge_arrivals", "arrival_id"
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
-        self._index = FourHopIndex(spark, path, time_type="timestamp")
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self._index = FourHopIndex(spark, output, time_type="timestamp")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(_IS_EDGE).selectExpr("src", "dst", "seen_at AS joined_at")
@@ -51,12 +51,12 @@ class TimedWalkStream(FileStream):
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        output: str,
         within: timedelta = timedelta(hours=1),
         lateness: str | None = None,
         slices: int = 1,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, output)
         self._within, self._lateness, self._slices = within, lateness, slices
 
     def sink(self, rows: DataFrame) -> DataStreamWriter:
@@ -105,8 +105,8 @@ class VertexCountStream(TableStream):
     source, arrival_order = "edge_arrivals", "arrival_id"
     _ITEM = ["is_edge", "src", "dst"]
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         self._first_seen = self.table("first_seen", "is_edge boolean, src bigint, dst bigint, seen_date date", self._ITEM)
         self._days = self.table(
             "days", "seen_date date, new_vertices bigint, new_edges bigint, n_vertices bigint, n_edges bigint", ["seen_date"]

@@ -23,8 +23,8 @@ class NodeRegistryStream(TableStream):
 
     source, arrival_order = "node_updates", "update_id"
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
         schema = "node_id string, update_id bigint, capacity int, neighbours array<string>, n_updates bigint"
         self._nodes = self.table("nodes", schema, ["node_id"])
 
@@ -59,8 +59,8 @@ class ReadHitRateStream(TableStream):
         "total_hops": "coalesce(hops * count, 0)",
     }
 
-    def __init__(self, spark: SparkSession, path: str, nodes: DataFrame, holdings: DataFrame, lateness: str | None = None):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame, lateness: str | None = None):
+        super().__init__(spark, output)
         self._lateness = lateness
         self._links = materialize(registry.peer_links(nodes))
         self._index = CopyIndex(holdings.select(*ENTRY))
@@ -95,8 +95,8 @@ class LossAlertStream(TableStream):
 
     source, arrival_order = "node_losses", "incident_id"
 
-    def __init__(self, spark: SparkSession, path: str, holdings: DataFrame):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, output: str, holdings: DataFrame):
+        super().__init__(spark, output)
         self._copies = holdings.select(*ENTRY)
         self._lost_nodes = self.table("lost_nodes", "node_id string, lost_at timestamp", ["node_id"])
         schema = "entry_key string, copies_lost bigint, copies_left bigint, last_holder string, alert_at timestamp"

@@ -26,8 +26,8 @@ class WriteStream(TableStream):
 
     source, arrival_order = "requests", "seq"
 
-    def __init__(self, spark: SparkSession, path: str, nodes: DataFrame, holdings: DataFrame):
-        super().__init__(spark, path)
+    def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame):
+        super().__init__(spark, output)
         self._holdings = self.table("holdings", "node_id string, entry_key string, entry_value string, last_seq bigint", ENTRY)
         self._room = self.table("room", "node_id string, free bigint", ["node_id"])
         self._applied = self.table("applied", "message_type string, seq bigint", ["message_type"])
@@ -76,8 +76,8 @@ class QuotaUpsertStream(WriteStream):
 class ReplicatedStoreStream(WriteStream):
     """Places each write on the nearest `copies` nodes that can take it, and logs the `responses`."""
 
-    def __init__(self, spark: SparkSession, path: str, nodes: DataFrame, holdings: DataFrame, copies: int = COPIES):
-        super().__init__(spark, path, nodes, holdings)
+    def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame, copies: int = COPIES):
+        super().__init__(spark, output, nodes, holdings)
         self._links = peer_links(nodes)
         self._copies = copies
 

@@ -7,6 +7,9 @@ from functools import cached_property
 
 import duckdb
 import pandas as pd
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from hopgraph.sources.tables import SCHEMAS
 from tests import brute_force
@@ -15,6 +18,12 @@ WRITES = "seq bigint, origin string, entry_key string, entry_value string"
 READS = "seq bigint, origin string, entry_key string"
 
 
+def arrow_table(rows, schema):
+    """An Arrow table of tuples. Naive timestamps are taken as UTC."""
+    schema = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+
+
 def tuples(table):
     """The rows of a DataFrame or Arrow table, with timestamps as naive UTC."""
     table = table.toArrow() if hasattr(table, "toArrow") else table
