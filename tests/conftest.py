@@ -44,6 +44,12 @@ def frame(spark):
     return make
 
 
+@pytest.fixture(scope="session")
+def graph(frame):
+    """Makes an edge table from `(src, dst)` tuples."""
+    return lambda edges: frame(edges, "graph_edges")
+
+
 @pytest.fixture
 def settings(spark):
     """Changes SQL settings for one test."""

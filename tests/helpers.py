@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import datetime
 from functools import cached_property
+from unittest import mock
 
 import duckdb
 import pandas as pd
@@ -11,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from hopgraph.sources.folders import Folder
 from hopgraph.sources.tables import SCHEMAS
 from tests import brute_force
 
@@ -56,6 +58,22 @@ def _close(row, other):
     )
 
 
+def ring(size):
+    return [(vertex, (vertex + 1) % size) for vertex in range(size)]
+
+
+def failing_once(path_part):
+    """A context in which the first write to a table whose path contains `path_part` fails."""
+    write_table, failures = Folder.write_table, [OSError("made-up disk failure")]
+
+    def write(folder, df):
+        if path_part in folder.path and failures:
+            raise failures.pop()
+        return write_table(folder, df)
+
+    return mock.patch.object(Folder, "write_table", write)
+
+
 def area_under_roc(positive_scores, negative_scores):
     ranks = pd.Series([*positive_scores, *negative_scores]).rank()
     n = len(positive_scores)

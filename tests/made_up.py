@@ -10,8 +10,8 @@ from tests.helpers import arrow_table
 
 START = datetime(2025, 3, 3)
 ODD_VERTICES = [0, -1, 2**63 - 1, -(2**63), 2**40]
-ODD_NODES = ["N0", "nö", "nö", "n￿", "n\U0001f600", "o'neil"]
-ODD_KEYS = ["", " ", "K0", "k0 ", "k\n", "k-", "k￿", "k\U0001f600", "k" * 300]
+ODD_NODES = ["N0", "n\xf6", "no\N{COMBINING DIAERESIS}", "n\N{FULLWIDTH TILDE}", "n\N{GRINNING FACE}", "o'neil"]
+ODD_KEYS = ["", " ", "K0", "k0 ", "k\n", "k-", "k\N{FULLWIDTH TILDE}", "k\N{GRINNING FACE}", "k" * 300]
 ODD_VALUES = ["", " ", "a\nb", "v, w", ">", "v" * 5000]
 ODD_PAYLOADS = [None, "", "a", "a->", "->", "a->->", "a->b->c", "a->->c", "->v", "k--->>v"]
 ODD_EDGE_LINES = [None, "", " \t", "src,dst", "1,", "1;2", "1.5,2", f"{2**63},1", ' "1",2', '" 1 ","+02",x', " 3 , -1 ,,"]
