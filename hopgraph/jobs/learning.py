@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from hopgraph.models import link_prediction, write_demand
 from hopgraph.operators.store import messages
-from hopgraph.scratch import materialize
+from hopgraph.scratch import materialize, scope
 from hopgraph.sources.folders import Folder
 
 
+@scope()
 def predict_links(edges: DataFrame, pairs: DataFrame, arrivals: DataFrame, cut: datetime, output: str) -> DataFrame:
     """Learn which pairs arrived as edges before the cut, and write `scores` for those that had not.
 
@@ -29,6 +30,7 @@ def predict_links(edges: DataFrame, pairs: DataFrame, arrivals: DataFrame, cut:
     return (folder / "scores").write_table(scored.select("src", "dst", "score"))
 
 
+@scope()
 def forecast_writes(
     nodes: DataFrame, requests: DataFrame, target_week: datetime, output: str, history_weeks: int = write_demand.HISTORY_WEEKS
 ) -> DataFrame:

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame
 
 from hopgraph.operators.overlay import registry
 from hopgraph.operators.store import COPIES, audits, change_log, local, maintenance, messages, replication, summaries
+from hopgraph.scratch import scope
 from hopgraph.sources.folders import Folder
 
 
+@scope()
 def merge_registry(nodes: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Upsert registrations into the registry `nodes`, with invalid ones in `quarantine`.
 
@@ -20,6 +22,7 @@ def merge_registry(nodes: DataFrame, updates: DataFrame, output: str) -> DataFra
     return merged
 
 
+@scope()
 def replace_nodes(nodes: DataFrame, updates: DataFrame, holdings: DataFrame, output: str) -> DataFrame:
     """Register nodes afresh, which empties their stores, and write the new `nodes` and `holdings`.
 
@@ -33,6 +36,7 @@ def replace_nodes(nodes: DataFrame, updates: DataFrame, holdings: DataFrame, out
     return affected_keys
 
 
+@scope()
 def upsert_locally(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Apply writes at their own nodes, within capacity, and write the new `holdings` and the `outcomes`.
 
@@ -47,6 +51,7 @@ def upsert_locally(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, o
     return outcomes
 
 
+@scope()
 def delete_keys(holdings: DataFrame, removals: DataFrame, output: str) -> DataFrame:
     """Remove entries, and write the remaining `holdings` and the `outcomes`.
 
@@ -56,6 +61,7 @@ def delete_keys(holdings: DataFrame, removals: DataFrame, output: str) -> DataFr
     return outcomes
 
 
+@scope()
 def apply_change_log(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, removals: DataFrame, output: str) -> DataFrame:
     """Apply local writes and removals in order, and write the new `holdings` and the `refused` writes.
 
@@ -68,6 +74,7 @@ def apply_change_log(nodes: DataFrame, holdings: DataFrame, requests: DataFrame,
     return new_holdings
 
 
+@scope()
 def replicate(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, output: str, copies: int = COPIES) -> DataFrame:
     """Place each write on its nearest nodes, and write the `placements` and the new `holdings`.
 
@@ -82,6 +89,7 @@ def replicate(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, output
     return placements
 
 
+@scope()
 def repair(nodes: DataFrame, holdings: DataFrame, losses: DataFrame, output: str, copies: int = COPIES) -> DataFrame:
     """Restore the copies that node losses destroyed, and write `new_copies`, `holdings` and `shortfalls`.
 
@@ -92,6 +100,7 @@ def repair(nodes: DataFrame, holdings: DataFrame, losses: DataFrame, output: str
     return new_copies
 
 
+@scope()
 def reconcile(holdings: DataFrame, output: str) -> DataFrame:
     """Give all copies of a key its most common value, and write the `corrections` and the new `holdings`.
 
@@ -103,6 +112,7 @@ def reconcile(holdings: DataFrame, output: str) -> DataFrame:
     return corrections
 
 
+@scope()
 def rebalance(nodes: DataFrame, holdings: DataFrame, output: str) -> DataFrame:
     """Move entries off nodes over capacity, and write the `moves`, the new `holdings` and the nodes left `overfull`.
 
@@ -112,11 +122,13 @@ def rebalance(nodes: DataFrame, holdings: DataFrame, output: str) -> DataFrame:
     return moves
 
 
+@scope()
 def snapshot_stores(nodes: DataFrame, holdings: DataFrame, output: str) -> DataFrame:
     """Write `stores`, with one key-to-value map per node, and return it."""
     return (Folder(nodes.sparkSession, output) / "stores").write_table(local.store_snapshot(nodes, holdings))
 
 
+@scope()
 def screen_reads(holdings: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Write a `key_filter` of the stored keys, and screen the keys of all reads against it.
 

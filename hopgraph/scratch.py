@@ -22,6 +22,12 @@ from hopgraph.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# A row group is the smallest piece that a task can read, and rows of ids are so small that it needs a cap.
+_WRITE_OPTIONS = {
+    "parquet.block.row.count.limit": "100000",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
+
 _lock = threading.Lock()
 _application_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
@@ -57,7 +63,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     if df in _table_folders and spark is df.sparkSession:
         return df.select("*")
     path = new_path(spark)
-    df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    df.write.options(**_WRITE_OPTIONS).parquet(path)
     table = spark.read.schema(df.schema).parquet(path)
     _table_folders[table] = Folder(spark, path)
     if (scoped := _scope.get()) is not None:
@@ -87,7 +93,7 @@ def release(*tables: DataFrame) -> None:
 
 @contextmanager
 def scope() -> Iterator[None]:
-    """Release, at the end of the block, every table that was materialized inside it."""
+    """Release, at the end of a block or decorated function, every table that was materialized inside it."""
     tables: list[DataFrame] = []
     token = _scope.set(tables)
     try:

@@ -15,9 +15,11 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Skip the sorts of a join once every partition of one side is measured to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Id columns compress well; without this, tables look small enough to broadcast when they are not.
     "spark.sql.sources.fileCompressionFactor": "6",
+    # For the same reason, small files hold many rows and should be dealt to tasks by their real size.
+    "spark.sql.files.openCostInBytes": "256k",
     # Iterative plans repeat one step many times: compile it once, and do not infer filters through it.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",

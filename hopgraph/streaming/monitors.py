@@ -10,7 +10,8 @@ from hopgraph.functions.time import hour_start
 from hopgraph.operators.overlay import registry
 from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import ENTRY, messages
-from hopgraph.operators.store.lookup import CopyIndex, nearest_holders
+from hopgraph.operators.store.copy_index import CopyIndex
+from hopgraph.operators.store.lookup import nearest_holders
 from hopgraph.scratch import materialize
 from hopgraph.streaming.base import TableStream
 
