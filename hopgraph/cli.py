@@ -55,7 +55,10 @@ TABLE_PARAMETERS = {
     "requests": "requests",
     "removals": "key_removals",
 }
-FILE_PARAMETERS = {"edge_files": "headerless CSV files of src,dst", "overlay_files": "text files of id capacity neighbour ..."}
+FILE_PARAMETERS = {
+    "edge_files": "headerless CSV files of src,dst",
+    "overlay_files": "text files of id capacity neighbour ...",
+}
 
 
 def instant(text: str) -> datetime:
@@ -92,7 +95,8 @@ def _add_commands(parser: argparse.ArgumentParser, targets: dict[str, Callable])
     commands = parser.add_subparsers(required=True, metavar="NAME")
     for name, target in targets.items():
         description = inspect.getdoc(target)
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        summary = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(target=target)
         for parameter in inspect.signature(target).parameters.values():
             if parameter.name != "spark":

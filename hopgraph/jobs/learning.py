@@ -26,20 +26,26 @@ def predict_links(edges: DataFrame, pairs: DataFrame, arrivals: DataFrame, cut:
     came_early = F.coalesce(F.col("seen_at") < F.lit(cut), F.lit(False))
     model = _saved(link_prediction.fit(candidates.withColumn("label", came_early)), folder)
     scored = link_prediction.score(model, candidates.where(~came_early))
-    (folder / "report").write_report(**link_prediction.ranking_quality(scored.withColumn("label", F.isnotnull("seen_at"))))
+    quality = link_prediction.ranking_quality(scored.withColumn("label", F.isnotnull("seen_at")))
+    (folder / "report").write_report(**quality)
     return (folder / "scores").write_table(scored.select("src", "dst", "score"))
 
 
 @scope()
 def forecast_writes(
-    nodes: DataFrame, requests: DataFrame, target_week: datetime, output: str, history_weeks: int = write_demand.HISTORY_WEEKS
+    nodes: DataFrame,
+    requests: DataFrame,
+    target_week: datetime,
+    output: str,
+    history_weeks: int = write_demand.HISTORY_WEEKS,
 ) -> DataFrame:
     """Write `forecasts` of each node's writes in the seven days from the start of the target week.
 
     Writes from then on are used only for the `report`. Returns `(node_id, forecast)`.
     """
     folder = Folder(nodes.sparkSession, output)
-    counts = materialize(write_demand.weekly_counts(nodes, messages.writes(requests, "sent_at"), target_week, history_weeks))
+    writes = messages.writes(requests, "sent_at")
+    counts = materialize(write_demand.weekly_counts(nodes, writes, target_week, history_weeks))
     forecasts = write_demand.forecast(_saved(write_demand.fit(counts), folder), counts)
     (folder / "report").write_report(**write_demand.errors(forecasts))
     return (folder / "forecasts").write_table(forecasts.select("node_id", "forecast"))

@@ -62,7 +62,9 @@ def delete_keys(holdings: DataFrame, removals: DataFrame, output: str) -> DataFr
 
 
 @scope()
-def apply_change_log(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, removals: DataFrame, output: str) -> DataFrame:
+def apply_change_log(
+    nodes: DataFrame, holdings: DataFrame, requests: DataFrame, removals: DataFrame, output: str
+) -> DataFrame:
     """Apply local writes and removals in order, and write the new `holdings` and the `refused` writes.
 
     Returns the holdings.
@@ -75,7 +77,9 @@ def apply_change_log(nodes: DataFrame, holdings: DataFrame, requests: DataFrame,
 
 
 @scope()
-def replicate(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, output: str, copies: int = COPIES) -> DataFrame:
+def replicate(
+    nodes: DataFrame, holdings: DataFrame, requests: DataFrame, output: str, copies: int = COPIES
+) -> DataFrame:
     """Place each write on its nearest nodes, and write the `placements` and the new `holdings`.
 
     Returns the placements.
@@ -108,7 +112,8 @@ def reconcile(holdings: DataFrame, output: str) -> DataFrame:
     """
     folder = Folder(holdings.sparkSession, output)
     corrections = (folder / "corrections").write_table(maintenance.reconcile_copies(holdings))
-    folder.write_tables(holdings=local.apply_changes(holdings, corrections.withColumnRenamed("new_value", "entry_value")))
+    changes = corrections.withColumnRenamed("new_value", "entry_value")
+    folder.write_tables(holdings=local.apply_changes(holdings, changes))
     return corrections
 
 
@@ -118,7 +123,8 @@ def rebalance(nodes: DataFrame, holdings: DataFrame, output: str) -> DataFrame:
 
     Returns the moves.
     """
-    moves, *_ = Folder(nodes.sparkSession, output).write_tables(**maintenance.rebalance_holdings(nodes, holdings)._asdict())
+    plan = maintenance.rebalance_holdings(nodes, holdings)
+    moves, *_ = Folder(nodes.sparkSession, output).write_tables(**plan._asdict())
     return moves
 
 

@@ -44,8 +44,6 @@ def _unit(vectors: DataFrame) -> DataFrame:
 
 def pair_similarity(embeddings: DataFrame, pairs: DataFrame) -> DataFrame:
     """`(src, dst, similarity)`: the cosine, from -1 to 1, for each distinct pair of embedded vertices."""
-    return with_both_ends(distinct_edges(pairs), materialize(embeddings), "embedding").selectExpr(
-        "src",
-        "dst",
-        "aggregate(zip_with(src_embedding, dst_embedding, (a, b) -> a * b), 0D, (total, term) -> total + term) AS similarity",
-    )
+    vectors = with_both_ends(distinct_edges(pairs), materialize(embeddings), "embedding")
+    terms = F.zip_with("src_embedding", "dst_embedding", lambda a, b: a * b)
+    return vectors.select("src", "dst", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b).alias("similarity"))

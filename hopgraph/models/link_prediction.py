@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.operators.graph.basics import both_ends, distinct_edges, whole_edges
+from hopgraph.operators.graph.basics import adjacent_pairs, distinct_edges
 from hopgraph.operators.skew import meet
 from hopgraph.scratch import materialize
 
@@ -27,19 +27,18 @@ REGULARISATION = 0.01
 
 def candidate_features(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """`(src, dst, <FEATURES>)` for the distinct `pairs` that are not edges. Counts are on a log scale."""
-    adjacent = materialize(
-        both_ends(whole_edges(edges))
-        .groupBy("id", "other")
-        .agg(F.expr("any(is_out) AS leads_out"), F.expr("any(NOT is_out) AS leads_in"))
+    adjacent = materialize(adjacent_pairs(edges))
+    degrees = materialize(
+        adjacent.groupBy("id").agg(F.count_if("forth").alias("out_degree"), F.count_if("back").alias("in_degree"))
     )
-    degrees = materialize(adjacent.groupBy("id").agg(F.count_if("leads_out"), F.count_if("leads_in")).toDF("id", "out", "in"))
     candidates = materialize(
         distinct_edges(pairs)
         .join(adjacent.toDF("src", "dst", "is_edge", "edge_back"), ["src", "dst"], "left")
         .where("is_edge IS NOT TRUE")
         .selectExpr("src", "dst", "int(edge_back) AS edge_back", "int(src = dst) AS is_loop")
     )
-    from_src, to_dst = adjacent.toDF("src", "via", "src_out", "src_in"), adjacent.toDF("dst", "via", "dst_out", "dst_in")
+    from_src = adjacent.toDF("src", "via", "src_out", "src_in")
+    to_dst = adjacent.toDF("dst", "via", "dst_out", "dst_in")
     walks = (
         meet(candidates.where("src != dst").select("src", "dst"), from_src, to_dst)
         .groupBy("src", "dst")
@@ -70,6 +69,8 @@ def score(model: PipelineModel, candidates: DataFrame) -> DataFrame:
 def ranking_quality(scored: DataFrame) -> dict[str, float | None]:
     """The class sizes of rows with `score` and a boolean `label`, and the area under their ROC curve."""
     n_positive, n_negative = scored.selectExpr("count_if(label)", "count_if(NOT label)").first()
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    area = evaluator.evaluate(scored.selectExpr("score", "double(label) AS label")) if n_positive and n_negative else None
+    area = None
+    if n_positive and n_negative:
+        evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
+        area = evaluator.evaluate(scored.selectExpr("score", "double(label) AS label"))
     return {"n_positive": n_positive, "n_negative": n_negative, "area_under_roc": area}

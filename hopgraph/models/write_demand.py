@@ -17,7 +17,9 @@ HISTORY_WEEKS = 3
 FEATURES = ["level", "swing"]
 
 
-def weekly_counts(nodes: DataFrame, writes: DataFrame, target_week: datetime, history_weeks: int = HISTORY_WEEKS) -> DataFrame:
+def weekly_counts(
+    nodes: DataFrame, writes: DataFrame, target_week: datetime, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
     """`(node_id, history, actual)` for each node, from `writes(origin, sent_at)`.
 
     `history` counts its writes in each week before the one that starts at `target_week`, latest first, and
@@ -25,7 +27,8 @@ def weekly_counts(nodes: DataFrame, writes: DataFrame, target_week: datetime, hi
     """
     if history_weeks < 2:
         raise ValueError("history_weeks must be at least 2")
-    dated = writes.select(F.col("origin").alias("node_id"), period_number(F.col("sent_at"), WEEK, target_week).alias("week"))
+    week = period_number(F.col("sent_at"), WEEK, start=target_week)
+    dated = writes.select(F.col("origin").alias("node_id"), week.alias("week"))
     history = F.array(*(F.count_if(F.col("week") == -back) for back in range(1, history_weeks + 1)))
     counts = dated.groupBy("node_id").agg(history.alias("history"), F.expr("count_if(week = 0) AS actual"))
     return nodes.join(counts, "node_id", "left").selectExpr(
@@ -49,7 +52,10 @@ def fit(counts: DataFrame) -> PipelineModel:
     examples = _with_features(earlier).selectExpr("label", *FEATURES, "1 / (1 + level) AS weight")
     # Three light examples of "the level persists" keep the fit defined when there is little or no history.
     prior = counts.sparkSession.sql("VALUES (0D, 0D, 0D, 0.1D), (1D, 1D, 0D, 0.1D), (1D, 1D, 1D, 0.1D)")
-    stages = [VectorAssembler(inputCols=FEATURES, outputCol="features"), LinearRegression(weightCol="weight", solver="normal")]
+    stages = [
+        VectorAssembler(inputCols=FEATURES, outputCol="features"),
+        LinearRegression(weightCol="weight", solver="normal"),
+    ]
     return Pipeline(stages=stages).fit(examples.union(prior))
 
 

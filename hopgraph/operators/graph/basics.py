@@ -25,6 +25,12 @@ def both_ends(edges: DataFrame) -> DataFrame:
     )
 
 
+def adjacent_pairs(edges: DataFrame) -> DataFrame:
+    """`(id, other, forth, back)`: the pairs with an edge either way, in both orders, and which of the edges exist."""
+    pairs = both_ends(whole_edges(edges)).groupBy("id", "other")
+    return pairs.agg(F.expr("any(is_out) AS forth"), F.expr("any(NOT is_out) AS back"))
+
+
 def vertices(edges: DataFrame) -> DataFrame:
     """`(id)`: the distinct ends of the edges."""
     return whole_edges(edges).selectExpr("explode(array(src, dst)) AS id").distinct()

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.operators.graph.basics import both_ends, whole_edges, with_both_ends
+from hopgraph.operators.graph.basics import adjacent_pairs, with_both_ends
 from hopgraph.operators.skew import fan_out_join
 from hopgraph.scratch import materialize
 
@@ -57,7 +57,9 @@ def short_cycle_counts(edges: DataFrame) -> DataFrame:
         .where("threes + fours > 0")
     )
 
-    mutual = adjacent.where("forth AND back").selectExpr("src AS id", "1L AS rings_two", "0L AS rings_three", "0L AS rings_four")
+    mutual = adjacent.where("forth AND back").selectExpr(
+        "src AS id", "1L AS rings_two", "0L AS rings_three", "0L AS rings_four"
+    )
     at_ends = spans.selectExpr("explode(array(top, far))", "0L", "threes", "fours")
     at_vias = wedges.join(spans, ["top", "far"]).selectExpr(
         "via", "0L", "away * edge_home", "away * (n_home - home) + home * (n_away - away)"
@@ -73,11 +75,7 @@ def _adjacency(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     A pair has `forth` and `back` for the directions in which it is an edge, the degrees of its ends, and
     `descends` if `src` is above `dst` by degree and then id.
     """
-    pairs = materialize(
-        both_ends(whole_edges(edges).where("src != dst"))
-        .groupBy(F.col("id").alias("src"), F.col("other").alias("dst"))
-        .agg(F.expr("any(is_out) AS forth"), F.expr("any(NOT is_out) AS back"))
-    )
+    pairs = materialize(adjacent_pairs(edges.where("src != dst")).toDF("src", "dst", "forth", "back"))
     degrees = materialize(pairs.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree")))
     descends = F.expr("src_degree > dst_degree OR src_degree = dst_degree AND src > dst")
     return materialize(with_both_ends(pairs, degrees, "degree").withColumn("descends", descends)), degrees

@@ -43,7 +43,8 @@ def approx_graph_size(edges: DataFrame) -> DataFrame:
     two = materialize(_one_further(one, edges))
     four = _one_further(_one_further(two, edges), edges)
     figures = {"n_vertices": ends, "n_edges": one, "n_two_hop": two, "n_four_hop": four}
-    parts = (df.selectExpr(f"'{name}' AS figure", "hll_sketch_estimate(sketch) AS size") for name, df in figures.items())
+    size = F.hll_sketch_estimate("sketch").alias("size")
+    parts = (sketches.select(F.lit(name).alias("figure"), size) for name, sketches in figures.items())
     totals = (F.expr(f"sum(if(figure = '{name}', size, 0L)) AS {name}") for name in figures)
     return reduce(DataFrame.union, parts).agg(*totals)
 

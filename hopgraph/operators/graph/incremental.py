@@ -29,7 +29,8 @@ def walks_through(changed: DataFrame, known: DataFrame) -> DataFrame:
         return _timed_walks(changed, changed.unionByName(materialize(following)))
 
     def behind() -> DataFrame:
-        return _timed_walks(materialize(known.join(changed.selectExpr("src AS dst").distinct(), "dst", "semi")), changed)
+        preceding = known.join(changed.selectExpr("src AS dst").distinct(), "dst", "semi")
+        return _timed_walks(materialize(preceding), changed)
 
     return DataFrame.union(*together(changed.sparkSession, ahead, behind))
 

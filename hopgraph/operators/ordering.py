@@ -1,6 +1,6 @@
-"""Ranks and as-of lookups that never sort a whole group in one task.
+"""Ranks and as-of lookups that never sort a large group in one task.
 
-A window partitioned by a key sends all of that key's rows to one task. Here the rows are first cut
+A window partitioned by a key sends all of that key's rows to one task. Here large groups are first cut
 into blocks, which are consecutive ranges of the sort order of about one partition each. Windows then
 run inside a block, and only one summary row per group and block is carried between blocks.
 """
@@ -9,10 +9,27 @@ from __future__ import annotations
 
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from hopgraph.scratch import materialize
+from hopgraph.scratch import counted, materialize
+
+# A group with more rows than this is not given to a single task.
+LARGE_GROUP = 50_000
+
+
+def split_by_size(df: DataFrame, *group: str, bound: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary groups, and those of the large groups if there are any.
+
+    The groups are counted, unless the caller knows a small enough `bound` on their size.
+    """
+    if bound is None or bound > LARGE_GROUP:
+        df, bound = counted(df)
+    if bound > LARGE_GROUP:
+        large, n_large = counted(df.groupBy(*group).count().where(F.col("count") > LARGE_GROUP))
+        if n_large:
+            return tuple(df.join(large, list(group), how).select(df.columns) for how in ("anti", "semi"))
+    return df, None
 
 
 def in_blocks(df: DataFrame, *order: str) -> DataFrame:
@@ -20,28 +37,42 @@ def in_blocks(df: DataFrame, *order: str) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def rank_in_blocks(blocked: DataFrame, group: str, *order: str) -> DataFrame:
-    """Add `rank`, from 1 within `group` by `order`, and `group_size`, to rows whose `block` follows `order`."""
-    by_group = Window.partitionBy(group).orderBy("block")
-    whole_group = by_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def ranked(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """Add `rank`, from 1 within the non-null `group` by `order`, and `group_size`."""
+    ordinary, large = split_by_size(df, group)
+    in_order = Window.partitionBy(group).orderBy(*order)
+    ordinary = ordinary.select(
+        "*",
+        F.row_number().over(in_order).cast("bigint").alias("rank"),
+        F.count("*").over(_whole(in_order)).alias("group_size"),
+    )
+    return ordinary if large is None else ordinary.unionByName(ranked_in_blocks(large, group, *order))
+
+
+def ranked_in_blocks(df: DataFrame, group: str, *order: str) -> DataFrame:
+    """`ranked` for groups that are known to be large."""
+    blocked = in_blocks(df, group, *order)
+    by_block = Window.partitionBy(group).orderBy("block")
     offsets = (
         blocked.groupBy(group, "block")
         .count()
         .select(
             group,
             "block",
-            (F.sum("count").over(by_group) - F.col("count")).alias("n_before"),
-            F.sum("count").over(whole_group).alias("group_size"),
+            (F.sum("count").over(by_block) - F.col("count")).alias("n_before"),
+            F.sum("count").over(_whole(by_block)).alias("group_size"),
         )
     )
-    rank_in_block = F.row_number().over(Window.partitionBy(group, "block").orderBy(*order))
-    ranked = blocked.withColumn("rank", rank_in_block).join(offsets, [group, "block"])
-    return ranked.withColumn("rank", F.col("rank") + F.col("n_before")).drop("n_before", "block")
+    return (
+        blocked.withColumn("rank", F.row_number().over(Window.partitionBy(group, "block").orderBy(*order)))
+        .join(offsets, [group, "block"])
+        .withColumn("rank", F.col("rank") + F.col("n_before"))
+        .drop("n_before", "block")
+    )
 
 
-def ranked(df: DataFrame, group: str, *order: str) -> DataFrame:
-    """Add `rank`, from 1 within the non-null `group` by `order`, and `group_size`."""
-    return rank_in_blocks(in_blocks(df, group, *order), group, *order)
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def numbered(df: DataFrame, name: str, *order: str) -> DataFrame:

@@ -40,7 +40,8 @@ def key_coverage(nodes: DataFrame, holdings: DataFrame, depot_cost: int = DEPOT_
         depot_keys = materialize(holdings.where(is_depot).groupBy("entry_key").agg(F.bit_or(depot_bit).alias("depots")))
         entries = holdings.where(~is_depot).select(*ENTRY).join(depot_keys, "entry_key", "left").fillna(0, ["depots"])
         touched = (F.bit_or(F.when(_has_bit(name), depot_bit).otherwise(0)).alias(f"depots_{name}") for name in RANGES)
-        origins = search.slots.join(in_range.where(is_depot), "word", "left").groupBy(*search.slots.columns).agg(*touched)
+        near_depots = search.slots.join(in_range.where(is_depot), "word", "left")
+        origins = near_depots.groupBy(*search.slots.columns).agg(*touched)
         keys_in_depots = _keys_per_set(depot_keys, len(depots))
 
     keys = (
@@ -66,7 +67,8 @@ def _has_bit(mask: str) -> Column:
 
 def _costliest_nodes(in_range: DataFrame, holdings: DataFrame, depot_cost: int) -> list:
     words = in_range.groupBy("node_id").agg(F.count("*").alias("n_words"))
-    costs = words.join(holdings.groupBy("node_id").count(), "node_id").selectExpr("node_id", "(n_words - 1D) * count AS cost")
+    entries = holdings.groupBy("node_id").agg(F.count("*").alias("n_entries"))
+    costs = words.join(entries, "node_id").selectExpr("node_id", "(n_words - 1D) * n_entries AS cost")
     return [row.node_id for row in costs.where(F.col("cost") > depot_cost).orderBy(F.desc("cost")).take(MAX_DEPOTS)]
 
 

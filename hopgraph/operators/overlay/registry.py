@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.functions.formatting import spaced
-from hopgraph.operators.graph.basics import both_ends
+from hopgraph.operators.graph.basics import adjacent_pairs
 
 _IS_VALID_UPDATE = "node_id IS NOT NULL AND capacity IS NOT NULL"
 
@@ -35,7 +35,8 @@ def invalid_updates(updates: DataFrame) -> DataFrame:
 def latest_updates(updates: DataFrame) -> DataFrame:
     """`(node_id, update_id, capacity, neighbours, n_updates)`: each id's valid update with the highest `update_id`."""
     valid = updates.where(_IS_VALID_UPDATE).distinct()
-    return newest_per_node(valid.withColumns({"neighbours": F.coalesce("neighbours", F.array()), "n_updates": F.lit(1)}))
+    listed = valid.withColumn("neighbours", F.coalesce("neighbours", F.array()))
+    return newest_per_node(listed.withColumn("n_updates", F.lit(1)))
 
 
 def newest_per_node(registrations: DataFrame) -> DataFrame:
@@ -72,18 +73,14 @@ def link_audit(nodes: DataFrame) -> DataFrame:
     the registered ones that do not list it back. `n_inbound` counts the other nodes that list it.
     `self_link` and `n_repeats` describe the list as declared.
     """
-    pairs = (
-        both_ends(peer_links(nodes))
-        .groupBy("id", "other")
-        .agg(F.expr("any(is_out) AS lists"), F.expr("any(NOT is_out) AS is_listed"))
-    )
     faults = (
-        pairs.join(nodes.selectExpr("node_id AS other", "true AS registered"), "other", "left")
+        adjacent_pairs(peer_links(nodes))
+        .join(nodes.selectExpr("node_id AS other", "true AS registered"), "other", "left")
         .groupBy(F.col("id").alias("node_id"))
         .agg(
             F.expr("count_if(registered IS NULL) AS n_unregistered"),
-            F.expr("count_if(registered AND NOT is_listed) AS n_one_way"),
-            F.expr("count_if(is_listed) AS n_inbound"),
+            F.expr("count_if(registered AND NOT back) AS n_one_way"),
+            F.expr("count_if(back) AS n_inbound"),
         )
     )
     declared = nodes.selectExpr("node_id", "array_compact(neighbours) AS listed").selectExpr(

@@ -23,6 +23,11 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how:
     return rows.join(materialize(summary), on, how)
 
 
+def join_side(summary: DataFrame, bound: int) -> DataFrame:
+    """An aggregate made fit to join to skewed rows: broadcast if its measured `bound` allows, else stored."""
+    return F.broadcast(summary) if bound <= MAX_BROADCAST_KEYS else materialize(summary)
+
+
 def pruned(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataFrame:
     """Drop the rows whose `key` is not in `wanted` before they reach a shuffle, if `wanted` is small enough.
 

@@ -103,10 +103,11 @@ def _replay_until_settled(steps: DataFrame) -> DataFrame:
 
 def _keys_at_chunk_starts(replayed: DataFrame) -> DataFrame:
     """`held_in` per chunk and key: how the key's previous chunk left it."""
+    left_by_previous = F.lag("held_out").over(Window.partitionBy(*ENTRY).orderBy("chunk"))
     return (
         replayed.groupBy(*_CHUNK, "entry_key", "is_held")
         .agg(F.expr("max_by(NOT is_removal AND NOT refused, struct(seq, is_removal)) AS held_out"))
-        .withColumn("held_in", F.coalesce(F.lag("held_out").over(Window.partitionBy(*ENTRY).orderBy("chunk")), "is_held"))
+        .withColumn("held_in", F.coalesce(left_by_previous, "is_held"))
         .select(*_CHUNK, "entry_key", "held_in")
     )
 

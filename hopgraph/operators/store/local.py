@@ -73,7 +73,9 @@ def upsert_into(room: DataFrame, held: DataFrame, writes: DataFrame) -> Upsert:
     """
     writes = materialize(writes.selectExpr("seq", "origin AS node_id", "entry_key", "entry_value"))
     targets = writes.groupBy(*ENTRY).agg(
-        F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.max_by("entry_value", "seq").alias("final_value")
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+        F.max_by("entry_value", "seq").alias("final_value"),
     )
     targets, room = together(
         writes.sparkSession,
@@ -91,7 +93,8 @@ def upsert_into(room: DataFrame, held: DataFrame, writes: DataFrame) -> Upsert:
         " ELSE 'added' END AS outcome",
         "final_value",
     )
-    return Upsert(stored.selectExpr(*ENTRY, "final_value AS entry_value", "last_seq", "is_held IS NULL AS is_new"), outcomes)
+    changes = stored.selectExpr(*ENTRY, "final_value AS entry_value", "last_seq", "is_held IS NULL AS is_new")
+    return Upsert(changes, outcomes)
 
 
 def apply_changes(holdings: DataFrame, changes: DataFrame) -> DataFrame:

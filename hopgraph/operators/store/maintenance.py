@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -50,8 +51,11 @@ def repair_replicas(nodes: DataFrame, holdings: DataFrame, losses: DataFrame, co
         .agg(F.expr("count_if(NOT is_lost) AS n_copies"), F.expr("min(if(is_lost, NULL, node_id)) AS origin"))
         .where(F.col("n_copies") < copies)
     )
-    claims = keys.where("n_copies > 0").selectExpr("entry_key AS seq", "origin", "entry_key", f"{copies} - n_copies AS wanted")
-    grants = assign_copies(claims, peer_links(nodes), free_capacity(nodes, survivors), survivors, overwrite=False)
+    claims = keys.where("n_copies > 0").selectExpr(
+        "entry_key AS seq", "origin", "entry_key", f"{copies} - n_copies AS wanted"
+    )
+    vicinity_of = partial(Vicinity, peer_links(nodes))
+    grants = assign_copies(claims, vicinity_of, free_capacity(nodes, survivors), survivors, overwrite=False)
     new_copies = materialize(
         grants.join(holdings.withColumnRenamed("node_id", "origin"), ["origin", "entry_key"]).selectExpr(
             "entry_key", "node_id", "entry_value", "origin AS source_node", "hops"
@@ -90,15 +94,13 @@ def rebalance_holdings(nodes: DataFrame, holdings: DataFrame) -> Rebalance:
     In each pass the overfull nodes propose one move per entry too many, and each target takes what fits.
     Passes go on until no entry can move, so the plan cannot be extended. No key loses a copy.
     """
-    room = materialize(
-        _total_room(
-            nodes.selectExpr("node_id", "bigint(greatest(capacity, 0)) AS room").union(holdings.selectExpr("node_id", "-1"))
-        )
-    )
+    capacities = nodes.selectExpr("node_id", "bigint(greatest(capacity, 0)) AS room")
+    room = materialize(_total_room(capacities.union(holdings.selectExpr("node_id", "-1"))))
     donors = materialize(room.where("room < 0").join(nodes, "node_id", "semi").selectExpr("node_id AS origin"))
     vicinity = Vicinity(peer_links(nodes), donors)
     movable = materialize(holdings.selectExpr("node_id AS origin", "entry_key").join(donors, "origin", "semi"))
-    held = materialize(join_summary(holdings.select(*ENTRY), movable.select("entry_key").distinct(), "entry_key", "semi"))
+    movable_keys = movable.select("entry_key").distinct()
+    held = materialize(join_summary(holdings.select(*ENTRY), movable_keys, "entry_key", "semi"))
     moves = movable.selectExpr("origin", "entry_key", "origin AS node_id", "0 AS hops").limit(0)
     while True:
         taken = held.select(*ENTRY).union(moves.select(*ENTRY))

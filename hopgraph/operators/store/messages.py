@@ -19,6 +19,8 @@ STORE_FAILURE = "STORE_FAILURE"
 RETRIEVE_SUCCESS = "RETRIEVE_SUCCESS"
 RETRIEVE_FAILURE = "RETRIEVE_FAILURE"
 
+REQUEST_TYPES = (STORE, RETRIEVE, GET_NEIGHBOURS)
+
 
 def of_type(requests: DataFrame, message_type: str) -> DataFrame:
     return requests.where(F.col("message_type") == message_type)
@@ -49,13 +51,14 @@ def reads(requests: DataFrame, *keep: str) -> DataFrame:
 
 def neighbour_requests(requests: DataFrame) -> DataFrame:
     """`(seq, node_id)`: the GET_NEIGHBOURS requests with an origin."""
-    return of_type(requests, GET_NEIGHBOURS).where("origin IS NOT NULL").selectExpr("seq", "origin AS node_id").distinct()
+    asked = of_type(requests, GET_NEIGHBOURS).where("origin IS NOT NULL")
+    return asked.selectExpr("seq", "origin AS node_id").distinct()
 
 
 def malformed(requests: DataFrame, *message_types: str, unknown_types: bool = False) -> DataFrame:
     """The requests of `message_types` that cannot be served, and those of unknown type if asked, with a `reason`."""
     kind, payload = F.col("message_type"), F.col("payload")
-    is_unknown = kind.isNull() | ~kind.isin(STORE, RETRIEVE, GET_NEIGHBOURS)
+    is_unknown = kind.isNull() | ~kind.isin(*REQUEST_TYPES)
     reason = (
         F.when(is_unknown, "unknown message type")
         .when(F.col("origin").isNull(), "no origin")

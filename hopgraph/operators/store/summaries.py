@@ -107,6 +107,7 @@ def store_overlap(holdings: DataFrame, min_overlap: float = 0.5, min_entries: in
         .join(members.selectExpr("node_id AS other", "entry_key"), ["other", "entry_key"])
         .groupBy("one", "other", "size_both")
         .count()
-        .selectExpr("least(one, other) AS node_a", "greatest(one, other) AS node_b", "count / (size_both - count) AS overlap")
+        .withColumn("overlap", F.expr("count / (size_both - count)"))
+        .selectExpr("least(one, other) AS node_a", "greatest(one, other) AS node_b", "overlap")
         .where(F.col("overlap") >= min_overlap)
     )

@@ -38,7 +38,8 @@ INCIDENT_IMPACT_SQL = """
 WITH lost AS (SELECT DISTINCT incident_id, node_id FROM node_losses),
 copies AS (SELECT node_id, entry_key, count(*) OVER (PARTITION BY entry_key) AS n_copies FROM holdings),
 hit AS (
-    SELECT *, n_copies - count(*) OVER (PARTITION BY incident_id, entry_key) AS n_left FROM lost LEFT JOIN copies USING (node_id)
+    SELECT *, n_copies - count(*) OVER (PARTITION BY incident_id, entry_key) AS n_left
+    FROM lost LEFT JOIN copies USING (node_id)
 )
 SELECT incident_id, count(DISTINCT node_id) AS n_nodes, count(entry_key) AS n_copies_lost,
        count(DISTINCT entry_key) AS n_keys_hit, count(DISTINCT entry_key) FILTER (n_left = 0) AS n_keys_lost,

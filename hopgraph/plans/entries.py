@@ -18,7 +18,8 @@ def parse_pairs(spark: SparkSession, tables: str) -> DataFrame:
 
 
 PARSE_PAIRS_SQL = f"""
-WITH {PAIRS} SELECT seq, if(valid, fields[1], NULL) AS entry_key, if(valid, fields[2], NULL) AS entry_value, valid FROM pairs"""
+WITH {PAIRS}
+SELECT seq, if(valid, fields[1], NULL) AS entry_key, if(valid, fields[2], NULL) AS entry_value, valid FROM pairs"""
 
 
 def free_capacity(spark: SparkSession, tables: str) -> DataFrame:
@@ -43,8 +44,10 @@ FROM reads LEFT JOIN holdings ON node_id = origin AND holdings.entry_key = reads
 
 def store_snapshot(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each node's whole store as one record."""
-    stores = store_updates.snapshot_stores(*load(spark, tables, "overlay_nodes", "holdings"), output_path(spark, output))
-    return stores.select("node_id", F.size("store").cast("bigint").alias("n_entries"), store_text(F.col("store")).alias("store"))
+    nodes, holdings = load(spark, tables, "overlay_nodes", "holdings")
+    return store_updates.snapshot_stores(nodes, holdings, output_path(spark, output)).select(
+        "node_id", F.size("store").cast("bigint").alias("n_entries"), store_text(F.col("store")).alias("store")
+    )
 
 
 STORE_SNAPSHOT_SQL = """
@@ -61,7 +64,8 @@ def upsert_with_quota(spark: SparkSession, tables: str, output: str | None = Non
 
 UPSERT_WITH_QUOTA_SQL = f"""
 WITH {LOCAL_TARGETS}
-SELECT seq, origin, writes.entry_key, if(NOT kept, 'refused', if(seq = first_seq AND NOT held, 'added', 'overwritten')) AS outcome,
+SELECT seq, origin, writes.entry_key,
+       if(NOT kept, 'refused', if(seq = first_seq AND NOT held, 'added', 'overwritten')) AS outcome,
        if(kept, last_value, NULL) AS final_value
 FROM writes JOIN targets ON node_id = origin AND targets.entry_key = writes.entry_key"""
 
@@ -72,7 +76,8 @@ def delete_keys(spark: SparkSession, tables: str, output: str | None = None) ->
 
 
 DELETE_KEYS_SQL = """
-SELECT seq, node_id, entry_key, entry_value IS NOT NULL AND seq = min(seq) OVER (PARTITION BY node_id, entry_key) AS removed
+SELECT seq, node_id, entry_key,
+       entry_value IS NOT NULL AND seq = min(seq) OVER (PARTITION BY node_id, entry_key) AS removed
 FROM (SELECT DISTINCT * FROM key_removals) LEFT JOIN holdings USING (node_id, entry_key)"""
 
 

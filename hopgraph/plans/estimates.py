@@ -47,7 +47,9 @@ def approx_store_overlap(spark: SparkSession, tables: str) -> DataFrame:
 
 
 STORE_OVERLAP_SQL = """
-WITH members AS (SELECT node_id, entry_key, count(*) OVER (PARTITION BY node_id) AS size FROM holdings QUALIFY size >= 5)
+WITH members AS (
+    SELECT node_id, entry_key, count(*) OVER (PARTITION BY node_id) AS size FROM holdings QUALIFY size >= 5
+)
 SELECT a.node_id AS node_a, b.node_id AS node_b, count(*) / (a.size + b.size - count(*)) AS overlap
 FROM members a JOIN members b ON a.entry_key = b.entry_key AND a.node_id < b.node_id
 GROUP BY a.node_id, b.node_id, a.size, b.size HAVING overlap >= 0.5"""
@@ -75,4 +77,5 @@ def write_demand_forecast(
 def vertex_embeddings(spark: SparkSession, tables: str) -> DataFrame:
     """A short unit vector for every vertex, from its two-edge and four-edge walks; one column per dimension."""
     vectors = embeddings.vertex_embeddings(*load(spark, tables, "graph_edges"))
-    return vectors.selectExpr("id", *(f"double(embedding[{axis}]) AS x{axis:02d}" for axis in range(embeddings.DIMENSIONS)))
+    axes = (f"double(embedding[{axis}]) AS x{axis:02d}" for axis in range(embeddings.DIMENSIONS))
+    return vectors.selectExpr("id", *axes)

@@ -85,7 +85,9 @@ pairs AS (
 )"""
 
 WRITES = f"""{PAIRS},
-writes AS (SELECT seq, origin, fields[1] AS entry_key, fields[2] AS entry_value FROM pairs WHERE valid AND origin IS NOT NULL)"""
+writes AS (
+    SELECT seq, origin, fields[1] AS entry_key, fields[2] AS entry_value FROM pairs WHERE valid AND origin IS NOT NULL
+)"""
 
 ROOM = """
 room AS (
@@ -105,7 +107,8 @@ winners AS (
 # Each key that is written at a node: whether the node held it, and whether it holds it afterwards.
 LOCAL_TARGETS = f"""{WRITES}, {ROOM},
 written AS (
-    SELECT origin AS node_id, entry_key, min(seq) AS first_seq, max(seq) AS last_seq, arg_max(entry_value, seq) AS last_value
+    SELECT origin AS node_id, entry_key, min(seq) AS first_seq, max(seq) AS last_seq,
+           arg_max(entry_value, seq) AS last_value
     FROM writes GROUP BY ALL
 ),
 targets AS (

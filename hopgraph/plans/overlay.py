@@ -15,7 +15,8 @@ from hopgraph.plans.inputs import NEIGHBOUR_TEXT, REQUEST_REACH, ROOM, WINNING_U
 _REACH = reach_sql("overlay_nodes")
 _MERGED = f"""{WINNING_UPDATES},
 merged AS (
-    SELECT node_id, capacity, neighbours, if(node_id IN (SELECT node_id FROM overlay_nodes), 'replaced', 'added') AS status
+    SELECT node_id, capacity, neighbours,
+           if(node_id IN (SELECT node_id FROM overlay_nodes), 'replaced', 'added') AS status
     FROM winners
     UNION ALL SELECT node_id, capacity, neighbours, 'kept' FROM overlay_nodes ANTI JOIN winners USING (node_id)
 )"""
@@ -23,7 +24,8 @@ merged AS (
 
 def merge_nodes(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Upsert the batch of registrations into the node registry."""
-    merged = store_updates.merge_registry(*load(spark, tables, "overlay_nodes", "node_updates"), output_path(spark, output))
+    nodes, updates = load(spark, tables, "overlay_nodes", "node_updates")
+    merged = store_updates.merge_registry(nodes, updates, output_path(spark, output))
     return merged.withColumn("neighbours", spaced(F.col("neighbours")))
 
 
@@ -63,7 +65,8 @@ def neighbours(spark: SparkSession, tables: str) -> DataFrame:
 
 NEIGHBOURS_SQL = f"""
 SELECT DISTINCT seq, origin AS node_id, if(n.node_id IS NULL, NULL, {NEIGHBOUR_TEXT}) AS neighbours
-FROM requests LEFT JOIN overlay_nodes n ON n.node_id = origin WHERE message_type = 'GET_NEIGHBOURS' AND origin IS NOT NULL"""
+FROM requests LEFT JOIN overlay_nodes n ON n.node_id = origin
+WHERE message_type = 'GET_NEIGHBOURS' AND origin IS NOT NULL"""
 
 
 def bfs_distances(spark: SparkSession, tables: str) -> DataFrame:
@@ -81,7 +84,8 @@ def overlay_link_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 
 OVERLAY_LINK_AUDIT_SQL = """
-WITH peers AS (SELECT DISTINCT * FROM (SELECT node_id AS src, unnest(neighbours) AS dst FROM overlay_nodes) WHERE src <> dst),
+WITH links AS (SELECT node_id AS src, unnest(neighbours) AS dst FROM overlay_nodes),
+peers AS (SELECT DISTINCT * FROM links WHERE src <> dst),
 dangling AS (FROM peers WHERE dst NOT IN (SELECT node_id FROM overlay_nodes)),
 one_way AS (FROM peers EXCEPT FROM dangling EXCEPT SELECT dst, src FROM peers)
 SELECT node_id,
@@ -100,7 +104,8 @@ def overlay_eccentricity(spark: SparkSession, tables: str) -> DataFrame:
 
 
 OVERLAY_ECCENTRICITY_SQL = f"""
-WITH RECURSIVE {_REACH}, targets AS (SELECT origin, hops FROM reach SEMI JOIN overlay_nodes USING (node_id) WHERE hops > 0)
+WITH RECURSIVE {_REACH},
+targets AS (SELECT origin, hops FROM reach SEMI JOIN overlay_nodes USING (node_id) WHERE hops > 0)
 SELECT node_id, count(hops) AS n_reached, max(hops) AS max_hops, avg(hops) AS mean_hops
 FROM overlay_nodes LEFT JOIN targets ON origin = node_id GROUP BY node_id"""
 
@@ -114,7 +119,8 @@ UPDATE_REACH_IMPACT_SQL = f"""
 WITH RECURSIVE {_MERGED}, {reach_sql("overlay_nodes", "earlier")}, {reach_sql("merged", "later")}
 SELECT origin AS node_id, count(earlier.hops) AS reach_before, count(later.hops) AS reach_after,
        count(*) - reach_after AS n_lost, count(*) - reach_before AS n_gained
-FROM earlier FULL JOIN later USING (origin, node_id) WHERE origin IN (SELECT node_id FROM overlay_nodes) GROUP BY origin"""
+FROM earlier FULL JOIN later USING (origin, node_id)
+WHERE origin IN (SELECT node_id FROM overlay_nodes) GROUP BY origin"""
 
 
 def write_headroom(spark: SparkSession, tables: str) -> DataFrame:
@@ -124,7 +130,8 @@ def write_headroom(spark: SparkSession, tables: str) -> DataFrame:
 
 
 WRITE_HEADROOM_SQL = f"""
-WITH RECURSIVE {_REACH}, {ROOM}, spare AS (SELECT origin, hops, free FROM reach JOIN room USING (node_id) WHERE free > 0)
+WITH RECURSIVE {_REACH}, {ROOM},
+spare AS (SELECT origin, hops, free FROM reach JOIN room USING (node_id) WHERE free > 0)
 SELECT node_id, count(hops) AS n_open, coalesce(sum(free), 0)::BIGINT AS free_slots, n_open >= 5 AS can_store,
        list(hops ORDER BY hops)[5] AS fifth_hops
 FROM overlay_nodes LEFT JOIN spare ON origin = node_id GROUP BY node_id"""

@@ -50,7 +50,8 @@ def stream_vertex_count(spark: SparkSession, tables: str, output: str | None = N
 DAILY_COUNTS_SQL = f"""
 WITH {_ARRIVALS},
 edges AS (SELECT min(seen_at)::DATE AS since FROM arrivals GROUP BY src, dst),
-vertices AS (SELECT min(seen_at)::DATE AS since FROM (SELECT unnest([src, dst]) AS id, seen_at FROM arrivals) GROUP BY id)
+ends AS (SELECT unnest([src, dst]) AS id, seen_at FROM arrivals),
+vertices AS (SELECT min(seen_at)::DATE AS since FROM ends GROUP BY id)
 SELECT seen_date,
        (SELECT count(*) FROM vertices WHERE since = seen_date) AS new_vertices,
        (SELECT count(*) FROM edges WHERE since = seen_date) AS new_edges,

@@ -48,10 +48,12 @@ def vertex_degrees(spark: SparkSession, tables: str) -> DataFrame:
 VERTEX_DEGREES_SQL = f"""
 WITH {EDGES}, {VERTICES},
 degrees AS (
-    SELECT id, (SELECT count(*) FROM edges WHERE dst = id) AS in_degree, (SELECT count(*) FROM edges WHERE src = id) AS out_degree
+    SELECT id, (SELECT count(*) FROM edges WHERE dst = id) AS in_degree,
+           (SELECT count(*) FROM edges WHERE src = id) AS out_degree
     FROM vertices
 )
-SELECT *, in_degree * out_degree AS walks_through, if(in_degree = 0, 'source', if(out_degree = 0, 'sink', 'inner')) AS kind
+SELECT *, in_degree * out_degree AS walks_through,
+       if(in_degree = 0, 'source', if(out_degree = 0, 'sink', 'inner')) AS kind
 FROM degrees"""
 
 
@@ -66,7 +68,8 @@ paths AS (SELECT a.src, a.dst AS via, b.dst FROM arcs a JOIN arcs b ON b.src = a
 rings AS (
     SELECT src AS id, 2 AS length FROM paths WHERE src = dst
     UNION ALL SELECT p.src, 3 FROM paths p JOIN arcs a ON a.src = p.dst AND a.dst = p.src
-    UNION ALL SELECT p.src, 4 FROM paths p JOIN paths q ON q.src = p.dst AND q.dst = p.src WHERE p.src <> p.dst AND p.via <> q.via
+    UNION ALL SELECT p.src, 4 FROM paths p JOIN paths q ON q.src = p.dst AND q.dst = p.src
+              WHERE p.src <> p.dst AND p.via <> q.via
 )
 SELECT id, count(*) FILTER (length = 2) AS rings_two, count(*) FILTER (length = 3) AS rings_three,
        count(*) FILTER (length = 4) AS rings_four
@@ -117,7 +120,8 @@ WITH RECURSIVE {EDGES}, {VERTICES}, {CLOSURE},
 mutual AS ((FROM closure INTERSECT SELECT dst, src FROM closure) UNION SELECT id, id FROM vertices),
 members AS (SELECT src AS id, min(dst) AS component FROM mutual GROUP BY src),
 leaky AS (
-    SELECT s.component FROM edges JOIN members s ON s.id = src JOIN members d ON d.id = dst WHERE s.component <> d.component
+    SELECT s.component FROM edges JOIN members s ON s.id = src JOIN members d ON d.id = dst
+    WHERE s.component <> d.component
 )
 SELECT id, component, count(*) OVER (PARTITION BY component) AS n_members, component NOT IN (FROM leaky) AS closed
 FROM members"""
@@ -136,6 +140,7 @@ scores(step, id, score) AS (
     SELECT 0, id, 1 / count(*) OVER () FROM vertices
     UNION ALL
     SELECT step + 1, dst, 0.85 * received + (1 - 0.85 * sum(received) OVER ()) / count(*) OVER ()
-    FROM (SELECT step, dst, sum(score * share) AS received FROM scores JOIN moves ON src = id WHERE step < 20 GROUP BY ALL)
+    FROM (SELECT step, dst, sum(score * share) AS received
+          FROM scores JOIN moves ON src = id WHERE step < 20 GROUP BY ALL)
 )
 SELECT id, score FROM scores WHERE step = 20"""

@@ -25,12 +25,18 @@ SQL_DEFAULTS = {
     "spark.sql.constraintPropagation.enabled": "false",
 }
 
-# These can only be chosen when a session starts.
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# For sessions that this package starts.
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # Iterative jobs plan hundreds of stages: keep their compiled code, and spend little on describing them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams that count every late row keep more state than fits on the heap.
+    "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -52,5 +52,5 @@ def write_edge_list(edges: DataFrame, path: str, layout: str = "csv", mode: str
 
 def read_pair_text(spark: SparkSession, path: str) -> DataFrame:
     """The edges `(src, dst)` of files in the `text` layout."""
-    inner = spark.read.text(path).selectExpr("btrim(value, '()') AS ends")
-    return inner.selectExpr("bigint(substring_index(ends, ',', 1)) AS src", "bigint(substring_index(ends, ',', -1)) AS dst")
+    ends = spark.read.text(path).selectExpr("split(btrim(value, '()'), ',') AS ends")
+    return ends.selectExpr("bigint(ends[0]) AS src", "bigint(ends[1]) AS dst")

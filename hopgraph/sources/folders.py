@@ -37,8 +37,10 @@ class Folder:
 
     def contains(self, path: str) -> bool:
         """Whether `path` is this folder or lies anywhere inside it."""
-        outer, inner = (f"{f.filesystem.makeQualified(f.location)}".rstrip("/") for f in (self, Folder(self.spark, path)))
-        return f"{inner}/".startswith(f"{outer}/")
+        return Folder(self.spark, path)._url().startswith(self._url())
+
+    def _url(self) -> str:
+        return self.filesystem.makeQualified(self.location).toString().rstrip("/") + "/"
 
     def names(self) -> list[str]:
         """The names of the entries directly inside, in order."""

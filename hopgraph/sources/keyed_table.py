@@ -62,15 +62,14 @@ class KeyedTable:
 
     def _scans(self, before: int | None) -> list[DataFrame]:
         """The newest usable snapshot, then the changes since."""
-        spark = self._folder.spark
         before = self.next_version() if before is None else before
         start = self._newest("snapshot", at_most=before)
-        if start is None:
-            snapshot = self._conform(spark.range(1).withColumns(dict.fromkeys(self._schema.names, F.lit(None)))).limit(0)
-        else:
-            snapshot = spark.read.schema(self._schema).parquet(self._part("snapshot", start).path)
-        changes = (spark.read.schema(self._schema).parquet(self._part("changes", v).path) for v in range(start or 0, before))
-        return [part.withColumn("_version", F.lit(order)) for order, part in enumerate((snapshot, *changes))]
+        snapshot = [] if start is None else [self._part("snapshot", start).path]
+        changes = ([self._part("changes", version).path] for version in range(start or 0, before))
+        return [
+            self._folder.spark.read.schema(self._schema).parquet(*paths).withColumn("_version", F.lit(order))
+            for order, paths in enumerate((snapshot, *changes))
+        ]
 
     def _newest(self, kind: str, at_most: float = float("inf"), default: int | None = None) -> int | None:
         versions = [int(name.partition("-")[2]) for name in self._folder.names() if name.startswith(f"{kind}-")]

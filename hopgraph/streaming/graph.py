@@ -87,7 +87,8 @@ class TimedWalkStream(FileStream):
         )
         is_relay = F.expr(
             "via = second_src AND period = second_period AND slice = second_slice AND first_id != second_id"
-            f" AND completed_at >= started_at AND completed_at <= started_at + INTERVAL {micros(self._within)} MICROSECONDS"
+            " AND completed_at >= started_at"
+            f" AND completed_at <= started_at + INTERVAL {micros(self._within)} MICROSECONDS"
         )
         walks = first.join(second, is_relay).select("first_id", "second_id", "src", "via", "dst", "completed_at")
         return walks.writeStream.format("parquet").option("path", (self.folder / "walks").path)
@@ -107,22 +108,22 @@ class VertexCountStream(TableStream):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self._first_seen = self.table("first_seen", "is_edge boolean, src bigint, dst bigint, seen_date date", self._ITEM)
-        self._days = self.table(
-            "days", "seen_date date, new_vertices bigint, new_edges bigint, n_vertices bigint, n_edges bigint", ["seen_date"]
-        )
+        item_schema = "is_edge boolean, src bigint, dst bigint, seen_date date"
+        day_schema = "seen_date date, new_vertices bigint, new_edges bigint, n_vertices bigint, n_edges bigint"
+        self._first_seen = self.table("first_seen", item_schema, self._ITEM)
+        self._days = self.table("days", day_schema, ["seen_date"])
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.where(_IS_EDGE).select("src", "dst", utc_date(F.col("seen_at")).alias("seen_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        edge_and_ends = "stack(3, true, src, dst, false, src, src, false, dst, dst) AS (is_edge, src, dst)"
         items = materialize(
-            batch.selectExpr("stack(3, true, src, dst, false, src, src, false, dst, dst) AS (is_edge, src, dst)", "seen_date")
-            .groupBy(*self._ITEM)
-            .agg(F.min("seen_date").alias("seen_date"))
+            batch.selectExpr(edge_and_ends, "seen_date").groupBy(*self._ITEM).agg(F.min("seen_date").alias("seen_date"))
         )
-        known = self._first_seen.read(batch_id, among=items.select(*self._ITEM)).withColumnRenamed("seen_date", "known_date")
-        earlier = materialize(items.join(known, self._ITEM, "left").where("known_date IS NULL OR seen_date < known_date"))
+        known = self._first_seen.read(batch_id, among=items.select(*self._ITEM))
+        compared = items.join(known.withColumnRenamed("seen_date", "known_date"), self._ITEM, "left")
+        earlier = materialize(compared.where("known_date IS NULL OR seen_date < known_date"))
 
         # This window has one row per calendar day.
         to_date = Window.orderBy("seen_date")
@@ -134,9 +135,14 @@ class VertexCountStream(TableStream):
             .union(batch.selectExpr("seen_date", "0", "0"))
             .groupBy("seen_date")
             .agg(F.sum("new_vertices").alias("new_vertices"), F.sum("new_edges").alias("new_edges"))
-            .withColumns({"n_vertices": F.sum("new_vertices").over(to_date), "n_edges": F.sum("new_edges").over(to_date)})
+            .withColumn("n_vertices", F.sum("new_vertices").over(to_date))
+            .withColumn("n_edges", F.sum("new_edges").over(to_date))
+        )
+        together(
+            self.spark,
+            lambda: self._first_seen.upsert(earlier, batch_id),
+            lambda: self._days.upsert(days, batch_id),
         )
-        together(self.spark, lambda: self._first_seen.upsert(earlier, batch_id), lambda: self._days.upsert(days, batch_id))
 
     def result(self) -> DataFrame:
         return self._days.read()

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from copy import copy
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
 from hopgraph.functions.time import hour_start
+from hopgraph.operators.graph.search import Search
 from hopgraph.operators.overlay import registry
 from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import ENTRY, messages
@@ -60,10 +63,15 @@ class ReadHitRateStream(TableStream):
         "total_hops": "coalesce(hops * count, 0)",
     }
 
-    def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame, lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame, lateness: str | None = None
+    ):
         super().__init__(spark, output)
         self._lateness = lateness
-        self._links = materialize(registry.peer_links(nodes))
+        # The overlay stays as it is, so the start of the search is shared by all batches. Other origins always miss.
+        origins = nodes.select("node_id").union(holdings.select("node_id")).toDF("origin")
+        self._search = Search(materialize(registry.peer_links(nodes)), origins)
+        self._search.run_ahead()
         self._index = CopyIndex(holdings.select(*ENTRY))
         figures = ", ".join(f"{name} bigint" for name in self._FIGURES)
         self._hours = self.table("hours", f"hour_start timestamp, {figures}", ["hour_start"])
@@ -72,11 +80,12 @@ class ReadHitRateStream(TableStream):
         if self._lateness:
             rows = rows.withWatermark("sent_at", self._lateness)
         reads = messages.of_type(rows, messages.RETRIEVE).dropna().dropDuplicates(["seq", "sent_at"])
-        return reads.select("origin", F.col("payload").alias("entry_key"), hour_start(F.col("sent_at")).alias("hour_start"))
+        hour = hour_start(F.col("sent_at"))
+        return reads.select("origin", F.col("payload").alias("entry_key"), hour.alias("hour_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         demand = materialize(batch.groupBy(*batch.columns).count())
-        answers = nearest_holders(self._links, self._index, demand.select("origin", "entry_key"))
+        answers = nearest_holders(copy(self._search), self._index, demand.select("origin", "entry_key"))
         added = demand.join(answers, ["origin", "entry_key"], "left").selectExpr("hour_start", *self._FIGURES.values())
         stored = self._hours.read(batch_id, among=demand.select("hour_start").distinct())
         totals = stored.union(added).groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._FIGURES))

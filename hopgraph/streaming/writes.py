@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
 from hopgraph.operators.overlay.registry import peer_links
+from hopgraph.operators.overlay.vicinity import Vicinity
 from hopgraph.operators.store import COPIES, ENTRY, messages
 from hopgraph.operators.store.local import free_capacity, upsert_into
 from hopgraph.operators.store.replication import place_into
 from hopgraph.scratch import materialize
+from hopgraph.sources.tables import SCHEMAS
 from hopgraph.streaming.base import TableStream
 
 
@@ -28,7 +30,7 @@ class WriteStream(TableStream):
 
     def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame):
         super().__init__(spark, output)
-        self._holdings = self.table("holdings", "node_id string, entry_key string, entry_value string, last_seq bigint", ENTRY)
+        self._holdings = self.table("holdings", f"{SCHEMAS['holdings']}, last_seq bigint", ENTRY)
         self._room = self.table("room", "node_id string, free bigint", ["node_id"])
         self._applied = self.table("applied", "message_type string, seq bigint", ["message_type"])
         together(
@@ -52,10 +54,11 @@ class WriteStream(TableStream):
         held = self._holdings.read(batch_id, among=materialize(writes.select("entry_key").distinct()))
         changes = materialize(self.write(writes, room, held, batch_id))
         taken = changes.where("is_new").groupBy("node_id").count()
+        room_left = taken.join(room, "node_id").selectExpr("node_id", "free - count AS free")
         together(
             self.spark,
             lambda: self._holdings.upsert(changes, batch_id),
-            lambda: self._room.upsert(taken.join(room, "node_id").selectExpr("node_id", "free - count AS free"), batch_id),
+            lambda: self._room.upsert(room_left, batch_id),
             lambda: self._applied.upsert(batch.groupBy("message_type").agg(F.max("seq").alias("seq")), batch_id),
             lambda: self.log("quarantine", messages.malformed(batch, messages.STORE), batch_id),
         )
@@ -78,10 +81,10 @@ class ReplicatedStoreStream(WriteStream):
 
     def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame, copies: int = COPIES):
         super().__init__(spark, output, nodes, holdings)
-        self._links = peer_links(nodes)
+        self._vicinity = Vicinity(peer_links(nodes), nodes.selectExpr("node_id AS origin"))
         self._copies = copies
 
     def write(self, writes: DataFrame, room: DataFrame, held: DataFrame, batch_id: int) -> DataFrame:
-        placement = place_into(self._links, room, held, writes, self._copies)
+        placement = place_into(self._vicinity.of, room, held, writes, self._copies)
         self.log("responses", placement.status(), batch_id)
         return placement.changes()

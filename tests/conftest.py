@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from hopgraph.operators import ordering, skew
 from hopgraph.session import get_session
 from hopgraph.sources.tables import SCHEMAS
 from tests.helpers import arrow_table
@@ -69,6 +70,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_if_large(settings):
-    """Makes Spark treat small tables as it would large ones: never broadcast, and spread over all partitions."""
+def as_if_large(settings, monkeypatch):
+    """Has small tables treated like large ones: never broadcast, spread over all partitions, groups split."""
+    monkeypatch.setattr(ordering, "LARGE_GROUP", 10)
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

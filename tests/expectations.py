@@ -265,9 +265,9 @@ def _link_prediction(tables, rows):
 def _write_demand_forecast(tables, rows):
     assert sorted(node for node, _ in rows) == sorted(node for node, _, _ in tables["overlay_nodes"])
     assert all(0 <= forecast < math.inf for _, forecast in rows)
-    sent = {seq: sent_at for seq, *_, sent_at in tables["requests"]}
     start = estimates.FORECAST_WEEK.replace(tzinfo=None)
-    weekly = Counter((origin, (sent[seq] - start) // timedelta(days=7)) for seq, origin, _, _ in tables.writes if sent[seq])
+    week_of = {seq: (sent_at - start) // timedelta(days=7) for seq, *_, sent_at in tables["requests"] if sent_at}
+    weekly = Counter((origin, week_of.get(seq)) for seq, origin, _, _ in tables.writes)
     if sum(weekly[node, 0] for node, _ in rows) >= 500:
         error = sum(abs(forecast - weekly[node, 0]) for node, forecast in rows)
         assert error <= 0.95 * sum(abs(weekly[node, -1] - weekly[node, 0]) for node, _ in rows)

@@ -61,6 +61,6 @@ def test_the_key_filter_misses_no_held_key_and_lets_few_others_through(spark):
 
 
 def test_hot_keys_are_found_among_far_more_keys_than_counters(spark):
-    key = "CASE WHEN id % 1000 < 300 THEN 'hot' WHEN id % 1000 < 305 THEN 'warm' WHEN id % 1000 < 308 THEN 'mild' ELSE string(id) END"
+    key = "if(id % 1000 < 300, 'hot', if(id % 1000 < 305, 'warm', if(id % 1000 < 308, 'mild', string(id))))"
     requests = spark.range(1_000_000, numPartitions=5).selectExpr("'RETRIEVE' AS message_type", f"{key} AS payload")
     assert dict(tuples(summaries.approx_hot_keys(requests))) == pytest.approx({"hot": 300_000, "warm": 5000}, abs=500)

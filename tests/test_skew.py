@@ -18,7 +18,8 @@ def largest_partition_share(df):
 def test_hubs_on_either_side_are_sliced_without_changing_the_join(frame, as_if_large):
     left = [("in", i) for i in range(400)] + [("out", 0), ("out", 0), ("plain", 1), ("unmatched", 2), (None, 3)]
     right = [("in", i) for i in range(5)] + [("out", i) for i in range(300)] + [("plain", 7), (None, 8)]
-    joined = skew.fan_out_join(frame(left, "via string, a int"), frame(right, "via string, b int"), "via", rows_per_slice=20)
+    sides = frame(left, "via string, a int"), frame(right, "via string, b int")
+    joined = skew.fan_out_join(*sides, "via", rows_per_slice=20)
     assert_same_rows(joined, [(via, a, b) for via, a in left for other, b in right if via and via == other])
     assert largest_partition_share(joined) < 0.3
 

@@ -54,7 +54,8 @@ def test_a_cell_is_one_only_if_row_and_column_share_an_index(graph):
 def test_graph_operators_run_on_an_overlay_with_text_ids(frame):
     nodes = made_up.nodes(seed=2)
     links = [(node, peer) for node, _, peers in nodes for peer in peers]
-    assert_same_rows(products.four_hop(adjacency_to_edges(frame(nodes, "overlay_nodes"))), brute_force.walk_pairs(links, 4))
+    edges = adjacency_to_edges(frame(nodes, "overlay_nodes"))
+    assert_same_rows(products.four_hop(edges), brute_force.walk_pairs(links, 4))
 
 
 @pytest.mark.parametrize("k", [1, 4, 53])
