@@ -15,7 +15,7 @@ from hopgraph.jobs import graph, learning, store_runs, store_updates
 from hopgraph.plans import durability, entries, estimates, files, overlay, replicas, streams, structure, walks
 from hopgraph.session import get_session
 from hopgraph.sources.folders import Folder
-from hopgraph.sources.tables import SCHEMAS, read_table
+from hopgraph.sources.tables import SCHEMAS, missing_columns, read_table
 from hopgraph.streaming.graph import FourHopStream, TimedWalkStream, VertexCountStream
 from hopgraph.streaming.monitors import LossAlertStream, NodeRegistryStream, ReadHitRateStream
 from hopgraph.streaming.writes import QuotaUpsertStream, ReplicatedStoreStream
@@ -121,6 +121,8 @@ def _call(spark: SparkSession, target: Callable, options: dict[str, Any]) -> Any
         if Folder(spark, options["output"]).contains(options[name]):
             raise SystemExit(f"{options[name]} lies in the output folder, where it could be overwritten")
         if name in TABLE_PARAMETERS:
+            if missing := missing_columns(spark, options[name], TABLE_PARAMETERS[name]):
+                raise SystemExit(f"--{name}: {options[name]} lacks the columns {', '.join(missing)}")
             arguments[name] = read_table(spark, options[name], TABLE_PARAMETERS[name])
     return target(**arguments)
 

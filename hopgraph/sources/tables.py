@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "edge_lines": "line_no bigint, line string",
@@ -19,6 +20,12 @@ SCHEMAS = {
 }
 
 
+def missing_columns(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """The columns of a table in `SCHEMAS` that the files at `path` lack, and that would be read as all nulls."""
+    present = spark.read.parquet(path).columns
+    return [name for name in StructType.fromDDL(SCHEMAS[kind]).names if name not in present]
+
+
 def read_table(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read the Parquet file or folder at `path` as one of the tables in `SCHEMAS`."""
     return spark.read.schema(SCHEMAS[kind]).parquet(path)

@@ -22,8 +22,9 @@ class WriteStream(TableStream):
     """Keeps `holdings(node_id, entry_key, entry_value, last_seq)`, and each node's free slots in `room`.
 
     Batches must follow `seq` order, except that a repeat may come in any later batch. So one number, the
-    highest `seq` applied, is all the state it takes to know a repeat. The `holdings` passed in are used on
-    the first start only. STORE messages that are not writes go to `quarantine`.
+    highest `seq` applied, is all the state it takes to know a repeat. Messages at or below it go to `skipped`,
+    where one that broke the order can be found, and those that are not writes go to `quarantine`. The
+    `holdings` passed in are used on the first start only.
     """
 
     source, arrival_order = "requests", "seq"
@@ -48,6 +49,7 @@ class WriteStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if applied := self._applied.read(batch_id).first():
+            self.log("skipped", batch.where(F.col("seq") <= applied.seq), batch_id)
             batch = batch.where(F.col("seq") > applied.seq)
         writes = materialize(messages.writes(batch))
         room = self._room.read(batch_id)

@@ -108,6 +108,15 @@ def test_quota_upsert(bumpy_run, tables, spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out/quarantine")).select("seq"), zip(not_writes))
 
 
+def test_a_write_that_breaks_the_order_is_kept_aside(spark, frame, tmp_path, deliver):
+    nodes, nothing = frame([("a", 1, [])], "overlay_nodes"), frame([], "holdings")
+    stream = QuotaUpsertStream(spark, str(tmp_path / "out"), nodes, nothing)
+    deliver(stream, [(2, "a", "STORE", "k->newer", None)])
+    deliver(stream, [(1, "a", "STORE", "k->older", None)])
+    assert_same_rows(stream.result(), [("a", "k", "newer", 2)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out/skipped")).select("seq", "payload"), [(1, "k->older")])
+
+
 def test_replicated_store(bumpy_run, tables, spark, tmp_path):
     stream = bumpy_run(ReplicatedStoreStream, "overlay_nodes", "holdings", failing_table="room", in_order=True)
     verify(streams.stream_replicated_store, tables, stream.result().toArrow())
