@@ -11,8 +11,8 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run `actions` at once, so that one's last tasks do not leave the cluster idle. Returns their results."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in futures]
+        return tuple(future.result() for future in futures)

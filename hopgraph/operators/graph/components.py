@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.graph.basics import both_ends, distinct_edges, vertices, whole_edges, with_both_ends
+from hopgraph.operators.graph.sliced_edges import SlicedEdges
 from hopgraph.operators.skew import join_summary
 from hopgraph.scratch import counted, materialize, release
 
@@ -95,36 +96,46 @@ def _smallest_labels(edges: DataFrame, phase: int) -> DataFrame:
     `learnt` digests the smallest labels ahead and behind, and `label` is one found both ways, if any.
     """
     inner = both_ends(edges).groupBy("id").agg(F.expr("min(is_out) != max(is_out) AS is_inner")).where("is_inner")
+    inner, n_inner = counted(inner.select("id", F.monotonically_increasing_id().alias("serial")))
+
+    # Both directions run as one graph: vertex n is node 2n along the edges, and node 2n + 1 against them.
+    both_ways = "stack(2, 2 * src_serial, 2 * dst_serial, 2 * dst_serial + 1, 2 * src_serial + 1) AS (src, dst)"
+    moves = SlicedEdges(materialize(with_both_ends(edges, inner, "serial").selectExpr(both_ways)))
     # Hashing one 64-bit number is one-to-one, so no two labels of a phase are equal.
     drawn = [f"xxhash64((serial * {len(LABELS)} + {i}) ^ xxhash64({phase})) AS {name}" for i, name in enumerate(LABELS)]
-    inner, n_inner = counted(inner.select("id", F.monotonically_increasing_id().alias("serial")))
-    moves = materialize(both_ends(with_both_ends(edges, inner, "serial")).toDF("move_from", "move_to", "move_forward"))
-    state = inner.selectExpr("id", "explode(array(true, false)) AS forward", *drawn, "true AS changed")
-    n_changed = 2 * n_inner
+    own = inner.selectExpr("explode(array(2 * serial, 2 * serial + 1)) AS node_id", *drawn, "true AS changed")
+
+    agreed = ", ".join(f"if(min({name}) = max({name}), min({name}), NULL)" for name in LABELS)
+    digest = f"bit_xor(xxhash64(node_id % 2, {', '.join(LABELS)}))"
+    learnt = (
+        _propagate(own, 2 * n_inner, moves)
+        .groupBy(F.expr("node_id DIV 2 AS serial"))
+        .agg(F.expr(f"{digest} AS learnt"), F.expr(f"coalesce({agreed}) AS label"))
+    )
+    return materialize(inner.join(learnt, "serial"))
+
+
+def _propagate(state: DataFrame, n_nodes: int, moves: SlicedEdges) -> DataFrame:
+    """Pass labels along `moves` until each node has the smallest that can reach it."""
+    n_changed = n_nodes
     while n_changed:
-        in_tail = n_changed <= TAIL_SHARE * 2 * n_inner
+        in_tail = n_changed <= TAIL_SHARE * n_nodes
         wave = state.where("changed") if in_tail else state
         for _ in range(HOPS_PER_JOB):
-            wave = _merge_labels(
-                wave.join(moves, F.expr("id = move_from AND forward = move_forward AND changed"), "left")
-                .selectExpr("*", "explode(if(move_to IS NULL, array(false), array(false, true))) AS moved")
-                .withColumn("id", F.expr("if(moved, move_to, id)"))
-            )
+            wave = _merge_labels(moves.keep_and_send(wave, "changed"))
         if in_tail:
             settled = state.withColumns({"changed": F.lit(False), "moved": F.lit(False)})
             wave = _merge_labels(settled.union(wave.withColumn("moved", F.lit(True))))
         previous = state
         state, n_changed = counted(wave, "changed")
         release(previous)
-    agreed = ", ".join(f"if(min({name}) = max({name}), min({name}), NULL)" for name in LABELS)
-    digest = f"bit_xor(xxhash64(forward, {', '.join(LABELS)}))"
-    return materialize(state.groupBy("id").agg(F.expr(f"{digest} AS learnt"), F.expr(f"coalesce({agreed}) AS label")))
+    return state
 
 
 def _merge_labels(rows: DataFrame) -> DataFrame:
-    """Each vertex's smallest labels. They have `changed` if a changed row `moved` in and one is below its own."""
+    """Each node's smallest labels. They have `changed` if a changed row `moved` in and one is below its own."""
     improved = " OR ".join(f"min({name}) < min(if(moved, NULL, {name}))" for name in LABELS)
-    return rows.groupBy("id", "forward").agg(
+    return rows.groupBy("node_id").agg(
         *(F.expr(f"min({name}) AS {name}") for name in LABELS),
         F.expr(f"any(changed AND moved) AND coalesce({improved}, true) AS changed"),
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.graph.basics import distinct_edges, vertices, whole_edges
+from hopgraph.operators.graph.sliced_edges import SlicedEdges
 from hopgraph.operators.skew import join_summary
 from hopgraph.scratch import counted, materialize, measured, release
 
@@ -64,13 +65,14 @@ def approx_hop_plot(edges: DataFrame) -> DataFrame:
     balls, n_vertices = counted(
         vertices(edges).groupBy("id").agg(F.hll_sketch_agg("id", LOG_REGISTERS).alias("sketch"))
     )
-    balls = balls.selectExpr("id", "sketch", "0L AS size_0", "1L AS size_1")
+    backwards = SlicedEdges(edges.toDF("dst", "src"))
+    balls = balls.selectExpr("id AS node_id", "sketch", "0L AS size_0", "1L AS size_1")
     sizes = [f"size_{step}" for step in range(HOPS_PER_JOB + 2)]
     is_growing = f"{sizes[-1]} != {sizes[-2]}"
     gains, n_growing, stored = [n_vertices], n_vertices, balls
     while n_growing:
         for name in sizes[2:]:
-            balls = _grow_balls(balls, edges, name)
+            balls = _grow_balls(balls, backwards, name)
         previous = stored
         stored, n_growing, *job_gains = measured(
             balls,
@@ -81,20 +83,19 @@ def approx_hop_plot(edges: DataFrame) -> DataFrame:
         gains += job_gains
         # A ball that stopped growing is complete. Only a small one's sketch shows that for certain.
         live = stored.where(f"{is_growing} OR {sizes[-1]} > {LISTED_SIZE}")
-        balls = live.selectExpr("id", "sketch", f"{sizes[-2]} AS size_0", f"{sizes[-1]} AS size_1")
+        balls = live.selectExpr("node_id", "sketch", f"{sizes[-2]} AS size_0", f"{sizes[-1]} AS size_1")
     while gains and not gains[-1]:
         gains.pop()
     totals = F.lit(list(accumulate(accumulate(gains), max))).cast("array<bigint>")
     return edges.sparkSession.range(1).select(F.posexplode(totals).alias("hops", "n_pairs"))
 
 
-def _grow_balls(balls: DataFrame, edges: DataFrame, name: str) -> DataFrame:
-    """Merge into each of `balls(id, sketch, <sizes>)` its successors' that just grew, and add the size `name`."""
+def _grow_balls(balls: DataFrame, backwards: SlicedEdges, name: str) -> DataFrame:
+    """Merge into each of `balls(node_id, sketch, <sizes>)` its successors' that just grew, and add the size `name`."""
     sizes = balls.columns[2:]
     return (
-        balls.join(edges, F.expr(f"id = dst AND {sizes[-1]} != {sizes[-2]}"), "left")
-        .selectExpr("*", "explode(if(src IS NULL, array(false), array(false, true))) AS moved")
-        .groupBy(F.expr("if(moved, src, id) AS id"))
+        backwards.keep_and_send(balls, f"{sizes[-1]} != {sizes[-2]}")
+        .groupBy("node_id")
         .agg(
             F.expr("hll_union_agg(sketch) AS sketch"),
             *(F.expr(f"max(if(moved, NULL, {size})) AS {size}") for size in sizes),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
 from hopgraph.operators.graph.products import chain
+from hopgraph.operators.skew import join_summary
 from hopgraph.scratch import materialize
 
 
@@ -25,11 +26,11 @@ def walks_through(changed: DataFrame, known: DataFrame) -> DataFrame:
     """The ends and completion times of the two-step walks over both tables that use a `changed` row."""
 
     def ahead() -> DataFrame:
-        following = known.join(changed.selectExpr("dst AS src").distinct(), "src", "semi")
+        following = join_summary(known, changed.selectExpr("dst AS src").distinct(), "src", "semi")
         return _timed_walks(changed, changed.unionByName(materialize(following)))
 
     def behind() -> DataFrame:
-        preceding = known.join(changed.selectExpr("src AS dst").distinct(), "dst", "semi")
+        preceding = join_summary(known, changed.selectExpr("src AS dst").distinct(), "dst", "semi")
         return _timed_walks(materialize(preceding), changed)
 
     return DataFrame.union(*together(changed.sparkSession, ahead, behind))

@@ -15,16 +15,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hopgraph.operators.graph.sliced_edges import SlicedEdges
+
 SHINGLE_SEEDS = (1, 2, 3)
-SHINGLE_HOPS = 4
+# Looking further than this hardly fills the rows any better.
+MAX_SHINGLE_HOPS = 6
 
 
-def assign_slots(edges: DataFrame, origins: DataFrame) -> DataFrame:
-    """Give each distinct `origin` a `word` and a `bit` (a mask with one bit set).
+def assign_slots(edges: DataFrame, origins: DataFrame, hops: int | None = None) -> DataFrame:
+    """Give each distinct `origin` a `word` and a `bit` (a mask with one bit set), for going `hops` far.
 
     The numbering follows sampled partition bounds, so store the result before using it twice.
     """
-    shingles = _neighbourhood_shingles(edges)
+    shingles = _neighbourhood_shingles(edges, MAX_SHINGLE_HOPS if hops is None else min(hops, MAX_SHINGLE_HOPS))
     order = [*(name for name in shingles.columns if name != "origin"), "origin"]
     return (
         origins.select("origin")
@@ -38,17 +41,17 @@ def assign_slots(edges: DataFrame, origins: DataFrame) -> DataFrame:
     )
 
 
-def _neighbourhood_shingles(edges: DataFrame) -> DataFrame:
-    """Per `origin` with an out-edge, the smallest hashes among the nodes within `SHINGLE_HOPS` of it."""
-    names = [f"shingle_{seed}" for seed in SHINGLE_SEEDS]
-    smallest = [
-        F.expr(f"min(least(hash({seed}, src), hash({seed}, dst), {name})) AS {name}")
-        for seed, name in zip(SHINGLE_SEEDS, names)
-    ]
-    shingles = edges.withColumns(dict.fromkeys(names, F.lit(None))).groupBy("src").agg(*smallest)
-    for _ in range(SHINGLE_HOPS - 1):
-        shingles = edges.join(shingles.withColumnRenamed("src", "dst"), "dst", "left").groupBy("src").agg(*smallest)
-    return shingles.withColumnRenamed("src", "origin")
+def _neighbourhood_shingles(edges: DataFrame, hops: int) -> DataFrame:
+    """Per `origin` with an out-edge, the smallest hashes among the nodes within `hops` of it."""
+    own = [F.expr(f"hash({seed}, src) AS own_{seed}") for seed in SHINGLE_SEEDS]
+    ahead = [F.expr(f"min(least(hash({seed}, dst), shingle_{seed})) AS ahead_{seed}") for seed in SHINGLE_SEEDS]
+    smallest = [f"least(own_{seed}, ahead_{seed}) AS shingle_{seed}" for seed in SHINGLE_SEEDS]
+    labelled = edges.withColumns({f"shingle_{seed}": F.lit(None) for seed in SHINGLE_SEEDS})
+    for _ in range(max(hops, 1)):
+        # Grouped by more than the key of the next join, so that the join gets a shuffle that skew can split.
+        shingles = labelled.groupBy("src", *own).agg(*ahead).selectExpr("src AS origin", *smallest)
+        labelled = edges.join(shingles, F.expr("dst = origin"), "left")
+    return shingles
 
 
 def at_origins(slots: DataFrame) -> DataFrame:
@@ -56,29 +59,23 @@ def at_origins(slots: DataFrame) -> DataFrame:
     return slots.selectExpr("word", "origin AS node_id", "bit AS mask")
 
 
-def follow(packed: DataFrame, edges: DataFrame) -> DataFrame:
+def follow(packed: DataFrame, edges: SlicedEdges) -> DataFrame:
     """Move every packed pair along exactly one edge."""
-    moved = packed.join(edges, F.expr("node_id = src"))
-    return moved.groupBy("word", F.col("dst").alias("node_id")).agg(F.bit_or("mask").alias("mask"))
+    return edges.send(packed).groupBy("word", "node_id").agg(F.bit_or("mask").alias("mask"))
 
 
-def spread(state: DataFrame, edges: DataFrame, name: str, first_visits_only: bool = False) -> DataFrame:
+def spread(state: DataFrame, edges: SlicedEdges, name: str, first_visits_only: bool = False) -> DataFrame:
     """Add to `state(word, node_id, <masks>)` the mask `name`: its last mask moved along exactly one edge.
 
-    With `first_visits_only`, bits that a node has in an earlier mask are left out. `state` is read once,
-    so chained calls make a linear plan in which the shuffle or broadcast of `edges` is reused.
+    With `first_visits_only`, bits that a node has in an earlier mask are left out.
     """
     masks = state.columns[2:]
     kept = [f"bit_or(if(moved, 0L, {mask}))" for mask in masks]
     arrived = f"bit_or(if(moved, {masks[-1]}, 0L))"
     if first_visits_only:
         arrived += f" & ~({' | '.join(kept)})"
-    return (
-        state.join(edges, F.expr(f"node_id = src AND {masks[-1]} != 0"), "left")
-        .selectExpr("*", "explode(if(dst IS NULL, array(false), array(false, true))) AS moved")
-        .groupBy("word", F.expr("if(moved, dst, node_id) AS node_id"))
-        .agg(*(F.expr(f"{merged} AS {mask}") for merged, mask in zip([*kept, arrived], [*masks, name])))
-    )
+    merged = (F.expr(f"{bits} AS {mask}") for bits, mask in zip([*kept, arrived], [*masks, name]))
+    return edges.keep_and_send(state, f"{masks[-1]} != 0").groupBy("word", "node_id").agg(*merged)
 
 
 def unpack(packed: DataFrame, slots: DataFrame) -> DataFrame:

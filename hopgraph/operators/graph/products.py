@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopgraph.concurrency import together
 from hopgraph.operators.graph.basics import distinct_edges
-from hopgraph.operators.skew import fan_out_join, meet
+from hopgraph.operators.skew import fan_out_join, join_summary, meet
 from hopgraph.scratch import materialize
 
 
@@ -15,11 +16,6 @@ def chain(first: DataFrame, second: DataFrame) -> DataFrame:
     return fan_out_join(first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via")
 
 
-def boolean_product(first: DataFrame, second: DataFrame) -> DataFrame:
-    """The distinct `(src, dst)` joined by an edge of the stored set `first` and then one of `second`."""
-    return chain(first, second).select("src", "dst").distinct()
-
-
 def two_step_walks(first: DataFrame, second: DataFrame) -> DataFrame:
     """`(src, via, dst)`: every walk along one edge of `first` and then one edge of `second`."""
     walks = chain(materialize(distinct_edges(first)), materialize(distinct_edges(second)))
@@ -39,24 +35,16 @@ def product_cells(first: DataFrame, second: DataFrame, cells: DataFrame) -> Data
 def two_hop(edges: DataFrame) -> DataFrame:
     """`(src, dst)`: the pairs joined by a walk of exactly two edges."""
     edges = materialize(distinct_edges(edges))
-    return boolean_product(edges, edges)
-
-
-def four_hop(edges: DataFrame) -> DataFrame:
-    """`(src, dst)`: the pairs joined by a walk of exactly four edges, found by squaring the graph twice."""
-    squared = materialize(two_hop(edges))
-    return boolean_product(squared, squared)
+    return chain(edges, edges).select("src", "dst").distinct()
 
 
-def two_hop_walk_counts(edges: DataFrame) -> DataFrame:
-    """`(src, dst, n_walks)`: the number of two-edge walks between each pair that has one."""
-    edges = materialize(distinct_edges(edges))
+def _count_two_step_walks(edges: DataFrame) -> DataFrame:
     return chain(edges, edges).groupBy("src", "dst").agg(F.count("*").alias("n_walks"))
 
 
 def four_hop_walk_counts(edges: DataFrame) -> DataFrame:
     """`(src, dst, n_walks)`: the number of four-edge walks between each pair that has one."""
-    squared = materialize(two_hop_walk_counts(edges))
+    squared = materialize(_count_two_step_walks(materialize(distinct_edges(edges))))
     halves = chain(squared.toDF("src", "dst", "n_first"), squared.toDF("src", "dst", "n_second"))
     return halves.groupBy("src", "dst").agg(F.expr("sum(n_first * n_second) AS n_walks"))
 
@@ -69,9 +57,14 @@ def four_hop_witness(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """
     edges = materialize(distinct_edges(edges))
     pairs = materialize(distinct_edges(pairs))
-    heads = chain(edges.join(pairs, "src", "semi"), edges).groupBy("src", "dst").agg(F.min("via"))
-    tails = chain(edges, edges.join(pairs, "dst", "semi")).groupBy("src", "dst").agg(F.min("via"))
-    walks = meet(pairs, materialize(heads.toDF("src", "via", "via1")), materialize(tails.toDF("via", "dst", "via3")))
+
+    def halves(end: str) -> DataFrame:
+        outer = join_summary(edges, pairs.select(end).distinct(), end)
+        walks = chain(outer, edges) if end == "src" else chain(edges, outer)
+        return materialize(walks.groupBy("src", "dst").agg(F.min("via").alias("via")))
+
+    heads, tails = together(edges.sparkSession, lambda: halves("src"), lambda: halves("dst"))
+    walks = meet(pairs, heads.toDF("src", "via", "via1"), tails.toDF("via", "dst", "via3"))
     smallest = walks.groupBy("src", "dst").agg(F.expr("min(struct(via1, via AS via2, via3)) AS walk"))
     return pairs.join(smallest, ["src", "dst"], "left").selectExpr("src", "dst", "walk IS NOT NULL AS joined", "walk.*")
 
@@ -82,7 +75,8 @@ def two_hop_suggestions(edges: DataFrame, per_vertex: int = 5) -> DataFrame:
     Ties go to the smaller id. Spark keeps each vertex's best rows before the window's shuffle, so a hub's
     candidates never meet in one task.
     """
-    candidates = two_hop_walk_counts(edges).where("src != dst").join(edges, ["src", "dst"], "anti")
+    edges = materialize(distinct_edges(edges))
+    candidates = _count_two_step_walks(edges).where("src != dst").join(edges, ["src", "dst"], "anti")
     place = F.row_number().over(Window.partitionBy("src").orderBy(F.desc("n_walks"), "dst"))
     placed = candidates.select("src", "dst", F.col("n_walks").alias("n_via"), place.alias("place"))
     return placed.where(F.col("place") <= per_vertex)

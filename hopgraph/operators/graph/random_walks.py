@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.graph.basics import both_ends, distinct_edges
+from hopgraph.operators.graph.sliced_edges import SlicedEdges
 from hopgraph.operators.ordering import ranked
-from hopgraph.scratch import materialize, measured, release
+from hopgraph.scratch import counted, materialize, measured, release
 
 
 def vertex_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -17,27 +18,30 @@ def vertex_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -
     out-edges, it jumps to any vertex.
     """
     edges = materialize(distinct_edges(edges))
-    degrees, n_vertices, n_sinks = measured(
-        both_ends(edges).groupBy("id").agg(F.expr("count_if(is_out) AS out_degree")),
-        F.count("*"),
-        F.expr("count_if(out_degree = 0)"),
+    degrees, n_vertices = counted(
+        both_ends(edges)
+        .groupBy(F.col("id").alias("src"))
+        .agg(F.expr("count_if(is_out) AS out_degree"), F.expr("every(is_out) AS is_source"))
     )
-    share = 1 / max(n_vertices, 1)
-    scores = degrees.withColumn("score", F.lit(share))
-    at_sinks = n_sinks * share
-    nothing_received = degrees.selectExpr("id", "out_degree", "0D AS received")
-    for _ in range(iterations if n_vertices else 0):
-        sent = edges.join(scores, F.expr("src = id")).selectExpr("dst", "0L", "score / out_degree")
-        jumps = (1 - damping + damping * at_sinks) * share
-        previous = scores
-        scores, at_sinks = measured(
-            nothing_received.union(sent)
-            .groupBy("id")
-            .agg(F.max("out_degree").alias("out_degree"), (jumps + damping * F.sum("received")).alias("score")),
-            F.expr("sum(if(out_degree = 0, score, 0D))"),
-        )
-        release(previous)
-    return scores.select("id", "score")
+    # Sinks move to a null vertex, which collects their scores. Sources move nothing to themselves, to keep a row.
+    along_edges = degrees.join(edges, "src").selectExpr("src", "dst", "1 / out_degree AS share")
+    from_sinks = degrees.where("out_degree = 0").selectExpr("src", "NULL", "1D")
+    at_sources = degrees.where("is_source").selectExpr("src", "src", "0D")
+    moves = SlicedEdges(materialize(along_edges.union(from_sinks).union(at_sources)))
+
+    equal_share = 1 / max(n_vertices, 1)
+    received = scores = degrees.select(F.col("src").alias("node_id"), F.lit(equal_share).alias("score"))
+    with moves.pinned():
+        for _ in range(iterations if n_vertices else 0):
+            previous = received
+            received, at_sinks = measured(
+                moves.send(scores).groupBy("node_id").agg(F.expr("sum(score * share) AS amount")),
+                F.expr("sum(if(node_id IS NULL, amount, 0D))"),
+            )
+            release(previous)
+            score = (1 - damping + damping * at_sinks) * equal_share + damping * F.col("amount")
+            scores = received.where("node_id IS NOT NULL").select("node_id", score.alias("score"))
+    return scores.toDF("id", "score")
 
 
 def sample_walks(edges: DataFrame, length: int = 4, seed: int = 0) -> DataFrame:

@@ -38,6 +38,12 @@ def pruned(rows: DataFrame, wanted: DataFrame, key: str, n_wanted: int) -> DataF
     return rows.join(F.broadcast(wanted.select(key)), key, "semi")
 
 
+def largest_hubs(keys: DataFrame, size: str, above: int, *columns: str) -> DataFrame | None:
+    """The SQL `columns` of up to `MAX_HUBS` keys whose `size` is `above` a limit, for broadcast; None if none is."""
+    hubs = keys.where(F.col(size) > above).orderBy(F.desc(size)).limit(MAX_HUBS).selectExpr(*columns).toArrow()
+    return F.broadcast(keys.sparkSession.createDataFrame(hubs)) if hubs.num_rows else None
+
+
 def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
     """A many-to-many inner join in which the keys with the most output rows are salted.
 
@@ -52,20 +58,10 @@ def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: in
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
         .withColumn("n_rows", F.expr("double(n_left) * n_right"))
     )
-    largest = (
-        sizes.where(F.col("n_rows") > rows_per_slice)
-        .orderBy(F.desc("n_rows"))
-        .limit(MAX_HUBS)
-        .selectExpr(
-            key,
-            "n_left >= n_right AS deal_left",
-            f"int(ceil(least(n_rows / {rows_per_slice}, greatest(n_left, n_right), {MAX_SLICES}))) AS n_slices",
-        )
-    )
-    hub_rows = largest.collect()
-    if not hub_rows:
+    n_slices = f"int(ceil(least(n_rows / {rows_per_slice}, greatest(n_left, n_right), {MAX_SLICES}))) AS n_slices"
+    hubs = largest_hubs(sizes, "n_rows", rows_per_slice, key, "n_left >= n_right AS deal_left", n_slices)
+    if hubs is None:
         return left.join(right, key)
-    hubs = F.broadcast(left.sparkSession.createDataFrame(hub_rows, largest.schema))
 
     def salted(side: DataFrame, is_left: bool) -> DataFrame:
         slices = (

@@ -58,7 +58,7 @@ class Folder:
         writer.parquet(self.path, mode="overwrite")
         return df.sparkSession.read.schema(df.schema).parquet(self.path)
 
-    def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
+    def write_tables(self, **tables: DataFrame) -> tuple[DataFrame, ...]:
         """Write each table to the subfolder of its name, side by side. Returns their scans in the same order."""
         return together(self.spark, *(partial((self / name).write_table, df) for name, df in tables.items()))
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from hopgraph.operators import ordering, skew
+from hopgraph.operators.graph import sliced_edges
 from hopgraph.session import get_session
 from hopgraph.sources.tables import SCHEMAS
 from tests.helpers import arrow_table
@@ -73,5 +74,6 @@ def settings(spark):
 def as_if_large(settings, monkeypatch):
     """Has small tables treated like large ones: never broadcast, spread over all partitions, groups split."""
     monkeypatch.setattr(ordering, "LARGE_GROUP", 10)
+    monkeypatch.setattr(sliced_edges, "EDGES_PER_SLICE", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

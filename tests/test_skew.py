@@ -6,6 +6,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from hopgraph.operators import ordering, skew
+from hopgraph.operators.graph.sliced_edges import SlicedEdges
 from hopgraph.scratch import materialize
 from tests.helpers import assert_same_rows, tuples
 
@@ -24,6 +25,15 @@ def test_hubs_on_either_side_are_sliced_without_changing_the_join(frame, as_if_l
     assert largest_partition_share(joined) < 0.3
 
 
+def test_a_hubs_edges_are_followed_by_many_tasks(frame, graph, as_if_large):
+    edges = SlicedEdges(graph([(0, spoke) for spoke in range(1, 400)] + [(1, 2), (2, 3)]))
+    rows = frame([(0, "hub", True), (0, "stays", False), (1, "plain", True)], "node_id bigint, tag string, go boolean")
+    spread = edges.keep_and_send(rows, "go").select("node_id", "tag", "moved")
+    assert_same_rows(spread.where("moved"), [(spoke, "hub", True) for spoke in range(1, 400)] + [(2, "plain", True)])
+    assert_same_rows(spread.where("NOT moved").drop("moved").distinct(), tuples(rows.drop("go")))
+    assert largest_partition_share(spread) < 0.3
+
+
 def test_a_join_to_a_summary_is_split_where_it_is_skewed(spark, as_if_large, settings):
     settings(
         {

@@ -8,7 +8,7 @@ from hopgraph.operators.graph import basics, powers, products
 from hopgraph.operators.overlay.registry import adjacency_to_edges
 from hopgraph.sources.folders import Folder
 from tests import brute_force, made_up
-from tests.helpers import assert_same_rows, ring
+from tests.helpers import assert_same_rows, ring, tuples
 
 TRIANGLE = [(1, 2), (2, 3), (3, 1)]
 DIAMOND = [(0, 1), (0, 1), (0, 2), (1, 3), (2, 3)]
@@ -38,7 +38,12 @@ def test_two_hop(graph, edges, pairs):
     ],
 )
 def test_four_hop(graph, edges, pairs):
-    assert_same_rows(products.four_hop(graph(edges)), pairs)
+    assert_same_rows(powers.four_hop(graph(edges)), pairs)
+
+
+def test_four_hop_is_two_hop_applied_twice(graph, as_if_large):
+    edges = graph(made_up.edges(seed=1, n_vertices=100, n_edges=200))
+    assert_same_rows(powers.four_hop(edges), tuples(products.two_hop(products.two_hop(edges))))
 
 
 def test_one_edge_meets_a_whole_row_or_column(graph):
@@ -55,7 +60,7 @@ def test_graph_operators_run_on_an_overlay_with_text_ids(frame):
     nodes = made_up.nodes(seed=2)
     links = [(node, peer) for node, _, peers in nodes for peer in peers]
     edges = adjacency_to_edges(frame(nodes, "overlay_nodes"))
-    assert_same_rows(products.four_hop(edges), brute_force.walk_pairs(links, 4))
+    assert_same_rows(powers.four_hop(edges), brute_force.walk_pairs(links, 4))
 
 
 @pytest.mark.parametrize("k", [1, 4, 53])
