@@ -1,3 +1,60 @@
-"""Graph reachability and replicated keyed data on Apache Spark."""
+"""Graph reachability and replicated keyed data on Apache Spark.
+
+The most used operators are gathered here. The rest are in `hopgraph.operators` and `hopgraph.models`.
+"""
+
+from hopgraph.operators.graph.basics import count_vertices, vertices
+from hopgraph.operators.graph.powers import four_hop, k_hop_pairs
+from hopgraph.operators.graph.products import product_cells, two_hop, two_step_walks
+from hopgraph.operators.graph.search import bfs_distances
+from hopgraph.operators.overlay.registry import adjacency_to_edges, merge_nodes, neighbours
+from hopgraph.operators.store.audits import replica_audit, surviving_holdings
+from hopgraph.operators.store.local import (
+    apply_changes,
+    delete_keys,
+    free_capacity,
+    lookup_local,
+    store_snapshot,
+    upsert_with_quota,
+)
+from hopgraph.operators.store.lookup import lookup_nearest
+from hopgraph.operators.store.messages import parse_pairs
+from hopgraph.operators.store.replication import Placement, place_replicas
+from hopgraph.session import get_session, tune
+from hopgraph.sources.adjacency_lists import read_adjacency_list
+from hopgraph.sources.edge_lists import read_edge_list, write_edge_list
+from hopgraph.sources.tables import SCHEMAS
 
 __version__ = "0.1.0"
+
+__all__ = [
+    "Placement",
+    "SCHEMAS",
+    "adjacency_to_edges",
+    "apply_changes",
+    "bfs_distances",
+    "count_vertices",
+    "delete_keys",
+    "four_hop",
+    "free_capacity",
+    "get_session",
+    "k_hop_pairs",
+    "lookup_local",
+    "lookup_nearest",
+    "merge_nodes",
+    "neighbours",
+    "parse_pairs",
+    "place_replicas",
+    "product_cells",
+    "read_adjacency_list",
+    "read_edge_list",
+    "replica_audit",
+    "store_snapshot",
+    "surviving_holdings",
+    "tune",
+    "two_hop",
+    "two_step_walks",
+    "upsert_with_quota",
+    "vertices",
+    "write_edge_list",
+]

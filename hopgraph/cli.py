@@ -83,6 +83,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--inbox", required=True, help="folder that Parquet files arrive in")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--follow", action="store_true", help="keep waiting for files instead of stopping")
+        command.add_argument("--result", help="new Parquet folder for a copy of the result once the stream stops")
 
     queries = kinds.add_parser("query", help="run a named query on a folder of tables, and write or show its result")
     for command in _add_commands(queries, QUERIES):
@@ -135,6 +136,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         outcome.start(options.inbox, options.files_per_batch).awaitTermination()
     elif options.kind == "stream":
         outcome.catch_up(options.inbox, options.files_per_batch)
+        if options.result:
+            outcome.result().write.parquet(options.result)
     elif options.kind == "query" and options.result:
         outcome.write.parquet(options.result)
     elif options.kind == "query":

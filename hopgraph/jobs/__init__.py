@@ -2,5 +2,6 @@
 
 A job writes named tables inside the `output` folder it is given, and leaves its inputs and everything
 else in that folder alone. What it writes depends on its inputs only, so a job that was stopped is simply
-run again: the new run replaces the job's tables and applies nothing twice.
+run again: the new run replaces the job's tables and applies nothing twice. A folder of the same
+name that no job wrote is never replaced.
 """

@@ -52,6 +52,6 @@ def forecast_writes(
 
 
 def _saved(model: PipelineModel, folder: Folder) -> PipelineModel:
-    path = (folder / "model").path
+    path = (folder / "model").claim()
     model.write().overwrite().save(path)
     return PipelineModel.load(path)

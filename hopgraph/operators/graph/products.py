@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopgraph.concurrency import together
 from hopgraph.operators.graph.basics import distinct_edges
 from hopgraph.operators.skew import fan_out_join, join_summary, meet
-from hopgraph.scratch import materialize
+from hopgraph.scratch import materialize, materialize_all
 
 
 def chain(first: DataFrame, second: DataFrame) -> DataFrame:
@@ -18,15 +18,14 @@ def chain(first: DataFrame, second: DataFrame) -> DataFrame:
 
 def two_step_walks(first: DataFrame, second: DataFrame) -> DataFrame:
     """`(src, via, dst)`: every walk along one edge of `first` and then one edge of `second`."""
-    walks = chain(materialize(distinct_edges(first)), materialize(distinct_edges(second)))
+    walks = chain(*materialize_all(distinct_edges(first), distinct_edges(second)))
     return walks.select("src", "via", "dst")
 
 
 def product_cells(first: DataFrame, second: DataFrame, cells: DataFrame) -> DataFrame:
     """`(src, dst, cell_value)`: the requested cells of the boolean product, 1 or 0, without computing the rest."""
     cells = distinct_edges(cells)
-    left = materialize(distinct_edges(first).toDF("src", "via"))
-    right = materialize(distinct_edges(second).toDF("via", "dst"))
+    left, right = materialize_all(distinct_edges(first).toDF("src", "via"), distinct_edges(second).toDF("via", "dst"))
     ones = meet(cells, left, right).selectExpr("src", "dst", "1 AS cell_value")
     zeros = cells.selectExpr("src", "dst", "0 AS cell_value")
     return ones.union(zeros).groupBy("src", "dst").agg(F.max("cell_value").alias("cell_value"))
@@ -55,8 +54,7 @@ def four_hop_witness(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     If so, the vias are the inner vertices of the smallest such walk. Two-edge walks are grown from the
     requested ends only, and meet in the middle.
     """
-    edges = materialize(distinct_edges(edges))
-    pairs = materialize(distinct_edges(pairs))
+    edges, pairs = materialize_all(distinct_edges(edges), distinct_edges(pairs))
 
     def halves(end: str) -> DataFrame:
         outer = join_summary(edges, pairs.select(end).distinct(), end)

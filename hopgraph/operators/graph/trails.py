@@ -12,13 +12,15 @@ from hopgraph.functions.formatting import spaced
 from hopgraph.operators.graph.basics import distinct_edges
 from hopgraph.operators.graph.search import DEEP_HOPS
 from hopgraph.operators.skew import join_summary, pruned
-from hopgraph.scratch import counted, materialize, measured
+from hopgraph.scratch import counted, materialize, materialize_all, measured
 
 FIRST_STRIDE = 2
 # Several hops per job revisit known nodes, which pays once the frontier is a small share of those.
 TAIL_STRIDE = 4
 TAIL_SHARE = 0.02
+# A search with more frontier rows than this per origin counts as wide.
 WIDE_FRONTIER = 32
+# The visited rows are rewritten as one table when they lie in more than this many.
 MAX_PARTS = 16
 
 
@@ -79,8 +81,9 @@ def shortest_routes(edges: DataFrame, pairs: DataFrame) -> DataFrame:
 
     `route` is space-separated. Both are null if there is no walk; a vertex is at 0 from itself.
     """
-    edges = materialize(distinct_edges(edges).where("src != dst"))
-    pairs = materialize(distinct_edges(pairs).toDF("origin", "node_id"))
+    edges, pairs = materialize_all(
+        distinct_edges(edges).where("src != dst"), distinct_edges(pairs).toDF("origin", "node_id")
+    )
     possible = join_summary(pairs.where("origin != node_id"), edges.selectExpr("dst AS node_id").distinct(), "node_id")
     trails = first_trails(
         edges.withColumn("label", F.col("dst")),

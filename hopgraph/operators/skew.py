@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.scratch import materialize
+from hopgraph.scratch import materialize, materialize_all
 
 ROWS_PER_SLICE = 100_000
 MAX_SLICES = 10_000
@@ -81,8 +81,10 @@ def meet(cells: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     Each cell is expanded from whichever end has fewer rows and checked against the other, so a cell
     that touches a hub costs no more than its other end. `left` and `right` are read three times.
     """
-    sized = join_summary(cells, left.groupBy("src").agg(F.count("*").alias("n_left")), "src")
-    sized = materialize(join_summary(sized, right.groupBy("dst").agg(F.count("*").alias("n_right")), "dst"))
+    left_sizes, right_sizes = materialize_all(
+        left.groupBy("src").agg(F.count("*").alias("n_left")), right.groupBy("dst").agg(F.count("*").alias("n_right"))
+    )
+    sized = materialize(cells.join(left_sizes, "src").join(right_sizes, "dst"))
     from_left = sized.where("n_left <= n_right").join(left, "src").join(right, ["via", "dst"])
     from_right = sized.where("n_left > n_right").join(right, "dst").join(left, ["src", "via"])
     return from_left.unionByName(from_right).drop("n_left", "n_right")

@@ -7,10 +7,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.concurrency import together
 from hopgraph.operators.ordering import ranked
 from hopgraph.operators.store import ENTRY
-from hopgraph.scratch import materialize
+from hopgraph.scratch import materialize, materialize_all
 
 
 class Upsert(NamedTuple):
@@ -77,10 +76,9 @@ def upsert_into(room: DataFrame, held: DataFrame, writes: DataFrame) -> Upsert:
         F.max("seq").alias("last_seq"),
         F.max_by("entry_value", "seq").alias("final_value"),
     )
-    targets, room = together(
-        writes.sparkSession,
-        lambda: materialize(targets.join(held.selectExpr(*ENTRY, "true AS is_held"), ENTRY, "left")),
-        lambda: materialize(room.where("free > 0").select("node_id", "free")),
+    targets, room = materialize_all(
+        targets.join(held.selectExpr(*ENTRY, "true AS is_held"), ENTRY, "left"),
+        room.where("free > 0").select("node_id", "free"),
     )
     newcomers = ranked(targets.where("is_held IS NULL").join(room, "node_id"), "node_id", "first_seq")
     stored = materialize(targets.where("is_held").union(newcomers.where("rank <= free").select(targets.columns)))

@@ -143,7 +143,8 @@ def _wishes(entries: DataFrame, nearby: DataFrame, room: DataFrame, taken: DataF
         .join(room.where("room > 0"), "node_id")
         .withColumn("tier", F.floor((room_so_far - F.col("room")) / F.col("excess")))
     )
-    draw = "-ln((pmod(xxhash64(origin, entry_key, node_id), 1000000007) + 1) / 1000000008) / room"
+    uniform = "(hash(origin, entry_key, node_id) + 0.5D) / pow(2, 32) + 0.5D"
+    draw = f"-ln({uniform}) / room"
     return (
         entries.join(targets, "origin")
         .join(taken, ENTRY, "anti")
@@ -155,6 +156,6 @@ def _wishes(entries: DataFrame, nearby: DataFrame, room: DataFrame, taken: DataF
 
 def _grant(wishes: DataFrame) -> DataFrame:
     """As many wishes as each origin has excess and each target has room, with no key twice on a target."""
-    proposed = ranked(wishes, "origin", "tier", "entry_key").where("rank <= excess")
+    proposed = ranked(wishes, "origin", "tier", "draw", "entry_key").where("rank <= excess")
     nearest = proposed.groupBy(*ENTRY, "room").agg(F.expr("min(struct(hops, origin)) AS giver"))
     return ranked(nearest.select(*ENTRY, "room", "giver.*"), "node_id", "hops", "entry_key").where("rank <= room")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.jobs import store_updates
 from hopgraph.operators.store import audits
-from hopgraph.plans.inputs import SURVIVORS, load, output_path
+from hopgraph.plans.inputs import load, output_path
+from hopgraph.plans.shared_sql import SURVIVORS
 
 
 def surviving_holdings(spark: SparkSession, tables: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hopgraph.functions.formatting import store_text
 from hopgraph.jobs import store_updates
 from hopgraph.operators.store import local, messages
-from hopgraph.plans.inputs import LOCAL_TARGETS, PAIRS, READS, ROOM, load, output_path
+from hopgraph.plans.inputs import load, output_path
+from hopgraph.plans.shared_sql import LOCAL_TARGETS, PAIRS, READS, ROOM
 
 
 def parse_pairs(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Where the named queries read and write, and the SQL definitions that they share."""
+"""Where the named queries read and write."""
 
 from __future__ import annotations
 
@@ -28,91 +28,3 @@ def as_text_files(spark: SparkSession, tables: str, name: str) -> str:
 def output_path(spark: SparkSession, output: str | None) -> str:
     """`output`, or else an unused path in the shared folder."""
     return output or f"{shared_folder(spark)}/hopgraph-output/{uuid.uuid4().hex}"
-
-
-def edge_set_sql(table: str) -> str:
-    return f"(SELECT DISTINCT src, dst FROM {table} WHERE src IS NOT NULL AND dst IS NOT NULL)"
-
-
-def walks_sql(edges: str, name: str, length: int) -> str:
-    """CTEs `<name>1` to `<name><length>` of the pairs joined by walks of each length over `edges`."""
-    longer = (
-        f"{name}{n} AS (SELECT DISTINCT w.src, e.dst FROM {name}{n - 1} w JOIN {edges} e ON e.src = w.dst)"
-        for n in range(2, length + 1)
-    )
-    return ",\n".join([f"{name}1 AS (SELECT src, dst FROM {edges})", *longer])
-
-
-def reach_sql(nodes: str, name: str = "reach", more_origins: str = "") -> str:
-    """A recursive CTE `<name>(origin, node_id, hops)` from every node of `nodes` and from `more_origins`."""
-    return f"""
-{name}_links AS (SELECT node_id AS src, unnest(neighbours) AS dst FROM {nodes}),
-{name}(origin, node_id, hops) USING KEY (origin, node_id) AS (
-    SELECT node_id, node_id, 0 FROM (SELECT node_id FROM {nodes} {more_origins}) WHERE node_id IS NOT NULL
-    UNION ALL
-    SELECT DISTINCT r.origin, l.dst, r.hops + 1
-    FROM {name} r JOIN {name}_links l ON l.src = r.node_id AND l.dst IS NOT NULL
-    ANTI JOIN recurring.{name} seen ON seen.origin = r.origin AND seen.node_id = l.dst
-)"""
-
-
-def nearest_sql(holdings: str, name: str = "nearest") -> str:
-    """A CTE `<name>(seq, holder, hops, entry_value)` of the `reads` that have a copy in `holdings` within `reach`."""
-    return f"""
-{name} AS (
-    SELECT seq, node_id AS holder, hops, entry_value
-    FROM reads JOIN reach USING (origin) JOIN {holdings} USING (node_id, entry_key)
-    QUALIFY row_number() OVER (PARTITION BY seq ORDER BY hops, node_id) = 1
-)"""
-
-
-EDGES = f"edges AS {edge_set_sql('graph_edges')}"
-VERTICES = "vertices AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges)"
-REQUEST_ORIGINS = "UNION SELECT origin FROM requests"
-REQUEST_REACH = reach_sql("overlay_nodes", more_origins=REQUEST_ORIGINS)
-NEIGHBOUR_TEXT = "coalesce(array_to_string(neighbours, ' '), '')"
-
-READS = """
-reads AS (
-    SELECT DISTINCT seq, origin, payload AS entry_key, sent_at FROM requests
-    WHERE message_type = 'RETRIEVE' AND origin IS NOT NULL AND payload IS NOT NULL
-)"""
-
-PAIRS = """
-pairs AS (
-    SELECT seq, origin, fields, coalesce(len(list_filter(fields[2:], lambda f: f <> '')) > 0, false) AS valid
-    FROM (SELECT DISTINCT seq, origin, string_split(payload, '->') AS fields FROM requests WHERE message_type = 'STORE')
-)"""
-
-WRITES = f"""{PAIRS},
-writes AS (
-    SELECT seq, origin, fields[1] AS entry_key, fields[2] AS entry_value FROM pairs WHERE valid AND origin IS NOT NULL
-)"""
-
-ROOM = """
-room AS (
-    SELECT node_id, count(entry_key) AS used, greatest(capacity - count(entry_key), 0) AS free
-    FROM overlay_nodes LEFT JOIN holdings USING (node_id) GROUP BY node_id, capacity
-)"""
-
-SURVIVORS = "survivors AS (SELECT * FROM holdings ANTI JOIN node_losses USING (node_id))"
-
-WINNING_UPDATES = """
-winners AS (
-    SELECT *, count(*) OVER (PARTITION BY node_id) AS n_updates
-    FROM (SELECT DISTINCT * FROM node_updates WHERE node_id IS NOT NULL AND capacity IS NOT NULL)
-    QUALIFY update_id = max(update_id) OVER (PARTITION BY node_id)
-)"""
-
-# Each key that is written at a node: whether the node held it, and whether it holds it afterwards.
-LOCAL_TARGETS = f"""{WRITES}, {ROOM},
-written AS (
-    SELECT origin AS node_id, entry_key, min(seq) AS first_seq, max(seq) AS last_seq,
-           arg_max(entry_value, seq) AS last_value
-    FROM writes GROUP BY ALL
-),
-targets AS (
-    SELECT written.*, entry_value IS NOT NULL AS held,
-           held OR row_number() OVER (PARTITION BY node_id, held ORDER BY first_seq) <= coalesce(free, 0) AS kept
-    FROM written LEFT JOIN holdings USING (node_id, entry_key) LEFT JOIN room USING (node_id)
-)"""

@@ -10,7 +10,8 @@ from hopgraph.jobs import store_updates
 from hopgraph.operators.graph import search
 from hopgraph.operators.overlay import coverage, reach, registry
 from hopgraph.operators.store import messages
-from hopgraph.plans.inputs import NEIGHBOUR_TEXT, REQUEST_REACH, ROOM, WINNING_UPDATES, load, output_path, reach_sql
+from hopgraph.plans.inputs import load, output_path
+from hopgraph.plans.shared_sql import NEIGHBOUR_TEXT, REQUEST_REACH, ROOM, WINNING_UPDATES, reach_sql
 
 _REACH = reach_sql("overlay_nodes")
 _MERGED = f"""{WINNING_UPDATES},

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.functions.formatting import spaced
-from hopgraph.plans import inputs
+from hopgraph.plans import shared_sql
 from hopgraph.plans.inputs import load, output_path
 from hopgraph.streaming.graph import FourHopStream, TimedWalkStream, VertexCountStream
 from hopgraph.streaming.monitors import LossAlertStream, NodeRegistryStream, ReadHitRateStream
@@ -67,8 +67,8 @@ def stream_node_registry(spark: SparkSession, tables: str, output: str | None =
 
 
 NODE_REGISTRY_SQL = f"""
-WITH {inputs.WINNING_UPDATES}
-SELECT node_id, update_id, capacity, {inputs.NEIGHBOUR_TEXT} AS neighbours, n_updates FROM winners"""
+WITH {shared_sql.WINNING_UPDATES}
+SELECT node_id, update_id, capacity, {shared_sql.NEIGHBOUR_TEXT} AS neighbours, n_updates FROM winners"""
 
 
 def stream_quota_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
@@ -78,7 +78,7 @@ def stream_quota_upsert(spark: SparkSession, tables: str, output: str | None = N
 
 
 UPSERTED_HOLDINGS_SQL = f"""
-WITH {inputs.LOCAL_TARGETS}
+WITH {shared_sql.LOCAL_TARGETS}
 SELECT node_id, entry_key, coalesce(last_value, entry_value) AS entry_value, last_seq
 FROM holdings FULL JOIN (FROM targets WHERE kept) USING (node_id, entry_key)"""
 
@@ -96,7 +96,7 @@ def stream_read_hit_rate(spark: SparkSession, tables: str, output: str | None =
 
 
 HOURLY_HIT_RATE_SQL = f"""
-WITH RECURSIVE {inputs.REQUEST_REACH}, {inputs.READS}, {inputs.nearest_sql("holdings")}
+WITH RECURSIVE {shared_sql.REQUEST_REACH}, {shared_sql.READS}, {shared_sql.nearest_sql("holdings")}
 SELECT date_trunc('hour', make_timestamp(epoch_us(sent_at))) AS hour_start, count(*) FILTER (hops = 0) AS n_local,
        count(*) FILTER (hops > 0) AS n_remote, count(*) FILTER (hops IS NULL) AS n_missed, avg(hops) AS mean_hops
 FROM reads LEFT JOIN nearest USING (seq) WHERE sent_at IS NOT NULL GROUP BY ALL"""

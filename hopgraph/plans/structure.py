@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.jobs import graph
 from hopgraph.operators.graph import basics, components, cycles, random_walks
-from hopgraph.plans.inputs import EDGES, VERTICES, load, output_path
+from hopgraph.plans.inputs import load, output_path
+from hopgraph.plans.shared_sql import EDGES, VERTICES
 from hopgraph.plans.walks import CLOSURE
 
 _ARCS = "arcs AS (FROM edges WHERE src <> dst)"

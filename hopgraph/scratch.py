@@ -12,12 +12,15 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hopgraph.concurrency import together
+from hopgraph.session import is_local
 from hopgraph.sources.folders import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -39,7 +42,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="hopgraph-"))
     return shared_folder(spark)
@@ -61,6 +64,7 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Compute `df` once and return a scan of the stored rows, in its own session unless `spark` is given."""
     spark = spark or df.sparkSession
     if df in _table_folders and spark is df.sparkSession:
+        # Stored already. A new handle keeps this caller from releasing another's table.
         return df.select("*")
     path = new_path(spark)
     df.write.options(**_WRITE_OPTIONS).parquet(path)
@@ -71,6 +75,11 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     return table
 
 
+def materialize_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
+    """Materialize independent frames side by side."""
+    return together(frames[0].sparkSession, *(partial(materialize, df) for df in frames))
+
+
 def measured(df: DataFrame, *figures: Column) -> tuple[Any, ...]:
     """Materialize `df` and return it followed by the aggregates `figures`, taken during the same write."""
     observation = Observation()

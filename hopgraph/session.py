@@ -40,9 +40,18 @@ STARTUP_DEFAULTS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tune(spark: SparkSession) -> SparkSession:
     """Apply `SQL_DEFAULTS`, leaving alone every setting that the session's owner has chosen."""
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        # Stream state has one store per partition however little it holds, and Spark's 200 swamp one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -52,10 +52,23 @@ class Folder:
         """Whether a Spark write to this folder has finished."""
         return (self / "_SUCCESS").exists()
 
+    def claim(self) -> str:
+        """The path, for a write that replaces an earlier attempt. Fails if something else put a folder there.
+
+        A hidden marker file beside the folder, made before the first write, tells the two apart.
+        """
+        parent, _, name = self._url().rstrip("/").rpartition("/")
+        marker = Folder(self.spark, parent) / f".{name}.hopgraph"
+        if not marker.exists():
+            if self.exists():
+                raise FileExistsError(f"{self.path} was not written by hopgraph, so it will not be replaced")
+            self.filesystem.createNewFile(marker.location)
+        return self.path
+
     def write_table(self, df: DataFrame) -> DataFrame:
         """Make `df` the Parquet table in this folder, and return a scan of what was written."""
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.path, mode="overwrite")
+        writer.parquet(self.claim(), mode="overwrite")
         return df.sparkSession.read.schema(df.schema).parquet(self.path)
 
     def write_tables(self, **tables: DataFrame) -> tuple[DataFrame, ...]:
@@ -65,4 +78,4 @@ class Folder:
     def write_report(self, **figures: float | str | None) -> None:
         """Make `figures` the one JSON record in this folder."""
         record = self.spark.range(1, numPartitions=1).select(*(F.lit(v).alias(k) for k, v in figures.items()))
-        record.write.json(self.path, mode="overwrite", ignoreNullFields=False)
+        record.write.json(self.claim(), mode="overwrite", ignoreNullFields=False)
