@@ -21,12 +21,14 @@ WALK_FEATURES = {
     "shared_predecessors": "count_if(src_in AND dst_in)",
 }
 DEGREE_FEATURES = ["src_out_degree", "src_in_degree", "dst_out_degree", "dst_in_degree"]
-FEATURES = [*WALK_FEATURES, *DEGREE_FEATURES, "edge_back", "is_loop"]
+COUNTS = [*WALK_FEATURES, *DEGREE_FEATURES]
+FLAGS = [*COUNTS, "edge_back", "equal_ends"]
+FEATURES = [*(f"log_{name}" for name in COUNTS), *(f"has_{name}" for name in FLAGS)]
 REGULARISATION = 0.01
 
 
 def candidate_features(edges: DataFrame, pairs: DataFrame) -> DataFrame:
-    """`(src, dst, <FEATURES>)` for the distinct `pairs` that are not edges. Counts are on a log scale."""
+    """`(src, dst, <FEATURES>)` for the distinct `pairs` that are not edges."""
     adjacent = materialize(adjacent_pairs(edges))
     degrees = materialize(
         adjacent.groupBy("id").agg(F.count_if("forth").alias("out_degree"), F.count_if("back").alias("in_degree"))
@@ -35,7 +37,7 @@ def candidate_features(edges: DataFrame, pairs: DataFrame) -> DataFrame:
         distinct_edges(pairs)
         .join(adjacent.toDF("src", "dst", "is_edge", "edge_back"), ["src", "dst"], "left")
         .where("is_edge IS NOT TRUE")
-        .selectExpr("src", "dst", "int(edge_back) AS edge_back", "int(src = dst) AS is_loop")
+        .selectExpr("src", "dst", "int(edge_back) AS edge_back", "int(src = dst) AS equal_ends")
     )
     from_src = adjacent.toDF("src", "via", "src_out", "src_in")
     to_dst = adjacent.toDF("dst", "via", "dst_out", "dst_in")
@@ -47,7 +49,12 @@ def candidate_features(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     described = candidates.join(walks, ["src", "dst"], "left")
     for end in ("src", "dst"):
         described = described.join(degrees.toDF(end, f"{end}_out_degree", f"{end}_in_degree"), end, "left")
-    return described.selectExpr("src", "dst", *(f"log1p(coalesce({name}, 0)) AS {name}" for name in FEATURES))
+    return described.selectExpr(
+        "src",
+        "dst",
+        *(f"log1p(coalesce({name}, 0)) AS log_{name}" for name in COUNTS),
+        *(f"if({name} > 0, 1D, 0D) AS has_{name}" for name in FLAGS),
+    )
 
 
 def fit(examples: DataFrame) -> PipelineModel:

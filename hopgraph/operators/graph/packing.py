@@ -23,18 +23,16 @@ MAX_SHINGLE_HOPS = 6
 
 
 def assign_slots(edges: DataFrame, origins: DataFrame, hops: int | None = None) -> DataFrame:
-    """Give each distinct `origin` a `word` and a `bit` (a mask with one bit set), for going `hops` far.
+    """Give each of the distinct `origins(origin)` a `word` and a `bit` (a one-bit mask), for going `hops` far.
 
     The numbering follows sampled partition bounds, so store the result before using it twice.
     """
-    shingles = _neighbourhood_shingles(edges, MAX_SHINGLE_HOPS if hops is None else min(hops, MAX_SHINGLE_HOPS))
-    order = [*(name for name in shingles.columns if name != "origin"), "origin"]
+    hops = MAX_SHINGLE_HOPS if hops is None else min(hops, MAX_SHINGLE_HOPS)
+    if hops:
+        origins = origins.join(_neighbourhood_shingles(edges, hops), "origin", "left")
+    order = [*origins.columns[1:], "origin"]
     return (
-        origins.select("origin")
-        .dropna()
-        .distinct()
-        .join(shingles, "origin", "left")
-        .repartitionByRange(*order)
+        origins.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("origin", F.monotonically_increasing_id().alias("slot"))
         .selectExpr("origin", "shiftright(slot, 6) AS word", "shiftleft(1L, int(slot & 63)) AS bit")
@@ -47,7 +45,7 @@ def _neighbourhood_shingles(edges: DataFrame, hops: int) -> DataFrame:
     ahead = [F.expr(f"min(least(hash({seed}, dst), shingle_{seed})) AS ahead_{seed}") for seed in SHINGLE_SEEDS]
     smallest = [f"least(own_{seed}, ahead_{seed}) AS shingle_{seed}" for seed in SHINGLE_SEEDS]
     labelled = edges.withColumns({f"shingle_{seed}": F.lit(None) for seed in SHINGLE_SEEDS})
-    for _ in range(max(hops, 1)):
+    for _ in range(hops):
         # Grouped by more than the key of the next join, so that the join gets a shuffle that skew can split.
         shingles = labelled.groupBy("src", *own).agg(*ahead).selectExpr("src AS origin", *smallest)
         labelled = edges.join(shingles, F.expr("dst = origin"), "left")
