@@ -14,6 +14,14 @@ MAX_HUBS = 10_000
 MAX_BROADCAST_KEYS = 100_000
 
 
+def summarize(rows: DataFrame, key: str, *aggregates: str) -> DataFrame:
+    """`key` and the SQL `aggregates` of its rows, in a shape that a skewed join on `key` can be split against.
+
+    Grouping by a hash of the key as well changes no group, but makes the join shuffle the summary afresh.
+    """
+    return rows.groupBy(key, F.hash(key).alias("_hash")).agg(*map(F.expr, aggregates)).drop("_hash")
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join `rows` to an aggregate that has one row per key.
 

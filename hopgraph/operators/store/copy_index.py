@@ -21,17 +21,17 @@ class CopyIndex:
 
     def __init__(self, copies: DataFrame):
         self.kind = [name for name in copies.columns if name not in ENTRY]
-        self._copies = copies
+        self.copies = copies
         self._wide_keys = materialize(copies.groupBy("entry_key").count().where(F.col("count") > WIDELY_HELD))
 
     def answerable(self, probes: DataFrame) -> DataFrame:
         """The probes whose key has a copy somewhere. The others need no search."""
-        return join_summary(probes, self._copies.select("entry_key").distinct(), "entry_key", "semi")
+        return join_summary(probes, self.copies.select("entry_key").distinct(), "entry_key", "semi")
 
     def in_reach(self, probes: DataFrame, reached: DataFrame, searcher: str) -> DataFrame:
         """Each probe with each copy of its key on a `node_id` that `reached` has for the same `searcher`."""
         rare_probes, rare_copies, wide_probes, wide_copies = (
-            rows.join(self._wide_keys, "entry_key", how) for how in ("anti", "semi") for rows in (probes, self._copies)
+            rows.join(self._wide_keys, "entry_key", how) for how in ("anti", "semi") for rows in (probes, self.copies)
         )
         among_holders = rare_probes.join(rare_copies, "entry_key").join(reached, [searcher, "node_id"])
         among_reached = wide_probes.join(reached.join(wide_copies, "node_id"), [searcher, "entry_key"])

@@ -17,6 +17,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Thousands of tiny jobs, each with freshly generated code: optimising that code would take longer.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and not a whole number of hours from it: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
