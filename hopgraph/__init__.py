@@ -14,6 +14,7 @@ from hopgraph.operators.store.local import (
     delete_keys,
     free_capacity,
     lookup_local,
+    store_pages,
     store_snapshot,
     upsert_with_quota,
 )
@@ -49,6 +50,7 @@ __all__ = [
     "read_adjacency_list",
     "read_edge_list",
     "replica_audit",
+    "store_pages",
     "store_snapshot",
     "surviving_holdings",
     "tune",

@@ -11,6 +11,8 @@ from hopgraph.operators.ordering import ranked
 from hopgraph.operators.store import ENTRY
 from hopgraph.scratch import materialize, materialize_all
 
+PAGE_ENTRIES = 1_000
+
 
 class Upsert(NamedTuple):
     """`changes(node_id, entry_key, entry_value, last_seq, is_new)` are the entries set; see `apply_changes`.
@@ -47,7 +49,7 @@ def lookup_local(holdings: DataFrame, reads: DataFrame) -> DataFrame:
 def store_snapshot(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
     """`(node_id, store)`: each registered node's entries as one map, empty if it has none.
 
-    A node's record is as large as its store. For nodes beyond the memory of one task, use `holdings` itself.
+    A node's record is as large as its store. For nodes beyond the memory of one task, use `store_pages`.
     """
     listed = holdings.groupBy("node_id").agg(F.collect_list(F.struct("entry_key", "entry_value")).alias("entries"))
     stores = nodes.join(listed, "node_id", "left").select("node_id", F.coalesce("entries", F.array()).alias("entries"))
@@ -56,6 +58,23 @@ def store_snapshot(nodes: DataFrame, holdings: DataFrame) -> DataFrame:
     return smallest_first.select("node_id", F.map_from_entries(F.sort_array("entries")).alias("store"))
 
 
+def store_pages(nodes: DataFrame, holdings: DataFrame, page_entries: int = PAGE_ENTRIES) -> DataFrame:
+    """`(node_id, page, store)`: each registered node's entries in key order, as maps of at most `page_entries`.
+
+    Pages count from 0, and a node without entries has one empty page. A huge store is spread over many tasks.
+    """
+    if page_entries < 1:
+        raise ValueError("page_entries must be at least 1")
+    pages = (
+        ranked(holdings.select(*ENTRY, "entry_value"), "node_id", "entry_key")
+        .groupBy("node_id", F.expr(f"(rank - 1) DIV {page_entries} AS page"))
+        .agg(F.expr("sort_array(collect_list(struct(entry_key, entry_value))) AS entries"))
+    )
+    empty = nodes.join(holdings.select("node_id").distinct(), "node_id", "anti").selectExpr("node_id", "0L", "array()")
+    listed = pages.join(nodes, "node_id", "semi").union(empty)
+    return listed.selectExpr("node_id", "page", "map_from_entries(entries) AS store")
+
+
 def upsert_with_quota(nodes: DataFrame, holdings: DataFrame, writes: DataFrame) -> Upsert:
     """Apply `writes` at their origins in `seq` order.
 

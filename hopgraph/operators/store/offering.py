@@ -1,0 +1,93 @@
+"""The nodes that claims try, given what is known about the other claims.
+
+`claims(region, seq, origin, entry_key, wanted, holders, admitters)` list the nodes that had their key from the
+start, and the full nodes known to have got it since. `nearby(origin, node_id, hops, place, is_cut, free,
+filled_seq)` says after which claim a node is known to be full, if it is.
+
+An offer is one claim at one node, and is `assumed` to be accepted or not. `ran_out` marks the last offer of a
+claim that wants more copies and may reach more nodes than are listed. `region_size` is the number of offers that
+the region would make if every claim tried every node listed for its origin.
+"""
+
+from __future__ import annotations
+
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from hopgraph.operators.skew import summarize
+
+_FROM_CLAIM = ["region", "seq", "origin", "entry_key"]
+_FROM_NODE = ["node_id", "hops", "free", "filled_seq"]
+_OUTCOME = {"region_size": "long", "is_held": "boolean", "assumed": "boolean", "ran_out": "boolean"}
+
+
+def alone(claims: DataFrame, nearby: DataFrame, overwrite: bool) -> DataFrame:
+    """The offers of claims that are each a region of their own."""
+    listed = f"sort_array(collect_list(struct(place, is_cut, {', '.join(_FROM_NODE)}))) AS listed"
+    is_held = "array_contains(holders, node.node_id) IS TRUE"
+    has_room = "node.free > 0 AND (node.filled_seq IS NULL OR seq <= node.filled_seq)"
+    assumed = f"if({is_held}, {overwrite}, {has_room} OR array_contains(admitters, node.node_id) IS TRUE)"
+    return (
+        claims.join(summarize(nearby, "origin", listed), "origin")
+        .withColumn("region_size", F.size("listed").cast("bigint"))
+        .withColumn("last_place", F.expr(f"get(filter(listed, node -> {assumed}), int(wanted) - 1).place"))
+        .withColumn("node", F.expr("explode(slice(listed, 1, coalesce(last_place, size(listed))))"))
+        .selectExpr(
+            *_FROM_CLAIM,
+            *(f"node.{name}" for name in _FROM_NODE),
+            "region_size",
+            f"{is_held} AS is_held",
+            f"{assumed} AS assumed",
+            "node.is_cut AND last_place IS NULL AS ran_out",
+        )
+    )
+
+
+def by_region(claims: DataFrame, nearby: DataFrame, overwrite: bool) -> DataFrame:
+    """The offers of claims that also see the slots taken by the earlier claims of their region.
+
+    That depends on where all of those went, which no single join or window can state.
+    """
+
+    # Nested, so that it is sent to the executors by value and they need not have this package installed.
+    def offer(claims: pa.Table, nearby: pa.Table) -> pa.Table:
+        def rows(table: pa.Table, *names: str) -> enumerate:
+            # Going through numpy is several times faster, but would turn whole numbers with nulls into floats.
+            columns = (c.to_pylist() if c.null_count else c.to_numpy().tolist() for c in table.select(names))
+            return enumerate(zip(*columns))
+
+        claims, nearby = claims.sort_by("seq"), nearby.sort_by("place")
+        lists, added, offers, region_size = defaultdict(list), defaultdict(set), [], 0
+        for j, (origin, *node) in rows(nearby, "origin", "node_id", "free", "filled_seq", "is_cut"):
+            lists[origin].append((j, *node))
+        for i, claim in rows(claims, "seq", "origin", "entry_key", "wanted", "holders", "admitters"):
+            seq, origin, key, wanted, holders, admitters = claim
+            region_size += len(lists[origin])
+            for j, node, free, filled_seq, is_cut in lists[origin]:
+                keys, is_held = added[node], holders is not None and node in holders
+                has_room = len(keys) < free and (filled_seq is None or seq <= filled_seq)
+                has_key = key in keys or admitters is not None and node in admitters
+                assumed = overwrite if is_held else has_room or has_key
+                if assumed and not is_held:
+                    keys.add(key)
+                wanted -= assumed
+                offers += i, j, is_held, assumed, is_cut and wanted > 0
+                if not wanted:
+                    break
+        claim_rows, node_rows, *flags = np.array(offers, np.int64).reshape(-1, 5).T
+        outcome = [np.full_like(claim_rows, region_size), *(flag != 0 for flag in flags)]
+        tried = [*claims.select(_FROM_CLAIM).take(claim_rows), *nearby.select(_FROM_NODE).take(node_rows)]
+        return pa.table([*tried, *outcome], names=[*_FROM_CLAIM, *_FROM_NODE, *_OUTCOME])
+
+    schema = StructType([*claims.select(_FROM_CLAIM).schema, *nearby.select(_FROM_NODE).schema]).toNullable()
+    for name, kind in _OUTCOME.items():
+        schema.add(name, kind)
+    nearby = claims.select("region", "origin").distinct().join(nearby, "origin")
+    # Both sides come from the same table, and a cogroup needs their columns told apart.
+    claims, nearby = (side.toDF(*side.columns) for side in (claims, nearby))
+    return claims.groupBy("region").cogroup(nearby.groupBy("region")).applyInArrow(offer, schema)

@@ -1,106 +1,44 @@
 """Regions: groups of claims that mostly compete with one another, each small enough for one task.
 
-Which slots a claim finds free depends on where all earlier claims went, which no join or window can state.
-So a region goes through its own claims in order, and `assignment` settles what lies between regions. How
-the claims are grouped affects only how much is left to settle, never the result.
+How the claims are grouped affects only how much `assignment` has to settle between regions, never the result.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from hopgraph.operators import ordering
-from hopgraph.operators.skew import summarize
-from hopgraph.scratch import materialize, measured
+from hopgraph.operators.ordering import ranked_in_blocks
+from hopgraph.operators.skew import join_summary, summarize
+from hopgraph.scratch import counted, materialize
 
 # A node near more origins than this is a backbone that many regions share, and does not tie them into one.
-BACKBONE_ORIGINS = 500
+BACKBONE_ORIGINS = 200
+# Bounds a region's size: the offers it would make if every claim tried every node listed for its origin.
+MAX_OFFERS = 2_000_000
+
 
-_FROM_CLAIM = ["region", "seq", "origin", "entry_key"]
-_FROM_NODE = ["node_id", "hops", "free", "filled_seq"]
-_OUTCOME = {"region_size": "long", "is_held": "boolean", "assumed": "boolean", "ran_out": "boolean"}
+def around(unsettled: DataFrame, claims: DataFrame, nearby: DataFrame) -> DataFrame:
+    """The `claims` that lie in one region with an `unsettled` one, with that `region`."""
+    region_of = materialize(_origin_regions(nearby))
+    troubled = region_of.join(unsettled.select("origin").distinct(), "origin").select("region").distinct()
+    return claims.drop("region").join(join_summary(region_of, troubled, "region"), "origin")
 
 
-def origin_regions(nearby: DataFrame) -> DataFrame:
+def _origin_regions(nearby: DataFrame) -> DataFrame:
     """`(origin, region)` from `nearby(origin, node_id)`: the smallest hash of an origin with a node in common."""
     leaders = summarize(nearby, "node_id", f"if(count(*) <= {BACKBONE_ORIGINS}, min(xxhash64(origin)), NULL) AS leader")
     return summarize(nearby.join(leaders, "node_id"), "origin", "nvl(min(leader), min(xxhash64(node_id))) AS region")
 
 
-def split_large_regions(claims: DataFrame, n_claims: int) -> DataFrame:
-    """Cut each region with too many claims for one task into regions of consecutive `seq`."""
-    ordinary, large = ordering.split_by_size(claims, "region", bound=n_claims)
-    if large is None:
-        return ordinary
-    part = F.xxhash64("region", F.expr(f"(rank - 1) DIV {ordering.LARGE_GROUP}"))
-    parts = ordering.ranked_in_blocks(large, "region", "seq").withColumn("region", part)
-    return ordinary.union(parts.select(ordinary.columns))
-
-
-def regroup(claims: DataFrame, parties: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """`claims` in their regions for the next pass, and the `region`s whose offers are void.
-
-    `parties(region, region_size, is_unsettled)` names the regions in a dispute. If they fit one task they
-    become one region, which ends the dispute at once. Otherwise only the unsettled ones offer again.
-    """
-    parties = parties.groupBy("region", "region_size").agg(F.expr("any(is_unsettled) AS is_unsettled"))
-    parties, n_claims, first = measured(parties, F.sum("region_size"), F.min("region"))
-    if n_claims > ordering.LARGE_GROUP:
-        return claims, parties.where("is_unsettled").select("region")
-    merged = F.when(F.col("region_size").isNull(), F.col("region")).otherwise(first)
-    claims = claims.join(parties, "region", "left").withColumn("region", merged).select(claims.columns)
-    return materialize(claims), parties.select("region")
-
-
-def make_offers(claims: DataFrame, nearby: DataFrame, overwrite: bool) -> DataFrame:
-    """The nodes that each claim tries, if its region is alone apart from what it is told about the others.
-
-    `claims(region, seq, origin, entry_key, wanted, holders, admitters)` list the nodes that had their key from
-    the start, and the full nodes known to have got it since. `nearby(region, origin, node_id, hops, place,
-    is_cut, free, filled_seq)` says after which claim a node is known to be full, if it is.
-
-    An offer is `assumed` to be accepted or not. `ran_out` marks the last offer of a claim that wants more
-    copies and may reach more nodes than are listed. `region_size` counts the claims of the region.
-    """
-
-    # Nested, so that it is sent to the executors by value and they need not have this package installed.
-    def offer(claims: pa.Table, nearby: pa.Table) -> pa.Table:
-        def rows(table: pa.Table, *names: str) -> enumerate:
-            # Going through numpy is several times faster, but would turn whole numbers with nulls into floats.
-            columns = (c.to_pylist() if c.null_count else c.to_numpy().tolist() for c in table.select(names))
-            return enumerate(zip(*columns))
-
-        claims, nearby = claims.sort_by("seq"), nearby.sort_by("place")
-        lists, added, offers = defaultdict(list), defaultdict(set), []
-        for j, (origin, *node) in rows(nearby, "origin", "node_id", "free", "filled_seq", "is_cut"):
-            lists[origin].append((j, *node))
-        for i, claim in rows(claims, "seq", "origin", "entry_key", "wanted", "holders", "admitters"):
-            seq, origin, key, wanted, holders, admitters = claim
-            for j, node, free, filled_seq, is_cut in lists[origin]:
-                keys, is_held = added[node], holders is not None and node in holders
-                has_room = len(keys) < free and (filled_seq is None or seq <= filled_seq)
-                has_key = key in keys or admitters is not None and node in admitters
-                assumed = overwrite if is_held else has_room or has_key
-                if assumed and not is_held:
-                    keys.add(key)
-                wanted -= assumed
-                offers += i, j, is_held, assumed, is_cut and wanted > 0
-                if not wanted:
-                    break
-        claim_rows, node_rows, *flags = np.array(offers, np.int64).reshape(-1, 5).T
-        outcome = [np.full_like(claim_rows, claims.num_rows), *(flag != 0 for flag in flags)]
-        tried = [*claims.select(_FROM_CLAIM).take(claim_rows), *nearby.select(_FROM_NODE).take(node_rows)]
-        return pa.table([*tried, *outcome], names=[*_FROM_CLAIM, *_FROM_NODE, *_OUTCOME])
-
-    schema = StructType([*claims.select(_FROM_CLAIM).schema, *nearby.select(_FROM_NODE).schema]).toNullable()
-    for name, kind in _OUTCOME.items():
-        schema.add(name, kind)
-    # Both sides may come from the same tables, and a cogroup needs their columns told apart.
-    claims, nearby = (side.toDF(*side.columns) for side in (claims, nearby))
-    return claims.groupBy("region").cogroup(nearby.groupBy("region")).applyInArrow(offer, schema)
+def split_large_regions(claims: DataFrame, n_claims: int, longest_list: int) -> DataFrame:
+    """Cut the regions of the stored `claims` that may exceed `MAX_OFFERS` into regions of consecutive `seq`."""
+    limit = max(MAX_OFFERS // longest_list, 1)
+    if n_claims <= limit:
+        return claims
+    large, n_large = counted(claims.groupBy("region").count().where(F.col("count") > limit))
+    if not n_large:
+        return claims
+    in_order = ranked_in_blocks(claims.join(large, "region", "semi"), "region", "seq")
+    parts = in_order.withColumn("region", F.expr(f"xxhash64(region, {longest_list}, (rank - 1) DIV {limit})"))
+    return materialize(parts.select(claims.columns)).unionByName(claims.join(large, "region", "anti"))

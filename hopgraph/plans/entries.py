@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.functions.formatting import store_text
@@ -46,9 +46,7 @@ FROM reads LEFT JOIN holdings ON node_id = origin AND holdings.entry_key = reads
 def store_snapshot(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Each node's whole store as one record."""
     nodes, holdings = load(spark, tables, "overlay_nodes", "holdings")
-    return store_updates.snapshot_stores(nodes, holdings, output_path(spark, output)).select(
-        "node_id", F.size("store").cast("bigint").alias("n_entries"), store_text(F.col("store")).alias("store")
-    )
+    return store_updates.snapshot_stores(nodes, holdings, output_path(spark, output)).select("node_id", *_as_text())
 
 
 STORE_SNAPSHOT_SQL = """
@@ -57,6 +55,24 @@ SELECT node_id, count(entry_key) AS n_entries,
 FROM overlay_nodes LEFT JOIN holdings USING (node_id) GROUP BY node_id"""
 
 
+def store_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each node's store in numbered pages of at most 1,000 entries, which suits stores of any size."""
+    return local.store_pages(*load(spark, tables, "overlay_nodes", "holdings")).select("node_id", "page", *_as_text())
+
+
+STORE_PAGES_SQL = f"""
+WITH paged AS (
+    SELECT *, (row_number() OVER (PARTITION BY node_id ORDER BY entry_key) - 1) // {local.PAGE_ENTRIES} AS page
+    FROM overlay_nodes LEFT JOIN holdings USING (node_id))
+SELECT node_id, page, count(entry_key) AS n_entries,
+       coalesce(string_agg(entry_key || '->' || entry_value, ', ' ORDER BY entry_key), '') AS store
+FROM paged GROUP BY node_id, page"""
+
+
+def _as_text() -> tuple[Column, Column]:
+    return F.size("store").cast("bigint").alias("n_entries"), store_text(F.col("store")).alias("store")
+
+
 def upsert_with_quota(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Upsert the writes at their own nodes, within capacity, and report every outcome."""
     nodes, holdings, requests = load(spark, tables, "overlay_nodes", "holdings", "requests")

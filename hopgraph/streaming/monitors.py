@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
 from hopgraph.functions.time import hour_start
-from hopgraph.operators.graph.search import Search
 from hopgraph.operators.overlay import registry
 from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import ENTRY, messages
 from hopgraph.operators.store.copy_index import CopyIndex
-from hopgraph.operators.store.lookup import nearest_holders
+from hopgraph.operators.store.lookup import nearest_holders, search_from
 from hopgraph.scratch import materialize
 from hopgraph.streaming.base import TableStream
 
@@ -70,9 +69,9 @@ class ReadHitRateStream(TableStream):
         self._lateness = lateness
         # The overlay stays as it is, so the start of the search is shared by all batches. Other origins always miss.
         origins = nodes.select("node_id").union(holdings.select("node_id")).toDF("origin")
-        self._search = Search(materialize(registry.peer_links(nodes)), origins)
-        self._search.run_ahead()
-        self._index = CopyIndex(holdings.select(*ENTRY))
+        self._search, self._index = together(
+            spark, lambda: search_from(nodes, origins), lambda: CopyIndex(holdings.select(*ENTRY))
+        )
         figures = ", ".join(f"{name} bigint" for name in self._FIGURES)
         self._hours = self.table("hours", f"hour_start timestamp, {figures}", ["hour_start"])
 

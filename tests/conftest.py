@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 
 from hopgraph.operators import ordering, skew
-from hopgraph.operators.graph import sliced_edges
+from hopgraph.operators.graph import search, sliced_edges
+from hopgraph.operators.store import regions
 from hopgraph.session import get_session
 from hopgraph.sources.tables import SCHEMAS
 from tests.helpers import arrow_table
@@ -17,8 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs, each with freshly generated code: optimising that code would take longer.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            # Thousands of tiny jobs, each with freshly generated code.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC -Xmn1500m",
             "spark.sql.shuffle.partitions": "8",
             # Not UTC, and not a whole number of hours from it: no result may depend on the session's zone.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
@@ -77,5 +78,7 @@ def as_if_large(settings, monkeypatch):
     """Has small tables treated like large ones: never broadcast, spread over all partitions, groups split."""
     monkeypatch.setattr(ordering, "LARGE_GROUP", 10)
     monkeypatch.setattr(sliced_edges, "EDGES_PER_SLICE", 2)
+    monkeypatch.setattr(regions, "MAX_OFFERS", 320)
+    monkeypatch.setattr(search, "FEW_EDGES", 0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -50,6 +50,7 @@ SQL = {
     entries.free_capacity: entries.FREE_CAPACITY_SQL,
     entries.lookup_local: entries.LOOKUP_LOCAL_SQL,
     entries.store_snapshot: entries.STORE_SNAPSHOT_SQL,
+    entries.store_pages: entries.STORE_PAGES_SQL,
     entries.upsert_with_quota: entries.UPSERT_WITH_QUOTA_SQL,
     entries.delete_keys: entries.DELETE_KEYS_SQL,
     replicas.lookup_nearest: replicas.LOOKUP_NEAREST_SQL,
