@@ -78,7 +78,7 @@ def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     min_tokens: int = 13,
-    min_consistency: float = 0.75,
+    min_consistency: float = 0.9,
     templates: Templates = Templates(),
 ) -> DataFrame:
     """`(doc, item_id, n_matched, coverage, reparameterised)` for the items of `benchmark(item_id, text)` in `docs`.
@@ -187,8 +187,8 @@ class _Tokens:
         tokens = record(kind=self.kind[inside].view(np.int8), value=self.value[inside].view(np.int64))
         columns = {name: rows[name].take(owner) for name in rows.schema.names}
         columns |= {"n_tokens": np.diff(self.offsets)[owner], "start": starts - self.offsets[owner]}
-        columns |= {"hash": hashes.view(np.int64), "tokens": pa.ListArray.from_arrays(offsets_of(ends - starts), tokens)}
-        return pa.record_batch(columns)
+        tokens = pa.ListArray.from_arrays(offsets_of(ends - starts), tokens)
+        return pa.record_batch(columns | {"hash": hashes.view(np.int64), "tokens": tokens})
 
 
 def _character_class(character: str) -> int:

@@ -87,7 +87,7 @@ def train_block_labeller(sample: Sequence[list[Leaf]], n_layouts: int, n_steps:
     examples = [(leaves, labels) for leaves in sample if any(labels := labels_from_markup(leaves))]
     layouts = Layouts([leaf.text for leaves in sample for leaf in leaves if leaf.link_share < 0.5], seed)
     examples += [layouts.page() for _ in range(n_layouts)]
-    uses = Counter(name for leaves, _ in examples for name in set().union(*(leaf.element.path for leaf in leaves)))
+    uses = Counter(name for leaves, _ in examples for name in set().union(*(leaf.path for leaf in leaves)))
     common = sorted(uses, key=lambda name: (-uses[name], name))[:MAX_PATH_VOCABULARY]
     vocabulary = {name: place for place, name in enumerate(common)}
 
@@ -118,7 +118,7 @@ def _vectors(pages: Sequence[list[Leaf]], vocabulary: dict[str, int]) -> np.ndar
     """A row for each leaf: its tag path, the shares of its hashed words, and some measures of its size and place."""
     leaves = [leaf for page in pages for leaf in page]
     distinct: dict[frozenset[str], int] = {}
-    path_of = [distinct.setdefault(leaf.element.path, len(distinct)) for leaf in leaves]
+    path_of = [distinct.setdefault(leaf.path, len(distinct)) for leaf in leaves]
     paths = np.zeros((len(distinct), len(vocabulary)), np.float32)
     for path, row in distinct.items():
         paths[row, [vocabulary[name] for name in path if name in vocabulary]] = 1

@@ -28,10 +28,12 @@ CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# Below this many names a path takes no new ones, so that absurd nesting costs linear time.
+# With this many names a path takes no new ones, so that absurd nesting costs linear time.
 MAX_PATH_NAMES = 256
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# A class such as "has-sidebar" tells what is beside an element, not what it is.
+_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -48,9 +50,10 @@ class Element:
 
 @dataclass
 class Leaf:
-    """A block's text with single spaces, the block element that it is in, and how much of it is link text."""
+    """A block's text with single spaces, the path that all of it shares, its block, and how much is link text."""
 
     text: str
+    path: frozenset[str]
     element: Element
     link_share: float
 
@@ -59,8 +62,8 @@ def read_leaves(html: str) -> list[Leaf]:
     """The leaves of a whole page in order. Unclosed and stray tags are tolerated, and references decoded."""
     reader = _LeafReader()
     # Browsers read marked sections as comments, and some versions of the parser fail on them.
-    reader.feed(html.replace("<![", "<!-["))
-    reader.close()
+    # The reader is not closed, since that would give out an unfinished last tag as text.
+    reader.feed(html.replace("<![", "<!-[") + "\n")
     reader.end_leaf()
     return reader.leaves
 
@@ -73,6 +76,7 @@ class _LeafReader(HTMLParser):
         self._blocks = self._open.copy()
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._paths: list[frozenset[str]] = []
         self._n_link_characters = 0
         self._after_break = False
 
@@ -88,9 +92,9 @@ class _LeafReader(HTMLParser):
             return
         parent, container, attributes = self._open[-1], self._blocks[-1], dict(attrs)
         is_seen = parent.is_seen and tag not in UNSEEN_TAGS and not _is_hidden(attributes)
-        path = container.path
-        if tag in BLOCK_TAGS and len(path) < MAX_PATH_NAMES:
-            path = path.union([tag], _names(attributes) if tag != "body" else ())
+        path = parent.path
+        if tag not in ("html", "head", "body") and len(path) < MAX_PATH_NAMES:
+            path = path.union([tag], _names(attributes))
         self._open.append(Element(tag, path, container, container.depth + 1, is_seen))
         self._n_open[tag] += 1
         if tag in BLOCK_TAGS:
@@ -103,17 +107,19 @@ class _LeafReader(HTMLParser):
             self._close(tag)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].is_seen:
-            self._pieces.append(data)
-            self._after_break &= data.isspace()
-            if self._n_open["a"]:
-                self._n_link_characters += len(data.strip())
+        if not self._open[-1].is_seen:
+            return
+        self._pieces.append(data)
+        if visible := data.strip():
+            self._paths.append(self._open[-1].path)
+            self._n_link_characters += len(visible) if self._n_open["a"] else 0
+            self._after_break = False
 
     def end_leaf(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self.leaves.append(Leaf(text, self._blocks[-1], min(self._n_link_characters / len(text), 1)))
-            self._pieces, self._n_link_characters, self._after_break = [], 0, False
+        if self._paths:
+            text, path = " ".join("".join(self._pieces).split()), frozenset.intersection(*self._paths)
+            self.leaves.append(Leaf(text, path, self._blocks[-1], min(self._n_link_characters / len(text), 1)))
+        self._pieces, self._paths, self._n_link_characters, self._after_break = [], [], 0, False
 
     def _close(self, tag: str) -> None:
         """Close the innermost open `tag` and all that is open inside it."""
@@ -129,7 +135,7 @@ class _LeafReader(HTMLParser):
 
 def _names(attributes: dict[str, str | None]) -> list[str]:
     named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return [f".{word.lower()}" for word in _NAME.findall(named)]
+    return [f".{word.lower()}" for word in _NAME.findall(_MODIFIER.sub("", named))]
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

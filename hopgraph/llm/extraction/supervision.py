@@ -7,6 +7,7 @@ texts are also poured into generated layouts, many of which give no hint by tag
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from html import escape
 from random import Random
 
@@ -32,7 +33,7 @@ _BOILERPLATE_MARKS = frozenset(
 _HEADER_MARKS = frozenset({"header", ".header"})
 _NEUTRAL_NAMES = "block body box col container content inner item page row section text wrap wrapper".split()
 # Marks the article's blocks in a generated page until it has been read back.
-_FLAG = ""
+_FLAG = "\ue000"
 
 LabelledPage = tuple[list[Leaf], list[bool]]
 
@@ -41,7 +42,7 @@ def labels_from_markup(leaves: Sequence[Leaf]) -> list[bool]:
     """Which leaves are in an article and in no boilerplate. All false if the page does not mark its article."""
 
     def is_main(leaf: Leaf) -> bool:
-        path = leaf.element.path - _HEADER_MARKS if leaf.element.tag == "h1" else leaf.element.path
+        path = leaf.path - _HEADER_MARKS if leaf.element.tag == "h1" else leaf.path
         return not path.isdisjoint(_ARTICLE_MARKS) and path.isdisjoint(_BOILERPLATE_MARKS)
 
     return [is_main(leaf) for leaf in leaves]
@@ -67,9 +68,11 @@ class Layouts:
         if random.random() < 0.15:
             columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         bottom = self._some(0.2, "form", "menu") + self._some(0.9, "footer") + self._some(0.2, "notice")
-        leaves = read_leaves(f"<body>{self._wrapped(top + self._wrapped(''.join(columns)) + bottom)}</body>")
+        # Some sites put the whole page in one form.
+        outermost = "<form>" if random.random() < 0.1 else "<body>"
+        leaves = read_leaves(outermost + self._wrapped(top + self._wrapped("".join(columns)) + bottom))
         labels = [_FLAG in leaf.text for leaf in leaves]
-        return [Leaf(leaf.text.replace(_FLAG, ""), leaf.element, leaf.link_share) for leaf in leaves], labels
+        return [replace(leaf, text=leaf.text.replace(_FLAG, "")) for leaf in leaves], labels
 
     def _article(self) -> str:
         random = self._random
@@ -84,6 +87,7 @@ class Layouts:
         makers = {
             lambda: paragraph.format(words(200)): 20,
             lambda: paragraph.format(words(6)): 3,
+            lambda: paragraph.format(self._stressed(words(60))): 2,
             lambda: paragraph.format(f"{words(60)} <a>{self._words(4)}</a> {self._words(40)}"): 3,
             lambda: "<{0}>{1}</{0}>".format(random.choice(["h2", "h3", "h4"]), words(8)): 3,
             lambda: "<{0}>{1}</{0}>".format(random.choice(["ul", "ol"]), repeated("<li>{}</li>", 25)): 1,
@@ -105,7 +109,7 @@ class Layouts:
     def _part(self, part: str, always_marked: bool = False) -> str:
         random = self._random
         heading = random.choice(["", "<h2>{}</h2>", "<h3>{}</h3>"]).format(self._words(3))
-        prose = random.choice(["{}", "<p>{}</p>"]).format(self._words(random.choice([8, 16, 30, 80])))
+        prose = random.choice(["{}", "<p>{}</p>"]).format(self._stressed(self._words(random.choice([8, 16, 30, 80]))))
         if part in ("menu", "sharing"):
             inner = self._links(2)
         elif part == "header":
@@ -117,7 +121,8 @@ class Layouts:
             shapes = "<div><div>{}</div><p>{}</p></div>", "<article><b>{}</b><p>{}</p></article>", "<li>{} {}</li>"
             shape = random.choice([*shapes, "<p>{} {}</p>", "<div><p>{} {}</p></div>"])
             always_marked |= shape not in shapes[:2]
-            inner = heading + "".join(shape.format(self._words(2), self._words(90)) for _ in range(random.randint(1, 6)))
+            remarks = (shape.format(self._words(2), self._words(90)) for _ in range(random.randint(1, 6)))
+            inner = heading + "".join(remarks)
         else:
             inner = prose + random.choice(["", "", f" <a>{self._words(3)}</a>", self._links(2)])
         return self._marked(BOILERPLATE[part], self._wrapped(inner), always_marked)
@@ -143,6 +148,10 @@ class Layouts:
             inner = f'<div class="{self._random.choice(_NEUTRAL_NAMES)}">{inner}</div>'
         return inner
 
+    def _stressed(self, words: str) -> str:
+        tag = self._random.choice(["b", "em", "i", "small", "span", "strong"])
+        return f"<{tag}>{words}</{tag}>" if self._random.random() < 0.4 else words
+
     def _words(self, most: int) -> str:
         count = self._random.randint((most + 1) // 2, most)
         return " ".join(self._random.choice(self._texts).split(maxsplit=count)[:count])

@@ -184,7 +184,8 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     gram = encoded.indices.to_numpy().astype(np.int64)
     example = np.empty(len(encoded.dictionary), np.int64)
     example[gram] = ends
-    return symbols[example[:, None] + np.arange(-order, 0)], gram, np.searchsorted(np.flatnonzero(is_predicted), offsets)
+    grams = symbols[example[:, None] + np.arange(-order, 0)]
+    return grams, gram, np.searchsorted(np.flatnonzero(is_predicted), offsets)
 
 
 def _symbol(character: str) -> int:

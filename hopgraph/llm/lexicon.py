@@ -2,8 +2,8 @@
 
 # The most common function words of each language.
 _STOP_WORDS = {
-    "de": "aber als auch auf aus bei das dem den der des die ein eine er es für im in ist mit nicht sich sie und von zu",
-    "en": "a an and are as at be but by for from has have he if in is it not of on or she that the they this to was with",
+    "de": "als auch auf aus bei das dem den der des die ein eine er es für im in ist mit nicht sich sie und von zu",
+    "en": "a an and are as at be by for from has have he if in is it not of on or she that the they this to was with",
     "es": "a al como con de del el en es la las lo los más no para pero por que se su un una y",
     "fr": "au avec ce dans de des du elle en est et il la le les ne par pas pour que qui se sur un une à",
 }

@@ -77,6 +77,9 @@ def with_text_counts(docs: DataFrame, stop_words: Collection[str] = STOP_WORDS)
     def matching(pattern: str) -> Column:
         return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
 
+    def trails_off(line: Column) -> Column:
+        return F.right(F.btrim(line, F.lit(" \t\r")), F.lit(3)).rlike(r"\.\.\.|…$")
+
     def is_stop_word(word: Column) -> Column:
         return F.lower(F.btrim(word, F.lit(".,;:!?\"'()"))).isin(sorted(stop_words))
 
@@ -90,7 +93,7 @@ def with_text_counts(docs: DataFrame, stop_words: Collection[str] = STOP_WORDS)
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_bullet_lines": matching(r"^\s*+[-*•]\s"),
-        "n_ellipsis_lines": F.size(F.filter(lines, lambda line: F.right(F.rtrim(line), F.lit(3)).rlike(r"\.\.\.|…$"))),
+        "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
     }
     parts = {
         words: F.regexp_extract_all(text, F.lit(WORD), 0),
