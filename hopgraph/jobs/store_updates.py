@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from hopgraph.operators.overlay import registry
 from hopgraph.operators.store import COPIES, audits, change_log, local, maintenance, messages, replication, summaries
+from hopgraph.operators.store.waves import maintenance_waves
 from hopgraph.scratch import scope
 from hopgraph.sources.folders import Folder
 
@@ -93,6 +94,33 @@ def replicate(
     return placements
 
 
+@scope()
+def replicate_in_declared_order(
+    nodes: DataFrame, holdings: DataFrame, requests: DataFrame, output: str, copies: int = COPIES
+) -> DataFrame:
+    """Place each write by asking peers in their declared order, and write the `responses` and the new `holdings`.
+
+    Returns the responses, each with its holders and the number of peers asked.
+    """
+    placement = replication.place_replicas(nodes, holdings, messages.writes(requests), copies, in_declared_order=True)
+    responses, *_ = Folder(nodes.sparkSession, output).write_tables(
+        responses=placement.visits(),
+        holdings=local.apply_changes(holdings, placement.changes()),
+        quarantine=messages.malformed(requests, messages.STORE),
+    )
+    return responses
+
+
+@scope()
+def plan_maintenance(holdings: DataFrame, output: str) -> DataFrame:
+    """Group nodes into waves that can be down together, and write that `plan` and the keys left `unavailable`.
+
+    Returns the plan.
+    """
+    plan, _ = Folder(holdings.sparkSession, output).write_tables(**maintenance_waves(holdings)._asdict())
+    return plan
+
+
 @scope()
 def repair(nodes: DataFrame, holdings: DataFrame, losses: DataFrame, output: str, copies: int = COPIES) -> DataFrame:
     """Restore the copies that node losses destroyed, and write `new_copies`, `holdings` and `shortfalls`.

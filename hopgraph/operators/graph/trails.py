@@ -1,97 +1,127 @@
-"""Breadth-first search that remembers the way it came."""
+"""Breadth-first searches with one row per origin and node, which can say how or in what turn the node was reached."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from hopgraph.concurrency import together
 from hopgraph.functions.formatting import spaced
 from hopgraph.operators.graph.basics import distinct_edges
-from hopgraph.operators.graph.search import DEEP_HOPS
-from hopgraph.operators.skew import join_summary, pruned
-from hopgraph.scratch import counted, materialize, materialize_all, measured
-
-FIRST_STRIDE = 2
-# Several hops per job revisit known nodes, which pays once the frontier is a small share of those.
-TAIL_STRIDE = 4
-TAIL_SHARE = 0.02
-# A search with more frontier rows than this per origin counts as wide.
-WIDE_FRONTIER = 32
-# The visited rows are rewritten as one table when they lie in more than this many.
-MAX_PARTS = 16
-
-
-def first_trails(
-    edges: DataFrame, origins: DataFrame, unsatisfied: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
-    """`(origin, node_id, hops, trail)` for the nodes that each origin reaches over `edges(src, dst, label)`.
-
-    `trail` lists the labels along a shortest walk, and is the smallest such list. When a search grows
-    wide or deep, `unsatisfied` is given the rows found so far for the origins still searching, and
-    returns the `origin`s that need more. The others keep every node up to the depth reached by then.
-    """
-    no_labels = F.array().cast(ArrayType(edges.schema["label"].dataType))
-    start = origins.select("origin").dropna().distinct()
-    frontier, n_origins = counted(
-        start.select("origin", F.col("origin").alias("node_id"), F.lit(0).alias("hops"), no_labels.alias("trail"))
-    )
-    visited, n_parts = frontier, 1
-    n_visited = n_frontier = n_origins
-    depth = 0
-    while n_frontier:
-        in_tail = n_frontier < TAIL_SHARE * n_visited
-        stride = TAIL_STRIDE if in_tail else 1 if depth else FIRST_STRIDE
-        live = pruned(visited, frontier, "origin", n_frontier) if in_tail else visited
-        if unsatisfied and (n_frontier > WIDE_FRONTIER * n_origins or depth >= DEEP_HOPS):
-            frontier = frontier.join(materialize(unsatisfied(live).select("origin").distinct()), "origin", "semi")
-
-        reached = step = _extend(frontier, edges)
-        for _ in range(stride - 1):
-            step = _extend(_best(step), edges)
-            reached = reached.union(step)
-        depth += stride
-        is_frontier = F.col("hops") == depth
-        new, n_new, n_frontier = measured(
-            _best(reached.join(live, ["origin", "node_id"], "anti")), F.count("*"), F.count_if(is_frontier)
+from hopgraph.operators.graph.frontier import FrontierSearch, search_edges
+from hopgraph.operators.graph.sliced_edges import SlicedEdges
+from hopgraph.operators.ordering import ranked
+from hopgraph.operators.skew import join_summary
+from hopgraph.scratch import combined, counted, materialize, release
+
+# Checking one request against new rings costs about as much as sending this many rows along edges.
+ROWS_PER_CHECK = 4
+# A route is traced back this many hops in one job.
+HOPS_PER_JOB = 6
+
+_VISIT = ["origin", "node_id"]
+
+
+class _PerOriginSearch(FrontierSearch):
+    searcher = "origin"
+
+    def narrow(self, origins: DataFrame) -> None:
+        """Go on only from the `origin`s in `origins`."""
+        self._frontier = self._frontier.join(origins.select("origin").distinct(), "origin", "semi")
+
+    def _unseen(self, frontier: DataFrame, seen: DataFrame, *merged: Column) -> DataFrame:
+        """The nodes newly reached from `frontier`, with the aggregates `merged` of the rows that got there."""
+        return (
+            self._edges.send(frontier)
+            .unionByName(seen.selectExpr(*_VISIT, "true AS is_seen"), allowMissingColumns=True)
+            .groupBy(*_VISIT)
+            .agg(*merged, *(F.max(name).alias(name) for name in ("degree", "is_entrance", "is_seen")))
+            .where("is_seen IS NULL")
+            .drop("is_seen")
         )
 
-        frontier = new.where(is_frontier)
-        visited, n_parts, n_visited = visited.union(new), n_parts + 1, n_visited + n_new
-        if n_parts > MAX_PARTS:
-            visited, n_parts = materialize(visited), 1
-    return visited
 
+class Trails(_PerOriginSearch):
+    """Rings of `(origin, node_id, hops, parent)`. `parent` is the smallest node before it on a shortest walk."""
 
-def _extend(trails: DataFrame, edges: DataFrame) -> DataFrame:
-    return trails.join(edges, F.expr("node_id = src")).selectExpr(
-        "origin", "dst AS node_id", "hops + 1 AS hops", "concat(trail, array(label)) AS trail"
-    )
+    def __init__(self, edges: SlicedEdges, origins: DataFrame):
+        origins = materialize(origins.select("origin").distinct())
+        super().__init__(edges, origins.selectExpr("origin", "origin AS node_id", "nullif(origin, origin) AS parent"))
+
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame) -> DataFrame:
+        return self._unseen(frontier, seen, F.min("src").alias("parent"))
 
+    def routes(self, ends: DataFrame) -> DataFrame:
+        """Add to `ends(origin, node_id, hops)`, which the search has reached, the `route` to them as an array."""
+        routes = previous = ends.withColumn("route", F.array("node_id"))
+        for hops in range(len(self.rings), 0, -1):
+            parents = self.rings[hops - 1].selectExpr("origin", "node_id AS head", "parent")
+            stepped = routes.withColumn("head", F.col("route")[0]).join(parents, ["origin", "head"], "left")
+            routes = stepped.selectExpr(*ends.columns, "nvl2(parent, concat(array(parent), route), route) AS route")
+            if hops % HOPS_PER_JOB == 1:
+                routes = materialize(routes)
+                release(previous)
+                previous = routes
+        return routes
 
-def _best(trails: DataFrame) -> DataFrame:
-    best = trails.groupBy("origin", "node_id").agg(F.expr("min(struct(hops, trail)) AS best"))
-    return best.select("origin", "node_id", "best.*")
+
+class Turns(_PerOriginSearch):
+    """Rings of `(origin, node_id, hops, place)`, where `place` numbers the nodes of an origin from 1, nearest first.
+
+    Equally distant nodes go by id. With `in_queue_order` they go as a first-in-first-out queue would give them out,
+    if each node put in its edges by their `pos`. An origin's search ends at its `width`, unless that is null.
+    `longest_ring` is a bound on the nodes that one origin reaches in a hop, if the caller knows one.
+    """
+
+    def __init__(
+        self,
+        edges: SlicedEdges,
+        origins: DataFrame,
+        in_queue_order: bool,
+        max_hops: int | None = None,
+        longest_ring: int | None = None,
+    ):
+        start = origins.selectExpr("origin", "origin AS node_id", "1L AS place", "1L AS n_listed", "bigint(width)")
+        super().__init__(edges, start, max_hops)
+        self._in_queue_order, self._longest_ring = in_queue_order, longest_ring
+
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame) -> DataFrame:
+        turn = F.expr("min(shiftleft(place, 31) + pos) AS turn") if self._in_queue_order else F.lit(0).alias("turn")
+        unseen = self._unseen(frontier, seen, turn, *(F.max(name).alias(name) for name in ("n_listed", "width")))
+        return (
+            ranked(unseen, "origin", "turn", "node_id", bound=self._longest_ring or self._next_cost)
+            .withColumn("place", F.expr("n_listed + rank"))
+            .withColumn("n_listed", F.expr("n_listed + group_size"))
+            .where("width IS NULL OR place <= width")
+            .withColumn("degree", F.expr("if(n_listed >= width, 0, degree)"))
+            .drop("turn", "rank", "group_size")
+        )
 
 
 def shortest_routes(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """`(src, dst, hops, route)`: the distance of each requested pair and the vertices of one shortest walk.
 
-    `route` is space-separated. Both are null if there is no walk; a vertex is at 0 from itself.
+    `route` is space-separated. Both are null if there is no walk; a vertex is at 0 from itself. A search ends
+    when it has reached all its targets, and only the routes to those are put together.
     """
-    edges, pairs = materialize_all(
-        distinct_edges(edges).where("src != dst"), distinct_edges(pairs).toDF("origin", "node_id")
-    )
-    possible = join_summary(pairs.where("origin != node_id"), edges.selectExpr("dst AS node_id").distinct(), "node_id")
-    trails = first_trails(
-        edges.withColumn("label", F.col("dst")),
-        possible,
-        unsatisfied=lambda found: possible.join(found, ["origin", "node_id"], "anti"),
+    edges, pairs = materialize(distinct_edges(edges).where("src != dst")), distinct_edges(pairs).toDF(*_VISIT)
+    with_way_in = edges.selectExpr("dst AS node_id").distinct()
+    prepared, (pending, n_pending) = together(
+        edges.sparkSession,
+        lambda: search_edges(edges),
+        lambda: counted(join_summary(pairs.where("origin != node_id"), with_way_in, "node_id")),
     )
-    walk = F.expr("if(origin = node_id, array(origin), concat(array(origin), trail))")
-    return pairs.join(trails, ["origin", "node_id"], "left").select(
+    search, checked = Trails(prepared, pending), []
+    while not checked or n_pending and not search.finished:
+        rings = search.advance(ROWS_PER_CHECK * n_pending).select(*_VISIT, "hops")
+        outcome, n_pending = counted(pending.join(rings, _VISIT, "left"), "hops IS NULL")
+        checked.append(outcome)
+        pending = outcome.where("hops IS NULL").drop("hops")
+        search.narrow(pending)
+    routes = search.routes(combined(checked).dropna())
+    release(*search.rings, *checked)
+    walk = F.expr("if(origin = node_id, array(origin), route)")
+    return pairs.join(routes, _VISIT, "left").select(
         F.col("origin").alias("src"),
         F.col("node_id").alias("dst"),
         (F.array_size(walk) - 1).alias("hops"),

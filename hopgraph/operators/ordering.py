@@ -37,9 +37,9 @@ def in_blocks(df: DataFrame, *order: str) -> DataFrame:
     return materialize(df.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
 
 
-def ranked(df: DataFrame, group: str, *order: str) -> DataFrame:
-    """Add `rank`, from 1 within the non-null `group` by `order`, and `group_size`."""
-    ordinary, large = split_by_size(df, group)
+def ranked(df: DataFrame, group: str, *order: str, bound: int | None = None) -> DataFrame:
+    """Add `rank`, from 1 within the non-null `group` by `order`, and `group_size`, of which `bound` may be known."""
+    ordinary, large = split_by_size(df, group, bound=bound)
     in_order = Window.partitionBy(group).orderBy(*order)
     ordinary = ordinary.select(
         "*",

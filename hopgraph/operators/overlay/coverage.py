@@ -1,78 +1,55 @@
 """Data locality: how many distinct keys lie within a few hops of each node.
 
 Each entry is paired with the words of origins (see `packing`) that have its node in range. That is too much
-for a backbone node with many entries that most origins have in range, so the costliest nodes are set apart
-as depots and given one bit each. Keys are then counted once per set of depots that holds them, and an origin
-adds up the sets that it touches.
+for a *depot*: a node that many words have in range, such as one of a backbone. Keys are therefore counted once per
+set of depots that holds them. An origin adds up the sets that it touches, and the other keys that it finds elsewhere.
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.overlay.reach import search_from_every_node
+from hopgraph.operators.skew import fan_out_join
 from hopgraph.operators.store import ENTRY
-from hopgraph.scratch import materialize
+from hopgraph.scratch import materialize, materialize_all
 
 RANGES = {"keys_local": 0, "keys_within_two": 2, "keys_within_four": 4}
-DEPOT_COST = 1_000_000
-# There are 2**MAX_DEPOTS sets of depots to tabulate. Further costly nodes are paired like any other.
-MAX_DEPOTS = 12
+# An entry outside the depots is paired with at most this many words.
+DEPOT_WORDS = 8
 
 
-def key_coverage(nodes: DataFrame, holdings: DataFrame, depot_cost: int = DEPOT_COST) -> DataFrame:
+def key_coverage(nodes: DataFrame, holdings: DataFrame, depot_words: int = DEPOT_WORDS) -> DataFrame:
     """`(node_id, keys_local, keys_within_two, keys_within_four)`: the distinct keys at most 0, 2 and 4 hops away."""
-    search = search_from_every_node(nodes, max(RANGES.values()))
+    search, entries = search_from_every_node(nodes, max(RANGES.values())), holdings.select(*ENTRY)
     in_range = materialize(
         search.all_rings()
         .groupBy("word", "node_id")
         .agg(*(F.expr(f"bit_or(if(hops <= {hops}, mask, 0L)) AS {name}") for name, hops in RANGES.items()))
     )
-    entries = holdings.select(*ENTRY, F.lit(0).alias("depots"))
-    origins = search.slots.withColumns({f"depots_{name}": F.lit(0) for name in RANGES})
-    keys_in_depots = [0]
-
-    if depots := _costliest_nodes(in_range, holdings, depot_cost):
-        depot_bit = F.coalesce(*(F.when(F.col("node_id") == node, 1 << place) for place, node in enumerate(depots)))
-        is_depot = F.col("node_id").isin(depots)
-        depot_keys = materialize(holdings.where(is_depot).groupBy("entry_key").agg(F.bit_or(depot_bit).alias("depots")))
-        entries = holdings.where(~is_depot).select(*ENTRY).join(depot_keys, "entry_key", "left").fillna(0, ["depots"])
-        touched = (F.bit_or(F.when(_has_bit(name), depot_bit).otherwise(0)).alias(f"depots_{name}") for name in RANGES)
-        near_depots = search.slots.join(in_range.where(is_depot), "word", "left")
-        origins = near_depots.groupBy(*search.slots.columns).agg(*touched)
-        keys_in_depots = _keys_per_set(depot_keys, len(depots))
+    depots = materialize(in_range.groupBy("node_id").count().where(F.col("count") > depot_words))
+    in_depots, elsewhere = (entries.join(depots, "node_id", how) for how in ("semi", "anti"))
+
+    # A set of depots is named by 128 bits that do not depend on the order of its members.
+    set_name = F.expr("struct(bit_xor(xxhash64(1, node_id)) AS high, bit_xor(xxhash64(2, node_id)) AS low) AS depots")
+    set_of_key = materialize(in_depots.groupBy("entry_key").agg(set_name))
+    members, set_sizes = materialize_all(
+        in_depots.join(set_of_key, "entry_key").select("node_id", "depots").distinct(),
+        set_of_key.groupBy("depots").count(),
+    )
+    masks = [F.bit_or(name).alias(name) for name in RANGES]
+    touched = materialize(fan_out_join(in_range, members, "node_id").groupBy("word", "depots").agg(*masks))
 
-    keys = (
-        in_range.join(entries, "node_id")
+    counted_already = touched.select("word", "depots", F.struct(*RANGES).alias("touched"))
+    other_keys = (
+        in_range.join(elsewhere.join(set_of_key, "entry_key", "left"), "node_id")
         .groupBy("word", "entry_key", "depots")
-        .agg(*(F.bit_or(name).alias(name) for name in RANGES))
-        .groupBy("word", "depots", *RANGES)
+        .agg(*masks)
+        .join(counted_already, ["word", "depots"], "left")
+        .groupBy("word", *(F.expr(f"{name} & ~coalesce(touched.{name}, 0L) AS {name}") for name in RANGES))
         .count()
     )
-    per_set = F.expr(f"array({', '.join(f'{n}L' for n in keys_in_depots)})")
-
-    def total(name: str) -> Column:
-        only_elsewhere = _has_bit(name) & F.expr(f"depots & depots_{name} = 0")
-        return F.sum(F.when(only_elsewhere, F.col("count")).otherwise(0)) + per_set[F.max(f"depots_{name}")]
-
-    per_origin = origins.join(keys, "word", "left").groupBy(F.col("origin").alias("node_id"))
-    return per_origin.agg(*(total(name).alias(name) for name in RANGES))
-
-
-def _has_bit(mask: str) -> Column:
-    return F.expr(f"{mask} & bit != 0")
-
-
-def _costliest_nodes(in_range: DataFrame, holdings: DataFrame, depot_cost: int) -> list:
-    words = in_range.groupBy("node_id").agg(F.count("*").alias("n_words"))
-    entries = holdings.groupBy("node_id").agg(F.count("*").alias("n_entries"))
-    costs = words.join(entries, "node_id").selectExpr("node_id", "(n_words - 1D) * n_entries AS cost")
-    return [row.node_id for row in costs.where(F.col("cost") > depot_cost).orderBy(F.desc("cost")).take(MAX_DEPOTS)]
-
-
-def _keys_per_set(depot_keys: DataFrame, n_depots: int) -> list[int]:
-    """For each set of depots, the number of keys on at least one of them."""
-    holder_sets, counts = np.array(depot_keys.groupBy("depots").count().collect()).T
-    return [int(counts[holder_sets & depot_set != 0].sum()) for depot_set in range(2**n_depots)]
+    counts = touched.join(set_sizes, "depots").drop("depots").unionByName(other_keys)
+    per_origin = search.slots.join(counts, "word", "left").groupBy(F.col("origin").alias("node_id"))
+    return per_origin.agg(*(F.expr(f"sum(if({name} & bit != 0, count, 0L)) AS {name}") for name in RANGES))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
+from hopgraph.operators.graph.frontier import search_edges
 from hopgraph.operators.graph.search import Search
 from hopgraph.operators.overlay.registry import merge_nodes, peer_links
 from hopgraph.operators.store import COPIES
@@ -15,7 +16,7 @@ from hopgraph.scratch import materialize
 
 def search_from_every_node(nodes: DataFrame, max_hops: int | None = None) -> Search:
     """A search over the links, with every registered node as an origin."""
-    return Search(materialize(peer_links(nodes)), nodes.selectExpr("node_id AS origin"), max_hops)
+    return Search.over(peer_links(nodes), nodes.selectExpr("node_id AS origin"), max_hops)
 
 
 def eccentricity(nodes: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def update_reach_impact(nodes: DataFrame, updates: DataFrame) -> DataFrame:
     A node's reach includes itself and unregistered ids.
     """
     old = search_from_every_node(nodes)
-    new = old.over(materialize(peer_links(merge_nodes(nodes, updates))))
+    new = Search(search_edges(materialize(peer_links(merge_nodes(nodes, updates)))), old.slots)
     before, after = together(nodes.sparkSession, old.all_rings, new.all_rings)
     compared = (
         before.selectExpr("word", "node_id", "mask AS before", "0L AS after")

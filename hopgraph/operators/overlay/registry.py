@@ -21,6 +21,13 @@ def peer_links(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("node_id AS src", "explode(array_distinct(neighbours)) AS dst").where("src != dst")
 
 
+def listed_peers(nodes: DataFrame, in_declared_order: bool) -> DataFrame:
+    """`peer_links` with `pos`, which numbers a node's links from 0 as they were declared, or else by id."""
+    peers = F.expr("array_remove(array_distinct(array_compact(neighbours)), node_id)")
+    listed = F.posexplode(peers if in_declared_order else F.sort_array(peers))
+    return nodes.select(F.col("node_id").alias("src"), listed.alias("pos", "dst"))
+
+
 def neighbours(nodes: DataFrame, asked: DataFrame) -> DataFrame:
     """Add to each row of `asked(node_id, ...)` that node's `neighbours` as text; null if it is unregistered."""
     lists = nodes.select("node_id", spaced(F.col("neighbours")).alias("neighbours"))

@@ -9,6 +9,7 @@ none changes. Every pass makes at least one more chunk right, and a node with a
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.types import StructType
 from hopgraph.operators.ordering import ranked
 from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import ENTRY
-from hopgraph.scratch import counted, materialize, release
+from hopgraph.scratch import combined, counted, materialize
 
 CHUNK_ROWS = 100_000
 _CHUNK = ["node_id", "chunk"]
@@ -84,36 +85,46 @@ def _refusals(nodes: DataFrame, holdings: DataFrame, changes: DataFrame, chunk_r
     if n_long:
         chunks = ranked(steps.where(is_long), "node_id", "seq", "is_removal")
         chunks = chunks.withColumn("chunk", F.expr(f"(rank - 1) DIV {chunk_rows}"))
-        replayed = replayed.union(_replay_until_settled(chunks.selectExpr(*_STEP, *from_the_start)))
+        replayed = replayed.unionByName(_replay_until_settled(chunks.selectExpr(*_STEP, *from_the_start)))
     return materialize(replayed.where("refused"))
 
 
 def _replay_until_settled(steps: DataFrame) -> DataFrame:
-    while True:
-        replayed = materialize(_replay(steps.select(*_STEP, "room_in", "held_in")))
-        release(steps)
-        guessed = replayed.withColumnsRenamed({"room_in": "room_guess", "held_in": "held_guess"})
-        corrected = join_summary(guessed, _room_at_chunk_starts(replayed), _CHUNK)
-        corrected = corrected.join(_keys_at_chunk_starts(replayed), [*_CHUNK, "entry_key"])
-        steps, n_wrong = counted(corrected, "room_in != room_guess OR held_in != held_guess")
-        if not n_wrong:
-            return replayed
-        release(replayed)
+    """Replays are appended to a log, and a chunk is replayed again only if the state that it starts in has changed."""
+    log, newest = [], None
+    for number in count():
+        log.append(materialize(_replay(steps.select(*_STEP, "room_in", "held_in")).withColumn("replay", F.lit(number))))
+        replays = log[-1].select(*_CHUNK, "replay")
+        replays = replays if newest is None else replays.union(newest)
+        newest = materialize(replays.groupBy(*_CHUNK).agg(F.max("replay").alias("replay")))
+        replayed = combined(log).join(newest, [*_CHUNK, "replay"], "semi")
+        rooms, keys = materialize(_room_at_chunk_starts(replayed)), _keys_at_chunk_starts(replayed)
+        wrong_keys = materialize(keys.where("held_in != guess").selectExpr(*_CHUNK, "entry_key", "true AS is_wrong"))
+        wrong_rooms = rooms.where("room_in != guess")
+        stale, n_stale = counted(wrong_rooms.select(_CHUNK).union(wrong_keys.select(_CHUNK)).distinct())
+        if not n_stale:
+            return replayed.drop("replay")
+        steps = (
+            replayed.drop("room_in")
+            .join(rooms.join(stale, _CHUNK), _CHUNK)
+            .join(wrong_keys, [*_CHUNK, "entry_key"], "left")
+            .withColumn("held_in", F.expr("held_in != (is_wrong IS TRUE)"))
+        )
 
 
 def _keys_at_chunk_starts(replayed: DataFrame) -> DataFrame:
-    """`held_in` per chunk and key: how the key's previous chunk left it."""
+    """`held_in` per chunk and key: how the key's previous chunk left it. The replay went by `guess`."""
     left_by_previous = F.lag("held_out").over(Window.partitionBy(*ENTRY).orderBy("chunk"))
     return (
-        replayed.groupBy(*_CHUNK, "entry_key", "is_held")
+        replayed.groupBy(*_CHUNK, "entry_key", "is_held", F.col("held_in").alias("guess"))
         .agg(F.expr("max_by(NOT is_removal AND NOT refused, struct(seq, is_removal)) AS held_out"))
         .withColumn("held_in", F.coalesce(left_by_previous, "is_held"))
-        .select(*_CHUNK, "entry_key", "held_in")
+        .select(*_CHUNK, "entry_key", "guess", "held_in")
     )
 
 
 def _room_at_chunk_starts(replayed: DataFrame) -> DataFrame:
-    """`room_in` per chunk.
+    """`room_in` per chunk, and the `guess` at it that the replay went by.
 
     A chunk is taken to turn room `x` into `max(x + gain, floor)`: more room would first go to the keys it
     refused, and less would matter only until the node is full. That is exact for the room it was replayed
@@ -130,7 +141,8 @@ def _room_at_chunk_starts(replayed: DataFrame) -> DataFrame:
         .withColumn("gain_so_far", F.sum(F.expr("room_out - room_in - n_refused")).over(so_far))
         .withColumn("floor_so_far", F.max(F.expr("room_out - greatest(least_room, 0L) - gain_so_far")).over(so_far))
         .withColumn("room_out", F.expr("gain_so_far + greatest(room, floor_so_far)"))
-        .select(*_CHUNK, F.coalesce(F.lag("room_out").over(so_far), "room").alias("room_in"))
+        .withColumnRenamed("room_in", "guess")
+        .select(*_CHUNK, "guess", F.coalesce(F.lag("room_out").over(so_far), "room").alias("room_in"))
     )
 
 

@@ -3,18 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hopgraph.operators.skew import join_summary
+from hopgraph.operators.skew import summarize
 from hopgraph.operators.store import ENTRY
-from hopgraph.scratch import materialize
-
-# A key with more copies than this is looked for among the nodes in reach, not among its holders.
-WIDELY_HELD = 16
 
 
 class CopyIndex:
-    """`copies(node_id, entry_key, ...)`, split so that a popular key's holders never multiply its readers.
+    """`copies(node_id, entry_key, ...)`, joined so that a popular key's holders never multiply its readers.
 
     Any further columns say what kind of copy a row is.
     """
@@ -22,17 +17,17 @@ class CopyIndex:
     def __init__(self, copies: DataFrame):
         self.kind = [name for name in copies.columns if name not in ENTRY]
         self.copies = copies
-        self._wide_keys = materialize(copies.groupBy("entry_key").count().where(F.col("count") > WIDELY_HELD))
 
     def answerable(self, probes: DataFrame) -> DataFrame:
-        """The probes whose key has a copy somewhere. The others need no search."""
-        return join_summary(probes, self.copies.select("entry_key").distinct(), "entry_key", "semi")
+        """The probes whose key has a copy somewhere, with its `n_copies`. The others need no search."""
+        return probes.join(summarize(self.copies, "entry_key", "count(*) AS n_copies"), "entry_key")
 
     def in_reach(self, probes: DataFrame, reached: DataFrame, searcher: str) -> DataFrame:
-        """Each probe with each copy of its key on a `node_id` that `reached` has for the same `searcher`."""
-        rare_probes, rare_copies, wide_probes, wide_copies = (
-            rows.join(self._wide_keys, "entry_key", how) for how in ("anti", "semi") for rows in (probes, self.copies)
-        )
-        among_holders = rare_probes.join(rare_copies, "entry_key").join(reached, [searcher, "node_id"])
-        among_reached = wide_probes.join(reached.join(wide_copies, "node_id"), [searcher, "entry_key"])
-        return among_holders.unionByName(among_reached)
+        """Each `answerable` probe with each copy of its key on a `node_id` that `reached` has for its `searcher`.
+
+        A probe goes through the holders of its key or through the nodes reached, whichever are fewer.
+        """
+        sized = probes.join(summarize(reached, searcher, "count(*) AS n_reached"), searcher)
+        among_holders = sized.where("n_copies <= n_reached").join(self.copies, "entry_key")
+        among_reached = sized.where("n_copies > n_reached").join(reached, searcher)
+        return among_holders.join(reached, [searcher, "node_id"]).unionByName(among_reached.join(self.copies, ENTRY))

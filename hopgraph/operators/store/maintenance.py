@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hopgraph.operators.ordering import ranked
-from hopgraph.operators.overlay.registry import peer_links
 from hopgraph.operators.overlay.vicinity import Vicinity
 from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import COPIES, ENTRY
 from hopgraph.operators.store.assignment import assign_copies
 from hopgraph.operators.store.audits import mark_lost
+from hopgraph.operators.store.copy_index import CopyIndex
 from hopgraph.operators.store.local import free_capacity
-from hopgraph.scratch import counted, materialize
+from hopgraph.scratch import combined, counted, materialize, materialize_all, release
+
+# A donor's entries are matched with its targets in blocks of this many ranks, which different tasks can take.
+RANKS_PER_BLOCK = 256
 
 
 class Repair(NamedTuple):
@@ -54,8 +57,8 @@ def repair_replicas(nodes: DataFrame, holdings: DataFrame, losses: DataFrame, co
     claims = keys.where("n_copies > 0").selectExpr(
         "entry_key AS seq", "origin", "entry_key", f"{copies} - n_copies AS wanted"
     )
-    vicinity_of = partial(Vicinity, peer_links(nodes))
-    grants = assign_copies(claims, vicinity_of, free_capacity(nodes, survivors), survivors, overwrite=False)
+    room = free_capacity(nodes, survivors)
+    grants, _ = assign_copies(claims, partial(Vicinity, nodes), room, survivors, copies, overwrite=False)
     new_copies = materialize(
         grants.join(holdings.withColumnRenamed("node_id", "origin"), ["origin", "entry_key"]).selectExpr(
             "entry_key", "node_id", "entry_value", "origin AS source_node", "hops"
@@ -97,33 +100,32 @@ def rebalance_holdings(nodes: DataFrame, holdings: DataFrame) -> Rebalance:
     capacities = nodes.selectExpr("node_id", "bigint(greatest(capacity, 0)) AS room")
     room = materialize(_total_room(capacities.union(holdings.selectExpr("node_id", "-1"))))
     donors = materialize(room.where("room < 0").join(nodes, "node_id", "semi").selectExpr("node_id AS origin"))
-    vicinity = Vicinity(peer_links(nodes), donors)
+    vicinity = Vicinity(nodes, donors)
     movable = materialize(holdings.selectExpr("node_id AS origin", "entry_key").join(donors, "origin", "semi"))
-    movable_keys = movable.select("entry_key").distinct()
-    held = materialize(join_summary(holdings.select(*ENTRY), movable_keys, "entry_key", "semi"))
-    moves = movable.selectExpr("origin", "entry_key", "origin AS node_id", "0 AS hops").limit(0)
+    held = materialize(holdings.select(*ENTRY).join(movable.select("entry_key"), "entry_key", "semi"))
+    log = [materialize(movable.selectExpr("origin", "entry_key", "origin AS node_id", "0 AS hops").limit(0))]
     while True:
-        taken = held.select(*ENTRY).union(moves.select(*ENTRY))
-        unmoved = movable.join(moves, ["origin", "entry_key"], "anti")
-        wishes, n_wishes = counted(_wishes(unmoved, vicinity.nodes, room, taken))
+        moves = combined(log)
+        shifts = moves.selectExpr("stack(2, origin, 1L, node_id, -1L)")
+        room_left = _total_room(room.union(shifts))
+        excess = room_left.where("room < 0").selectExpr("node_id AS origin", "-room AS excess")
+        unmoved, targets = materialize_all(
+            movable.join(excess, "origin", "semi").join(moves, ["origin", "entry_key"], "anti"),
+            vicinity.nodes.join(excess, "origin").join(room_left.where("room > 0"), "node_id"),
+        )
+        wishes, n_wishes = counted(_wishes(unmoved, targets, held.unionByName(moves.select(*ENTRY))))
         if n_wishes:
-            granted = materialize(_grant(wishes).select(moves.columns))
-            moves = materialize(moves.union(granted))
-            shifts = granted.selectExpr("inline(array(struct(origin AS id, 1L AS n), struct(node_id AS id, -1L AS n)))")
-            room = materialize(_total_room(room.union(shifts)))
-            continue
-        still_over = room.where("room < 0").selectExpr("node_id AS origin")
-        cut_off, n_cut_off = counted(still_over.join(vicinity.nodes.where("is_cut"), "origin", "semi"))
-        if not n_cut_off:
+            log.append(materialize(_grant(wishes, n_wishes).select(moves.columns)))
+        release(unmoved, targets, wishes)
+        if not n_wishes and not vicinity.widen(excess):
             break
-        vicinity.widen(cut_off)
 
     moves = moves.toDF("from_node", "entry_key", "to_node", "hops")
     moved = holdings.join(moves.withColumnRenamed("from_node", "node_id"), ENTRY, "left")
     return Rebalance(
         moves,
         moved.withColumn("node_id", F.coalesce("to_node", "node_id")).select(holdings.columns),
-        room.where("room < 0").selectExpr("node_id", "-room AS excess"),
+        excess.withColumnRenamed("origin", "node_id"),
     )
 
 
@@ -131,31 +133,43 @@ def _total_room(parts: DataFrame) -> DataFrame:
     return parts.groupBy("node_id").agg(F.sum("room").alias("room")).where("room != 0")
 
 
-def _wishes(entries: DataFrame, nearby: DataFrame, room: DataFrame, taken: DataFrame) -> DataFrame:
-    """One target for each entry of an overfull `origin` that has any.
+def _wishes(entries: DataFrame, targets: DataFrame, taken: DataFrame) -> DataFrame:
+    """A target for about as many `entries` of each `origin` as it has in excess.
 
-    A node's targets come in tiers, nearest first, each with about enough room for its whole excess. Inside
-    a tier, keys are spread by hash in proportion to the room, so that they do not all ask the same target.
+    The entries are numbered, and the nearest targets each get the next run of numbers that fits their room. A run is
+    longer by the keys that its target has already, so it always holds enough entries that can go there.
     """
-    room_so_far = F.sum("room").over(Window.partitionBy("origin").orderBy("place"))
-    targets = materialize(
-        nearby.join(room.where("room < 0").selectExpr("node_id AS origin", "-room AS excess"), "origin")
-        .join(room.where("room > 0"), "node_id")
-        .withColumn("tier", F.floor((room_so_far - F.col("room")) / F.col("excess")))
+    index = CopyIndex(taken)
+    entries, clashes = materialize_all(
+        ranked(entries.withColumn("lot", F.xxhash64("origin", "entry_key")), "origin", "lot", "entry_key"),
+        index.in_reach(index.answerable(entries), targets, "origin").groupBy("origin", "node_id").count(),
+    )
+    quotas_so_far = F.sum("quota").over(Window.partitionBy("origin").orderBy("place"))
+    runs = (
+        targets.join(entries.where("rank = 1").selectExpr("origin", "group_size AS n_entries"), "origin")
+        .join(clashes.withColumnRenamed("count", "n_clashes"), ["origin", "node_id"], "left")
+        .fillna(0, ["n_clashes"])
+        .withColumn("quota", F.expr("least(room, excess, n_entries - n_clashes)"))
+        .withColumn("n_before", quotas_so_far - F.col("quota"))
+        .where("quota > 0 AND n_before < excess")
+        .withColumn("last", F.expr("least(n_before + quota + n_clashes, n_entries)"))
+        .withColumn("first", F.expr("last - quota - n_clashes + 1"))
+        .withColumn("block", F.expr(f"explode(sequence(first DIV {RANKS_PER_BLOCK}, last DIV {RANKS_PER_BLOCK}))"))
     )
-    uniform = "(hash(origin, entry_key, node_id) + 0.5D) / pow(2, 32) + 0.5D"
-    draw = f"-ln({uniform}) / room"
     return (
-        entries.join(targets, "origin")
+        entries.withColumn("block", F.expr(f"rank DIV {RANKS_PER_BLOCK}"))
+        .join(runs, ["origin", "block"])
+        .where("rank BETWEEN first AND last")
         .join(taken, ENTRY, "anti")
         .groupBy("origin", "entry_key", "excess")
-        .agg(F.expr(f"min(struct(tier, {draw} AS draw, node_id, hops, room)) AS target"))
+        .agg(F.expr("min(struct(place, node_id, hops, room)) AS target"))
         .select("origin", "entry_key", "excess", "target.*")
     )
 
 
-def _grant(wishes: DataFrame) -> DataFrame:
-    """As many wishes as each origin has excess and each target has room, with no key twice on a target."""
-    proposed = ranked(wishes, "origin", "tier", "draw", "entry_key").where("rank <= excess")
-    nearest = proposed.groupBy(*ENTRY, "room").agg(F.expr("min(struct(hops, origin)) AS giver"))
-    return ranked(nearest.select(*ENTRY, "room", "giver.*"), "node_id", "hops", "entry_key").where("rank <= room")
+def _grant(wishes: DataFrame, n_wishes: int) -> DataFrame:
+    """As many wishes as each target has room and each origin has excess, with no key twice on a target."""
+    nearest = wishes.groupBy(*ENTRY, "room").agg(F.expr("min(struct(hops, origin, place, excess)) AS giver"))
+    fitting = ranked(nearest.select(*ENTRY, "room", "giver.*"), "node_id", "hops", "entry_key", bound=n_wishes)
+    fitting = fitting.where("rank <= room").drop("rank", "group_size")
+    return ranked(fitting, "origin", "place", "entry_key", bound=n_wishes).where("rank <= excess")

@@ -95,7 +95,7 @@ def store_overlap(holdings: DataFrame, min_overlap: float = 0.5, min_entries: in
     members = members.selectExpr(*ENTRY, "group_size AS size", "group_size - rank + 1 AS n_left")
     smaller = members.where(f"n_left >= {2 * share} * size").toDF("one", "entry_key", "size_one", "left_one")
     larger = members.where(f"n_left >= {share * (1 + min_overlap)} * size")
-    candidates = (
+    candidates = materialize(
         fan_out_join(smaller, larger.toDF("other", "entry_key", "size_other", "left_other"), "entry_key")
         .where("size_one < size_other OR size_one = size_other AND one < other")
         .where(f"least(left_one, left_other) >= {share} * (size_one + size_other)")
@@ -103,7 +103,7 @@ def store_overlap(holdings: DataFrame, min_overlap: float = 0.5, min_entries: in
         .distinct()
     )
     return (
-        candidates.join(members.selectExpr("node_id AS one", "entry_key"), "one")
+        fan_out_join(candidates, members.selectExpr("node_id AS one", "entry_key"), "one")
         .join(members.selectExpr("node_id AS other", "entry_key"), ["other", "entry_key"])
         .groupBy("one", "other", "size_both")
         .count()

@@ -84,3 +84,8 @@ FROM holdings JOIN agreed USING (entry_key) WHERE entry_value <> new_value"""
 def rebalance_holdings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The moves that take entries off nodes over capacity, to reachable nodes with space."""
     return store_updates.rebalance(*load(spark, tables, "overlay_nodes", "holdings"), output_path(spark, output))
+
+
+def maintenance_waves(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Waves of nodes that can go down together while every replicated key stays on some node."""
+    return store_updates.plan_maintenance(*load(spark, tables, "holdings"), output_path(spark, output))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hopgraph.functions.formatting import spaced
 from hopgraph.jobs import store_updates
 from hopgraph.operators.graph import search
-from hopgraph.operators.overlay import coverage, reach, registry
+from hopgraph.operators.overlay import coverage, cut_nodes, reach, registry
 from hopgraph.operators.store import messages
 from hopgraph.plans.inputs import load, output_path
 from hopgraph.plans.shared_sql import NEIGHBOUR_TEXT, REQUEST_REACH, ROOM, WINNING_UPDATES, reach_sql
@@ -149,3 +149,8 @@ distances AS (SELECT origin, min(hops) AS hops FROM reach JOIN holdings USING (n
 SELECT node_id, count(*) FILTER (hops = 0) AS keys_local, count(*) FILTER (hops <= 2) AS keys_within_two,
        count(*) FILTER (hops <= 4) AS keys_within_four
 FROM overlay_nodes LEFT JOIN distances ON origin = node_id GROUP BY node_id"""
+
+
+def overlay_cut_nodes(spark: SparkSession, tables: str) -> DataFrame:
+    """The nodes whose removal would split the overlay, and how many others each would cut off."""
+    return cut_nodes.cut_nodes(*load(spark, tables, "overlay_nodes"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.jobs import graph
-from hopgraph.operators.graph import basics, components, cycles, random_walks
+from hopgraph.operators.graph import basics, communities, components, cycles, random_walks
 from hopgraph.plans.inputs import load, output_path
 from hopgraph.plans.shared_sql import EDGES, VERTICES
 from hopgraph.plans.walks import CLOSURE
@@ -145,3 +145,8 @@ scores(step, id, score) AS (
           FROM scores JOIN moves ON src = id WHERE step < 20 GROUP BY ALL)
 )
 SELECT id, score FROM scores WHERE step = 20"""
+
+
+def vertex_communities(spark: SparkSession, tables: str, iterations: int = 10) -> DataFrame:
+    """Closely knit groups of vertices, found by spreading labels between neighbours."""
+    return communities.vertex_communities(*load(spark, tables, "graph_edges"), iterations)

@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial
@@ -18,6 +18,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hopgraph.concurrency import together
 from hopgraph.session import is_local
@@ -34,6 +35,7 @@ _WRITE_OPTIONS = {
 _lock = threading.Lock()
 _application_folders: dict[str, str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -68,13 +70,24 @@ def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
         return df.select("*")
     path = new_path(spark)
     df.write.options(**_WRITE_OPTIONS).parquet(path)
-    table = spark.read.schema(df.schema).parquet(path)
+    table = _scan(spark, df.schema, path)
     _table_folders[table] = Folder(spark, path)
     if (scoped := _scope.get()) is not None:
         scoped.append(table)
     return table
 
 
+def _scan(spark: SparkSession, schema: StructType, path: str) -> DataFrame:
+    table = spark.read.schema(schema).parquet(path)
+    _table_paths[table] = path
+    return table
+
+
+def combined(tables: Sequence[DataFrame]) -> DataFrame:
+    """The union of stored tables of one schema as a single scan, so that the plan does not grow with their number."""
+    return tables[0].sparkSession.read.schema(tables[0].schema).parquet(*(_table_paths[table] for table in tables))
+
+
 def materialize_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
     """Materialize independent frames side by side."""
     return together(frames[0].sparkSession, *(partial(materialize, df) for df in frames))
@@ -82,6 +95,8 @@ def materialize_all(*frames: DataFrame) -> tuple[DataFrame, ...]:
 
 def measured(df: DataFrame, *figures: Column) -> tuple[Any, ...]:
     """Materialize `df` and return it followed by the aggregates `figures`, taken during the same write."""
+    if not figures:
+        return (materialize(df),)
     observation = Observation()
     named = [figure.alias(f"figure_{i}") for i, figure in enumerate(figures)]
     table = materialize(df.observe(observation, *named))
@@ -93,10 +108,10 @@ def counted(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
     return measured(df, F.expr(f"count_if({condition})"))
 
 
-def release(*tables: DataFrame) -> None:
+def release(*tables: DataFrame | None) -> None:
     """Free tables that `materialize` made and that nothing reads any more. Other frames are left alone."""
     for table in tables:
-        if (folder := _table_folders.pop(table, None)) is not None:
+        if table is not None and (folder := _table_folders.pop(table, None)) is not None:
             folder.filesystem.delete(folder.location, True)
 
 
@@ -113,7 +128,7 @@ def scope() -> Iterator[None]:
 
 
 class Progress:
-    """A stand-in for `counted` whose tables outlive the application.
+    """A stand-in for `measured` whose tables outlive the application.
 
     Tables are numbered in the order they are asked for. A job that is started again on the same input
     asks for the same tables, and gets the finished ones without computing them.
@@ -123,10 +138,10 @@ class Progress:
         self._folder = Folder(spark, path)
         self._steps = 0
 
-    def __call__(self, df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    def __call__(self, df: DataFrame, *figures: Column) -> tuple[Any, ...]:
         step = self._folder / f"step-{self._steps:05d}"
         self._steps += 1
         if not step.is_complete():
             step.write_table(df)
-        table = df.sparkSession.read.schema(df.schema).parquet(step.path)
-        return table, table.where(condition).count()
+        table = _scan(df.sparkSession, df.schema, step.path)
+        return table, *(table.agg(*figures).first() if figures else ())

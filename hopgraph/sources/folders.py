@@ -65,10 +65,10 @@ class Folder:
             self.filesystem.createNewFile(marker.location)
         return self.path
 
-    def write_table(self, df: DataFrame) -> DataFrame:
+    def write_table(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make `df` the Parquet table in this folder, and return a scan of what was written."""
         writer = df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.claim(), mode="overwrite")
+        writer.parquet(self.claim(), mode="overwrite", partitionBy=partition_by)
         return df.sparkSession.read.schema(df.schema).parquet(self.path)
 
     def write_tables(self, **tables: DataFrame) -> tuple[DataFrame, ...]:

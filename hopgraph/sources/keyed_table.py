@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopgraph.sources.folders import Folder
 
 SNAPSHOT_EVERY = 16
+# Part of the layout on disk: tables that were written with one number cannot be read with another.
+N_BUCKETS = 32
 
 
 class KeyedTable:
@@ -19,23 +21,34 @@ class KeyedTable:
     An upsert writes only the rows it changes. Reading `before` a version and then writing that version
     can be repeated with the same result, which is what makes a retried batch harmless. Now and then the
     whole table is written as a snapshot, after which older folders are no longer read.
+
+    Snapshots are partitioned by a hash of the key column `looked_up_by`, if one is named. A read `among` some of
+    its values then opens only their buckets.
     """
 
-    def __init__(self, folder: Folder, schema: str, keys: list[str], snapshot_every: int = SNAPSHOT_EVERY):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str,
+        keys: list[str],
+        looked_up_by: str | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
+    ):
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._keys = keys
+        self._looked_up_by = looked_up_by
         self._snapshot_every = snapshot_every
 
     def seed(self, rows: DataFrame) -> None:
         """Make `rows` the content before version 0, unless the table was seeded already."""
         if not self._part("snapshot", 0).is_complete():
-            self._part("snapshot", 0).write_table(self._conform(rows))
+            self._write_snapshot(self._conform(rows), 0)
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Write `rows` as the changes of `version`, and return a scan of them."""
         if version and version % self._snapshot_every == 0 and not self._part("snapshot", version).is_complete():
-            self._part("snapshot", version).write_table(self.read(before=version))
+            self._write_snapshot(self.read(before=version), version)
         return self._part("changes", version).write_table(self._conform(rows))
 
     def next_version(self) -> int:
@@ -44,7 +57,10 @@ class KeyedTable:
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table before a version, or now. `among` keeps the rows that match it on its columns, which are keys."""
-        snapshot, *changes = self._scans(before)
+        buckets = None
+        if among is not None and self._looked_up_by in among.columns:
+            buckets = [bucket for (bucket,) in among.select(self._bucket()).distinct().collect()]
+        snapshot, *changes = self._scans(before, buckets)
         if among is not None:
             snapshot, *changes = (part.join(among, among.columns, "semi") for part in (snapshot, *changes))
         if not changes:
@@ -60,16 +76,25 @@ class KeyedTable:
         """Like `read`, but without a shuffle, and so perhaps with replaced rows as well."""
         return reduce(DataFrame.union, self._scans(before)).drop("_version")
 
-    def _scans(self, before: int | None) -> list[DataFrame]:
-        """The newest usable snapshot, then the changes since."""
+    def _scans(self, before: int | None, buckets: list[int] | None = None) -> list[DataFrame]:
+        """The newest usable snapshot, or the given `buckets` of it, then the changes since."""
         before = self.next_version() if before is None else before
         start = self._newest("snapshot", at_most=before)
-        snapshot = [] if start is None else [self._part("snapshot", start).path]
-        changes = ([self._part("changes", version).path] for version in range(start or 0, before))
-        return [
-            self._folder.spark.read.schema(self._schema).parquet(*paths).withColumn("_version", F.lit(order))
-            for order, paths in enumerate((snapshot, *changes))
-        ]
+        spark, paths = self._folder.spark, [] if start is None else [self._part("snapshot", start).path]
+        snapshot = spark.read.schema(StructType(list(self._schema)).add("bucket", "integer")).parquet(*paths)
+        if buckets is not None:
+            snapshot = snapshot.where(F.col("bucket").isin(buckets) | F.col("bucket").isNull())
+        versions = (self._part("changes", version).path for version in range(start or 0, before))
+        parts = snapshot.drop("bucket"), *(spark.read.schema(self._schema).parquet(path) for path in versions)
+        return [part.withColumn("_version", F.lit(order)) for order, part in enumerate(parts)]
+
+    def _write_snapshot(self, rows: DataFrame, version: int) -> None:
+        if self._looked_up_by:
+            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        self._part("snapshot", version).write_table(rows, partition_by="bucket" if self._looked_up_by else None)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(self._looked_up_by), F.lit(N_BUCKETS))
 
     def _newest(self, kind: str, at_most: float = float("inf"), default: int | None = None) -> int | None:
         versions = [int(name.partition("-")[2]) for name in self._folder.names() if name.startswith(f"{kind}-")]

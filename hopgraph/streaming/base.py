@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +17,20 @@ from hopgraph.sources.keyed_table import KeyedTable
 from hopgraph.sources.tables import SCHEMAS
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block two state stores per core, unless the session's owner chose a number."""
+    setting = "spark.sql.shuffle.partitions"
+    is_unset = spark.conf.get(setting, None) is None
+    if is_unset:
+        spark.conf.set(setting, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(setting)
+
+
 class FileStream(ABC):
     """A stream whose checkpoint and tables lie under `output`. Started again there, it goes on where it stopped."""
 
@@ -40,7 +56,8 @@ class FileStream(ABC):
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         writer = self.sink(reader.parquet(inbox)).option("checkpointLocation", (self.folder / "checkpoint").path)
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_partitions(self.spark):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Process the files that are in `inbox` and have not been processed, then stop."""
@@ -82,8 +99,8 @@ class TableStream(FileStream):
         with scratch.scope():
             self.apply(scratch.materialize(batch, self.spark), batch_id)
 
-    def table(self, name: str, schema: str, keys: list[str]) -> KeyedTable:
-        return KeyedTable(self.folder / name, schema, keys)
+    def table(self, name: str, schema: str, keys: list[str], looked_up_by: str | None = None) -> KeyedTable:
+        return KeyedTable(self.folder / name, schema, keys, looked_up_by)
 
     def log(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Add `rows` to the table `name`, which is partitioned by batch."""

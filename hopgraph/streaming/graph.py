@@ -54,7 +54,7 @@ class TimedWalkStream(FileStream):
         output: str,
         within: timedelta = timedelta(hours=1),
         lateness: str | None = None,
-        slices: int = 1,
+        slices: int = 3,
     ):
         super().__init__(spark, output)
         self._within, self._lateness, self._slices = within, lateness, slices

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from copy import copy
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
 from hopgraph.functions.time import hour_start
 from hopgraph.operators.overlay import registry
-from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import ENTRY, messages
-from hopgraph.operators.store.copy_index import CopyIndex
-from hopgraph.operators.store.lookup import nearest_holders, search_from
+from hopgraph.operators.store.lookup import Finder
 from hopgraph.scratch import materialize
 from hopgraph.streaming.base import TableStream
 
+_COPIES = "node_id string, entry_key string"
+
 
 class NodeRegistryStream(TableStream):
     """Keeps `(node_id, update_id, capacity, neighbours, n_updates)`: each id's valid update with the highest id.
@@ -29,7 +27,7 @@ class NodeRegistryStream(TableStream):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         schema = "node_id string, update_id bigint, capacity int, neighbours array<string>, n_updates bigint"
-        self._nodes = self.table("nodes", schema, ["node_id"])
+        self._nodes = self.table("nodes", schema, ["node_id"], looked_up_by="node_id")
 
     def prepare(self, rows: DataFrame) -> DataFrame:
         return rows.dropDuplicates(["update_id"])
@@ -51,7 +49,8 @@ class ReadHitRateStream(TableStream):
     """Keeps `(hour_start, n_local, n_remote, n_missed, mean_hops)` per UTC hour in which a read was sent.
 
     By default every `seq` is remembered, so that a repeat is known however late it is. With `lateness`,
-    such as "3 days", older ones are forgotten and later rows are dropped.
+    such as "3 days", older ones are forgotten and later rows are dropped. The `holdings` passed in are used on the
+    first start only.
     """
 
     source, arrival_order = "requests", "seq"
@@ -67,11 +66,9 @@ class ReadHitRateStream(TableStream):
     ):
         super().__init__(spark, output)
         self._lateness = lateness
-        # The overlay stays as it is, so the start of the search is shared by all batches. Other origins always miss.
-        origins = nodes.select("node_id").union(holdings.select("node_id")).toDF("origin")
-        self._search, self._index = together(
-            spark, lambda: search_from(nodes, origins), lambda: CopyIndex(holdings.select(*ENTRY))
-        )
+        self._finder = Finder(nodes).prepared()
+        self._copies = self.table("copies", _COPIES, ENTRY, looked_up_by="entry_key")
+        self._copies.seed(holdings)
         figures = ", ".join(f"{name} bigint" for name in self._FIGURES)
         self._hours = self.table("hours", f"hour_start timestamp, {figures}", ["hour_start"])
 
@@ -84,7 +81,8 @@ class ReadHitRateStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         demand = materialize(batch.groupBy(*batch.columns).count())
-        answers = nearest_holders(copy(self._search), self._index, demand.select("origin", "entry_key"))
+        copies = materialize(self._copies.read(among=demand.select("entry_key")))
+        answers = self._finder.nearest(copies, demand.select("origin", "entry_key"))
         added = demand.join(answers, ["origin", "entry_key"], "left").selectExpr("hour_start", *self._FIGURES.values())
         stored = self._hours.read(batch_id, among=demand.select("hour_start").distinct())
         totals = stored.union(added).groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._FIGURES))
@@ -99,15 +97,17 @@ class LossAlertStream(TableStream):
     """Keeps one alert `(entry_key, copies_lost, copies_left, last_holder, alert_at)` per endangered key.
 
     A key is endangered once losses leave it at most one copy. `alert_at` is when the last of its lost copies
-    went, a node counting as lost from its earliest report.
+    went, a node counting as lost from its earliest report. The `holdings` passed in are used on the first start only.
     """
 
     source, arrival_order = "node_losses", "incident_id"
 
     def __init__(self, spark: SparkSession, output: str, holdings: DataFrame):
         super().__init__(spark, output)
-        self._copies = holdings.select(*ENTRY)
-        self._lost_nodes = self.table("lost_nodes", "node_id string, lost_at timestamp", ["node_id"])
+        self._by_node = self.table("copies_by_node", _COPIES, ENTRY, looked_up_by="node_id")
+        self._by_key = self.table("copies_by_key", _COPIES, ENTRY, looked_up_by="entry_key")
+        together(spark, lambda: self._by_node.seed(holdings), lambda: self._by_key.seed(holdings))
+        self._lost_nodes = self.table("lost_nodes", "node_id string, lost_at timestamp", ["node_id"], "node_id")
         schema = "entry_key string, copies_lost bigint, copies_left bigint, last_holder string, alert_at timestamp"
         self._alerts = self.table("alerts", schema, ["entry_key"])
 
@@ -116,10 +116,11 @@ class LossAlertStream(TableStream):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._lost_nodes.upsert(batch, batch_id)
-        keys_hit = self._copies.join(batch, "node_id", "semi").select("entry_key").distinct()
+        keys_hit = materialize(self._by_node.read(among=batch.select("node_id")).select("entry_key").distinct())
+        copies = materialize(self._by_key.read(among=keys_hit))
+        lost = self._lost_nodes.read(batch_id + 1, among=copies.select("node_id").distinct())
         alerts = (
-            join_summary(self._copies, keys_hit, "entry_key", "semi")
-            .join(materialize(self._lost_nodes.read(batch_id + 1)), "node_id", "left")
+            copies.join(lost, "node_id", "left")
             .groupBy("entry_key")
             .agg(
                 F.expr("count(lost_at) AS copies_lost"),

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from abc import abstractmethod
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hopgraph.concurrency import together
-from hopgraph.operators.overlay.registry import peer_links
 from hopgraph.operators.overlay.vicinity import Vicinity
 from hopgraph.operators.store import COPIES, ENTRY, messages
 from hopgraph.operators.store.local import free_capacity, upsert_into
@@ -21,19 +22,20 @@ from hopgraph.streaming.base import TableStream
 class WriteStream(TableStream):
     """Keeps `holdings(node_id, entry_key, entry_value, last_seq)`, and each node's free slots in `room`.
 
-    Batches must follow `seq` order, except that a repeat may come in any later batch. So one number, the
-    highest `seq` applied, is all the state it takes to know a repeat. Messages at or below it go to `skipped`,
-    where one that broke the order can be found, and those that are not writes go to `quarantine`. The
-    `holdings` passed in are used on the first start only.
+    Deliveries must follow `seq` order, except that a repeat may come in any later one. An earlier write would have
+    taken slots that are given away by now, so an unseen message that comes too late fails its batch before anything
+    is changed. Messages that are not writes go to `quarantine`. The `holdings` passed in are used on the first start
+    only.
     """
 
     source, arrival_order = "requests", "seq"
 
     def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame):
         super().__init__(spark, output)
-        self._holdings = self.table("holdings", f"{SCHEMAS['holdings']}, last_seq bigint", ENTRY)
+        self._holdings = self.table("holdings", f"{SCHEMAS['holdings']}, last_seq bigint", ENTRY, "entry_key")
         self._room = self.table("room", "node_id string, free bigint", ["node_id"])
         self._applied = self.table("applied", "message_type string, seq bigint", ["message_type"])
+        self._seen = self.table("seen", "seq bigint", ["seq"], looked_up_by="seq")
         together(
             spark,
             lambda: self._holdings.seed(holdings.withColumn("last_seq", F.lit(None))),
@@ -44,12 +46,17 @@ class WriteStream(TableStream):
     def write(self, writes: DataFrame, room: DataFrame, held: DataFrame, batch_id: int) -> DataFrame:
         """Decide a batch of writes, log what became of them, and return the changed entries with `is_new`."""
 
+    def start(self, inbox: str, files_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
+        if files_per_batch:
+            raise ValueError("files_per_batch would split a delivery by file, and writes have to be applied by seq")
+        return super().start(inbox, **trigger)
+
     def prepare(self, rows: DataFrame) -> DataFrame:
         return messages.of_type(rows, messages.STORE)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         if applied := self._applied.read(batch_id).first():
-            self.log("skipped", batch.where(F.col("seq") <= applied.seq), batch_id)
+            self._require_repeats(batch.where(F.col("seq") <= applied.seq).select("seq"), batch_id)
             batch = batch.where(F.col("seq") > applied.seq)
         writes = materialize(messages.writes(batch))
         room = self._room.read(batch_id)
@@ -62,9 +69,14 @@ class WriteStream(TableStream):
             lambda: self._holdings.upsert(changes, batch_id),
             lambda: self._room.upsert(room_left, batch_id),
             lambda: self._applied.upsert(batch.groupBy("message_type").agg(F.max("seq").alias("seq")), batch_id),
+            lambda: self._seen.upsert(batch.select("seq").distinct(), batch_id),
             lambda: self.log("quarantine", messages.malformed(batch, messages.STORE), batch_id),
         )
 
+    def _require_repeats(self, late: DataFrame, batch_id: int) -> None:
+        if unseen := late.join(self._seen.read(batch_id, among=late), "seq", "anti").first():
+            raise ValueError(f"the STORE message with seq {unseen.seq} is out of order: later ones have been applied")
+
     def result(self) -> DataFrame:
         return self._holdings.read()
 
@@ -83,7 +95,7 @@ class ReplicatedStoreStream(WriteStream):
 
     def __init__(self, spark: SparkSession, output: str, nodes: DataFrame, holdings: DataFrame, copies: int = COPIES):
         super().__init__(spark, output, nodes, holdings)
-        self._vicinity = Vicinity(peer_links(nodes), nodes.selectExpr("node_id AS origin"))
+        self._vicinity = Vicinity(nodes, nodes.selectExpr("node_id AS origin"))
         self._copies = copies
 
     def write(self, writes: DataFrame, room: DataFrame, held: DataFrame, batch_id: int) -> DataFrame:

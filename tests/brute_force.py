@@ -4,7 +4,7 @@ Nodes are `(node_id, capacity, neighbours)`, holdings `(node_id, key, value)`, w
 """
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 
 
@@ -40,6 +40,27 @@ def walk_pairs(edges, length):
     return sorted((src, dst) for src in successors for dst in walk_ends(successors, src, length))
 
 
+def communities(edges, iterations):
+    """Each vertex's label after label propagation."""
+    around = successors_of([*edges, *((dst, src) for src, dst in edges)])
+    labels = {vertex: vertex for vertex in around}
+    for _ in range(iterations):
+        votes = {vertex: Counter(labels[voter] for voter in around[vertex] | {vertex}) for vertex in around}
+        labels = {vertex: max(zip(counts.values(), counts))[1] for vertex, counts in votes.items()}
+    return labels
+
+
+def cut_nodes(nodes):
+    """`(node, pieces, nodes cut off, is cut)`, by taking out each node and searching from its neighbours."""
+    ids = {node for node, _, _ in nodes}
+    links = [(node, peer) for node, _, peers in nodes for peer in peers if peer in ids and peer != node]
+    around = successors_of([*links, *((dst, src) for src, dst in links)])
+    for node in ids:
+        without = around | {node: ()}
+        sizes = [len(piece) - 1 for piece in {frozenset(distances(without, peer)) for peer in around.get(node, ())}]
+        yield node, len(sizes), sum(sizes) - max(sizes, default=0), len(sizes) >= 2
+
+
 def nodes_from_lines(numbered_lines):
     nodes = {}
     for _, line in sorted(numbered_lines):
@@ -101,6 +122,15 @@ class Store:
                 made.append((seq, node, key, value, hops))
         return made
 
+    def replicate_in_turn(self, seq, origin, key, value, copies=5):
+        """The nodes that accept when peers are asked in declared order, and the number of peers asked."""
+        holders, n_asked = [], -1
+        for node in self.queue_order(origin):
+            if len(holders) < copies:
+                n_asked += 1
+                holders += [node] * self.put(seq, node, key, value)
+        return holders, n_asked
+
     def replicate_all(self, writes, **options):
         return [copy for write in sorted(writes) for copy in self.replicate(*write, **options)]
 

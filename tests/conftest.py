@@ -1,14 +1,15 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from hopgraph.operators import ordering, skew
-from hopgraph.operators.graph import search, sliced_edges
-from hopgraph.operators.store import regions
+from hopgraph.operators.graph import sliced_edges
 from hopgraph.session import get_session
 from hopgraph.sources.tables import SCHEMAS
-from tests.helpers import arrow_table
+from tests.helpers import WrittenTable, arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -35,6 +36,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -78,7 +81,20 @@ def as_if_large(settings, monkeypatch):
     """Has small tables treated like large ones: never broadcast, spread over all partitions, groups split."""
     monkeypatch.setattr(ordering, "LARGE_GROUP", 10)
     monkeypatch.setattr(sliced_edges, "EDGES_PER_SLICE", 2)
-    monkeypatch.setattr(regions, "MAX_OFFERS", 320)
-    monkeypatch.setattr(search, "FEW_EDGES", 0)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """A list that gets a `WrittenTable` for every Parquet table that is written during the test."""
+    tables, write_parquet = [], DataFrameWriter.parquet
+
+    def write_and_note(writer, path, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        write_parquet(writer, path, **options)
+        sizes = [pq.read_metadata(file).num_rows for file in Path(path).rglob("part-*.parquet")]
+        tables.append(WrittenTable(writer._df.columns, plan, sum(sizes), max(sizes, default=0)))
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
+    return tables

@@ -117,6 +117,48 @@ def _place_replicas(tables, rows):
     assert_same_rows(rows, tables.store().replicate_all(tables.writes))
 
 
+@checks(replicas.store_in_declared_order)
+def _store_in_declared_order(tables, rows):
+    store, expected = tables.store(), []
+    for write in tables.writes:
+        holders, n_asked = store.replicate_in_turn(*write)
+        response = "STORE_SUCCESS" if len(holders) == 5 else "STORE_FAILURE"
+        expected.append((write[0], write[2], " ".join(holders), len(holders), response, n_asked))
+    assert_same_rows(rows, expected)
+
+
+@checks(replicas.retrieve_after_crash_job)
+def _retrieve_after_crash_job(tables, rows):
+    store = tables.store()
+    store.replicate_all(tables.writes)
+    store.lose(tables.lost_nodes)
+    answers = ((read, *store.nearest(*read[1:])) for read in tables.reads)
+    expected = [(*read, "RETRIEVE_SUCCESS" if found else "RETRIEVE_FAILURE", *hit) for read, found, *hit in answers]
+    assert_same_rows(rows, expected)
+
+
+@checks(structure.vertex_communities)
+def _vertex_communities(tables, rows):
+    labels = brute_force.communities(tables["graph_edges"], iterations=10)
+    sizes = Counter(labels.values())
+    assert_same_rows(rows, [(vertex, label, sizes[label]) for vertex, label in labels.items()])
+
+
+@checks(overlay.overlay_cut_nodes)
+def _overlay_cut_nodes(tables, rows):
+    assert_same_rows(rows, brute_force.cut_nodes(tables["overlay_nodes"]))
+
+
+@checks(durability.maintenance_waves)
+def _maintenance_waves(tables, rows):
+    assert sorted(node for node, _ in rows) == sorted({node for node, _, _ in tables["holdings"]})
+    wave_of, store = dict(rows), tables.store()
+    holders = store.holders()
+    for node, wave in rows:
+        others = [{wave_of[other] for other in holders[key] - {node}} for key in store.entries[node]]
+        assert wave >= 1 and {wave} not in others and all({earlier} in others for earlier in range(1, wave))
+
+
 @checks(streams.stream_replicated_store)
 def _stream_replicated_store(tables, rows):
     store = tables.store()

@@ -4,11 +4,13 @@ import math
 from collections import Counter
 from datetime import datetime
 from functools import cached_property
+from typing import NamedTuple
 from unittest import mock
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -58,18 +60,38 @@ def _close(row, other):
     )
 
 
+def largest_partition_share(df):
+    sizes = Counter(row[-1] for row in tuples(df.withColumn("partition", F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
+
+
 def ring(size):
     return [(vertex, (vertex + 1) % size) for vertex in range(size)]
 
 
+def star(n_leaves):
+    """An overlay of the leaves "0", "1", ..., each linked both ways with a hub."""
+    leaves = [str(leaf) for leaf in range(n_leaves)]
+    return [("hub", 1, leaves), *((leaf, 1, ["hub"]) for leaf in leaves)]
+
+
+class WrittenTable(NamedTuple):
+    """The physical `plan` that made a table, and how many rows it has in all and from its largest task."""
+
+    columns: list
+    plan: str
+    n_rows: int
+    most_in_a_task: int
+
+
 def failing_once(path_part):
     """A context in which the first write to a table whose path contains `path_part` fails."""
     write_table, failures = Folder.write_table, [OSError("made-up disk failure")]
 
-    def write(folder, df):
+    def write(folder, df, **options):
         if path_part in folder.path and failures:
             raise failures.pop()
-        return write_table(folder, df)
+        return write_table(folder, df, **options)
 
     return mock.patch.object(Folder, "write_table", write)
 

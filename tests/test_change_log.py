@@ -38,3 +38,12 @@ def test_long_logs_end_as_one_change_at_a_time_would(apply, chunk_rows):
     applied = apply(nodes, holdings, writes, removals, chunk_rows=chunk_rows)
     assert_same_rows(applied.refused, store.apply_log(writes, removals))
     assert_same_rows(applied.holdings, store.rows())
+
+
+def test_a_chunk_is_replayed_again_only_if_its_start_has_changed(apply, written):
+    # Each chunk removes all that it writes, except that the last but one leaves a key behind.
+    writes = [(2 * n, "a", f"k{n}", "v") for n in range(50)]
+    removals = [(2 * n + 1, "a", f"k{n}" if n != 44 else "absent") for n in range(50)]
+    applied = apply([("a", 1, [])], [], writes, removals, chunk_rows=10)
+    assert_same_rows(applied.refused, writes[45:])
+    assert [table.n_rows for table in written if {"replay", "refused"} <= set(table.columns)] == [100, 10]

@@ -5,10 +5,11 @@ import random
 
 import pytest
 
+from hopgraph.operators import skew
 from hopgraph.operators.overlay import vicinity
 from hopgraph.operators.store import maintenance, summaries
 from tests import brute_force, made_up
-from tests.helpers import assert_same_rows, tuples
+from tests.helpers import assert_same_rows, largest_partition_share, tuples
 
 
 def test_repair_reports_the_holdings_and_the_keys_left_short(frame):
@@ -37,6 +38,30 @@ def test_donors_with_the_same_keys_compete_for_distant_room(frame, monkeypatch):
     assert_same_rows(plan.overfull, [(node, -after.room(node)) for node in list(after.entries) if after.room(node) < 0])
 
 
+def test_a_huge_donor_is_matched_with_many_targets_in_many_tasks(spark, frame, as_if_large, written):
+    targets = [(f"t{n:02d}", 300, []) for n in range(30)]
+    nodes = frame([("donor", 1000, [node for node, _, _ in targets]), *targets], "overlay_nodes")
+    holdings = spark.range(10_000).selectExpr("'donor' AS node_id", "string(id) AS entry_key", "'v' AS entry_value")
+    moves = maintenance.rebalance_holdings(nodes, holdings).moves
+    assert_same_rows(moves.groupBy("to_node").count(), [target[:2] for target in targets])
+    wishes = next(table for table in written if {"entry_key", "excess", "room"} <= set(table.columns))
+    assert wishes.n_rows == 9000 and wishes.most_in_a_task < 2000
+
+
+def test_one_node_that_overlaps_with_many_is_counted_in_slices(spark, as_if_large, monkeypatch):
+    joins = []
+
+    def join_and_note(left, right, key):
+        joins.append(skew.fan_out_join(left, right, key, rows_per_slice=500))
+        return joins[-1]
+
+    monkeypatch.setattr(summaries, "fan_out_join", join_and_note)
+    shared = spark.range(11_000).selectExpr("string(id DIV 1000) AS node_id", "string(id % 1000) AS entry_key")
+    own = spark.range(1000, 11_000).selectExpr("string(id DIV 1000)", "string(id)")
+    assert_same_rows(summaries.store_overlap(shared.union(own)), [("0", str(n), 0.5) for n in range(1, 11)])
+    assert largest_partition_share(joins[-1]) < 0.4
+
+
 @pytest.mark.parametrize("min_overlap", [0.3, 0.5, 1.0])
 def test_overlaps_are_exact_at_any_threshold(frame, min_overlap):
     rng = random.Random(0)

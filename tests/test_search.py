@@ -1,14 +1,17 @@
 """Breadth-first searches: depth, bounds and stopping early."""
 
+from pathlib import Path
+
 import pytest
 
+from hopgraph.operators.graph import frontier
 from hopgraph.operators.graph.search import Search, bfs_distances
 from hopgraph.operators.graph.trails import shortest_routes
 from hopgraph.operators.overlay import vicinity
 from hopgraph.operators.overlay.coverage import key_coverage
-from hopgraph.operators.overlay.registry import peer_links
+from hopgraph.operators.overlay.cut_nodes import cut_nodes
 from tests import brute_force, made_up
-from tests.helpers import assert_same_rows, ring, tuples
+from tests.helpers import assert_same_rows, ring
 
 
 @pytest.mark.parametrize("max_hops", [None, 0, 4])
@@ -27,13 +30,50 @@ def test_distances_from_more_origins_than_fit_one_word(graph, frame, max_hops):
 
 
 def test_a_narrowed_search_goes_on_for_the_kept_origins_only(graph, frame):
-    search = Search(graph(ring(28)), frame([(0,), (1,)], "origin bigint"))
-    found = []
-    for rings in search:
-        found += tuples(search.unpack(rings).select("origin", "hops"))
-        search.narrow(search.slots.where("origin = 1"))
-    assert sorted(hops for origin, hops in found if origin == 1) == list(range(28))
-    assert max(hops for origin, hops in found if origin == 0) < 27
+    search = Search.over(graph(ring(28)), frame([(0,), (1,)], "origin bigint"))
+    search.advance()
+    search.narrow(search.slots.where("origin = 1"))
+    found = search.unpack(search.all_rings()).select("origin", "hops")
+    assert_same_rows(found, [(0, 0), (0, 1), *((1, hops) for hops in range(28))])
+
+
+@pytest.mark.parametrize("both_ways", [False, True])
+def test_the_rows_that_a_hop_shuffles_follow_the_frontier_on_a_long_path(graph, frame, monkeypatch, both_ways):
+    path = [(vertex, vertex + 1) for vertex in range(22)]
+    shuffled, first_visits = [], Search._first_visits
+
+    def note_and_hop(search, moving, seen):
+        shuffled.append(moving.select("node_id").union(seen.select("node_id")).count())
+        return first_visits(search, moving, seen)
+
+    monkeypatch.setattr(Search, "_first_visits", note_and_hop)
+    edges = graph(path + [(dst, src) for src, dst in path if both_ways])
+    assert_same_rows(bfs_distances(edges, frame([(0,)], "origin bigint")), [(0, hops, hops) for hops in range(23)])
+    assert len(shuffled) >= 22 and max(shuffled) == 4
+
+
+def test_edges_that_lead_far_back_find_nothing_new_after_compaction(graph, frame, monkeypatch):
+    monkeypatch.setattr(frontier, "RINGS_PER_COMPACTION", 2)
+    edges = graph([*ring(10), (9, 2), (8, 5), (5, 4)])
+    assert_same_rows(bfs_distances(edges, frame([(0,)], "origin bigint")), [(0, hops, hops) for hops in range(10)])
+
+
+def test_one_hop_routes_on_a_star_store_a_few_rows_each_and_free_their_rings(spark, graph, written):
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    n_before = len(list(scratch.glob("hopgraph-scratch-*/*")))
+    inward = [(leaf, 0) for leaf in range(1, 1001)]
+    routes = shortest_routes(graph(inward + [(0, leaf) for leaf, _ in inward]), graph(inward))
+    assert_same_rows(routes, [(leaf, 0, 1, f"{leaf} 0") for leaf, _ in inward])
+    assert sum(table.n_rows for table in written if "origin" in table.columns) <= 5000
+    assert len(list(scratch.glob("hopgraph-scratch-*/*"))) - n_before < len(written)
+
+
+def test_cut_nodes_of_a_path_a_ring_and_rings_that_touch(frame):
+    links = ["ab", "bc", "cd", "de", "fg", "gh", "hi", "ij", "jf", "hk", "kl", "lm", "mh", "ln", "no", "op", "pn"]
+    nodes = [(node, 1, [dst for src, dst in links if src == node]) for node in "abcdefghijklmnopq"]
+    cuts = {"b": (2, 1), "c": (2, 2), "d": (2, 1), "h": (2, 4), "l": (2, 3), "n": (2, 2), "q": (0, 0)}
+    expected = [(node, *cuts.get(node, (1, 0)), node in "bcdhln") for node, _, _ in nodes]
+    assert_same_rows(cut_nodes(frame(nodes, "overlay_nodes")), expected)
 
 
 def test_routes_are_found_without_going_around_a_huge_ring(graph):
@@ -46,7 +86,7 @@ def test_a_vicinity_is_exact_next_to_a_hub_and_after_widening(frame, monkeypatch
     nodes = [(node, capacity, [*peers, "hub"]) for node, capacity, peers in made_up.nodes(seed=3)]
     nodes.append(("hub", 0, [node for node, _, _ in nodes]))
     store, table = brute_force.Store(nodes), frame(nodes, "overlay_nodes")
-    nearby = vicinity.Vicinity(peer_links(table), table.selectExpr("node_id AS origin"))
+    nearby = vicinity.Vicinity(table, table.selectExpr("node_id AS origin"))
     nearby.widen(frame([("n1",)], "origin string"))
     widths = {node: 16 if node == "n1" else 4 for node, _, _ in nodes}
     expected = [
@@ -57,7 +97,8 @@ def test_a_vicinity_is_exact_next_to_a_hub_and_after_widening(frame, monkeypatch
     assert_same_rows(nearby.nodes, expected)
 
 
-def test_key_coverage_is_the_same_with_more_costly_nodes_than_depots(frame):
+@pytest.mark.parametrize("depot_words", [0, 3])
+def test_key_coverage_is_the_same_with_any_number_of_depots(frame, as_if_large, depot_words):
     nodes = made_up.nodes(seed=4)
     holdings = made_up.holdings(4, nodes)
     store = brute_force.Store(nodes, holdings)
@@ -65,5 +106,5 @@ def test_key_coverage_is_the_same_with_more_costly_nodes_than_depots(frame):
     def n_keys(origin, radius):
         return len({key for hops, node in store.by_distance(origin) if hops <= radius for key in store.entries[node]})
 
-    covered = key_coverage(frame(nodes, "overlay_nodes"), frame(holdings, "holdings"), depot_cost=-1)
+    covered = key_coverage(frame(nodes, "overlay_nodes"), frame(holdings, "holdings"), depot_words)
     assert_same_rows(covered, [(node, n_keys(node, 0), n_keys(node, 2), n_keys(node, 4)) for node, _, _ in nodes])

@@ -1,19 +1,15 @@
 """The building blocks that keep a hot key from landing in one task."""
 
 import random
-from collections import Counter
 
 from pyspark.sql import functions as F
 
 from hopgraph.operators import ordering, skew
 from hopgraph.operators.graph.sliced_edges import SlicedEdges
+from hopgraph.operators.overlay.coverage import key_coverage
+from hopgraph.operators.store.copy_index import CopyIndex
 from hopgraph.scratch import materialize
-from tests.helpers import assert_same_rows, tuples
-
-
-def largest_partition_share(df):
-    sizes = Counter(row[-1] for row in tuples(df.withColumn("partition", F.spark_partition_id())))
-    return max(sizes.values()) / sizes.total()
+from tests.helpers import assert_same_rows, largest_partition_share, tuples
 
 
 def test_hubs_on_either_side_are_sliced_without_changing_the_join(frame, as_if_large):
@@ -53,6 +49,24 @@ def test_cells_at_a_hub_are_expanded_from_their_other_end(spark):
     assert skew.meet(cells, left, right).count() == 2 * n
 
 
+def test_a_node_that_all_reach_is_not_paired_with_all_its_widely_held_keys(spark, as_if_large):
+    n = 20_000
+    index = CopyIndex(spark.range(20 * n).selectExpr("id % 20 AS node_id", "id DIV 20 AS entry_key"))
+    probes = index.answerable(spark.range(n).selectExpr("id AS origin", "id AS entry_key"))
+    hits = index.in_reach(probes, spark.range(n).selectExpr("id AS origin", "0L AS node_id"), "origin")
+    assert hits.count() == n and largest_partition_share(hits) < 0.2
+
+
+def test_key_coverage_counts_the_keys_of_many_backbone_nodes_once(spark, frame, settings, written):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    backbone = [f"b{n}" for n in range(20)]
+    nodes = frame([(f"n{n}", 1, backbone) for n in range(1500)], "overlay_nodes")
+    holdings = spark.range(100_000).selectExpr("concat('b', id % 20) AS node_id", "string(id) AS entry_key")
+    assert_same_rows(key_coverage(nodes, holdings).drop("node_id").distinct(), [(0, 100_000, 100_000)])
+    paired = next(table for table in written if {"word", "depots"} <= set(table.columns))
+    assert paired.n_rows < 1000 and paired.most_in_a_task < 0.25 * paired.n_rows
+
+
 def test_pruning_is_skipped_when_the_wanted_keys_are_too_many_to_broadcast(spark):
     rows, wanted = spark.range(10), spark.range(3)
     assert skew.pruned(rows, wanted, "id", n_wanted=3).count() == 3

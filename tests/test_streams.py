@@ -108,13 +108,31 @@ def test_quota_upsert(bumpy_run, tables, spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "out/quarantine")).select("seq"), zip(not_writes))
 
 
-def test_a_write_that_breaks_the_order_is_kept_aside(spark, frame, tmp_path, deliver):
+def test_a_write_that_breaks_the_order_fails_its_batch_and_changes_nothing(spark, frame, tmp_path, deliver):
     nodes, nothing = frame([("a", 1, [])], "overlay_nodes"), frame([], "holdings")
     stream = QuotaUpsertStream(spark, str(tmp_path / "out"), nodes, nothing)
     deliver(stream, [(2, "a", "STORE", "k->newer", None)])
-    deliver(stream, [(1, "a", "STORE", "k->older", None)])
+    with pytest.raises(StreamingQueryException, match="seq 1 is out of order"):
+        deliver(stream, [(1, "a", "STORE", "k->older", None), (3, "a", "STORE", "k->newest", None)])
     assert_same_rows(stream.result(), [("a", "k", "newer", 2)])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "out/skipped")).select("seq", "payload"), [(1, "k->older")])
+
+
+@pytest.mark.parametrize("kind", [QuotaUpsertStream, ReplicatedStoreStream])
+def test_a_delivery_in_two_files_is_stored_whole_and_cannot_be_split(spark, frame, tmp_path, kind):
+    inbox, rows = str(tmp_path / "inbox"), [(seq, "a", "STORE", f"k{seq}->v", None) for seq in range(100)]
+    frame(rows, "requests").repartition(2).write.parquet(inbox)
+    stream = kind(spark, str(tmp_path / "out"), frame([("a", 100, [])], "overlay_nodes"), frame([], "holdings"))
+    with pytest.raises(ValueError, match="files_per_batch"):
+        stream.catch_up(inbox, files_per_batch=1)
+    stream.catch_up(inbox)
+    assert stream.result().count() == 100
+
+
+def test_the_relays_of_one_vertex_and_hour_come_from_many_tasks(spark, tmp_path, deliver):
+    stream = TimedWalkStream(spark, str(tmp_path / "out"))
+    deliver(stream, [(n, n * (n % 2), n * (1 - n % 2), made_up.START) for n in range(1, 201)])
+    sizes = [size for _, size in stream.result().groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 100 * 100 and max(sizes) < 0.4 * sum(sizes)
 
 
 def test_replicated_store(bumpy_run, tables, spark, tmp_path):
