@@ -7,14 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.scratch import new_path, shared_folder
-from hopgraph.session import tune
 from hopgraph.sources.lines import write_lines
 from hopgraph.sources.tables import read_table
 
 
 def load(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
-    """The named tables of the folder `tables`, in a tuned session."""
-    tune(spark)
+    """The named tables of the folder `tables`."""
     return [read_table(spark, f"{tables}/{name}.parquet", name) for name in names]
 
 

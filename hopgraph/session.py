@@ -6,20 +6,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# These hold at any scale. Only `get_session` and `tune` apply them; no query or operator does.
 SQL_DEFAULTS = {
     # Split a skewed join even when the split costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Graph joins emit many rows per input row, so split skew early and merge partitions late.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Skip the sorts of a join once every partition of one side is measured to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "16m",
     # Id columns compress well; without this, tables look small enough to broadcast when they are not.
     "spark.sql.sources.fileCompressionFactor": "6",
-    # For the same reason, small files hold many rows and should be dealt to tasks by their real size.
-    "spark.sql.files.openCostInBytes": "256k",
     # Iterative plans repeat one step many times: compile it once, and do not infer filters through it.
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.constraintPropagation.enabled": "false",
@@ -47,11 +39,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def tune(spark: SparkSession) -> SparkSession:
     """Apply `SQL_DEFAULTS`, leaving alone every setting that the session's owner has chosen."""
-    defaults = dict(SQL_DEFAULTS)
-    if is_local(spark):
-        # Stream state has one store per partition however little it holds, and Spark's 200 swamp one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(2 * spark.sparkContext.defaultParallelism)
-    for key, value in defaults.items():
+    for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
