@@ -25,7 +25,7 @@ from hopgraph.llm.extraction.supervision import LabelledPage, Layouts, labels_fr
 
 MAX_PATH_VOCABULARY = 192
 WORD_BUCKETS = 64
-N_MEASURES = 7
+N_MEASURES = 9
 WIDTH = 24
 PAGES_PER_STEP = 32
 # Training sees a long page in stretches of this many leaves. Labelling always reads it whole.
@@ -67,8 +67,8 @@ def fit_block_labeller(
     pages: DataFrame,
     max_pages: int = 256,
     max_page_bytes: int = 200_000,
-    n_layouts: int = 1500,
-    n_steps: int = 400,
+    n_layouts: int = 2000,
+    n_steps: int = 500,
     seed: int = 0,
 ) -> BlockLabeller:
     """Train on a sample of the `html` of `pages` and on `n_layouts` pages that are generated from its texts.
@@ -134,20 +134,25 @@ def _vectors(pages: Sequence[list[Leaf]], vocabulary: dict[str, int]) -> np.ndar
 
 
 def _measures(leaves: list[Leaf]) -> Iterator[tuple[float, ...]]:
-    """Length, link share, a full stop, the prose in its element and container, and the step from the leaf before."""
+    """Length, link share, a full stop, the share of the page's prose in related places, and the step from before."""
+
+    def places(leaf: Leaf) -> tuple:
+        return leaf.element, leaf.element.container, leaf.path, "article" in leaf.path
+
     prose: Counter = Counter()
     for leaf in leaves:
         size = len(leaf.text) * (1 - leaf.link_share)
-        for place in (leaf.element, leaf.element.container, "page"):
+        for place in places(leaf):
             prose[place] += size
+    in_articles, total = prose[True], prose[True] + prose[False] + 1
     for before, leaf in zip([*leaves[:1], *leaves], leaves):
         element = leaf.element
         yield (
             log1p(len(leaf.text)) / 2 - 2,
-            leaf.link_share,
+            3 * leaf.link_share,
             leaf.text.endswith((".", "!", "?")),
-            prose[element] / (prose["page"] + 1),
-            prose[element.container] / (prose["page"] + 1),
+            *(prose[place] / total for place in places(leaf)[:3]),
+            in_articles / total,
             element.container is before.element.container,
             max(-3, min(element.depth - before.element.depth, 3)) / 2,
         )

@@ -31,7 +31,7 @@ CLOSED_BY = {
 # With this many names a path takes no new ones, so that absurd nesting costs linear time.
 MAX_PATH_NAMES = 256
 
-_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
 # A class such as "has-sidebar" tells what is beside an element, not what it is.
 _MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)

@@ -49,23 +49,23 @@ class BidirectionalLSTM:
         """Of the mean cross-entropy, by backpropagation through time."""
         logits, features, tapes = self._forward(inputs, offsets)
         d_logits = ((_sigmoid(logits) - labels) / len(labels)).astype(features.dtype)
-        gradients = {"output": features.T @ d_logits, "output_bias": d_logits.sum(keepdims=True)}
+        gradients = {"output": _product(features.T, d_logits), "output_bias": d_logits.sum(keepdims=True)}
         dense = features[:, : self.width]
         d_dense, *d_states = np.split(np.outer(d_logits, self.weights["output"]), 3, axis=1)
         for direction, tape, d_state in zip(DIRECTIONS, tapes, d_states):
             d_gates, earlier_states = self._unroll(direction, tape, d_state)
-            gradients[f"{direction}_input"] = dense.T @ d_gates
-            gradients[f"{direction}_state"] = earlier_states.T @ d_gates
+            gradients[f"{direction}_input"] = _product(dense.T, d_gates)
+            gradients[f"{direction}_state"] = _product(earlier_states.T, d_gates)
             gradients[f"{direction}_bias"] = d_gates.sum(axis=0)
-            d_dense = d_dense + d_gates @ self.weights[f"{direction}_input"].T
+            d_dense = d_dense + _product(d_gates, self.weights[f"{direction}_input"].T)
         d_dense *= dense > 0
-        return gradients | {"dense": inputs.T @ d_dense, "dense_bias": d_dense.sum(axis=0)}
+        return gradients | {"dense": _product(inputs.T, d_dense), "dense_bias": d_dense.sum(axis=0)}
 
     def _forward(self, inputs: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, tuple[list, ...]]:
-        dense = np.maximum(inputs @ self.weights["dense"] + self.weights["dense_bias"], 0)
+        dense = np.maximum(_product(inputs, self.weights["dense"]) + self.weights["dense_bias"], 0)
         states, tapes = zip(*(self._read(direction, dense, offsets) for direction in DIRECTIONS))
         features = np.hstack([dense, *states])
-        return features @ self.weights["output"] + self.weights["output_bias"], features, tapes
+        return _product(features, self.weights["output"]) + self.weights["output_bias"], features, tapes
 
     def _read(self, direction: str, dense: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list]:
         """One direction's state at every step, and a tape of what `_unroll` needs."""
@@ -74,7 +74,7 @@ class BidirectionalLSTM:
         n_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0)))
         origins, stride = (offsets[:-1], 1) if direction == "forward" else (offsets[1:] - 1, -1)
         origins = origins[longest_first]
-        driven = dense @ self.weights[f"{direction}_input"] + self.weights[f"{direction}_bias"]
+        driven = _product(dense, self.weights[f"{direction}_input"]) + self.weights[f"{direction}_bias"]
         states, tape = np.zeros_like(dense), []
         state = cell = np.zeros((len(lengths), width), dense.dtype)
         for time, n in enumerate(n_running):
@@ -104,5 +104,10 @@ class BidirectionalLSTM:
         return d_raw, earlier_states
 
 
+def _product(matrix: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """`matrix @ other` in one thread. BLAS would use all cores for a batch, and stalls when Spark keeps them busy."""
+    return np.einsum("ij,j...->i...", matrix, other)
+
+
 def _sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)

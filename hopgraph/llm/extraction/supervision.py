@@ -54,14 +54,15 @@ class Layouts:
     def __init__(self, texts: Sequence[str], seed: int):
         self._texts = [escape(text.replace(_FLAG, "?")) for text in texts] or ["Some words stand in for text. " * 12]
         self._random = Random(seed)
-        self._explicitness = 1.0
+        # For the page in hand: the chance that a part is marked, and whether the article has an element of its own.
+        self._explicitness, self._has_article_tag = 1.0, False
 
     def page(self) -> LabelledPage:
         random = self._random
-        self._explicitness = random.choice([0.0, 0.6, 1.0, 1.0])
+        self._explicitness, self._has_article_tag = random.choice([0.0, 0.6, 1.0]), random.random() < 0.3
         top = self._some(0.7, "notice", "header", "menu", "advert")
         beside, below = self._some(0.4, "sidebar", "advert", "form"), self._some(0.45, "sharing", "sidebar", "comments")
-        centre = self._article() + below
+        centre = self._article() + below if random.random() < 0.98 else ""
         if random.random() < 0.4:
             centre = self._marked(("main", "content main"), centre)
         columns = random.sample([beside, centre], 2)
@@ -77,6 +78,8 @@ class Layouts:
     def _article(self) -> str:
         random = self._random
         paragraph = random.choices(["<p>{}</p>", "<div>{}</div>", "{}<br><br>"], [8, 1, 1])[0]
+        while random.random() < 0.15:
+            paragraph = "<{0}>{1}</{0}>".format(random.choice(["div", "section"]), paragraph)
 
         def words(most: int) -> str:
             return _FLAG + self._words(most)
@@ -97,10 +100,18 @@ class Layouts:
             lambda: self._part(random.choice(["advert", "advert", "sharing", "sidebar", "form", "notice"]), True): 3,
         }
         title = random.choices(["<h1>{}</h1>", "<header><h1>{}</h1></header>", "<h2>{}</h2>", ""], [6, 1, 1, 2])[0]
-        blocks = random.choices(list(makers), list(makers.values()), k=random.randint(0, 14))
-        body = self._wrapped(paragraph.format(words(200)) + "".join(make() for make in blocks))
-        tail = "".join(self._part(part, True) for part in ("footer", "menu", "comments") if random.random() < 0.15)
-        return self._marked(ARTICLE, title.format(words(12)) + body + tail)
+        blocks = [make() for make in random.choices(list(makers), list(makers.values()), k=random.randint(0, 14))]
+        blocks.insert(random.randint(0, 2), paragraph.format(words(200)))
+        body = self._wrapped("".join(blocks))
+        if random.random() < 0.15:
+            cut, between = random.randint(1, len(blocks)), random.choice([self._part("advert", True), self._links(10)])
+            body = f"<div>{''.join(blocks[:cut])}</div>{between}<div>{''.join(blocks[cut:])}</div>"
+        closers = "footer", "menu", "form", "comments"
+        tail = "".join(self._part(part, True) for part in closers if random.random() < 0.15)
+        whole = title.format(words(12)) + body + tail
+        if self._has_article_tag:
+            return f"<article>{whole}</article>"
+        return self._marked(ARTICLE, whole) if random.random() < 0.9 else whole
 
     def _some(self, chance: float, *parts: str) -> str:
         chosen = [part for part in parts if self._random.random() < chance]
@@ -112,15 +123,19 @@ class Layouts:
         prose = random.choice(["{}", "<p>{}</p>"]).format(self._stressed(self._words(random.choice([8, 16, 30, 80]))))
         if part in ("menu", "sharing"):
             inner = self._links(2)
+            if random.random() < 0.25:
+                return inner
         elif part == "header":
             inner = random.choice(["<h1>{}</h1>", "<a>{}</a>", "<p>{}</p>"]).format(self._words(6))
             inner += random.choice(["", self._links(2)])
         elif part == "sidebar":
-            inner = heading + random.choice([self._links(10), prose, prose + self._links(6)])
+            teaser = "<{0}><h3><a>{{}}</a></h3><p>{{}}</p></{0}>".format(random.choice(["article", "div"]))
+            teasers = "".join(teaser.format(self._words(8), self._words(30)) for _ in range(random.randint(1, 5)))
+            inner = heading + random.choice([self._links(10), prose, prose + self._links(6), teasers])
         elif part == "comments":
             shapes = "<div><div>{}</div><p>{}</p></div>", "<article><b>{}</b><p>{}</p></article>", "<li>{} {}</li>"
             shape = random.choice([*shapes, "<p>{} {}</p>", "<div><p>{} {}</p></div>"])
-            always_marked |= shape not in shapes[:2]
+            always_marked |= not (shape in shapes[:2] or self._has_article_tag or heading and "<div>" in shape)
             remarks = (shape.format(self._words(2), self._words(90)) for _ in range(random.randint(1, 6)))
             inner = heading + "".join(remarks)
         else:
@@ -129,7 +144,9 @@ class Layouts:
 
     def _links(self, most: int) -> str:
         links = [f"<a>{self._words(most)}</a>" for _ in range(self._random.randint(1, 7))]
-        return self._random.choice([f"<ul><li>{'<li>'.join(links)}</ul>", f"<div>{' | '.join(links)}</div>"])
+        shapes = ("<ul><li>{}</ul>", "<li>"), ("<div>{}</div>", " "), ("<p>{}</p>", " | ")
+        shape, between = self._random.choice(shapes)
+        return shape.format(between.join(links))
 
     def _marked(self, marks: tuple[str, str], inner: str, always: bool = False) -> str:
         """`inner` in an element that tells what it is by its tag, by its class, or not at all."""

@@ -7,7 +7,8 @@ SYLLABLES = {
     "bl": "bl ör ög fj äv dy gg yx wy lb".split(),
     "zh": "жи ве те до бро зем ля ры ба".split(),
 }
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "12 34", "😀 é\u00a0ß İ ΑΣ \u2028 漢字", "a" * 30_000, "ab " * 20_000]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "x", "\x00", "12 34", "😀 é\u00a0ß İ ΑΣ \u2028 漢字"]
+ODD_TEXTS += ["a" * 30_000, "ab " * 20_000]
 
 
 def words(seed, count, language="ka"):
