@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 import re
 from array import array
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -18,7 +20,8 @@ from hopgraph.llm.batches import binary_rows, flat_bytes, record, text_udf
 from hopgraph.llm.documents import whole_text, with_fields
 from hopgraph.llm.token_automaton import TokenAutomaton
 
-MAX_REMEMBERED = 500_000
+# A worker remembers the ids of up to this many chunks of text, of up to this size.
+MAX_REMEMBERED = 1_000_000
 MAX_REMEMBERED_BYTES = 40
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
@@ -57,20 +60,27 @@ class BytePairCodec:
 
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add the `token_ids` of each `text`, and `n_tokens`."""
-        return _with_count(docs.withColumn("token_ids", text_udf(self._encode, "binary")(whole_text())))
+        encode = self._udf(docs, BytePairCodec._encode, "binary")
+        return _with_count(docs.withColumn("token_ids", encode(whole_text())))
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add the text that each row's `token_ids` stand for, as `decoded`. An unknown id is an error."""
-        return rows.withColumn("decoded", text_udf(self._decode, "string")(F.coalesce("token_ids", F.lit(b""))))
+        decode = self._udf(rows, BytePairCodec._decode, "string")
+        return rows.withColumn("decoded", decode(F.coalesce("token_ids", F.lit(b""))))
 
     def encode_and_decode(self, docs: DataFrame) -> DataFrame:
         """`decode` of `encode`, in one Python worker per task instead of two."""
+        both = self._udf(docs, BytePairCodec._encode_and_decode, "token_ids binary, decoded string")
+        return _with_count(with_fields(docs, both(whole_text())))
 
-        def both(texts: pa.Array) -> pa.Array:
-            token_ids = self._encode(texts)
-            return record(token_ids=token_ids, decoded=self._decode(token_ids))
+    def _udf(self, rows: DataFrame, method: Callable, returns: str) -> Callable[[Column], Column]:
+        """`method` of a broadcast copy of the codec, which a worker keeps from task to task with what it remembers."""
+        shared = rows.sparkSession.sparkContext.broadcast(_WithCode(self))
+        return text_udf(lambda values: method(shared.value, values), returns)
 
-        return _with_count(with_fields(docs, text_udf(both, "token_ids binary, decoded string")(whole_text())))
+    def _encode_and_decode(self, texts: pa.Array) -> pa.Array:
+        token_ids = self._encode(texts)
+        return record(token_ids=token_ids, decoded=self._decode(token_ids))
 
     def _encode(self, texts: pa.Array) -> pa.Array:
         """Cut the texts where no word can go on, and encode each distinct chunk once."""
@@ -95,7 +105,7 @@ class BytePairCodec:
                 continue
             normalized = self._normalizer.normalize_str(piece) if self._normalizer is not None else piece
             for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized):
-                token_ids += self._automaton.encode([*map(self._inner.get, word[:-1]), self._final[word[-1]]])
+                token_ids += self._automaton.encode((*map(self._inner.get, word[:-1]), self._final[word[-1]]))
         packed = array("I", token_ids).tobytes()
         if len(chunk) <= MAX_REMEMBERED_BYTES and len(self._remembered) < MAX_REMEMBERED:
             self._remembered[chunk] = packed
@@ -109,6 +119,16 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
 
 
+class _WithCode:
+    """Unpickles as `value`. A broadcast by itself would name the classes in it, and not send their code."""
+
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._value),)
+
+
 def _with_count(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_tokens", F.expr("length(token_ids) DIV 4"))
 

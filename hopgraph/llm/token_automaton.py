@@ -15,6 +15,9 @@ from array import array
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
+# The paths of word endings are remembered, up to this many and this long.
+MAX_ENDINGS = 400_000
+MAX_ENDING_LENGTH = 24
 _NONE = -1
 
 
@@ -46,6 +49,7 @@ class TokenAutomaton:
             unborn_end[merged] = unborn_end[left]
             self._label[merged] = unborn_end[left] = unborn_end[left] - family[merged]
         self._index_spellings(n_tokens, spellings)
+        self._endings: dict[tuple[int, ...], tuple[int, ...]] = {}
 
     def _index_spellings(self, n_tokens: int, spellings: dict[int, tuple[int, ...]]) -> None:
         """Build the trie that finds the longest label at a position, and link each label to its longest prefix."""
@@ -61,32 +65,44 @@ class TokenAutomaton:
                     self._longest.append(self._longest[parent])
             self._shorter[token], self._longest[node], self._length[token] = self._longest[node], token, len(spelling)
 
-    def encode(self, word: Sequence[int]) -> list[int]:
+    def encode(self, word: tuple[int, ...]) -> tuple[int, ...]:
         """The labels of the one path that spells the characters of `word`.
 
         Longer arcs are tried first. Only one path reaches any position, so a position that led nowhere is never
-        entered again, and the time is linear in the length of the word.
+        entered again, and the time is linear in the length of the word. Only one path goes on from any position
+        either, so an ending that is known takes a single transition.
         """
+        if known := self._endings.get(word):
+            return known
         next_node, shorter, length, label = self._next_node.get, self._shorter, self._length, self._label
         n_tokens, size = self._n_tokens, len(word)
-        path, dead_ends, at = [], set(), 0
+        path, lacking, dead_ends, at = [], (), set(), 0
         while at < size:
-            node, end = 0, at
-            while end < size and (deeper := next_node(node * n_tokens + word[end])):
-                node, end = deeper, end + 1
-            token = self._longest[node]
-            while True:
-                lacking = self._state_after[path[-1]] if path else ()
-                while token != _NONE and (bisect_right(lacking, label[token]) % 2 or at + length[token] in dead_ends):
-                    token = shorter[token]
-                if token != _NONE:
-                    break
-                dead_ends.add(at)
-                undone = path.pop()
-                at, token = at - length[undone], shorter[undone]
+            if ending := size - at <= MAX_ENDING_LENGTH and self._endings.get(word[at:]):
+                if bisect_right(lacking, label[ending[0]]) % 2 == 0:
+                    return self._joined(word, at, path, ending)
+                token = _NONE
+            else:
+                node, end = 0, at
+                while end < size and (deeper := next_node(node * n_tokens + word[end])):
+                    node, end = deeper, end + 1
+                token = self._longest[node]
+            while token == _NONE or bisect_right(lacking, label[token]) % 2 or at + length[token] in dead_ends:
+                if token == _NONE:
+                    dead_ends.add(at)
+                    token = path.pop()
+                    at, lacking = at - length[token], self._state_after[path[-1]] if path else ()
+                token = shorter[token]
             path.append(token)
-            at += length[token]
-        return path
+            at, lacking = at + length[token], self._state_after[token]
+        return self._joined(word, at, path, ())
+
+    def _joined(self, word: tuple[int, ...], at: int, path: list[int], ending: tuple[int, ...]) -> tuple[int, ...]:
+        """`path` and then the `ending` that starts `at` its end. The longer endings that this makes are remembered."""
+        earliest = len(word) - MAX_ENDING_LENGTH
+        while path and len(self._endings) < MAX_ENDINGS and (at := at - self._length[path[-1]]) >= earliest:
+            ending = self._endings[word[at:]] = (path.pop(), *ending)
+        return (*path, *ending) if path else ending
 
 
 def _without_arcs(state: array, first: int, end: int) -> array:
