@@ -37,7 +37,7 @@ from hopgraph.llm.batches import (
     whole_groups,
 )
 from hopgraph.llm.burrows_wheeler import common_prefixes, eight_byte_keys, suffix_array
-from hopgraph.llm.documents import doc_key, stored, whole_text
+from hopgraph.llm.documents import LAST_RANK, doc_key, stored, whole_text
 from hopgraph.llm.spans import remove_spans
 from hopgraph.scratch import release
 
@@ -219,15 +219,11 @@ def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     small = (batch[part] for batch in batches for part in slices(batch["bytes"], SEARCH_BYTES))
     for passages in whole_groups(small, "shard"):
         data, offsets = flat_bytes(passages["bytes"])
-        passage = owners(offsets)
-        suffixes = suffix_array(data, length)
-        window_class = np.cumsum(common_prefixes(data[suffixes - 1], length) < length)
-        is_whole = suffixes + length <= offsets[1:][passage[suffixes]]
-        windows, bounds = suffixes[is_whole], run_bounds(window_class[is_whole])
-        rank = passages["doc"].field("rank").to_numpy()[passage[windows]]
-        is_repeat = rank > np.repeat(np.minimum.reduceat(rank, bounds[:-1]), np.diff(bounds))
-
-        repeats = np.sort(windows[is_repeat])
+        passage, rank = owners(offsets), passages["doc"].field("rank").to_numpy()
+        windows = ranges(offsets[:-1], np.diff(offsets) - length + 1)
+        is_repeat = rank[passage[windows]] > _earliest_ranks(passages["bytes"], rank, length)
+
+        repeats = windows[is_repeat]
         runs = run_bounds(repeats - np.arange(len(repeats)))
         firsts = windows[~is_repeat & passages["is_part"].to_numpy(zero_copy_only=False)[passage[windows]]]
         shift = passages["start"].to_numpy() - offsets[:-1]
@@ -239,3 +235,22 @@ def _search_shards(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
             owner = passage[first]
             start, end = first + shift[owner], last + length + shift[owner]
             yield pa.record_batch({"doc": passages["doc"].take(owner), "start": start, "end": end, "window": window})
+
+
+def _earliest_ranks(passages: pa.Array, rank: np.ndarray, length: int) -> np.ndarray:
+    """For every window of every passage in turn, the smallest `rank` of a passage that has it.
+
+    Equal passages go into the transform only once.
+    """
+    encoded = passages.dictionary_encode()
+    (data, offsets), distinct = flat_bytes(encoded.dictionary), encoded.indices.to_numpy()
+    least_rank = np.full(len(encoded.dictionary), LAST_RANK)
+    np.minimum.at(least_rank, distinct, rank)
+    earliest = np.repeat(least_rank, np.diff(offsets))
+    # A window that runs on into the next passage is in no document.
+    earliest[offsets[1:, None] - np.arange(1, length)] = LAST_RANK
+
+    suffixes = suffix_array(data, length)
+    classes = np.flatnonzero(common_prefixes(data[suffixes - 1], length) < length)
+    earliest[suffixes] = np.repeat(np.minimum.reduceat(earliest[suffixes], classes), np.diff(classes, append=len(data)))
+    return earliest[ranges(offsets[distinct], np.diff(offsets)[distinct] - length + 1)]
