@@ -4,9 +4,10 @@ A fingerprint is cut into 32 segments of two bits and becomes the point whose co
 counts. One flipped bit moves one coordinate by one, so the Manhattan distance between two points is a lower bound on
 the Hamming distance between their fingerprints.
 
-The axes are dealt into `max_distance + 4` groups. Points within `max_distance` of each other agree on at least four
-whole groups, so they share a cell in one of the grids that are spanned by four groups. Within a cell, points are
-swept in the order of their coordinate sums, filtered by Manhattan distance, and then verified bit by bit.
+The axes are dealt into `max_distance + k` groups. Points within `max_distance` of each other agree on at least k
+whole groups, so they share a cell in one of the grids that are spanned by k groups. Within a cell, points are
+swept in the order of their coordinate sums, filtered by Manhattan distance, and then verified bit by bit. Every k
+finds every link. A larger one makes more grids with emptier cells, which pays as the corpus grows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 from itertools import combinations, count
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,9 @@ from hopgraph.scratch import release
 
 SEED = 42
 N_SEGMENTS = 32
-GROUPS_PER_GRID = 4
+# The chance that two unrelated segments have the same count, and the comparisons that cost as much as a shuffled row.
+SAME_COUNT = 3 / 8
+COMPARISONS_PER_ROW = 20
 _LOW_BITS = 0x5555555555555555
 
 
@@ -71,10 +75,10 @@ def spanning_links(prints: DataFrame, max_distance: int = 4, block_size: int = 1
 
     A dense cluster has quadratically many close pairs, so each task gives out only a spanning forest of its own.
     """
-    if not 0 <= max_distance <= N_SEGMENTS - GROUPS_PER_GRID:
-        raise ValueError(f"max_distance must lie between 0 and {N_SEGMENTS - GROUPS_PER_GRID}")
+    if not 0 <= max_distance < N_SEGMENTS:
+        raise ValueError(f"max_distance must lie between 0 and {N_SEGMENTS - 1}")
     point = _point(F.col("fingerprint"))
-    cells = prints.select("fingerprint", F.explode(F.lit(_grids(max_distance))).alias("grid"))
+    cells = prints.select("fingerprint", F.explode(F.lit(_grids(max_distance, prints.count()))).alias("grid"))
     cells = cells.select("fingerprint", F.xxhash64("grid", point.bitwiseAND(F.col("grid"))).alias("cell"))
     crowded = cells.groupBy("cell").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")).where("n_blocks > 1")
 
@@ -133,11 +137,16 @@ def _point(bits: Column) -> Column:
     return low.bitwiseOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
-def _grids(max_distance: int) -> list[int]:
-    """For each grid, the signed mask that selects its axes from a point."""
-    n_groups = max_distance + GROUPS_PER_GRID
+def _grids(max_distance: int, n_points: int) -> list[int]:
+    """For each grid of the cheapest family, the signed mask that selects its axes from a point."""
+
+    def cost(n_groups: int) -> float:
+        cell_mates = n_points * SAME_COUNT ** (N_SEGMENTS * (1 - max_distance / n_groups))
+        return comb(n_groups, max_distance) * (COMPARISONS_PER_ROW + cell_mates / 2)
+
+    n_groups = min(range(max_distance + 1, N_SEGMENTS + 1), key=cost)
     groups = [sum(0b11 << 2 * axis for axis in range(group, N_SEGMENTS, n_groups)) for group in range(n_groups)]
-    masks = [sum(chosen) for chosen in combinations(groups, GROUPS_PER_GRID)]
+    masks = [sum(chosen) for chosen in combinations(groups, n_groups - max_distance)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 

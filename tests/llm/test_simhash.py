@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
-from hopgraph.llm import queries
+from hopgraph.llm import queries, simhash
 from hopgraph.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.llm.made_up import ODD_TEXTS, by_id, prose
 
@@ -46,8 +46,9 @@ def test_fingerprints_of_short_and_odd_texts(docs):
     assert [found[doc]["component_id"] for doc in range(4)] == [0, 0, 0, 3]
 
 
-@pytest.mark.parametrize(("distance", "block_size"), [(4, 1024), (4, 8), (2, 3), (0, 8)])
-def test_no_link_is_lost_in_clusters_chains_or_crowded_cells(frame, distance, block_size):
+@pytest.mark.parametrize(("distance", "block_size", "row_cost"), [(4, 1024, 20), (4, 8, 1e-4), (2, 3, 20), (0, 8, 20)])
+def test_no_link_is_lost_in_clusters_chains_or_crowded_cells(frame, monkeypatch, distance, block_size, row_cost):
+    monkeypatch.setattr(simhash, "COMPARISONS_PER_ROW", row_cost)
     random = Random(distance)
 
     def flipped(bits, count):
