@@ -55,8 +55,12 @@ class LanguageIdentifier:
     def _verdicts(self, texts: pa.Array) -> pa.Array:
         no_letter = np.array([not any(map(str.isalpha, text)) for text in texts.to_pylist()])
         if not self.models:
-            unknown = pa.repeat(UNDETERMINED, len(texts)), pa.nulls(len(texts), pa.float64()), np.zeros(len(texts))
-            return record(lang_pred=unknown[0], cross_entropy=unknown[1], score=unknown[2], rejected=no_letter)
+            return record(
+                lang_pred=pa.repeat(UNDETERMINED, len(texts)),
+                cross_entropy=pa.nulls(len(texts), pa.float64()),
+                score=np.zeros(len(texts)),
+                rejected=no_letter,
+            )
         entropies, lengths = _cross_entropies(self.models, self.order, texts)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         limit = np.array([self.limits[language] for language in self.models])[best]
@@ -106,7 +110,7 @@ def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n"), F.desc("lot")))
     within = histogram.withColumn("so_far", so_far).where(F.col("so_far") <= max_grams)
     cuts = within.groupBy("lang").agg(F.min(F.struct("n", "lot")).alias("cut"))
-    return counts.join(stored(cuts), "lang").where(F.struct("n", "lot") >= F.col("cut"))
+    return counts.join(stored(cuts), "lang").where(F.struct("n", "lot") >= F.col("cut")).drop("lot", "cut")
 
 
 def _estimate(counts: pa.Table, order: int, column: str) -> dict[str, CharacterModel]:
