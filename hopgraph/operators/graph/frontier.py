@@ -20,7 +20,7 @@ from hopgraph.operators.graph.sliced_edges import SlicedEdges
 from hopgraph.operators.skew import summarize
 from hopgraph.scratch import combined, materialize, measured, release
 
-# This often, the rings since the last time are boiled down to what unfinished searches still have to remember.
+# When this many tables of rings have come, they are boiled down to what unfinished searches still have to remember.
 RINGS_PER_COMPACTION = 16
 
 Save = Callable[..., tuple[Any, ...]]
@@ -34,10 +34,14 @@ def search_edges(edges: DataFrame) -> SlicedEdges:
 
 
 class FrontierSearch(ABC):
-    """A search over `search_edges`, from the ring `start`. Ring n has the nodes first reached after n `hops`."""
+    """A search over `search_edges`, from the ring `start`. Ring n has the nodes first reached after n `hops`.
+
+    `rings` lists the stored tables in order. Each has one ring, unless a subclass takes more `hops_per_job`.
+    """
 
     # The column that says which origins a row belongs to.
     searcher: ClassVar[str]
+    hops_per_job: ClassVar[int] = 1
 
     def __init__(self, edges: SlicedEdges, start: DataFrame, max_hops: int | None = None, save: Save = measured):
         if max_hops is not None and max_hops < 0:
@@ -47,22 +51,26 @@ class FrontierSearch(ABC):
         self.rings: list[DataFrame] = []
         self.finished = max_hops == 0
         self._remembered, self._n_compacted = self.start, 0
-        # How many rows the next hop will send at most, once that is known.
+        self._depth = 0
+        # How many rows the next hop will send at most, once that is known, and how many the last job sent.
         self._next_cost: int | None = None
+        self._last_cost = 0
 
     @abstractmethod
-    def _first_visits(self, frontier: DataFrame, seen: DataFrame) -> DataFrame:
-        """The rows one edge beyond `frontier` that are not in `seen`, with their `degree` and `is_entrance`."""
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame, n_hops: int) -> DataFrame:
+        """The rows not `seen` within `n_hops` of `frontier`, with those `hops`, `degree` and `is_entrance`."""
 
     def advance(self, budget: float = 0) -> DataFrame:
         """Take one hop, then more for as long as those send no more than `budget` rows together. Returns their rings.
 
-        A caller passes what it costs to check whether origins may stop. So no hop is taken in vain that costs more.
+        A caller passes what it costs to check whether origins may stop. Each hop of a growing search is weighed before
+        it is taken. Several go in one job only if nobody checks, or if the frontier has shrunk by half.
         """
         n_before = len(self.rings)
-        self._hop()
-        while not self.finished and (budget := budget - self._next_cost) >= 0:
-            self._hop()
+        self._go(self._stride(budget))
+        while not self.finished and self._next_cost <= budget:
+            self._go(self._stride(budget))
+            budget -= self._last_cost
         return combined(self.rings[n_before:])
 
     def all_rings(self) -> DataFrame:
@@ -71,18 +79,27 @@ class FrontierSearch(ABC):
             self.advance(inf)
         return self.start.unionByName(combined(self.rings).select(self.start.columns)) if self.rings else self.start
 
-    def _hop(self) -> None:
-        ring = self._first_visits(self._frontier.drop("hops", "degree", "is_entrance"), self._seen())
-        ring, cost = self._save(ring.withColumn("hops", F.lit(len(self.rings) + 1)), F.sum("degree"))
-        self.rings.append(ring)
-        self._frontier, self._next_cost = ring.where("degree > 0"), cost or 0
-        self.finished = not cost or len(self.rings) == self._max_hops
+    def _stride(self, budget: float) -> int:
+        is_ebbing = self._last_cost and self._next_cost <= min(self._last_cost / 2, budget / self.hops_per_job)
+        stride = self.hops_per_job if is_ebbing or budget == inf else 1
+        return stride if self._max_hops is None else min(stride, self._max_hops - self._depth)
+
+    def _go(self, n_hops: int) -> None:
+        found = self._first_visits(self._frontier.drop("hops", "degree", "is_entrance"), self._seen(), n_hops)
+        found = found.withColumn("hops", F.col("hops") + self._depth)
+        self._depth += n_hops
+        costs = (F.expr(f"coalesce(sum(if(hops {place} {self._depth}, degree, 0)), 0)") for place in ("<", "="))
+        table, inner_cost, next_cost = self._save(found, *costs)
+        self.rings.append(table)
+        self._frontier = table.where(f"hops = {self._depth} AND degree > 0")
+        self._last_cost, self._next_cost = (self._next_cost or 0) + inner_cost, next_cost
+        self.finished = not next_cost or self._depth == self._max_hops
 
     def _seen(self) -> DataFrame:
         """The rows that the next hop could run into again."""
 
         def worth_remembering(rings: list[DataFrame]) -> DataFrame:
-            rows = combined(rings).where(f"is_entrance OR hops >= {len(self.rings) - 1}")
+            rows = combined(rings).where(f"is_entrance OR hops >= {self._depth - 1}")
             return self._remembered.unionByName(rows.select(self.start.columns))
 
         if len(older := self.rings[self._n_compacted : -2]) == RINGS_PER_COMPACTION:

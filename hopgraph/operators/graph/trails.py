@@ -15,7 +15,7 @@ from hopgraph.operators.skew import join_summary
 from hopgraph.scratch import combined, counted, materialize, release
 
 # Checking one request against new rings costs about as much as sending this many rows along edges.
-ROWS_PER_CHECK = 4
+ROWS_PER_CHECK = 8
 # A route is traced back this many hops in one job.
 HOPS_PER_JOB = 6
 
@@ -38,6 +38,7 @@ class _PerOriginSearch(FrontierSearch):
             .agg(*merged, *(F.max(name).alias(name) for name in ("degree", "is_entrance", "is_seen")))
             .where("is_seen IS NULL")
             .drop("is_seen")
+            .withColumn("hops", F.lit(1))
         )
 
 
@@ -48,7 +49,7 @@ class Trails(_PerOriginSearch):
         origins = materialize(origins.select("origin").distinct())
         super().__init__(edges, origins.selectExpr("origin", "origin AS node_id", "nullif(origin, origin) AS parent"))
 
-    def _first_visits(self, frontier: DataFrame, seen: DataFrame) -> DataFrame:
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame, n_hops: int) -> DataFrame:
         return self._unseen(frontier, seen, F.min("src").alias("parent"))
 
     def routes(self, ends: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ class Turns(_PerOriginSearch):
         super().__init__(edges, start, max_hops)
         self._in_queue_order, self._longest_ring = in_queue_order, longest_ring
 
-    def _first_visits(self, frontier: DataFrame, seen: DataFrame) -> DataFrame:
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame, n_hops: int) -> DataFrame:
         turn = F.expr("min(shiftleft(place, 31) + pos) AS turn") if self._in_queue_order else F.lit(0).alias("turn")
         unseen = self._unseen(frontier, seen, turn, *(F.max(name).alias(name) for name in ("n_listed", "width")))
         return (

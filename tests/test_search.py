@@ -38,13 +38,13 @@ def test_a_narrowed_search_goes_on_for_the_kept_origins_only(graph, frame):
 
 
 @pytest.mark.parametrize("both_ways", [False, True])
-def test_the_rows_that_a_hop_shuffles_follow_the_frontier_on_a_long_path(graph, frame, monkeypatch, both_ways):
+def test_the_rows_that_a_job_starts_from_follow_the_frontier_on_a_long_path(graph, frame, monkeypatch, both_ways):
     path = [(vertex, vertex + 1) for vertex in range(22)]
     shuffled, first_visits = [], Search._first_visits
 
-    def note_and_hop(search, moving, seen):
-        shuffled.append(moving.select("node_id").union(seen.select("node_id")).count())
-        return first_visits(search, moving, seen)
+    def note_and_hop(search, moving, seen, n_hops):
+        shuffled.extend([moving.select("node_id").union(seen.select("node_id")).count()] * n_hops)
+        return first_visits(search, moving, seen, n_hops)
 
     monkeypatch.setattr(Search, "_first_visits", note_and_hop)
     edges = graph(path + [(dst, src) for src, dst in path if both_ways])
@@ -53,9 +53,9 @@ def test_the_rows_that_a_hop_shuffles_follow_the_frontier_on_a_long_path(graph,
 
 
 def test_edges_that_lead_far_back_find_nothing_new_after_compaction(graph, frame, monkeypatch):
-    monkeypatch.setattr(frontier, "RINGS_PER_COMPACTION", 2)
-    edges = graph([*ring(10), (9, 2), (8, 5), (5, 4)])
-    assert_same_rows(bfs_distances(edges, frame([(0,)], "origin bigint")), [(0, hops, hops) for hops in range(10)])
+    monkeypatch.setattr(frontier, "RINGS_PER_COMPACTION", 1)
+    edges = graph([*ring(24), (23, 2), (21, 7), (7, 6), (20, 19)])
+    assert_same_rows(bfs_distances(edges, frame([(0,)], "origin bigint")), [(0, hops, hops) for hops in range(24)])
 
 
 def test_one_hop_routes_on_a_star_store_a_few_rows_each_and_free_their_rings(spark, graph, written):
