@@ -21,7 +21,7 @@ from hopgraph.llm.documents import whole_text, with_fields
 from hopgraph.llm.token_automaton import TokenAutomaton
 
 # A worker remembers the ids of up to this many chunks of text, of up to this size.
-MAX_REMEMBERED = 1_000_000
+MAX_REMEMBERED = 690_000
 MAX_REMEMBERED_BYTES = 40
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 

@@ -16,7 +16,7 @@ from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
 
 # The paths of word endings are remembered, up to this many and this long.
-MAX_ENDINGS = 400_000
+MAX_ENDINGS = 200_000
 MAX_ENDING_LENGTH = 24
 _NONE = -1
 
