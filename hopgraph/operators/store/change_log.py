@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hopgraph.operators.ordering import ranked
-from hopgraph.operators.skew import join_summary
 from hopgraph.operators.store import ENTRY
 from hopgraph.scratch import combined, counted, materialize
 

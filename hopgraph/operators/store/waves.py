@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.store import ENTRY
-from hopgraph.scratch import counted, materialize, materialize_all, release
+from hopgraph.scratch import counted, materialize_all, release
 
 
 class Waves(NamedTuple):
