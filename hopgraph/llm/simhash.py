@@ -65,9 +65,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group of `near_duplicate_groups`: one with its smallest `doc_id`."""
     _, groups = _prints_and_groups(docs, shingle_words, max_distance, block_size)
-    key = unused_name()
-    keepers = groups.where("first_doc = keeper").select(F.col("keeper").alias(key))
-    return docs.withColumn(key, doc_key()).join(keepers, key, "semi").dropDuplicates([key]).drop(key)
+    # Repeated rows are merged before they move. With the key in plain columns, the join reuses that one shuffle.
+    key = {unused_name(): field for field in ("rank", "version")}
+    keepers = groups.where("first_doc = keeper").select("keeper.*").toDF(*key)
+    keyed = docs.withColumns({name: doc_key()[field] for name, field in key.items()})
+    return keyed.dropDuplicates(list(key)).join(keepers, list(key), "semi").drop(*key)
 
 
 def spanning_links(prints: DataFrame, max_distance: int = 4, block_size: int = 1024) -> DataFrame:

@@ -1,3 +1,4 @@
+import re
 from random import Random
 
 import numpy as np
@@ -71,3 +72,11 @@ def test_one_row_of_each_group_stays(docs):
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (None, text), (9, other), (9, third), (None, "alone")]
     kept = drop_near_duplicates(docs(rows)).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[1], *rows[4:]], key=str)
+
+
+def test_dropping_shuffles_the_texts_only_once(docs, as_if_large):
+    kept = drop_near_duplicates(docs((doc, prose(doc % 5, 30)) for doc in range(20)))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(5))
+    plan = kept.sparkSession._jvm.PythonSQLUtils.explainString(kept._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) ShuffleQueryStage\nOutput \[\d+\]: \[(.*)\]", plan)
+    assert sum("text#" in columns or "first#" in columns for columns in shuffled) == 1
