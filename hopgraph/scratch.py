@@ -33,7 +33,7 @@ _WRITE_OPTIONS = {
 }
 
 _lock = threading.Lock()
-_application_folders: dict[str, str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
 _table_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 _table_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _scope: ContextVar[list[DataFrame] | None] = ContextVar("scratch_scope", default=None)
@@ -52,14 +52,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_path(spark: SparkSession) -> str:
     """An unused path inside this application's own scratch folder, which goes when the application ends."""
-    application = spark.sparkContext.applicationId
+    shared = shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
     with _lock:
-        if application not in _application_folders:
-            folder = Folder(spark, f"{shared_folder(spark)}/hopgraph-scratch-{uuid.uuid4().hex}")
+        if key not in _application_folders:
+            folder = Folder(spark, f"{shared}/hopgraph-scratch-{uuid.uuid4().hex}")
             folder.filesystem.mkdirs(folder.location)
             folder.filesystem.deleteOnExit(folder.location)
-            _application_folders[application] = folder.path
-    return f"{_application_folders[application]}/{uuid.uuid4().hex}"
+            _application_folders[key] = folder.path
+    return f"{_application_folders[key]}/{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
