@@ -23,6 +23,8 @@ from hopgraph.llm.token_automaton import TokenAutomaton
 # A worker remembers the ids of up to this many chunks of text, of up to this size.
 MAX_REMEMBERED = 690_000
 MAX_REMEMBERED_BYTES = 40
+# A text cut finely. A file's texts are cut so only if it finds the same words in these chunks as in the whole.
+_PROBE = ("it's", ".", " a", ".b", ",c", ".", "\n\nd", ",", "\n e", "\n1", "\n")
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 
 
@@ -42,6 +44,8 @@ class BytePairCodec:
         self._special_ids = {token["content"]: token["id"] for token in spec["added_tokens"]}
         longest_first = sorted(self._special_ids, key=len, reverse=True)
         self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        splits_alike = [word for chunk in _PROBE for word in self._words(chunk)] == self._words("".join(_PROBE))
+        self._cuts_finely = splits_alike and not re.search("[.,\n]", "".join(self._special_ids))
 
         ids, suffix = spec["model"]["vocab"] | self._special_ids, spec["model"].get("end_of_word_suffix") or ""
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
@@ -85,9 +89,7 @@ class BytePairCodec:
     def _encode(self, texts: pa.Array) -> pa.Array:
         """Cut the texts where no word can go on, and encode each distinct chunk once."""
         data, offsets = flat_bytes(texts)
-        # That is before a space which follows visible ASCII or a two-byte character from U+00C0 up.
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[2:-1] = (data[2:] == 0x20) & ((data[1:-1] > 0x20) & (data[1:-1] < 0x7F) | (data[:-2] >= 0xC3))
+        is_cut = _word_ends(data, self._cuts_finely)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_rows(data, cuts).dictionary_encode()
@@ -103,14 +105,17 @@ class BytePairCodec:
             if place % 2:
                 token_ids.append(self._special_ids[piece])
                 continue
-            normalized = self._normalizer.normalize_str(piece) if self._normalizer is not None else piece
-            for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized):
+            for word in self._words(piece):
                 token_ids += self._automaton.encode((*map(self._inner.get, word[:-1]), self._final[word[-1]]))
         packed = array("I", token_ids).tobytes()
         if len(chunk) <= MAX_REMEMBERED_BYTES and len(self._remembered) < MAX_REMEMBERED:
             self._remembered[chunk] = packed
         return packed
 
+    def _words(self, text: str) -> list[str]:
+        normalized = self._normalizer.normalize_str(text) if self._normalizer is not None else text
+        return [word for word, _ in self._pre_tokenizer.pre_tokenize_str(normalized)]
+
     def _decode(self, token_ids: pa.Array) -> pa.Array:
         """Emit the label of each arc on the path."""
         data, offsets = flat_bytes(token_ids)
@@ -129,6 +134,23 @@ class _WithCode:
         return cloudpickle.loads, (cloudpickle.dumps(self._value),)
 
 
+def _word_ends(data: np.ndarray, finely: bool) -> np.ndarray:
+    """For each offset into some UTF-8 bytes, whether a word certainly ends there, whatever stands around it.
+
+    One does before a space that follows visible ASCII or a two-byte character from U+00C0 up. Cutting `finely` treats
+    a line break like a space, and also cuts before a full stop or comma that follows a small ASCII letter.
+    """
+    earlier, last, following = data[:-2], data[1:-1], data[2:]
+    is_visible = (last > ord(" ")) & (last <= ord("~")) | (earlier >= 0xC3)
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[2:-1] = is_visible & (following == ord(" "))
+    if finely:
+        is_letter = (last >= ord("a")) & (last <= ord("z"))
+        is_stop = (following == ord(".")) | (following == ord(","))
+        is_end[2:-1] |= is_visible & (following == ord("\n")) | is_letter & is_stop
+    return is_end
+
+
 def _with_count(rows: DataFrame) -> DataFrame:
     return rows.withColumn("n_tokens", F.expr("length(token_ids) DIV 4"))
 
