@@ -10,7 +10,7 @@ from functools import partial
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -19,48 +19,83 @@ from hopgraph.llm.documents import doc_key, stored, whole_text
 from hopgraph.llm.spans import remove_spans
 from hopgraph.scratch import release
 
-# What ends a unit. A sentence shorter than {n} characters runs on into the next, so that it can go with its passage.
+# What ends a block of text, and what ends a unit inside a block, if anything does.
 UNIT_ENDS = {
-    "paragraph": r"\n\s*\n",
-    "line": r"\n",
-    "sentence": r"[\n.!?](?:(?<=\n)|(?<=[^\n.!?]{{{n}}}.)[ \t]+\n?)",
+    "paragraph": (re.compile(r"\n\s*\n"), None),
+    "line": (re.compile(r"\n"), None),
+    "sentence": (re.compile(r"\n"), re.compile(r"[.!?][ \t]+")),
 }
 
-_UNITS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("digest", pa.binary())]))
+# `size` is in normalised bytes. `before` and `after` count the other units of the block.
+_FIELDS = "start: long, end: long, digest: binary, size: int, before: int, after: int, has_break: boolean"
+_UNITS = pa.list_(
+    pa.struct(
+        {"start": pa.int64(), "end": pa.int64(), "digest": pa.binary()}
+        | {"size": pa.int32(), "before": pa.int32(), "after": pa.int32(), "has_break": pa.bool_()}
+    )
+)
 _WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
 def remove_repeated_units(docs: DataFrame, unit: str = "sentence", min_length: int = 30) -> DataFrame:
     """Keep only the earliest occurrence of every unit in the corpus, by `doc_id` and then by offset.
 
-    `unit` is "paragraph", "line" or "sentence". The last is a line cut further at sentence ends, which also finds
-    a passage that was pasted into the middle of a line. Units are compared by a 128-bit digest, without regard to
-    case, Unicode form, ASCII punctuation and spacing. Those left with under `min_length` bytes always stay.
+    `unit` is "paragraph", "line" or "sentence". The last is a line cut further at every sentence end, which also
+    finds a passage that was pasted into the middle of a line. Units are compared by a 128-bit digest, without regard
+    to case, Unicode form, ASCII punctuation and spacing. A line or paragraph of which that leaves nothing stays.
+
+    A repeated line or paragraph goes however short it is. A part of a line goes if the run of consecutive repeated
+    units that it lies in has `min_length` bytes, so that new text does not lose a lone "Dr." or "1.".
 
     Adds `kept_text`, `removed_spans` (maximal, in code points of the original text) and `n_removed`. A repeated row
     is the same occurrence as its twin. Different texts under one id are ranked by a hash of the text.
     """
-    ends = re.compile(UNIT_ENDS[unit].format(n=min_length))
-    split = text_udf(partial(_split, ends, min_length), "array<struct<start: long, end: long, digest: binary>>")
+    split = text_udf(partial(_split, *UNIT_ENDS[unit]), f"array<struct<{_FIELDS}>>")
     units = docs.select(doc_key().alias("doc"), split(whole_text()).alias("units"))
-    units = stored(units.select("doc", F.inline("units")))
+    units = stored(units.select("doc", F.posexplode("units").alias("index", "unit")).select("doc", "index", "unit.*"))
     place = F.struct("doc", "start")
     groups = units.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("n_occurrences"))
     repeated = stored(groups.where("n_occurrences > 1"))
-    spans = stored(units.join(repeated, "digest").where(place > F.col("earliest")).select("doc", "start", "end"))
+    later = units.join(repeated, "digest").where(place > F.col("earliest")).drop(*repeated.columns)
+    spans = stored(_spans(later, min_length))
     release(units, repeated)
     return remove_spans(docs, spans, whole_text(), "kept_text")
 
 
-def _split(ends: re.Pattern, min_length: int, texts: pa.Array) -> pa.Array:
-    return pa.array([list(_units(text, ends, min_length)) for text in texts.to_pylist()], _UNITS)
+def _spans(later: DataFrame, min_length: int) -> DataFrame:
+    """`(doc, start, end)` of the repeated units whose run covers their whole block or has `min_length` bytes."""
+    later = later.repartition("doc").distinct()
+    later = later.withColumn("run", F.col("index") - F.row_number().over(Window.partitionBy("doc").orderBy("index")))
+    figures = {"run_first": F.min("index"), "run_last": F.max("index"), "run_size": F.sum("size")}
+    later = later.withColumns({name: figure.over(Window.partitionBy("doc", "run")) for name, figure in figures.items()})
+    whole_block = F.expr("run_first <= index - before AND run_last >= index + after")
+    # The tail of a line leaves the line break behind, or the next line would be glued to the head.
+    end = F.col("end") - (F.col("has_break") & ~whole_block).cast("long")
+    return later.where(whole_block | (F.col("run_size") >= min_length)).select("doc", "start", end.alias("end"))
+
+
+def _split(block_ends: re.Pattern, unit_ends: re.Pattern | None, texts: pa.Array) -> pa.Array:
+    return pa.array([list(_units(text, block_ends, unit_ends)) for text in texts.to_pylist()], _UNITS)
+
+
+def _units(text: str, block_ends: re.Pattern, unit_ends: re.Pattern | None) -> Iterator[tuple]:
+    """The `_FIELDS` of each unit. A piece that is only punctuation and spacing belongs to a neighbour in its block."""
+    for first, last in _pieces(text, block_ends, 0, len(text)):
+        pieces = _pieces(text, unit_ends, first, last)
+        found = [(start, content) for start, end in pieces if (content := _normalised(text[start:end]))]
+        start = first
+        for before, (_, content) in enumerate(found):
+            after = len(found) - before - 1
+            end = found[before + 1][0] if after else last
+            yield start, end, xxh3_128_digest(content), len(content), before, after, text[end - 1] == "\n"
+            start = end
+
+
+def _pieces(text: str, ends: re.Pattern | None, start: int, end: int) -> Iterator[tuple[int, int]]:
+    cuts = [match.end() for match in ends.finditer(text, start, end)] if ends else []
+    return pairwise([start, *cuts, end])
 
 
-def _units(text: str, ends: re.Pattern, min_length: int) -> Iterator[tuple[int, int, bytes]]:
-    for start, end in pairwise([0, *(match.end() for match in ends.finditer(text)), len(text)]):
-        folded = unicodedata.normalize("NFKC", text[start:end]).casefold()
-        normalised = b" ".join(folded.encode().translate(_WITHOUT_PUNCTUATION).split())
-        if normalised and len(normalised) >= min_length:
-            # The tail of a line leaves the line break behind, or the next line would be glued to the head.
-            is_tail = start > 0 and text[start - 1] != "\n" and text[end - 1] == "\n"
-            yield start, end - is_tail, xxh3_128_digest(normalised)
+def _normalised(piece: str) -> bytes:
+    folded = unicodedata.normalize("NFKC", piece).casefold()
+    return b" ".join(folded.encode().translate(_WITHOUT_PUNCTUATION).split())

@@ -20,7 +20,7 @@ def test_lines_equal_one_pass_with_a_set(spark, samples, sample):
         for line in re.findall(".*\n?", row["text"] or ""):
             folded = unicodedata.normalize("NFKC", line).casefold()
             normalised = " ".join(re.sub(f"[{re.escape(string.punctuation)}]", " ", folded).split())
-            if len(normalised.encode()) < 30 or normalised not in seen:
+            if not normalised or normalised not in seen:
                 expected[row["doc_id"]] += line
             seen.add(normalised)
     assert kept(remove_repeated_units(queries.load(spark, samples, "documents"), "line")) == expected
@@ -30,8 +30,9 @@ def test_the_earliest_stays_and_offsets_are_those_of_the_original(docs):
     shouted = ONE.upper().replace(" ", ",  ")
     rows = [(2, f"é😀\n{shouted}\n{TWO}\nok\n{TWO}"), (1, f"ok\n{ONE}"), (None, ONE)]
     found = by_id(remove_repeated_units(docs(rows)))
-    assert [found[doc]["kept_text"] for doc in (1, 2, None)] == [f"ok\n{ONE}", f"é😀\n{TWO}\nok\n", ""]
-    assert [rows[0][1][span["start"] : span["end"]] for span in found[2]["removed_spans"]] == [f"{shouted}\n", TWO]
+    assert [found[doc]["kept_text"] for doc in (1, 2, None)] == [f"ok\n{ONE}", f"é😀\n{TWO}\n", ""]
+    removed = [rows[0][1][span["start"] : span["end"]] for span in found[2]["removed_spans"]]
+    assert removed == [f"{shouted}\n", f"ok\n{TWO}"]
 
 
 def test_paragraphs_must_match_as_a_whole(docs):
@@ -45,6 +46,20 @@ def test_sentences_find_a_passage_inside_a_line(docs):
     assert kept(remove_repeated_units(docs(rows))) == {1: rows[0][1], 2: f"second {ONE}. \nnext line"}
 
 
+def test_repeated_lines_go_however_short_they_are(docs):
+    menu = "Home\nNews\nAbout us\nYes. No.\n"
+    rows = [(1, menu + ONE), (2, f"{TWO}\n{menu}{THREE}"), (3, "La la.\n" * 50), (4, "new\nYes. No.\nnewer")]
+    found = kept(remove_repeated_units(docs(rows)))
+    assert found == {1: menu + ONE, 2: f"{TWO}\n{THREE}", 3: "La la.\n", 4: "new\nnewer"}
+
+
+def test_short_sentences_go_as_a_run_and_stay_alone(docs):
+    talk = "Who is it? It is me. Come in! Sit down. Thank you. "
+    rows = [(1, f"Dr. {ONE}. {talk}One end"), (2, f"{TWO}. {talk}Another end"), *[(3, f"Dr. {THREE}")] * 20]
+    found = {(row.doc_id, row.kept_text) for row in remove_repeated_units(docs(rows)).collect()}
+    assert found == {rows[0], (2, f"{TWO}. Another end"), rows[2]}
+
+
 def test_a_repeated_row_does_not_empty_its_twin(docs):
     assert [row.kept_text for row in remove_repeated_units(docs([(1, ONE), (1, ONE)])).collect()] == [ONE, ONE]
 
