@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.batches import (
@@ -18,27 +18,41 @@ from hopgraph.llm.batches import (
     code_points,
     flat_bytes,
     map_characters,
+    offsets_of,
     owners,
     range_hashes,
     record,
     slices,
     text_udf,
 )
-from hopgraph.llm.documents import stored, whole_text, with_fields
+from hopgraph.llm.documents import stored, unused_name, whole_text, with_fields
 from hopgraph.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
-from hopgraph.scratch import release
+from hopgraph.llm.stored_models import StoredModels
+from hopgraph.scratch import release, scope
 
 UNDETERMINED = "und"
 CALIBRATION_FOLDS = 8
 _SPACE = ord(" ")
+_MEASURES = "bits array<double>, length long, has_letter boolean"
+
+
+@dataclass(frozen=True)
+class Models:
+    """How many different characters each language has, in the order of their names, and a way to measure texts.
+
+    `measure(docs, name)` adds the struct `name`: the text's total `bits` in each language, the `length` that they
+    were taken over, and `has_letter`.
+    """
+
+    n_characters: dict[str, int]
+    measure: Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A character model for each language, and the cross-entropy above which a text is not taken to be in it."""
 
-    order: int
-    models: dict[str, CharacterModel]
+    models: Models
     limits: dict[str, float]
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -49,29 +63,22 @@ class LanguageIdentifier:
         A text without a letter is `und` with score 0, and is rejected. If no language was learnt, every text is `und`
         and only those without a letter are rejected.
         """
-        returns = "lang_pred string, cross_entropy double, score double, rejected boolean"
-        return with_fields(docs, text_udf(self._verdicts, returns)(whole_text()))
-
-    def _verdicts(self, texts: pa.Array) -> pa.Array:
-        no_letter = np.array([not any(map(str.isalpha, text)) for text in texts.to_pylist()])
-        if not self.models:
-            return record(
-                lang_pred=pa.repeat(UNDETERMINED, len(texts)),
-                cross_entropy=pa.nulls(len(texts), pa.float64()),
-                score=np.zeros(len(texts)),
-                rejected=no_letter,
-            )
-        entropies, lengths = _cross_entropies(self.models, self.order, texts)
-        best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
-        limit = np.array([self.limits[language] for language in self.models])[best]
+        name, languages = unused_name(), list(self.models.n_characters)
+        has_letter, length = F.col(name)["has_letter"], F.greatest(F.col(name)["length"], F.lit(1))
+        entropies = F.when(has_letter, F.transform(F.col(name)["bits"], lambda bits: bits / length))
+        lowest = F.array_min(entropies)
+        best = F.array_position(entropies, lowest).cast("int") - 1
+        language = F.get(F.lit(languages).cast("array<string>"), best)
+        limit = F.get(F.lit([self.limits[each] for each in languages]).cast("array<double>"), best)
         # Characters are far from independent, so the evidence is taken to grow with the root of their number.
-        log_odds = (lowest[:, None] - np.column_stack([entropies, limit])) * np.sqrt(lengths)[:, None]
-        return record(
-            lang_pred=pc.if_else(no_letter, UNDETERMINED, pa.array(list(self.models)).take(best)),
-            cross_entropy=pa.array(lowest, mask=no_letter),
-            score=np.where(no_letter, 0, np.exp2(-np.logaddexp2.reduce(log_odds, axis=1))),
-            rejected=no_letter | (lowest > limit),
-        )
+        odds = F.transform(F.array_append(entropies, limit), lambda bits: F.pow(2.0, (lowest - bits) * F.sqrt(length)))
+        verdicts = {
+            "lang_pred": F.coalesce(language, F.lit(UNDETERMINED)),
+            "cross_entropy": lowest,
+            "score": F.coalesce(1 / F.aggregate(odds, F.lit(0.0), lambda total, each: total + each), F.lit(0.0)),
+            "rejected": F.coalesce(lowest > limit, ~has_letter),
+        }
+        return self.models.measure(docs, name).withColumns(verdicts).drop(name)
 
 
 def fit_language_identifier(
@@ -79,8 +86,9 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a `lang` and a letter.
 
-    Spark counts all n-grams of length `order`. A model holds the `max_grams` most frequent ones of its language at
-    most, which bounds what is collected and sent to tasks.
+    Every n-gram of length `order` is part of its language's model. `max_grams` bounds what is collected and sent to
+    tasks, and changes no result: if a language has more, the models are a stored table, tasks get the `max_grams`
+    most frequent n-grams, and all others are joined.
 
     Limits are calibrated on an eighth of the texts with models that have not seen them. A language's limit rejects at
     most the share `false_rejection` of its own texts, and lies at least halfway from their typical cross-entropy to
@@ -94,54 +102,73 @@ def fit_language_identifier(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.expr("sum(if(held_back, 0, n)) AS n_before_calibration"))
     )
-    frequent = _most_frequent(counts, max_grams).toArrow()
-    release(counts)
-    models = _estimate(frequent, order, "n")
-    unbiased = _estimate(frequent, order, "n_before_calibration")
-    limits = _calibrate(labelled.where("held_back"), unbiased, order, false_rejection)
-    # Without texts to calibrate on, reject only what a model predicts worse than blind guessing does.
-    return LanguageIdentifier(order, models, dict.fromkeys(models, float(np.log2(ALPHABET_SIZE))) | limits)
+    sizes = counts.groupBy("lang").agg(F.count("*"), F.expr("count_if(n_before_calibration > 0)")).collect()
+    held = counts.toArrow() if all(n_grams <= max_grams for _, n_grams, _ in sizes) else None
 
+    def fit(column: str) -> Models:
+        return _stored_models(counts, order, column, max_grams) if held is None else _held_models(held, order, column)
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Up to `max_grams` rows per language. The cut is found in a histogram of the counts, with ties split by hash."""
-    counts = counts.withColumn("lot", F.pmod(F.xxhash64("gram"), F.lit(16)))
-    histogram = counts.groupBy("lang", "n", "lot").count()
-    so_far = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("n"), F.desc("lot")))
-    within = histogram.withColumn("so_far", so_far).where(F.col("so_far") <= max_grams)
-    cuts = within.groupBy("lang").agg(F.min(F.struct("n", "lot")).alias("cut"))
-    return counts.join(stored(cuts), "lang").where(F.struct("n", "lot") >= F.col("cut")).drop("lot", "cut")
+    models = fit("n")
+    # Without texts to calibrate on, reject only what a model predicts worse than blind guessing does.
+    limits = dict.fromkeys(models.n_characters, float(np.log2(ALPHABET_SIZE)))
+    if any(n_before_calibration for *_, n_before_calibration in sizes):
+        with scope():
+            limits |= _calibrate(labelled.where("held_back"), fit("n_before_calibration"), false_rejection)
+    release(counts)
+    return LanguageIdentifier(models, limits)
 
 
-def _estimate(counts: pa.Table, order: int, column: str) -> dict[str, CharacterModel]:
+def _held_models(counts: pa.Table, order: int, column: str) -> Models:
+    """Models that every task holds whole."""
     counts = counts.filter(pc.field(column) > 0)
     models = {}
     for language in sorted(counts["lang"].unique().to_pylist()):
         own = counts.filter(pc.field("lang") == language)
         grams = flat_bytes(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, order)
         models[language] = CharacterModel(grams, own[column].to_numpy())
-    return models
-
-
-def _calibrate(
-    held_back: DataFrame, models: dict[str, CharacterModel], order: int, false_rejection: float
-) -> dict[str, float]:
-    if not models:
-        return {}
-
-    def as_lists(texts: pa.Array) -> pa.Array:
-        # Two decimals keep the distinct values few enough for exact percentiles at any scale.
-        entropies = np.ceil(100 * _cross_entropies(models, order, texts)[0]) / 100
-        return pa.ListArray.from_arrays(len(models) * np.arange(len(texts) + 1), entropies.ravel())
-
-    scored = held_back.select("lang", text_udf(as_lists, "array<double>")("text").alias("bits"))
-    scored = scored.select("lang", F.inline(F.arrays_zip(F.lit(list(models)).alias("model"), "bits")))
+    measures = text_udf(partial(_measure, models, order), _MEASURES)
+    n_characters = {language: model.n_characters for language, model in models.items()}
+    return Models(n_characters, lambda docs, name: docs.withColumn(name, measures(whole_text())))
+
+
+def _stored_models(counts: DataFrame, order: int, column: str, max_grams: int) -> Models:
+    """Models of which tasks hold the surprisals of `max_grams` n-grams. Those of all others come from a join."""
+    counts = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    models = StoredModels(counts, order)
+    n_languages = len(models.n_characters)
+    totals = counts.groupBy("gram").agg(F.sum("n").alias("n"))
+    frequent = models.bits(totals.orderBy(F.desc("n"), "gram").limit(max_grams).repartition("gram")).toArrow()
+    known_bits = frequent["bits"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)
+    measure_known = partial(_measure_known, frequent["gram"].combine_chunks(), known_bits, order)
+    measures = text_udf(measure_known, f"{_MEASURES}, others array<struct<gram: binary, n: long>>")
+
+    def measure(docs: DataFrame, name: str) -> DataFrame:
+        key, digest = unused_name(), F.unhex(F.sha2(whole_text(), 256))
+        texts = docs.select(digest.alias(key), whole_text().alias("text")).dropDuplicates([key])
+        known = stored(with_fields(texts, measures("text")).drop("text"))
+        others = known.select(key, F.inline("others"))
+        surprisals = stored(models.bits(others.select("gram").distinct()))
+        sums = F.array(*(F.sum(F.col("n") * F.col("bits")[place]) for place in range(n_languages)))
+        rest = others.join(surprisals, "gram").groupBy(key).agg(sums.alias("rest"))
+        bits = F.coalesce(F.zip_with("bits", "rest", lambda some, more: some + more), "bits").alias("bits")
+        whole = stored(known.join(rest, key, "left").select(key, F.struct(bits, "length", "has_letter").alias(name)))
+        release(known, surprisals)
+        return docs.withColumn(key, digest).join(whole, key, "left").drop(key)
+
+    return Models(models.n_characters, measure)
+
+
+def _calibrate(held_back: DataFrame, models: Models, false_rejection: float) -> dict[str, float]:
+    # Two decimals keep the distinct values few enough for exact percentiles at any scale.
+    entropies = "transform(found.bits, total -> ceil(100 * (total / greatest(found.length, 1))) / 100) AS bits"
+    scored = models.measure(held_back, "found").selectExpr("lang", entropies)
+    scored = scored.select("lang", F.inline(F.arrays_zip(F.lit(list(models.n_characters)).alias("model"), "bits")))
     figures = scored.groupBy("model").agg(
         F.expr(f"percentile(if(lang = model, bits, NULL), array(0.5, {1 - false_rejection})) AS own"),
         F.expr("median(if(lang != model, bits, NULL))"),
     )
     return {
-        language: max(high, (typical + (foreign or float(np.log2(models[language].n_characters)))) / 2)
+        language: max(high, (typical + (foreign or float(np.log2(models.n_characters[language])))) / 2)
         for language, (typical, high), foreign in figures.where("own IS NOT NULL").collect()
     }
 
@@ -164,12 +191,34 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             )
 
 
-def _cross_entropies(models: dict[str, CharacterModel], order: int, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character of each text under each model, and the number of characters that they were taken over."""
+def _measure(models: dict[str, CharacterModel], order: int, texts: pa.Array) -> pa.Array:
     grams, gram, offsets = _grams(texts, order)
-    owner, lengths = owners(offsets), np.diff(offsets)
-    bits = [np.bincount(owner, model.bits(grams).take(gram), len(texts)) for model in models.values()]
-    return np.column_stack(bits) / np.maximum(lengths, 1)[:, None], lengths
+    return record(**_totals(texts, [model.bits(grams) for model in models.values()], gram, offsets))
+
+
+def _measure_known(known: pa.Array, known_bits: np.ndarray, order: int, texts: pa.Array) -> pa.Array:
+    """`_MEASURES` with the bits of the `known` n-grams only, and how often each text has each of the `others`."""
+    grams, gram, offsets = _grams(texts, order)
+    grams = binary_rows(grams.ravel(), order * np.arange(len(grams) + 1))
+    place = pc.index_in(grams, known).fill_null(-1).to_numpy()
+    bits = np.zeros((known_bits.shape[1], len(grams)))
+    bits[:, place >= 0] = known_bits[place[place >= 0]].T
+    pairs, n = np.unique((owners(offsets) * len(grams) + gram)[place[gram] < 0], return_counts=True)
+    owner, other = np.divmod(pairs, max(len(grams), 1))
+    bounds = offsets_of(np.bincount(owner, minlength=len(texts)))
+    others = pa.ListArray.from_arrays(bounds, record(gram=grams.take(other), n=n))
+    return record(**_totals(texts, list(bits), gram, offsets), others=others)
+
+
+def _totals(texts: pa.Array, bits: list[np.ndarray], gram: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
+    """The `_MEASURES` of each text, given each language's `bits` for the distinct n-grams."""
+    owner = owners(offsets)
+    totals = np.array([np.bincount(owner, own.take(gram), len(texts)) for own in bits], np.float64)
+    return {
+        "bits": pa.ListArray.from_arrays(len(bits) * np.arange(len(texts) + 1), totals.T.ravel()),
+        "length": pa.array(np.diff(offsets)),
+        "has_letter": pa.array([any(map(str.isalpha, text)) for text in texts.to_pylist()]),
+    }
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,0 +1,76 @@
+"""The models of `kneser_ney` for n-grams of any number: estimated in Spark, stored as a table and read by joins.
+
+An n-gram is a binary value here, with `POINT_BYTES` bytes for each code point.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from hopgraph.llm.documents import stored
+from hopgraph.llm.kneser_ney import ALPHABET_SIZE
+from hopgraph.scratch import release
+
+POINT_BYTES = 4
+
+
+class StoredModels:
+    """A character model for each language, as one table `(slot, part, weights)` with a weight for each language.
+
+    Slot 2k holds the discounted probabilities of the n-grams with k characters of context, and slot 2k + 1 the
+    weights that those contexts leave over.
+    """
+
+    def __init__(self, counts: DataFrame, order: int):
+        """Estimate all orders from the positive `counts(lang, gram, n)` of the highest one."""
+        self._order = order
+        tables, lower_orders = [], []
+        for n_before in reversed(range(order)):
+            tables += _weights(counts, n_before)
+            if n_before:
+                # One order down, an n-gram counts once for each character that has come before it.
+                shorter = counts.groupBy("lang", _characters(1, n_before).alias("gram"))
+                counts = stored(shorter.agg(F.count("*").alias("n")))
+                lower_orders.append(counts)
+        self.n_characters: dict[str, int] = dict(sorted(counts.groupBy("lang").count().collect()))
+        by_language = F.map_from_entries(F.collect_list(F.struct("lang", "weight"))).alias("weights")
+        self._table = stored(reduce(DataFrame.unionByName, tables).groupBy("slot", "part").agg(by_language))
+        release(*lower_orders)
+
+    def bits(self, grams: DataFrame) -> DataFrame:
+        """`(gram, bits)` for distinct `grams(gram)`: the surprisal of the last character in each language, by name."""
+        parts = [_characters(self._order - k - 1, length) for k in range(self._order) for length in (k + 1, k)]
+        # The join loses no n-gram, because each has the empty context.
+        found = grams.select("gram", F.posexplode(F.array(*parts)).alias("slot", "part"))
+        found = found.join(self._table, ["slot", "part"]).groupBy("gram")
+        found = found.agg(F.map_from_entries(F.collect_list(F.struct("slot", "weights"))).alias("slots"))
+
+        def surprisal(language: Column) -> Column:
+            probability = F.lit(1 / ALPHABET_SIZE)
+            for k in range(self._order):
+                discounted, left_over = (F.col("slots")[slot][language] for slot in (2 * k, 2 * k + 1))
+                probability = F.coalesce(discounted, F.lit(0.0)) + F.coalesce(left_over, F.lit(1.0)) * probability
+            return -F.log2(probability)
+
+        return found.select("gram", F.transform(F.lit(list(self.n_characters)), surprisal).alias("bits"))
+
+
+def _weights(counts: DataFrame, n_before: int) -> list[DataFrame]:
+    """`(slot, part, lang, weight)` of the n-grams of one order, and of their contexts."""
+    once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+    discount = F.least(F.greatest((once + 1) / (once + 2 * twice + 2), F.lit(0.1)), F.lit(0.9))
+    grams = counts.join(F.broadcast(counts.groupBy("lang").agg(discount.alias("discount"))), "lang")
+    grams = grams.withColumn("context", _characters(0, n_before))
+    discounted = (F.col("n") - F.col("discount")) / F.sum("n").over(Window.partitionBy("lang", "context"))
+    contexts = grams.groupBy("lang", "context").agg(F.expr("first(discount) * count(*) / sum(n) AS weight"))
+    return [
+        grams.withColumn("weight", discounted).selectExpr(f"{2 * n_before} AS slot", "gram AS part", "lang", "weight"),
+        contexts.selectExpr(f"{2 * n_before + 1} AS slot", "context AS part", "lang", "weight"),
+    ]
+
+
+def _characters(start: int, length: int) -> Column:
+    return F.substring("gram", POINT_BYTES * start + 1, POINT_BYTES * length)

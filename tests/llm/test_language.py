@@ -1,4 +1,5 @@
 from collections import Counter
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -7,7 +8,7 @@ import pytest
 from hopgraph.llm import queries
 from hopgraph.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
 from hopgraph.llm.language import fit_language_identifier
-from tests.llm.made_up import by_id, prose
+from tests.llm.made_up import ODD_TEXTS, by_id, prose
 
 LABELLED = "text string, lang string"
 
@@ -57,6 +58,18 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(docs, training
     assert found[2]["score"] < 0.01 and found[0]["score"] > 0.99
 
 
+def test_n_grams_beyond_those_that_tasks_hold_count_in_full(docs, frame, training):
+    # Made-up text in a large alphabet, where nearly every n-gram occurs once.
+    wide = ["".join(chr(0x4E00 + point) for point in Random(seed).choices(range(300), k=60)) for seed in range(40)]
+    training = training.union(frame([(text, "wide") for text in wide], LABELLED))
+    texts = [prose(-1, 30), prose(-1, 30), prose(-2, 30, "bl"), prose(-3, 30, "zh"), wide[0], wide[1][::-1], *ODD_TEXTS]
+    held, joined = (
+        by_id(fit_language_identifier(training, max_grams=max_grams).identify(docs(enumerate(texts))))
+        for max_grams in (250_000, 150)
+    )
+    assert joined == {doc: pytest.approx(row) for doc, row in held.items()}
+
+
 def test_the_whole_text_decides(docs, training):
     text = f"{prose(1, 2000, 'bl')} {prose(2, 20_000)}"
     assert fit_language_identifier(training).identify(docs([(1, text)])).first().lang_pred == "ka"
