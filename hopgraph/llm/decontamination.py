@@ -34,8 +34,10 @@ class Templates:
     """How texts become windows of templates.
 
     A token is a run of letters, a number or one ideograph; all else is skipped. A name is a capitalised word that
-    is in none of the lists. A window with under `min_words` plain words says too little as a template, and matches
-    only literally. An item shorter than `window` is one window, and is not searched for below `min_item_tokens`.
+    is in none of the lists. A window with under `min_words` plain words says too little as a template. It matches
+    literally, and as a template once widened to either side until it has that many; so only an item with fewer in all
+    must be copied literally. An item shorter than `window` is one window, and is not searched for below
+    `min_item_tokens`.
     """
 
     window: int = 8
@@ -91,7 +93,7 @@ def find_leaks(
     # A copy that is all in one case shows no names, so the lower-cased item is looked for as well.
     items = items.selectExpr("item_id", "xxhash64(text) AS item", "explode(array(text, lower(text))) AS text")
     wanted = stored(items.mapInArrow(templates.item_windows, f"item_id long, item long, {_WINDOW}").distinct())
-    sizes = [size for (size,) in wanted.select(F.size("tokens")).distinct().collect()]
+    sizes = [size for (size,) in wanted.select(F.least("n_tokens", F.lit(templates.window))).distinct().collect()]
     screen = partial(templates.screened_windows, sizes, _bit_filter(wanted))
     seen = docs.select(doc_key().alias("doc"), whole_text().alias("text"))
     seen = seen.mapInArrow(screen, f"doc struct<rank: long, version: long>, {_WINDOW}")
@@ -168,17 +170,31 @@ class _Tokens:
         self.kind = np.select([classes[starts] == _DIGIT, is_name], [NUMBER, NAME], WORD).astype(np.uint8)
 
     def windows(self, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-        """`(owner, start, end, hash)` of every window, given each text's window size."""
+        """`(owner, start, end, hash)` of every window, given each text's window size, and of the widened ones."""
         n_windows = np.maximum(np.diff(self.offsets) - sizes + 1, 0)
         owner, starts = np.repeat(np.arange(len(sizes)), n_windows), ranges(self.offsets[:-1], n_windows)
         ends = starts + sizes[owner]
         is_word = self.kind == WORD
-        hashes = range_hashes(np.where(is_word, self.value, self.kind), starts, ends)
         n_words = offsets_of(is_word)
         vague = np.flatnonzero(n_words[ends] - n_words[starts] < min_words)
+        if len(vague):
+            widened = self._widened(np.flatnonzero(is_word), min_words, owner[vague], starts[vague], ends[vague])
+            owner, starts, ends = np.hstack([[owner, starts, ends], widened])
+        hashes = range_hashes(np.where(is_word, self.value, self.kind), starts, ends)
         hashes[vague] = range_hashes(self.value, starts[vague], ends[vague])
         return owner, starts, ends, hashes
 
+    def _widened(
+        self, words: np.ndarray, min_words: int, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """`(owner, start, end)` of each window grown to hold `min_words` of `words`, on each side that has enough."""
+        # Past the first and the last word lie places that are in no text.
+        places = np.pad(words, min_words, constant_values=(-1, len(self.kind)))
+        later_ends = places[np.searchsorted(words, starts) + 2 * min_words - 1] + 1
+        earlier_starts = places[np.searchsorted(words, ends)]
+        owner, starts, ends = widened = np.hstack([[owner, starts, later_ends], [owner, earlier_starts, ends]])
+        return widened[:, (starts >= self.offsets[owner]) & (ends <= self.offsets[owner + 1])]
+
     def as_rows(
         self, rows: pa.RecordBatch, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray
     ) -> pa.RecordBatch:

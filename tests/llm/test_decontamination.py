@@ -50,6 +50,15 @@ def test_an_item_split_over_two_documents_is_in_neither(docs, frame):
     assert find_leaks(table, frame(ITEMS, queries.SCHEMAS["benchmark"])).count() == 0
 
 
+def test_an_item_of_mostly_numbers_is_found_with_other_numbers(docs, frame):
+    question = "{0} - sort these, append {0} and average {0}"
+    item, copy = (question.format(", ".join(map(str, range(first, first + 10)))) for first in (1, 50))
+    texts = [f"{prose(1, 20)} {copy} {prose(2, 20)}", f"7 8 {copy} 9", item, copy.replace("append", "drop"), "1 " * 40]
+    found = find_leaks(docs(enumerate(texts)), frame([(1, item)], queries.SCHEMAS["benchmark"])).collect()
+    verdicts = {row.doc.rank: (row.coverage, row.reparameterised) for row in found}
+    assert verdicts == {0: (1.0, True), 1: (1.0, True), 2: (1.0, False)}
+
+
 def test_an_empty_benchmark_leaks_nowhere(corpus, frame):
     assert find_leaks(corpus, frame([], queries.SCHEMAS["benchmark"])).count() == 0
 
