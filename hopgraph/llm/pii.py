@@ -5,7 +5,8 @@ them is not enough if a nearby term gives them away. The corpus tells how far a
 
     disclosure = PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
 
-where p(c) is the chance that a term stands near c. It is 1 if t never stands anywhere else. See Sánchez and Batet,
+where p(c) is the chance that a term stands near c. It is 1 if t never stands anywhere else. "Near" is taken in two
+*scopes*, each judged by itself: within a few terms of c, and anywhere in a text that has c. See Sánchez and Batet,
 "C-sanitized: a privacy model for document redaction and sanitization", 2016.
 """
 
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,9 +80,10 @@ def sanitise(
 ) -> DataFrame:
     """Add `sanitised_text`, and the `spans` `(kind, start, end, replacement)` that were replaced in it.
 
-    An entity becomes its kind, such as [EMAIL]. A term is near it if among the `reach` terms on either side. A term
-    whose disclosure of some entity exceeds `max_disclosure`, on the evidence of `min_texts` different texts or more,
-    is replaced throughout the corpus: by its first letters if that class of terms is safe, and else by [REMOVED].
+    An entity becomes its kind, such as [EMAIL]. Terms are counted among the `reach` on either side of it, and also
+    over the whole of every text that has it. A term whose disclosure of some entity exceeds `max_disclosure` by either
+    count, on the evidence of `min_texts` different texts or more, is replaced throughout the corpus: by its first
+    letters if that class of terms is safe, and else by [REMOVED].
 
     Offsets are code points of the original text, and ends are exclusive. Spans are sorted by start and then in the
     order of `KINDS`; those of different kinds may overlap. A text without spans is unchanged, and a null one empty.
@@ -89,7 +92,7 @@ def sanitise(
     texts = docs.select(doc_key().alias("doc"), whole_text().alias("text"))
     suspects = texts if protected_names else texts.where(F.col("text").rlike("[0-9@]"))
     mentions = stored(_mentions(suspects, kinds, reach))
-    terms = _term_spans(texts, revealing_terms(texts, mentions, max_disclosure, min_texts))
+    terms = _term_spans(texts, revealing_terms(texts, mentions, kinds, max_disclosure, min_texts))
 
     names = F.lit([*(kind.name for kind in kinds), REVEALING_TERM])
     masked = mentions.selectExpr("doc", "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
@@ -106,19 +109,25 @@ def sanitise(
     return attach(docs, per_doc).withColumn("sanitised_text", rewritten).withColumn("spans", public)
 
 
-def revealing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float, min_texts: int) -> DataFrame:
+def revealing_terms(
+    texts: DataFrame, mentions: DataFrame, kinds: Sequence[Kind], max_disclosure: float, min_texts: int
+) -> DataFrame:
     """`(term, replacement)` for the lower-case terms that disclose too much of an entity in `mentions`."""
     occurrences = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
     counts = stored(occurrences.groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("n")))
     n_all = counts.agg(F.sum("n")).first()[0] or 0
-    near = mentions.selectExpr("entity", "doc.version", "explode(context) AS term").withColumn("term", F.lower("term"))
-    entities = stored(near.groupBy("entity").agg(F.count("*").alias("n_near")))
+    close = mentions.selectExpr("'reach' AS scope", "entity", "doc.version", "explode(context) AS term", "1L AS n")
+    holders, contents = _recurring(texts, mentions, kinds, min_texts)
+    anywhere = holders.join(contents, "version").withColumn("scope", F.lit("text"))
+    near = close.withColumn("term", F.lower("term")).unionByName(anywhere)
+    entities = stored(near.groupBy("scope", "entity").agg(F.sum("n").alias("n_near")))
 
     def too_telling(concept: Column) -> DataFrame:
-        pairs = near.groupBy("entity", concept.alias("concept"))
-        pairs = pairs.agg(F.count("*").alias("n_together"), F.count_distinct("version").alias("n_texts"))
+        pairs = near.where("term IS NOT NULL").groupBy("scope", "entity", concept.alias("concept"))
+        pairs = pairs.agg(F.sum("n").alias("n_together"), F.count_distinct("version").alias("n_texts"))
+        pairs = pairs.where(F.col("n_texts") >= min_texts).join(entities, ["scope", "entity"])
         totals = counts.groupBy(concept.alias("concept")).agg(F.sum("n").alias("n"))
-        pairs = join_summary(pairs.where(F.col("n_texts") >= min_texts).join(entities, "entity"), totals, "concept")
+        pairs = join_summary(pairs, totals, "concept")
         information = -F.log(F.least(F.try_divide("n_near", F.lit(n_all)), F.lit(1.0)))
         mutual_information = F.log(F.least(F.col("n_together") / F.col("n"), F.lit(1.0))) + information
         return pairs.where(mutual_information > max_disclosure * information).select("concept").distinct()
@@ -129,10 +138,29 @@ def revealing_terms(texts: DataFrame, mentions: DataFrame, max_disclosure: float
     can_generalise = F.col("unsafe").isNull() & (F.length("term") > PREFIX_LETTERS)
     replacement = F.when(can_generalise, F.concat(prefix, F.lit("…"))).otherwise(REMOVED)
     result = stored(terms.select("term", replacement.alias("replacement")))
-    release(counts, entities)
+    release(counts, holders, contents, entities)
     return result
 
 
+def _recurring(
+    texts: DataFrame, mentions: DataFrame, kinds: Sequence[Kind], min_texts: int
+) -> tuple[DataFrame, DataFrame]:
+    """`(entity, version)` for the entities in `min_texts` texts or more, and `(version, term, n)` for those texts.
+
+    Terms inside an entity are masked with it and tell nothing. They count towards a text's size as a null term.
+    """
+    holders = mentions.select("entity", "doc.version").distinct()
+    recurring = stored(holders.groupBy("entity").count().where(F.col("count") >= min_texts))
+    holders, n_holders = counted(holders.join(recurring, "entity", "semi"))
+    release(recurring)
+    texts = texts.select("doc.version", "text")
+    texts = texts.join(join_side(holders.select("version").distinct(), n_holders), "version", "semi")
+    masked = reduce(lambda text, kind: F.regexp_replace(text, kind.pattern, " "), kinds, F.col("text"))
+    terms = F.zip_with(_terms(masked), _terms(F.col("text")), lambda showing, _: showing)
+    occurrences = texts.select("version", F.explode(terms).alias("term"))
+    return holders, stored(occurrences.groupBy("version", F.lower("term").alias("term")).agg(F.count("*").alias("n")))
+
+
 def _named(names: Collection[str]) -> Kind:
     choices = "|".join(re.escape(name) for name in sorted(names, key=len, reverse=True) if name) or "(?!)"
     return Kind("name", rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})")

@@ -78,3 +78,12 @@ def test_terms_that_give_an_entity_away_are_generalised_or_removed(docs):
     assert found[5]["spans"] == [{"kind": "term", "start": 2, "end": 9, "replacement": "[REMOVED]"}]
     assert found[6]["sanitised_text"] == "Once only: [EMAIL]"
     assert all(found[doc]["sanitised_text"] == texts[doc] for doc in range(7, len(texts)))
+
+
+def test_a_term_far_from_its_entity_in_the_same_texts_is_found(docs):
+    letters = [f"Zyxwood {prose(seed, 30)} quill@example.org" for seed in range(3)]
+    texts = [*letters, "a zyxwood quill", *(prose(seed % 3, 30) for seed in range(300))]
+    found = by_id(sanitise(docs(enumerate(texts + letters))))
+    assert found[0]["sanitised_text"] == f"[REMOVED] {prose(0, 30)} [EMAIL]"
+    assert found[3]["sanitised_text"] == "a [REMOVED] quill"
+    assert all(found[doc]["sanitised_text"] == texts[doc] for doc in range(4, len(texts)))
