@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,17 +15,27 @@ from hopgraph.llm.language import fit_language_identifier
 from hopgraph.llm.pii import KINDS, REVEALING_TERM, sanitise
 from hopgraph.llm.quality_model import fit_quality_model
 from hopgraph.llm.quality_rules import BASE_RULES, apply_quality_rules
+from hopgraph.llm.resampling import fit_importance_weights
 from hopgraph.llm.simhash import near_duplicate_groups
 from hopgraph.llm.suffix_dedup import remove_repeated_bytes
 from hopgraph.llm.unit_dedup import remove_repeated_units
+from hopgraph.llm.url_filter import ALLOW, BLOCK, UrlRule, fit_url_filter
+from hopgraph.llm.whitening import fit_whitening
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "benchmark": "item_id bigint, text string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 TOKENIZER_FILE = "word_bpe_49k.json"
+URL_RULES = (
+    UrlRule(BLOCK, "net", "/"),
+    UrlRule(ALLOW, "example.net", "/en/"),
+    UrlRule(BLOCK, "example.com", "/de/"),
+    UrlRule(ALLOW, "org", "/fr/"),
+)
 
 
 def load(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -148,6 +159,63 @@ def suffix_dedup(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def url_filter(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether each page's URL is allowed: by `URL_RULES`, or else by models of the URLs that those decide."""
+    pages = load(spark, tables, "pages")
+    judged = fit_url_filter(pages, URL_RULES).judge(pages)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "log_ratio", "block_chance")
+
+
+URL_RULE_MATCHES_SQL = """
+WITH rules(host, path) AS (VALUES ('net', '/'), ('example.net', '/en/'), ('example.com', '/de/'), ('org', '/fr/')),
+located AS (
+    SELECT page_id, if(contains(url, '://'), substr(url, strpos(url, '://') + 3), '') AS rest,
+           split_part(split_part(rest, '#', 1), '?', 1) AS place, split_part(place, '/', 1) AS authority
+    FROM pages
+), parts AS (
+    SELECT page_id, translate(authority, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           substr(place, length(authority) + 1) AS path
+    FROM located
+)
+SELECT page_id, parts.host, parts.path, arg_max(rules.host || rules.path, length(rules.host || rules.path)) AS rule
+FROM parts LEFT JOIN rules ON ends_with('.' || parts.host, '.' || rules.host) AND starts_with(parts.path, rules.path)
+GROUP BY ALL
+"""
+
+
+def embedding_whitening(spark: SparkSession, tables: str) -> DataFrame:
+    """The 16 leading whitened components of every finite embedding, once it is rounded down to a grid of 1/64.
+
+    The grid's numbers are shifted by a million. `deviation` is the exact squared distance of n times a vector from the
+    sum of the n distinct ones. It is null beyond 64 bits, and a vector with an entry beyond them is left out.
+    """
+    on_grid = "transform(embedding, c -> if(abs(double(c)) < 1e17, floor(64 * double(c)) + 1000000, NULL)) AS x"
+    vectors = load(spark, tables, "embeddings").selectExpr("vec_id", on_grid)
+    whitening = fit_whitening(vectors, n_components=16, column="x")
+    n = F.lit(whitening.centre.n).cast("long")
+    sums = F.lit([str(total) for total in whitening.centre.sums]).cast("array<decimal(37, 0)>")
+    gaps = F.zip_with("x", sums, lambda x, total: (n * x.cast("decimal(19, 0)") - total).try_cast("long"))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    rows = whitening.whiten(vectors, "x").select("vec_id", deviation.alias("deviation"), "whitened")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.get(F.lit(whitening.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(whitening.identity_error).alias("identity_error"),
+    )
+
+
+def importance_resampling(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's weight as a match for the benchmark's texts, and the rank of the twentieth that is drawn."""
+    docs = load(spark, tables, "documents")
+    weights = fit_importance_weights(docs, load(spark, tables, "benchmark"), max_words=3, n_buckets=10_000)
+    drawn = weights.resample(docs, Fraction(5, 100), min_words=20, seed=42)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether a row is in one of `of` folds by its id. A row without an id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
