@@ -63,14 +63,14 @@ def new_path(spark: SparkSession) -> str:
     return f"{_application_folders[key]}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+def materialize(df: DataFrame, spark: SparkSession | None = None, partition_by: list[str] | None = None) -> DataFrame:
     """Compute `df` once and return a scan of the stored rows, in its own session unless `spark` is given."""
     spark = spark or df.sparkSession
-    if df in _table_folders and spark is df.sparkSession:
+    if df in _table_folders and spark is df.sparkSession and not partition_by:
         # Stored already. A new handle keeps this caller from releasing another's table.
         return df.select("*")
     path = new_path(spark)
-    df.write.options(**_WRITE_OPTIONS).parquet(path)
+    df.write.options(**_WRITE_OPTIONS).parquet(path, partitionBy=partition_by)
     table = _scan(spark, df.schema, path)
     _table_folders[table] = Folder(spark, path)
     if (scoped := _scope.get()) is not None:
