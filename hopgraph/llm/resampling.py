@@ -40,12 +40,13 @@ class ImportanceWeights:
 
     def weigh(self, docs: DataFrame) -> DataFrame:
         """Add each whole text's `n_words`, `n_features` and `weight`. All three are 0 for a text without words."""
-        return with_fields(docs, text_udf(self._weigh, "n_words long, n_features long, weight long")(whole_text()))
+        weigh = text_udf(partial(_weigh, self.gains, self.max_words), "n_words long, n_features long, weight long")
+        return with_fields(docs, weigh(whole_text()))
 
     def resample(self, docs: DataFrame, share: float | Fraction, min_words: int = 20, seed: int = 42) -> DataFrame:
         """Add the columns of `weigh`, the noisy `score`, and the `rank` from 1 of the documents that are drawn.
 
-        Of those with `min_words` words or more, `share` are drawn, rounded down; all others have a null rank. A tie goes
+        Of those with `min_words` words or more, `share` are drawn, rounded down; the rest have a null rank. A tie goes
         to the smaller `doc_id`. The noise depends only on `seed` and the id, and a null id has that of an empty one.
         A repeated row is one document and has the rank of its twin. Ranks are numbered range by range, not in one task.
         """
@@ -60,13 +61,6 @@ class ImportanceWeights:
         release(scored)
         return attach(docs, ranked)
 
-    def _weigh(self, texts: pa.Array) -> pa.Array:
-        tables = (NgramTable(texts[part], self.max_words, len(self.gains)) for part in slices(texts, TABLE_BYTES))
-        return pa.concat_arrays(
-            record(n_words=table.n_words, n_features=np.diff(table.offsets), weight=table.totals(self.gains))
-            for table in tables
-        )
-
 
 def fit_importance_weights(
     docs: DataFrame, target: DataFrame, max_words: int = 3, n_buckets: int = 10_000
@@ -99,6 +93,13 @@ def _count_partition(max_words: int, n_buckets: int, batches: Iterator[pa.Record
     yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
 
 
+def _weigh(gains: np.ndarray, max_words: int, texts: pa.Array) -> pa.Array:
+    tables = (NgramTable(texts[part], max_words, len(gains)) for part in slices(texts, TABLE_BYTES))
+    return pa.concat_arrays(
+        record(n_words=table.n_words, n_features=np.diff(table.offsets), weight=table.totals(gains)) for table in tables
+    )
+
+
 def _gumbel(seed: int) -> Column:
     name = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     uniform = (F.conv(F.substring(F.sha2(name, 256), 1, 8), 16, 10).cast("double") + 0.5) / 2.0**32
