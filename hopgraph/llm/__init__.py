@@ -7,6 +7,8 @@ results added as columns. These rules hold throughout:
 - Every input row gives one output row, and a repeated row gets the same result each time.
 - Where documents are ranked, a smaller `doc_id` comes first and a null one last.
 - Other columns pass through untouched, except that a result replaces a column of the same name.
+- A very long text is read whole and gets the result that the same rules give a short one. It is never cut, so its task
+  needs memory in proportion to it: some fifty to a hundred times its size, beside a fixed amount.
 """
 
 import sys

@@ -16,12 +16,14 @@ SLICE_BYTES = 1 << 20
 _ODD = 0x9E3779B97F4A7C15
 
 
-def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column], Column]:
-    """A column function that applies `function` to slices of whole, non-null texts."""
+def text_udf(
+    function: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES
+) -> Callable[[Column], Column]:
+    """A column function that applies `function` to `slices` of whole, non-null texts."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(texts):
+            for part in slices(texts, size):
                 yield function(texts[part])
 
     # The mark keeps the optimizer from copying the call into a later filter, where it would run twice.

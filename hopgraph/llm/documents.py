@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hopgraph.scratch import materialize
@@ -12,6 +14,10 @@ from hopgraph.scratch import materialize
 LAST_RANK = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = threading.Lock()
+# For each session, the values of that setting which the writes under way have found, oldest first.
+_found_settings: dict[SparkSession, list[str]] = defaultdict(list)
+
 
 def whole_text(column: str = "text") -> Column:
     """The text of a row: empty if null, and with U+FFFD for bytes that are not UTF-8."""
@@ -43,12 +49,19 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
     return with_fields(docs.withColumn(key, doc_key()).join(packed, key, "left"), F.col(record)).drop(key, record)
 
 
-def stored(rows: DataFrame) -> DataFrame:
-    """`rows` as a table in the shared folder. The shuffle files that led to it are freed as soon as it is written."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+def stored(rows: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+    """`rows` as a table in the shared folder. The shuffle files that led to it are freed as soon as it is written.
+
+    That takes a setting of the session. Of writes that overlap, the last to end puts back what the first one found.
+    """
+    spark = rows.sparkSession
+    with _lock:
+        _found_settings[spark].append(spark.conf.get(_SHUFFLE_CLEANUP))
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        return materialize(rows, partition_by=partition_by)
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEANUP, _found_settings[spark].pop())
+            if not _found_settings[spark]:
+                del _found_settings[spark]

@@ -44,7 +44,7 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlFilter:
-    """`rules`, and the `models` for other URLs with the `slope` and `offset` of their calibration, if any were learnt."""
+    """`rules`, and any `models` that were learnt for other URLs, with the `slope` and `offset` of their calibration."""
 
     rules: Sequence[UrlRule]
     models: MarkovModels | None = None
@@ -128,8 +128,8 @@ def fit_url_filter(
 def logistic_curve(ratios: np.ndarray, n_accepted: np.ndarray, n_rejected: np.ndarray) -> tuple[float, float]:
     """The slope and offset of the log-odds of rejection, from how many URLs of each kind have each of the `ratios`.
 
-    Labels are softened, so the slope is finite even if the kinds do not overlap. If a kind is missing or the curve would
-    fall, a ratio is taken as the log-odds itself.
+    Labels are softened, so the slope is finite even if the kinds do not overlap. If a kind is missing or the curve
+    would fall, a ratio is taken as the log-odds itself.
     """
     if not (n_accepted.any() and n_rejected.any()):
         return 1.0, 0.0

@@ -44,7 +44,7 @@ class Centre:
 class Whitening:
     """Unit `components` as columns, by falling `variances`, out of a `total_variance`.
 
-    `identity_error` is the largest entry of the whitened fit vectors' covariance less the identity, as measured on them.
+    `identity_error` is the largest entry of the whitened fit vectors' covariance less the identity, as measured.
     """
 
     centre: Centre
