@@ -1,79 +1,23 @@
 """Finding benchmark items in a corpus, also where their numbers, names and units have been changed.
 
-Both sides are reduced to *templates*: their words in lower case, with a typed placeholder for each number, unit and
-name. Windows of the templates are joined by hash. A match then has to fill the item's *slots* consistently: where the
-item repeats a name or a unit, the document must repeat its own, and the other way about.
+Both sides are reduced to windows of `templates`, which are joined by hash. A match then has to fill the item's *slots*
+consistently: where the item repeats a number, a unit or a name, the document must repeat its own. Different names or
+units must stay different, too, whereas two new numbers may be equal by chance.
 """
 
 from __future__ import annotations
 
-import unicodedata
-from collections.abc import Collection, Iterator
-from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.llm.batches import code_points, map_characters, offsets_of, range_hashes, ranges, record, slices
 from hopgraph.llm.documents import attach, doc_key, stored, unused_name, whole_text
-from hopgraph.llm.lexicon import NUMBER_WORDS, STOP_WORDS, UNITS
+from hopgraph.llm.templates import CASING_COLUMNS, NUMBER, STOP_WORD, UNIT, WINDOW_COLUMNS, WORD, BitFilter, Templates
+from hopgraph.operators.skew import fan_out_join
+from hopgraph.scratch import release
 
-# Tasks screen their windows against this many bits (8 MB), whatever the size of the benchmark.
-FILTER_BITS = 1 << 26
-WORD, NUMBER, UNIT, NAME = range(4)
-_OTHER, _DIGIT, _IDEOGRAPH, _LETTER, _CAPITAL = range(5)
-_WINDOW = "n_tokens long, start long, hash long, tokens array<struct<kind: tinyint, value: long>>"
-
-
-@dataclass(frozen=True)
-class Templates:
-    """How texts become windows of templates.
-
-    A token is a run of letters, a number or one ideograph; all else is skipped. A name is a capitalised word that
-    is in none of the lists. A window with under `min_words` plain words says too little as a template. It matches
-    literally, and as a template once widened to either side until it has that many; so only an item with fewer in all
-    must be copied literally. An item shorter than `window` is one window, and is not searched for below
-    `min_item_tokens`.
-    """
-
-    window: int = 8
-    min_words: int = 3
-    min_item_tokens: int = 5
-    stop_words: Collection[str] = STOP_WORDS
-    number_words: Collection[str] = NUMBER_WORDS
-    units: Collection[str] = UNITS
-
-    def item_windows(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every window of the `text` of each row, beside the row's other columns."""
-        for rows, tokens in self._tokenized(batches):
-            n_tokens = np.diff(tokens.offsets)
-            sizes = np.clip(n_tokens, min(self.min_item_tokens, self.window), self.window)
-            yield tokens.as_rows(rows, *tokens.windows(sizes, self.min_words))
-
-    def screened_windows(
-        self, sizes: list[int], bits: np.ndarray, batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """The windows of the given `sizes` whose hash has its bit set."""
-        for rows, tokens in self._tokenized(batches):
-            for size in sizes:
-                *places, hashes = tokens.windows(np.full(rows.num_rows, size), self.min_words)
-                bit = hashes % FILTER_BITS
-                passed = np.flatnonzero(bits[bit >> 6] >> (bit & 63) & 1)
-                yield tokens.as_rows(rows, *(column[passed] for column in (*places, hashes)))
-
-    def _tokenized(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, _Tokens]]:
-        lists = {WORD: self.stop_words, NUMBER: self.number_words, UNIT: self.units}
-        listed = {kind: pa.array(_Tokens([" ".join(words)]).value) for kind, words in lists.items()}
-        for batch in batches:
-            for part in slices(batch["text"]):
-                tokens = _Tokens(batch["text"][part].to_pylist())
-                for kind, values in listed.items():
-                    tokens.kind[pc.is_in(tokens.value, values).to_numpy(zero_copy_only=False)] = kind
-                yield batch[part].drop_columns(["text"]), tokens
+_PAIR = ["doc", "item", "item_id", "n_tokens"]
 
 
 def find_leaks(
@@ -83,135 +27,111 @@ def find_leaks(
     min_consistency: float = 0.9,
     templates: Templates = Templates(),
 ) -> DataFrame:
-    """`(doc, item_id, n_matched, coverage, reparameterised)` for the items of `benchmark(item_id, text)` in `docs`.
+    """`(doc, item_id, n_matched, coverage, reparameterised, is_conclusive)` for `benchmark(item_id, text)` in `docs`.
 
-    Matching windows at one offset form an alignment, which counts if at least `min_consistency` of the repetitions
-    among its names and units hold on both sides. A document leaks an item if such alignments cover `min_tokens` of
-    the item's tokens, or all of a shorter item. Items with equal texts go by their smallest id. `doc` is a `doc_key`.
+    Matching windows at one offset form an alignment. It counts if at least `min_consistency` of the repetitions among
+    its slots hold, and it is no look-alike, which changes as many names as it keeps tokens other than stop words.
+    It counts anyway if twice `min_tokens` of it are verbatim. A document has an item if such alignments cover
+    `min_tokens` of the item's tokens, or all of a shorter item. It is `reparameterised` if the longest has a change.
+
+    Every item with a token is searched for. A match that keeps fewer tokens than a window needs anchors, such as the
+    item "Yes", is reported but is not conclusive. Items with equal texts go by their smallest id. `doc` is a `doc_key`.
     """
     items = benchmark.groupBy(whole_text().alias("text")).agg(F.min("item_id").cast("long").alias("item_id"))
-    # A copy that is all in one case shows no names, so the lower-cased item is looked for as well.
-    items = items.selectExpr("item_id", "xxhash64(text) AS item", "explode(array(text, lower(text))) AS text")
-    wanted = stored(items.mapInArrow(templates.item_windows, f"item_id long, item long, {_WINDOW}").distinct())
+    items = stored(items.withColumn("item", F.xxhash64("text")))
+    texts = docs.select(doc_key().alias("doc"), whole_text().alias("text"))
+    unusual = _unusual_casings(texts, items, templates)
+    cut = partial(templates.item_windows, unusual)
+    wanted = stored(items.mapInArrow(cut, f"item_id long, item long, {WINDOW_COLUMNS}"))
     sizes = [size for (size,) in wanted.select(F.least("n_tokens", F.lit(templates.window))).distinct().collect()]
-    screen = partial(templates.screened_windows, sizes, _bit_filter(wanted))
-    seen = docs.select(doc_key().alias("doc"), whole_text().alias("text"))
-    seen = seen.mapInArrow(screen, f"doc struct<rank: long, version: long>, {_WINDOW}")
-
-    pair = ["doc", "item", "item_id", "n_tokens"]
-    matched = (
-        seen.selectExpr("doc", "hash", "start AS doc_start", "tokens.value AS filled")
-        .join(wanted, "hash")
-        .selectExpr("*", "posexplode(tokens) AS (step, token)")
-        .selectExpr(*pair, "doc_start - start AS shift", "start + step AS place", "token.*", "filled[step] AS filled")
-        .distinct()
-    )
-    alignments = matched.groupBy(*pair, "shift").agg(
-        F.collect_set("place").alias("places"),
-        F.expr(f"collect_list(if(kind IN ({UNIT}, {NAME}), struct(value, filled), NULL)) AS slots"),
-        F.expr("any(value != filled) AS changed"),
+    screen = partial(templates.screened_windows, unusual, sizes, BitFilter(wanted))
+    seen = texts.mapInArrow(screen, f"doc struct<rank: long, version: long>, {WINDOW_COLUMNS}")
+    seen = stored(seen.selectExpr("doc", "hash", "start AS doc_start", "tokens.value AS filled"))
+
+    sound = _alignments(fan_out_join(seen, wanted, "hash")).where(
+        f"n_verbatim >= {2 * min_tokens}"
+        f" OR n_held >= {min_consistency} * n_repeats AND (n_renamed = 0 OR n_renamed < n_telling)"
     )
-    n_repeats = "size(slots) - least(size(array_distinct(slots.value)), size(array_distinct(slots.filled)))"
-    consistent = alignments.where(f"size(slots) - size(array_distinct(slots)) >= {min_consistency} * ({n_repeats})")
-    return (
-        consistent.withColumn("place", F.explode("places"))
-        .groupBy(*pair)
-        .agg(F.size(F.collect_set("place")).cast("long").alias("n_matched"), F.expr("any(changed) AS reparameterised"))
+    leaks = stored(
+        sound.selectExpr(*_PAIR, "n_kept", "size(places) AS n_places", "places")
+        .withColumn("place", F.explode("places"))
+        .groupBy(*_PAIR)
+        .agg(
+            F.size(F.collect_set("place")).cast("long").alias("n_matched"),
+            F.expr("max_by(n_kept < n_places, struct(n_places, n_kept)) AS reparameterised"),
+            F.expr(f"any(n_kept >= {templates.min_anchors}) AS is_conclusive"),
+        )
         .where(f"n_matched >= least({min_tokens}, n_tokens)")
-        .selectExpr("doc", "item_id", "n_matched", "n_matched / n_tokens AS coverage", "reparameterised")
+        .withColumn("coverage", F.expr("n_matched / n_tokens"))
+        .select("doc", "item_id", "n_matched", "coverage", "reparameterised", "is_conclusive")
     )
+    release(items, wanted, seen)
+    return leaks
 
 
 def flag_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """Add to `docs` what `find_leaks` found: `contaminated`, `n_items`, and the item that is best covered.
 
-    That item's `item_id` is null for a clean document, whose `coverage` is 0 and `reparameterised` false. A tie goes
-    to the smallest id. An empty text is clean, and so is every text against an empty benchmark.
+    Those are of the conclusive matches, and `n_weak_items` counts the others. `item_id` is null for a clean document,
+    whose `coverage` is 0 and `reparameterised` false. A tie goes to the smallest id. An empty text is clean, and so is
+    every text against an empty benchmark.
     """
-    best = F.expr("min_by(struct(item_id, coverage, reparameterised), struct(-coverage, item_id)) AS best")
-    per_doc = leaks.groupBy("doc").agg(F.count("*").alias("n_items"), best)
-    flagged = attach(docs, per_doc.selectExpr("doc", "true AS contaminated", "n_items", "best.*"))
-    clean = {"contaminated": False, "n_items": 0, "coverage": 0.0, "reparameterised": False}
-    return flagged.withColumns({name: F.coalesce(name, F.lit(value)) for name, value in clean.items()})
+    best = "min_by(struct(item_id, coverage, reparameterised), struct(-coverage, item_id)) FILTER (WHERE is_conclusive)"
+    figures = "count_if(is_conclusive) AS n_items", "count_if(NOT is_conclusive) AS n_weak_items", f"{best} AS best"
+    per_doc = leaks.groupBy("doc").agg(*map(F.expr, figures))
+    per_doc = per_doc.selectExpr("doc", "n_items > 0 AS contaminated", "n_items", "best.*", "n_weak_items")
+    clean = {"contaminated": False, "n_items": 0, "coverage": 0.0, "reparameterised": False, "n_weak_items": 0}
+    return attach(docs, per_doc).withColumns({name: F.coalesce(name, F.lit(value)) for name, value in clean.items()})
 
 
 def drop_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """The rows of `docs` in which `find_leaks` found nothing, unchanged."""
+    """The rows of `docs` in which `find_leaks` found nothing conclusive, unchanged."""
     key = unused_name()
-    leaking = stored(leaks.select(F.col("doc").alias(key)).distinct())
+    leaking = stored(leaks.where("is_conclusive").select(F.col("doc").alias(key)).distinct())
     return docs.withColumn(key, doc_key()).join(leaking, key, "anti").drop(key)
 
 
-def _bit_filter(windows: DataFrame) -> np.ndarray:
-    """`FILTER_BITS` bits in 64-bit words, with one set for the hash of each window."""
-    bits = windows.selectExpr(f"int(pmod(hash, {FILTER_BITS})) AS bit")
-    words = bits.groupBy(F.expr("bit DIV 64 AS word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64)) AS bits")).toArrow()
-    dense = np.zeros(FILTER_BITS // 64, np.int64)
-    dense[words["word"].to_numpy()] = words["bits"].to_numpy()
-    return dense.view(np.uint64)
-
-
-class _Tokens:
-    """The tokens of some texts: the `kind` of each, the hash of its lower-cased `value`, and each text's `offsets`."""
-
-    def __init__(self, texts: list[str]):
-        points, offsets = code_points([unicodedata.normalize("NFKC", text) + " " for text in texts])
-        classes = map_characters(points, _character_class, np.uint8)
-        between_digits = np.flatnonzero((classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT)) + 1
-        classes[between_digits[np.isin(points[between_digits], [ord("."), ord(",")])]] = _DIGIT
-        run = np.minimum(classes, _LETTER)
-        edges = np.flatnonzero((run != np.roll(run, 1)) | (run == _IDEOGRAPH))
-        is_token = run[edges[:-1]] != _OTHER
-        starts, ends = edges[:-1][is_token], edges[1:][is_token]
-
-        self.offsets = np.searchsorted(starts, offsets)
-        self.value = range_hashes(map_characters(points, lambda one: ord(one.lower()[0]), np.uint32), starts, ends)
-        is_name = (classes[starts] == _CAPITAL) & (classes[starts + 1] == _LETTER)
-        self.kind = np.select([classes[starts] == _DIGIT, is_name], [NUMBER, NAME], WORD).astype(np.uint8)
-
-    def windows(self, sizes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
-        """`(owner, start, end, hash)` of every window, given each text's window size, and of the widened ones."""
-        n_windows = np.maximum(np.diff(self.offsets) - sizes + 1, 0)
-        owner, starts = np.repeat(np.arange(len(sizes)), n_windows), ranges(self.offsets[:-1], n_windows)
-        ends = starts + sizes[owner]
-        is_word = self.kind == WORD
-        n_words = offsets_of(is_word)
-        vague = np.flatnonzero(n_words[ends] - n_words[starts] < min_words)
-        if len(vague):
-            widened = self._widened(np.flatnonzero(is_word), min_words, owner[vague], starts[vague], ends[vague])
-            owner, starts, ends = np.hstack([[owner, starts, ends], widened])
-        hashes = range_hashes(np.where(is_word, self.value, self.kind), starts, ends)
-        hashes[vague] = range_hashes(self.value, starts[vague], ends[vague])
-        return owner, starts, ends, hashes
-
-    def _widened(
-        self, words: np.ndarray, min_words: int, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray
-    ) -> np.ndarray:
-        """`(owner, start, end)` of each window grown to hold `min_words` of `words`, on each side that has enough."""
-        # Past the first and the last word lie places that are in no text.
-        places = np.pad(words, min_words, constant_values=(-1, len(self.kind)))
-        later_ends = places[np.searchsorted(words, starts) + 2 * min_words - 1] + 1
-        earlier_starts = places[np.searchsorted(words, ends)]
-        owner, starts, ends = widened = np.hstack([[owner, starts, later_ends], [owner, earlier_starts, ends]])
-        return widened[:, (starts >= self.offsets[owner]) & (ends <= self.offsets[owner + 1])]
-
-    def as_rows(
-        self, rows: pa.RecordBatch, owner: np.ndarray, starts: np.ndarray, ends: np.ndarray, hashes: np.ndarray
-    ) -> pa.RecordBatch:
-        """Windows with the columns of the `rows` that they are from."""
-        inside = ranges(starts, ends - starts)
-        tokens = record(kind=self.kind[inside].view(np.int8), value=self.value[inside].view(np.int64))
-        columns = {name: rows[name].take(owner) for name in rows.schema.names}
-        columns |= {"n_tokens": np.diff(self.offsets)[owner], "start": starts - self.offsets[owner]}
-        tokens = pa.ListArray.from_arrays(offsets_of(ends - starts), tokens)
-        return pa.record_batch(columns | {"hash": hashes.view(np.int64), "tokens": tokens})
-
-
-def _character_class(character: str) -> int:
-    if character.isdecimal():
-        return _DIGIT
-    if unicodedata.category(character)[0] not in "LM":
-        return _OTHER
-    if unicodedata.east_asian_width(character) == "W":
-        return _IDEOGRAPH
-    return _CAPITAL if character.isupper() else _LETTER
+def _unusual_casings(texts: DataFrame, items: DataFrame, templates: Templates) -> BitFilter:
+    """For each word of the items, the casing that belies how all items and texts use it.
+
+    A word is usually a name if it is capitalised after a lower-case word more often than it is in lower case itself,
+    or if it is capitalised somewhere and in lower case nowhere.
+    """
+    own = items.select("text").mapInArrow(partial(templates.casings, None), CASING_COLUMNS)
+    count = partial(templates.casings, BitFilter(own.selectExpr("word AS hash")))
+    elsewhere = texts.select("text").mapInArrow(count, CASING_COLUMNS)
+    uses = own.selectExpr("*", "true AS is_own").union(elsewhere.selectExpr("*", "false"))
+    is_name = "sum(n_standing_out) > sum(n_lower) OR sum(n_lower) = 0 AND sum(n_capitalised) > 0 AS is_name"
+    words = uses.groupBy("word").agg(F.expr(is_name), F.expr("any(is_own) AS is_own")).where("is_own")
+    return BitFilter(words.selectExpr("word ^ if(is_name, 0, 1) AS hash"))
+
+
+def _alignments(matches: DataFrame) -> DataFrame:
+    """A row for each document, item and `shift` between them, with the item's matched `places` and counts of those.
+
+    Of the `n_repeats` among the slots of either side, `n_held` are repetitions on both.
+    """
+    tokens = (
+        matches.selectExpr(*_PAIR, "doc_start - start AS shift", "start", "tokens", "filled")
+        .withColumn("is_verbatim", F.expr("tokens.value = filled"))
+        .selectExpr(*_PAIR, "shift", "start", "is_verbatim", "posexplode(arrays_zip(tokens, filled)) AS (step, both)")
+        .selectExpr(*_PAIR, "shift", "start + step AS place", "both.tokens.*", "both.filled", "is_verbatim")
+        .groupBy(*_PAIR, "shift", "place", "kind", "value", "filled")
+        .agg(F.expr("any(is_verbatim) AS is_verbatim"))
+    )
+    # A number's `use` includes the item's own, so that the document is free to repeat it.
+    slot = f"struct(value, filled, if(kind = {NUMBER}, xxhash64(value, filled), filled) AS use)"
+    is_renamed = f"value != filled AND kind NOT IN ({NUMBER}, {UNIT})"
+    alignments = tokens.groupBy(*_PAIR, "shift").agg(
+        F.collect_list("place").alias("places"),
+        F.expr(f"collect_list({slot}) FILTER (WHERE kind > {WORD} OR value != filled) AS slots"),
+        F.expr(f"size(collect_set(value) FILTER (WHERE {is_renamed})) AS n_renamed"),
+        F.expr(f"count_if(value = filled AND kind != {STOP_WORD}) AS n_telling"),
+        F.expr("count_if(value = filled) AS n_kept"),
+        F.expr("count_if(is_verbatim) AS n_verbatim"),
+    )
+    return alignments.selectExpr(
+        "*",
+        "size(slots) - least(size(array_distinct(slots.value)), size(array_distinct(slots.use))) AS n_repeats",
+        "size(slots) - size(array_distinct(transform(slots, slot -> xxhash64(slot)))) AS n_held",
+    )

@@ -1,7 +1,11 @@
+from random import Random
+
 import pytest
 
 from hopgraph.llm import queries
 from hopgraph.llm.decontamination import drop_leaks, find_leaks, flag_leaks
+from tests.helpers import assert_same_rows
+from tests.llm import plain_templates
 from tests.llm.made_up import by_id, prose
 
 # The questions are made up for the test.
@@ -9,6 +13,9 @@ QUESTION = "{0} walks {2} {4} to the market, and {1} walks {3} {4} more than {0}
 ORIGINAL = QUESTION.format("Alice", "Bob", 3, 12, "miles")
 SUM = "12 + 7 + 30 + 4 + 19 + 2 + 8 + 5 = 87"
 ITEMS = [(4, ORIGINAL), (7, ORIGINAL), (5, "Which river flows through Vienna today?"), (6, SUM), (8, None), (9, "Yes")]
+BOXES = "A crate holds {} red and {} blue marbles, while a sack holds {} red and {} blue marbles."
+ITEMS += [(10, "Who wrote Paradise Lost?"), (11, "Solve 3x + 7 = 22 - 4 * 9 + 11"), (12, BOXES.format(4, 4, 9, 9))]
+ITEMS += [(13, "Was ist die Hauptstadt von Frankreich?"), (14, f"5 and 5 {prose(99, 30)}")]
 CASES = {
     "verbatim": (ORIGINAL, 4, False),
     "other case and spacing": (ORIGINAL.upper().replace(" ", " \n"), 4, False),
@@ -19,7 +26,22 @@ CASES = {
     "a long piece": (ORIGINAL[6:90], 4, False),
     "a whole short item": ("Which river flows through Lyon today?", 5, True),
     "the same sum": (SUM, 6, False),
-    "any other numbers": (SUM.replace("4", "6"), None, False),
+    "the sum with other numbers": (SUM.replace("4", "6"), 6, True),
+    "those numbers with other signs": (SUM.replace("+", "*"), None, False),
+    "title case": (ORIGINAL.title(), 4, False),
+    "lower case": (ORIGINAL.lower(), 4, False),
+    "title case and other parameters": (QUESTION.format("Carol", "Dan", 5, 5, "feet").title(), 4, True),
+    "a name that is usually a word": (QUESTION.format("River", "Dan", 5, 6, "km"), 4, True),
+    "markup between the words": (ORIGINAL.replace("market", "**market**").replace(", ", "\n> "), 4, False),
+    "an item of four tokens": ("who wrote paradise lost", 10, False),
+    "another book": ("Who wrote Moby Dick?", None, False),
+    "an equation with other numbers": ("Solve 5x+2 = 31 − 6 × 2 + 10", 11, True),
+    "numbers repeated alike": (BOXES.format(2, 2, 7, 7), 12, True),
+    "numbers repeated otherwise": (BOXES.format(1, 2, 3, 7), None, False),
+    "a long copy with one number changed": (f"5 and 6 {prose(99, 30)}", 14, True),
+    "a question in German": ("Was ist die Hauptstadt von Frankreich?", 13, False),
+    "a look-alike in German": ("Was ist die Ursache von Kopfschmerzen?", None, False),
+    "two items covered equally": (f"{SUM} Which river flows through Vienna today?", 5, False),
     "an item too short to tell": ("Yes", None, False),
 }
 
@@ -41,6 +63,29 @@ def test_copies_and_reparameterised_questions_are_flagged(corpus, leaks):
     assert (found[0]["coverage"], found[0]["n_items"]) == (1.0, 1)
 
 
+def test_an_item_too_short_to_tell_is_reported_apart(corpus, leaks):
+    weak = [(row.doc_id, row.contaminated) for row in flag_leaks(corpus, leaks).where("n_weak_items > 0").collect()]
+    assert weak == [(list(CASES).index("an item too short to tell"), False)]
+
+
+def test_random_variations_equal_the_plain_matcher(docs, frame):
+    random = Random(0)
+    pools = ["3 4 4 12 seven", "km kg feet", "Ann Bo Cy Rose", "the of and", "rose buys x y more cake", "+ - ="]
+    pools = [pool.split() for pool in pools]
+    shapes = [random.choices(pools, [random.random() for _ in pools], k=random.randint(1, 30)) for _ in range(60)]
+    items = [[random.choice(pool) for pool in shape] for shape in shapes]
+
+    def variation():
+        number, rate = random.randrange(len(items)), random.choice([0, 0.1, 0.4])
+        pairs = zip(items[number], shapes[number])
+        text = " ".join(random.choice(pool) if random.random() < rate else token for token, pool in pairs)
+        return random.choice([str, str, str.lower, str.title, str.upper])(text)
+
+    texts, items = {doc: f"{variation()} {variation()}" for doc in range(200)}, dict(enumerate(map(" ".join, items)))
+    found = find_leaks(docs(texts.items()), frame(items.items(), queries.SCHEMAS["benchmark"]))
+    assert_same_rows(found.withColumn("doc", found.doc.rank), plain_templates.leaks(texts, items))
+
+
 def test_dropping_keeps_just_the_clean_documents(corpus, leaks):
     assert set(by_id(drop_leaks(corpus, leaks))) == {doc for doc, case in enumerate(CASES.values()) if case[1] is None}
 
@@ -74,3 +119,7 @@ def test_the_query_finds_every_copy_and_only_documents_with_part_of_one(spark, s
             words, spaced = items[verdict["item_id"]].split(), " ".join(text.split())
             assert any(" ".join(words[start : start + 7]) in spaced for start in range(len(words) - 6))
     assert any(verdict["contaminated"] for verdict in found.values())
+    plain = plain_templates.leaks({row["doc_id"]: row["text"] for row in sample("documents")}, items)
+    best_last = sorted((leak for leak in plain if leak[-1]), key=lambda leak: (leak[3], -leak[1]))
+    flagged = {doc: (row["item_id"], row["coverage"]) for doc, row in found.items() if row["contaminated"]}
+    assert flagged == {doc: (item, coverage) for doc, item, _, coverage, *_ in best_last}
