@@ -124,13 +124,18 @@ FROM split LEFT JOIN covered USING (doc_id)
 
 
 def substring_dedup(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document without the lines and sentences that came earlier in the corpus, and where they stood."""
+    """Every document without the lines and sentences that came earlier in the corpus, and where they stood.
+
+    `spared_spans` are the repeated scraps inside new lines, which stay.
+    """
+    listed = "array_join(transform({0}, span -> concat(span.start, ':', span.end)), ',') AS {0}"
     return remove_repeated_units(load(spark, tables, "documents")).selectExpr(
         "doc_id",
         "n_removed",
         "bigint(size(removed_spans)) AS n_spans",
-        "array_join(transform(removed_spans, span -> concat(span.start, ':', span.end)), ',') AS removed_spans",
+        listed.format("removed_spans"),
         "kept_text AS text",
+        listed.format("spared_spans"),
     )
 
 
@@ -145,7 +150,7 @@ def decontamination(spark: SparkSession, tables: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
     docs = load(spark, tables, "documents")
     flagged = flag_leaks(docs, find_leaks(docs, load(spark, tables, "benchmark")))
-    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised")
+    return flagged.select("doc_id", "contaminated", "n_items", "item_id", "coverage", "reparameterised", "n_weak_items")
 
 
 def suffix_dedup(spark: SparkSession, tables: str) -> DataFrame:

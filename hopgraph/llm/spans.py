@@ -18,6 +18,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame, content: Column, result: str
     """Cut `spans(doc, start, end)` out of `content`, a string counted in code points or a binary counted in bytes.
 
     Adds what is left as `result`, the maximal `removed_spans` at their original offsets, and their total `n_removed`.
+    If `spans` has a column `is_spared`, the spans that it marks are not cut but listed in `spared_spans`.
     """
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -32,8 +33,14 @@ def remove_spans(docs: DataFrame, spans: DataFrame, content: Column, result: str
 
     kind = docs.select(content).dtypes[0][1]
     returns = f"removed_spans array<struct<start: long, end: long>>, n_removed long, {result} {kind}"
-    per_doc = spans.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
-    return with_fields(attach(docs, per_doc), F.arrow_udf(cut, returns).asNondeterministic()(content, "removed_spans"))
+    lists = {"removed_spans": F.lit(True)}
+    if "is_spared" in spans.columns:
+        lists = {"removed_spans": ~F.col("is_spared"), "spared_spans": F.col("is_spared")}
+    span = F.struct("start", "end")
+    listed = (F.sort_array(F.collect_list(F.when(belongs, span))).alias(name) for name, belongs in lists.items())
+    docs = attach(docs, spans.groupBy("doc").agg(*listed))
+    docs = docs.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+    return with_fields(docs, F.arrow_udf(cut, returns).asNondeterministic()(content, "removed_spans"))
 
 
 def _merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:

@@ -34,7 +34,9 @@ _UNITS = pa.list_(
         | {"size": pa.int32(), "before": pa.int32(), "after": pa.int32(), "has_break": pa.bool_()}
     )
 )
-_WITHOUT_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
+# The marks that only punctuate a sentence where they end a word, and the bytes that alone make no unit.
+_SENTENCE_MARKS = b".,;:!?"
+_FILLING = (string.punctuation + string.whitespace).encode()
 
 
 def remove_repeated_units(docs: DataFrame, unit: str = "sentence", min_length: int = 30) -> DataFrame:
@@ -42,10 +44,12 @@ def remove_repeated_units(docs: DataFrame, unit: str = "sentence", min_length: i
 
     `unit` is "paragraph", "line" or "sentence". The last is a line cut further at every sentence end, which also
     finds a passage that was pasted into the middle of a line. Units are compared by a 128-bit digest, without regard
-    to case, Unicode form, ASCII punctuation and spacing. A line or paragraph of which that leaves nothing stays.
+    to case, Unicode form, spacing and the marks .,;:!? at the end of a word. Signs and operators count, so "x != -1"
+    and "x == 1" differ. A line or paragraph that is only ASCII punctuation and spacing stays.
 
     A repeated line or paragraph goes however short it is. A part of a line goes if the run of consecutive repeated
-    units that it lies in has `min_length` bytes, so that new text does not lose a lone "Dr." or "1.".
+    units that it lies in has `min_length` bytes, so that new text does not lose a lone "Dr." or "1.". The repeated
+    units that stay for this reason are listed in `spared_spans`; with `min_length` 0 there are none.
 
     Adds `kept_text`, `removed_spans` (maximal, in code points of the original text) and `n_removed`. A repeated row
     is the same occurrence as its twin. Different texts under one id are ranked by a hash of the text.
@@ -63,7 +67,7 @@ def remove_repeated_units(docs: DataFrame, unit: str = "sentence", min_length: i
 
 
 def _spans(later: DataFrame, min_length: int) -> DataFrame:
-    """`(doc, start, end)` of the repeated units whose run covers their whole block or has `min_length` bytes."""
+    """`(doc, start, end, is_spared)`: a repeated unit goes if its run covers its block or has `min_length` bytes."""
     later = later.repartition("doc").distinct()
     later = later.withColumn("run", F.col("index") - F.row_number().over(Window.partitionBy("doc").orderBy("index")))
     figures = {"run_first": F.min("index"), "run_last": F.max("index"), "run_size": F.sum("size")}
@@ -71,7 +75,8 @@ def _spans(later: DataFrame, min_length: int) -> DataFrame:
     whole_block = F.expr("run_first <= index - before AND run_last >= index + after")
     # The tail of a line leaves the line break behind, or the next line would be glued to the head.
     end = F.col("end") - (F.col("has_break") & ~whole_block).cast("long")
-    return later.where(whole_block | (F.col("run_size") >= min_length)).select("doc", "start", end.alias("end"))
+    is_spared = ~whole_block & (F.col("run_size") < min_length)
+    return later.select("doc", "start", end.alias("end"), is_spared.alias("is_spared"))
 
 
 def _split(block_ends: re.Pattern, unit_ends: re.Pattern | None, texts: pa.Array) -> pa.Array:
@@ -97,5 +102,7 @@ def _pieces(text: str, ends: re.Pattern | None, start: int, end: int) -> Iterato
 
 
 def _normalised(piece: str) -> bytes:
-    folded = unicodedata.normalize("NFKC", piece).casefold()
-    return b" ".join(folded.encode().translate(_WITHOUT_PUNCTUATION).split())
+    folded = unicodedata.normalize("NFKC", piece).casefold().encode()
+    if not folded.lstrip(_FILLING):
+        return b""
+    return b" ".join([bare for word in folded.split() if (bare := word.rstrip(_SENTENCE_MARKS))])

@@ -1,6 +1,7 @@
 import re
 import string
 import unicodedata
+from itertools import groupby
 
 from hopgraph.llm import queries
 from hopgraph.llm.unit_dedup import remove_repeated_units
@@ -13,13 +14,40 @@ def kept(table):
     return {doc: row["kept_text"] for doc, row in by_id(table).items()}
 
 
+def normalise(piece):
+    folded = unicodedata.normalize("NFKC", piece).casefold()
+    is_unit = set(folded) - set(string.punctuation + string.whitespace)
+    return " ".join(re.sub(r"[.,;:!?]+(?!\S)", "", folded).split()) if is_unit else ""
+
+
+def plain_sentences(text, seen):
+    """What is left of `text`, and the pieces that are spared, given the sentences `seen` so far."""
+    units = []
+    for number, line in enumerate(re.finditer(".*\n?", text)):
+        pieces = [piece for piece in re.finditer(r"(?s).*?[.!?][ \t]+|.+", line[0]) if normalise(piece[0])]
+        cuts = [line.start(), *(line.start() + piece.start() for piece in pieces[1:]), line.end()]
+        for piece, start, end in zip(pieces, cuts, cuts[1:]):
+            content = normalise(piece[0])
+            units.append((content in seen, number, len(pieces), len(content.encode()), start, end))
+            seen.add(content)
+    left, spared = list(text), []
+    for run in (list(run) for is_repeat, run in groupby(units, lambda unit: unit[0]) if is_repeat):
+        for _, line, n_in_line, _, start, end in run:
+            is_whole_line = sum(unit[1] == line for unit in run) == n_in_line
+            end -= text[end - 1] == "\n" and not is_whole_line
+            if is_whole_line or sum(unit[3] for unit in run) >= 30:
+                left[start:end] = [""] * (end - start)
+            else:
+                spared.append(f"{start}:{end}")
+    return "".join(left), ",".join(spared)
+
+
 def test_lines_equal_one_pass_with_a_set(spark, samples, sample):
     seen, expected = set(), {}
     for row in sorted(sample("documents"), key=lambda row: row["doc_id"]):
         expected[row["doc_id"]] = ""
         for line in re.findall(".*\n?", row["text"] or ""):
-            folded = unicodedata.normalize("NFKC", line).casefold()
-            normalised = " ".join(re.sub(f"[{re.escape(string.punctuation)}]", " ", folded).split())
+            normalised = normalise(line)
             if not normalised or normalised not in seen:
                 expected[row["doc_id"]] += line
             seen.add(normalised)
@@ -60,15 +88,22 @@ def test_short_sentences_go_as_a_run_and_stay_alone(docs):
     assert found == {rows[0], (2, f"{TWO}. Another end"), rows[2]}
 
 
+def test_lines_that_differ_in_signs_or_operators_stay_apart(docs):
+    rows = [(1, "if (x == 1)\nbalance: -500\nI use C++\n3.14\n}"), (2, "if (x != 1)\nbalance: +500\nI use C#\n3,14\n}")]
+    found = kept(remove_repeated_units(docs([*rows, (3, "BALANCE  -500 !\nＩ use c++.\nnew")])))
+    assert found == dict(rows) | {3: "new"}
+
+
 def test_a_repeated_row_does_not_empty_its_twin(docs):
     assert [row.kept_text for row in remove_repeated_units(docs([(1, ONE), (1, ONE)])).collect()] == [ONE, ONE]
 
 
-def test_the_query_accounts_for_every_character(spark, samples, sample):
-    found = by_id(queries.substring_dedup(spark, samples))
-    for row in sample("documents"):
+def test_the_query_equals_one_pass_with_a_set_and_accounts_for_every_character(spark, samples, sample):
+    found, seen = by_id(queries.substring_dedup(spark, samples)), set()
+    for row in sorted(sample("documents"), key=lambda row: row["doc_id"]):
         text, result = row["text"] or "", found[row["doc_id"]]
+        assert (result["text"], result["spared_spans"]) == plain_sentences(text, seen)
         edges = [0, *map(int, re.findall(r"\d+", result["removed_spans"])), len(text)]
         assert result["text"] == "".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
         assert result["n_removed"] == len(text) - len(result["text"])
-    assert any(row["n_removed"] for row in found.values())
+    assert any(row["n_removed"] for row in found.values()) and any(row["spared_spans"] for row in found.values())
