@@ -1,13 +1,7 @@
 """Information-theoretic sanitisation of personal data, in built-in Spark expressions only.
 
 Patterns find the protected *entities*: e-mail and IP addresses, card and phone numbers, and any given names. Masking
-them is not enough if a nearby term gives them away. The corpus tells how far a term t does so for an entity c:
-
-    disclosure = PMI(c; t) / IC(c) = log(p(c | t) / p(c)) / -log p(c)
-
-where p(c) is the chance that a term stands near c. It is 1 if t never stands anywhere else. "Near" is taken in two
-*scopes*, each judged by itself: within a few terms of c, and anywhere in a text that has c. See Sánchez and Batet,
-"C-sanitized: a privacy model for document redaction and sanitization", 2016.
+them is not enough if a nearby term gives them away. The corpus tells which terms do; see `disclosure`.
 """
 
 from __future__ import annotations
@@ -20,15 +14,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hopgraph.llm.disclosure import TERM, revealing_terms, terms_of
 from hopgraph.llm.documents import attach, doc_key, stored, whole_text
-from hopgraph.operators.skew import join_side, join_summary
-from hopgraph.scratch import counted, release
+from hopgraph.operators.skew import join_side
+from hopgraph.scratch import counted
 
-TERM = r"\p{L}[\p{L}\p{M}]*+"
 REVEALING_TERM = "term"
-# A term is generalised to the class of all terms that begin with the same few letters.
-PREFIX_LETTERS = 3
-REMOVED = "[REMOVED]"
 
 
 @dataclass(frozen=True)
@@ -82,8 +73,9 @@ def sanitise(
 
     An entity becomes its kind, such as [EMAIL]. Terms are counted among the `reach` on either side of it, and also
     over the whole of every text that has it. A term whose disclosure of some entity exceeds `max_disclosure` by either
-    count, on the evidence of `min_texts` different texts or more, is replaced throughout the corpus: by its first
-    letters if that class of terms is safe, and else by [REMOVED].
+    count, on the evidence of `min_texts` texts or more that are not copies or near copies, is replaced throughout the
+    corpus: by its first letters if that class of terms is safe, and else by [REMOVED]. No entity or term is passed
+    over, however long a text is and however many entities it has.
 
     Offsets are code points of the original text, and ends are exclusive. Spans are sorted by start and then in the
     order of `KINDS`; those of different kinds may overlap. A text without spans is unchanged, and a null one empty.
@@ -92,7 +84,8 @@ def sanitise(
     texts = docs.select(doc_key().alias("doc"), whole_text().alias("text"))
     suspects = texts if protected_names else texts.where(F.col("text").rlike("[0-9@]"))
     mentions = stored(_mentions(suspects, kinds, reach))
-    terms = _term_spans(texts, revealing_terms(texts, mentions, kinds, max_disclosure, min_texts))
+    showing = reduce(lambda text, kind: F.regexp_replace(text, kind.pattern, " "), kinds, F.col("text"))
+    terms = _term_spans(texts, revealing_terms(texts, showing, mentions, max_disclosure, min_texts))
 
     names = F.lit([*(kind.name for kind in kinds), REVEALING_TERM])
     masked = mentions.selectExpr("doc", "kind", "start", "end", "concat('[', upper(kind), ']') AS replacement")
@@ -109,67 +102,11 @@ def sanitise(
     return attach(docs, per_doc).withColumn("sanitised_text", rewritten).withColumn("spans", public)
 
 
-def revealing_terms(
-    texts: DataFrame, mentions: DataFrame, kinds: Sequence[Kind], max_disclosure: float, min_texts: int
-) -> DataFrame:
-    """`(term, replacement)` for the lower-case terms that disclose too much of an entity in `mentions`."""
-    occurrences = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
-    counts = stored(occurrences.groupBy(F.lower("term").alias("term")).agg(F.count("*").alias("n")))
-    n_all = counts.agg(F.sum("n")).first()[0] or 0
-    close = mentions.selectExpr("'reach' AS scope", "entity", "doc.version", "explode(context) AS term", "1L AS n")
-    holders, contents = _recurring(texts, mentions, kinds, min_texts)
-    anywhere = holders.join(contents, "version").withColumn("scope", F.lit("text"))
-    near = close.withColumn("term", F.lower("term")).unionByName(anywhere)
-    entities = stored(near.groupBy("scope", "entity").agg(F.sum("n").alias("n_near")))
-
-    def too_telling(concept: Column) -> DataFrame:
-        pairs = near.where("term IS NOT NULL").groupBy("scope", "entity", concept.alias("concept"))
-        pairs = pairs.agg(F.sum("n").alias("n_together"), F.count_distinct("version").alias("n_texts"))
-        pairs = pairs.where(F.col("n_texts") >= min_texts).join(entities, ["scope", "entity"])
-        totals = counts.groupBy(concept.alias("concept")).agg(F.sum("n").alias("n"))
-        pairs = join_summary(pairs, totals, "concept")
-        information = -F.log(F.least(F.try_divide("n_near", F.lit(n_all)), F.lit(1.0)))
-        mutual_information = F.log(F.least(F.col("n_together") / F.col("n"), F.lit(1.0))) + information
-        return pairs.where(mutual_information > max_disclosure * information).select("concept").distinct()
-
-    prefix = F.left("term", F.lit(PREFIX_LETTERS))
-    terms = too_telling(F.col("term")).toDF("term")
-    terms = terms.join(too_telling(prefix).toDF("unsafe"), prefix == F.col("unsafe"), "left")
-    can_generalise = F.col("unsafe").isNull() & (F.length("term") > PREFIX_LETTERS)
-    replacement = F.when(can_generalise, F.concat(prefix, F.lit("…"))).otherwise(REMOVED)
-    result = stored(terms.select("term", replacement.alias("replacement")))
-    release(counts, holders, contents, entities)
-    return result
-
-
-def _recurring(
-    texts: DataFrame, mentions: DataFrame, kinds: Sequence[Kind], min_texts: int
-) -> tuple[DataFrame, DataFrame]:
-    """`(entity, version)` for the entities in `min_texts` texts or more, and `(version, term, n)` for those texts.
-
-    Terms inside an entity are masked with it and tell nothing. They count towards a text's size as a null term.
-    """
-    holders = mentions.select("entity", "doc.version").distinct()
-    recurring = stored(holders.groupBy("entity").count().where(F.col("count") >= min_texts))
-    holders, n_holders = counted(holders.join(recurring, "entity", "semi"))
-    release(recurring)
-    texts = texts.select("doc.version", "text")
-    texts = texts.join(join_side(holders.select("version").distinct(), n_holders), "version", "semi")
-    masked = reduce(lambda text, kind: F.regexp_replace(text, kind.pattern, " "), kinds, F.col("text"))
-    terms = F.zip_with(_terms(masked), _terms(F.col("text")), lambda showing, _: showing)
-    occurrences = texts.select("version", F.explode(terms).alias("term"))
-    return holders, stored(occurrences.groupBy("version", F.lower("term").alias("term")).agg(F.count("*").alias("n")))
-
-
 def _named(names: Collection[str]) -> Kind:
     choices = "|".join(re.escape(name) for name in sorted(names, key=len, reverse=True) if name) or "(?!)"
     return Kind("name", rf"(?iu)(?<!\p{{L}})(?:{choices})(?!\p{{L}})")
 
 
-def _terms(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit(TERM), 0)
-
-
 def _matches(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     """`(doc, kind, place, match, before, after)`: every match, with the text up to its neighbours of the same kind."""
     searches = [
@@ -198,7 +135,7 @@ def _mentions(texts: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
     is_valid = F.coalesce(*(F.when(F.col("kind") == kind.name, kind.is_valid(F.col("match"))) for kind in kinds))
     is_number = F.col("kind").isin("card", "phone")
     entity = F.xxhash64("kind", F.when(is_number, _digits(F.col("match"))).otherwise(F.lower("match")))
-    sides = F.reverse(_terms(F.col("before"))), _terms(F.col("after"))
+    sides = F.reverse(terms_of(F.col("before"))), terms_of(F.col("after"))
     context = F.when(is_valid, F.concat(*(F.slice(side, 1, reach) for side in sides)))
     located = _located(_matches(texts, kinds), entity.alias("entity"), context.alias("context"))
     return located.where("context IS NOT NULL")
@@ -209,7 +146,7 @@ def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
     # Terms are joined by hash, so that a row's size is bounded however long its term is.
     revealing = join_side(revealing.selectExpr("xxhash64(term) AS code", "replacement"), revealing.count())
     code = F.xxhash64(F.lower("match")).alias("code")
-    used = texts.select("doc", F.explode(_terms(F.col("text"))).alias("match")).select("doc", code)
+    used = texts.select("doc", F.explode(terms_of(F.col("text"))).alias("match")).select("doc", code)
     affected = join_side(*counted(used.join(revealing, "code", "semi").select("doc").distinct()))
     terms = _located(_matches(texts.join(affected, "doc", "semi"), [Kind(REVEALING_TERM, TERM)]), code)
     return stored(terms.join(revealing, "code").drop("code"))

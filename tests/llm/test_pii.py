@@ -1,12 +1,14 @@
 """All names, addresses and numbers here are made up for the tests."""
 
 import re
+from collections import Counter, defaultdict
 from hashlib import sha256
+from math import log
 from random import Random
 
 from hopgraph.llm import queries
 from hopgraph.llm.pii import sanitise
-from tests.llm.made_up import ODD_TEXTS, by_id, prose
+from tests.llm.made_up import ODD_TEXTS, by_id, prose, words
 
 
 def digits(match):
@@ -87,3 +89,72 @@ def test_a_term_far_from_its_entity_in_the_same_texts_is_found(docs):
     assert found[0]["sanitised_text"] == f"[REMOVED] {prose(0, 30)} [EMAIL]"
     assert found[3]["sanitised_text"] == "a [REMOVED] quill"
     assert all(found[doc]["sanitised_text"] == texts[doc] for doc in range(4, len(texts)))
+
+
+def plain_replacements(texts, near_copies):
+    """What each too telling term becomes, for texts of plain words and e-mail addresses between single spaces."""
+
+    def concepts(terms):
+        return [concept for term in terms for concept in (term, f"{term[:3]}…")]
+
+    anywhere = Counter(concepts(re.findall("[a-z]+", " ".join(texts))))
+    n_near, together, witnesses = Counter(), Counter(), defaultdict(set)
+    for doc, text in enumerate(texts):
+        pieces = re.split(r"(\S+@\S+)", text)
+        gaps, entities = [gap.split() for gap in pieces[::2]], pieces[1::2]
+        scopes = [((entity, "text"), sum(gaps, []), len(re.findall("[a-z]+", text))) for entity in set(entities)]
+        for entity, before, after in zip(entities, gaps, gaps[1:]):
+            scopes.append(((entity, "reach"), before[-10:] + after[:10], len(before[-10:] + after[:10])))
+        for scope, terms, size in scopes:
+            n_near[scope] += size
+            for concept in concepts(terms):
+                together[scope, concept] += 1
+                witnesses[scope, concept] |= {doc} - near_copies
+    unsafe = set()
+    for (scope, concept), n in together.items():
+        information = log(anywhere.total() / 2 / n_near[scope])
+        if len(witnesses[scope, concept]) > 1 and log(n / anywhere[concept]) + information > 0.95 * information:
+            unsafe.add(concept)
+    generalised = {term: f"{term[:3]}…" for term in unsafe if "…" not in term}
+    return {term: "[REMOVED]" if wider in unsafe or len(term) < 4 else wider for term, wider in generalised.items()}
+
+
+def test_term_spans_equal_a_plain_count_of_all_pairs(docs):
+    random, texts = Random(1), []
+    people = [(f"p{i}@example.org", [f"zy{x}wood", f"kaki{x}z", *words(i, 2)]) for i, x in enumerate("bcdfghjlpq", 500)]
+    for seed in range(150):
+        text = words(seed, 60)
+        for address, telling in random.sample(people, random.choice([0, 0, 0, 1, 2])):
+            for piece in random.sample(telling, 2) + [address] * random.choices([0, 1, 2], [1, 8, 1])[0]:
+                text.insert(random.randrange(len(text)), piece)
+        texts.append(" ".join(text))
+    texts += [text.partition(" ")[2] for text in texts[:30] if "@" not in text.split()[0]]
+    expected = plain_replacements(texts, set(range(150, len(texts))))
+    assert {"…", "]"} == {replacement[-1] for replacement in expected.values()}
+
+    found = by_id(sanitise(docs(enumerate(texts))))
+    for doc, text in enumerate(texts):
+        spans = [("term", *word.span(), expected[word[0]]) for word in re.finditer(r"\S+", text) if word[0] in expected]
+        assert [tuple(span.values()) for span in found[doc]["spans"] if span["kind"] == "term"] == spans
+
+
+def test_near_copies_alone_make_no_term_telling(docs, sample):
+    texts = [row["text"] or "" for row in sample("documents")]
+    letters = [text.split(" ") for text in texts if "@" in text and len(text) > 400]
+    edited = [[word if at % gap else "edit" for at, word in enumerate(text, 1)] for text in letters for gap in (43, 47)]
+    found = sanitise(docs(enumerate([*texts, *map(" ".join, edited)])))
+    assert letters and found.where("exists(spans, span -> span.kind = 'term')").count() == 0
+
+
+def test_the_work_on_long_contact_lists_grows_in_proportion(docs, stages):
+    def rows_moved(n_contacts):
+        names = ["".join(chr(ord("a") + int(digit)) for digit in f"{i:05d}") for i in range(n_contacts)]
+        lines = [f"{name} p{i}@example.org" for i, name in enumerate(names)]
+        lists = lines, [*lines, "more"], Random(0).sample(lines, len(lines))
+        table = docs(enumerate([*map("\n".join, lists), prose(0, 5 * n_contacts)]))
+        with stages() as rows:
+            found = by_id(sanitise(table))
+        assert not any(name in found[1]["sanitised_text"] for name in names) and not found[3]["spans"]
+        return sum(map(sum, rows))
+
+    assert rows_moved(3000) < 3.3 * rows_moved(1000)
