@@ -1,67 +1,159 @@
-"""An interpolated Kneser-Ney model of characters, held in sorted arrays of hashes.
+"""Interpolated Kneser-Ney models of characters, estimated by Spark and kept as shards of sorted hash arrays.
 
-See Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1999.
-An n-gram is a row of code points whose last is the one predicted.
+See Chen and Goodman, "An empirical study of smoothing techniques for language modeling", 1999. An n-gram is a row of
+code points whose last is the one predicted; in a table it is those points as one binary value.
+
+A model has a row for every string that it has seen, found by the string's hash. Each shard is a file in the shared
+folder with one range of the hashes. Tasks read the shards themselves and keep a bounded amount of them, so neither the
+models nor the texts go through the driver or a shuffle, at any size.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from itertools import chain, pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSystem
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hopgraph.llm.batches import scramble
+from hopgraph.llm.batches import flat_bytes, range_hashes
+from hopgraph.llm.documents import stored
+from hopgraph.scratch import release
 
 # About as many letters as Unicode has. What is left below the unigrams is spread evenly over them.
 ALPHABET_SIZE = 140_000
+POINT_BYTES = 4
+# A task keeps this much of all models' shards together, and reads the others whenever it needs them.
+HELD_BYTES = 128 << 20
+# The shards are gone through once for this many distinct n-grams.
+GRAMS_PER_SWEEP = 1 << 18
 
-
-@dataclass(frozen=True)
-class HashArray:
-    """Values of n-grams, found by binary search among their sorted hashes."""
-
-    hashes: np.ndarray
-    values: np.ndarray
-
-    def get(self, grams: np.ndarray, default: float) -> np.ndarray:
-        wanted = _hashes(grams)
-        found = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
-        return np.where(self.hashes[found] == wanted, self.values[found], default)
+# A string's count as an n-gram, and as a context the sum and the number of the counts that follow it.
+_FIGURES = ["n", "n_after", "n_followers"]
 
 
+@dataclass(frozen=True)
 class CharacterModel:
-    """For each order, the discounted probability of each n-gram and the weight that its context leaves over."""
-
-    def __init__(self, grams: np.ndarray, counts: np.ndarray):
-        """Estimate all orders from the distinct n-grams of the highest one and their positive `counts`."""
-        self._orders: list[tuple[HashArray, HashArray]] = []
-        while grams.shape[1]:
-            once, twice = np.sum(counts == 1), np.sum(counts == 2)
-            discount = np.clip((once + 1) / (once + 2 * twice + 2), 0.1, 0.9)
-            contexts, context, n_followers = np.unique(_hashes(grams[:, :-1]), return_inverse=True, return_counts=True)
-            totals = np.bincount(context, counts)
-            hashes, order = np.unique(_hashes(grams), return_index=True)
-            discounted = HashArray(hashes, ((counts - discount) / totals[context])[order])
-            self._orders.insert(0, (discounted, HashArray(contexts, discount * n_followers / totals)))
-            # One order down, an n-gram counts once for each character that has come before it.
-            _, first, counts = np.unique(_hashes(grams[:, 1:]), return_index=True, return_counts=True)
-            grams = grams[first, 1:]
-
-    @property
-    def n_characters(self) -> int:
-        """How many different characters the model has seen."""
-        return len(self._orders[0][0].hashes)
-
-    def bits(self, grams: np.ndarray) -> np.ndarray:
-        """The surprisal of the last character of each n-gram, given the others."""
-        probability = np.full(len(grams), 1 / ALPHABET_SIZE)
-        for order, (discounted, left_over) in enumerate(self._orders, 1):
-            probability = discounted.get(grams[:, -order:], 0) + left_over.get(grams[:, -order:-1], 1) * probability
-        return -np.log2(probability)
-
-
-def _hashes(grams: np.ndarray) -> np.ndarray:
-    hashes = np.zeros(len(grams), np.uint64)
-    for characters in grams.T:
-        hashes = scramble(hashes + characters)
-    return hashes
+    """The files of each of its `shards`, the `discounts` of each order from 1 up, and the size of its alphabet."""
+
+    shards: tuple[tuple[str, ...], ...]
+    discounts: tuple[float, ...]
+    n_characters: int
+
+
+def estimate_models(counts: DataFrame, order: int, shard_size: int) -> dict[tuple, CharacterModel]:
+    """A model for each value of the struct `model` in `counts(model, gram, n)`, from positive counts of one `order`.
+
+    Shards have about `shard_size` n-grams. Only one row for each model and order is collected.
+    """
+    levels = [counts.select("model", "gram", "n")]
+    for _ in range(order - 1):
+        # One order down, an n-gram counts once for each character that has come before it.
+        shorter = levels[-1].groupBy("model", F.expr(f"substring(gram, {POINT_BYTES + 1}) AS gram"))
+        levels.append(shorter.agg(F.count("*").alias("n")))
+    grams = stored(reduce(DataFrame.union, levels).withColumn("code", F.xxhash64("model")))
+    orders = grams.groupBy("model", "code", F.length("gram"))
+    orders = orders.agg(*map(F.expr, ["count(*)", "count_if(n = 1)", "count_if(n = 2)"]))
+    names, sizes, discounts = {}, defaultdict(list), defaultdict(list)
+    for model, code, _, size, once, twice in sorted(orders.collect()):
+        names[code] = tuple(model)
+        sizes[code].append(size)
+        discounts[code].append(min(max((once + 1) / (once + 2 * twice + 2), 0.1), 0.9))
+    n_shards = {code: -(-sum(sizes[code]) // shard_size) for code in names}
+    shards = _write_shards(grams, n_shards) if names else {}
+    release(grams)
+    return {name: CharacterModel(shards[code], tuple(discounts[code]), sizes[code][0]) for code, name in names.items()}
+
+
+def _write_shards(grams: DataFrame, n_shards: dict[int, int]) -> dict[int, tuple[tuple[str, ...], ...]]:
+    """Store the `_FIGURES` of every string, and return the files of each model's shards."""
+
+    def hashed(strings: pa.Array) -> pa.Array:
+        data, offsets = flat_bytes(strings)
+        return pa.array(_keys(data.view(np.uint32), offsets[:-1] // POINT_BYTES, offsets[1:] // POINT_BYTES))
+
+    context = f"substring(gram, 1, length(gram) - {POINT_BYTES})"
+    roles = grams.selectExpr("code", f"stack(2, gram, n, 0L, 0L, {context}, 0L, n, 1L)").toDF("code", "part", *_FIGURES)
+    sizes = F.create_map(*(F.lit(number).cast("long") for number in chain(*n_shards.items())))
+    rows = (
+        roles.groupBy("code", "part")
+        .agg(*(F.sum(name).alias(name) for name in _FIGURES))
+        .select(F.arrow_udf(hashed, "long").asNondeterministic()("part").alias("key"), *_FIGURES, "code")
+        .withColumn("shard", F.shiftright(F.shiftright("key", 31) * sizes[F.col("code")], 32))
+    )
+    place, files = ["code", "shard"], defaultdict(tuple)
+    for file in sorted(stored(rows.repartition(*place).sortWithinPartitions(*place, "key"), place).inputFiles()):
+        code, shard = re.findall(r"/code=(-?\d+)/shard=(\d+)/", file)[-1]
+        files[int(code), int(shard)] += (file,)
+    return {code: tuple(files[code, shard] for shard in range(size)) for code, size in n_shards.items()}
+
+
+class Scorer:
+    """Scores n-grams inside a task. Arrow must be able to open the shared folder's file system."""
+
+    def __init__(self):
+        self._room = HELD_BYTES
+        self._held: dict[tuple[str, ...], np.ndarray] = {}
+
+    def bits(self, models: Sequence[CharacterModel], grams: np.ndarray) -> np.ndarray:
+        """A row for each model: the surprisal of the last character of each n-gram, given the others."""
+        bits = np.empty((len(models), len(grams)))
+        for start in range(0, len(grams), GRAMS_PER_SWEEP):
+            part = slice(start, start + GRAMS_PER_SWEEP)
+            keys, endings, contexts = _strings_of(grams[part])
+            for row, model in zip(bits, models):
+                n, n_after, n_followers = self._look_up(model, keys)
+                chance = np.full(endings.shape[1], 1 / ALPHABET_SIZE)
+                for ending, context, discount in zip(endings, contexts, model.discounts):
+                    mass = np.maximum(n[ending] - discount, 0) + discount * n_followers[context] * chance
+                    np.divide(mass, n_after[context], out=chance, where=n_after[context] > 0)
+                row[part] = -np.log2(chance)
+        return bits
+
+    def _look_up(self, model: CharacterModel, keys: np.ndarray) -> np.ndarray:
+        """The `_FIGURES` of the sorted `keys`, by binary search in one shard after another; 0 for an unseen string."""
+        figures, n_shards = np.zeros((len(_FIGURES), len(keys))), len(model.shards)
+        bounds = np.searchsorted((keys >> 31) * n_shards >> 32, np.arange(n_shards + 1))
+        for files, (start, end) in zip(model.shards, pairwise(bounds)):
+            if files and start < end:
+                shard, wanted = self._shard(files), keys[start:end]
+                found = shard.take(np.searchsorted(shard[0], wanted), axis=1, mode="clip")
+                figures[:, start:end] = found[1:] * (found[0] == wanted)
+        return figures
+
+    def _shard(self, files: tuple[str, ...]) -> np.ndarray:
+        """Sweeps come round again and again, so keeping the first shards that fit saves as much as any choice can."""
+        if files in self._held:
+            return self._held[files]
+        shard = np.hstack([_read(file) for file in files])
+        if shard.nbytes <= self._room:
+            self._held[files], self._room = shard, self._room - shard.nbytes
+        return shard
+
+
+def _read(file: str) -> np.ndarray:
+    filesystem, path = FileSystem.from_uri(file)
+    with pq.ParquetFile(path, filesystem=filesystem) as source:
+        return np.array([column.to_numpy() for column in source.read(["key", *_FIGURES], use_threads=False).columns])
+
+
+def _strings_of(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted keys that `grams` need, and for each order the places there of their endings and contexts."""
+    order = grams.shape[1]
+    ends = order * np.arange(1, len(grams) + 1)
+    starts = ends - np.arange(1, order + 1)[:, None]
+    keys, places = np.unique(_keys(grams.ravel(), starts, np.array([[ends], [ends - 1]])), return_inverse=True)
+    return keys, *places.reshape(2, order, -1)
+
+
+def _keys(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of 63 bits, which sort alike as signed and as unsigned numbers. Adding 1 makes U+0000 count."""
+    return (range_hashes(points + 1, starts, ends) >> 1).view(np.int64)

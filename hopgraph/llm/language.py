@@ -3,56 +3,43 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.llm.batches import (
     binary_rows,
     code_points,
-    flat_bytes,
     map_characters,
     offsets_of,
-    owners,
     range_hashes,
     record,
     slices,
     text_udf,
 )
-from hopgraph.llm.documents import stored, unused_name, whole_text, with_fields
-from hopgraph.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
-from hopgraph.llm.stored_models import StoredModels
-from hopgraph.scratch import release, scope
+from hopgraph.llm.documents import stored, unused_name, whole_text
+from hopgraph.llm.kneser_ney import ALPHABET_SIZE, CharacterModel, Scorer, estimate_models
+from hopgraph.scratch import release
 
 UNDETERMINED = "und"
 CALIBRATION_FOLDS = 8
+# The distinct n-grams of this much text are scored together, in this many languages at a time.
+SWEEP_BYTES = 8 << 20
+LANGUAGES_PER_SWEEP = 8
 _SPACE = ord(" ")
-_MEASURES = "bits array<double>, length long, has_letter boolean"
-
-
-@dataclass(frozen=True)
-class Models:
-    """How many different characters each language has, in the order of their names, and a way to measure texts.
-
-    `measure(docs, name)` adds the struct `name`: the text's total `bits` in each language, the `length` that they
-    were taken over, and `has_letter`.
-    """
-
-    n_characters: dict[str, int]
-    measure: Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
     """A character model for each language, and the cross-entropy above which a text is not taken to be in it."""
 
-    models: Models
+    models: dict[str, CharacterModel]
     limits: dict[str, float]
 
     def identify(self, docs: DataFrame) -> DataFrame:
@@ -63,7 +50,7 @@ class LanguageIdentifier:
         A text without a letter is `und` with score 0, and is rejected. If no language was learnt, every text is `und`
         and only those without a letter are rejected.
         """
-        name, languages = unused_name(), list(self.models.n_characters)
+        name, languages = unused_name(), list(self.models)
         has_letter, length = F.col(name)["has_letter"], F.greatest(F.col(name)["length"], F.lit(1))
         entropies = F.when(has_letter, F.transform(F.col(name)["bits"], lambda bits: bits / length))
         lowest = F.array_min(entropies)
@@ -78,7 +65,7 @@ class LanguageIdentifier:
             "score": F.coalesce(1 / F.aggregate(odds, F.lit(0.0), lambda total, each: total + each), F.lit(0.0)),
             "rejected": F.coalesce(lowest > limit, ~has_letter),
         }
-        return self.models.measure(docs, name).withColumns(verdicts).drop(name)
+        return docs.withColumn(name, _measures(self.models)).withColumns(verdicts).drop(name)
 
 
 def fit_language_identifier(
@@ -86,9 +73,8 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole `text` of every row that has a `lang` and a letter.
 
-    Every n-gram of length `order` is part of its language's model. `max_grams` bounds what is collected and sent to
-    tasks, and changes no result: if a language has more, the models are a stored table, tasks get the `max_grams`
-    most frequent n-grams, and all others are joined.
+    Every n-gram of length `order` is part of its language's model, which is a scratch table in the shared folder. It is
+    cut into shards of about `max_grams` n-grams, and that size changes no result; see `kneser_ney`.
 
     Limits are calibrated on an eighth of the texts with models that have not seen them. A language's limit rejects at
     most the share `false_rejection` of its own texts, and lies at least halfway from their typical cross-entropy to
@@ -102,73 +88,36 @@ def fit_language_identifier(
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"), F.expr("sum(if(held_back, 0, n)) AS n_before_calibration"))
     )
-    sizes = counts.groupBy("lang").agg(F.count("*"), F.expr("count_if(n_before_calibration > 0)")).collect()
-    held = counts.toArrow() if all(n_grams <= max_grams for _, n_grams, _ in sizes) else None
-
-    def fit(column: str) -> Models:
-        return _stored_models(counts, order, column, max_grams) if held is None else _held_models(held, order, column)
-
-    models = fit("n")
-    # Without texts to calibrate on, reject only what a model predicts worse than blind guessing does.
-    limits = dict.fromkeys(models.n_characters, float(np.log2(ALPHABET_SIZE)))
-    if any(n_before_calibration for *_, n_before_calibration in sizes):
-        with scope():
-            limits |= _calibrate(labelled.where("held_back"), fit("n_before_calibration"), false_rejection)
+    both = counts.selectExpr("lang", "gram", "stack(2, false, n, true, n_before_calibration) AS (is_trial, n)")
+    both = estimate_models(both.where("n > 0").withColumn("model", F.struct("lang", "is_trial")), order, max_grams)
     release(counts)
+    models = {language: model for (language, is_trial), model in both.items() if not is_trial}
+    trials = {language: model for (language, is_trial), model in both.items() if is_trial}
+    # Without texts to calibrate on, reject only what a model predicts worse than blind guessing does.
+    limits = dict.fromkeys(models, float(np.log2(ALPHABET_SIZE)))
+    if trials:
+        limits |= _calibrate(labelled.where("held_back"), trials, false_rejection)
     return LanguageIdentifier(models, limits)
 
 
-def _held_models(counts: pa.Table, order: int, column: str) -> Models:
-    """Models that every task holds whole."""
-    counts = counts.filter(pc.field(column) > 0)
-    models = {}
-    for language in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == language)
-        grams = flat_bytes(own["gram"].combine_chunks())[0].view(np.uint32).reshape(-1, order)
-        models[language] = CharacterModel(grams, own[column].to_numpy())
-    measures = text_udf(partial(_measure, models, order), _MEASURES)
-    n_characters = {language: model.n_characters for language, model in models.items()}
-    return Models(n_characters, lambda docs, name: docs.withColumn(name, measures(whole_text())))
-
-
-def _stored_models(counts: DataFrame, order: int, column: str, max_grams: int) -> Models:
-    """Models of which tasks hold the surprisals of `max_grams` n-grams. Those of all others come from a join."""
-    counts = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
-    models = StoredModels(counts, order)
-    n_languages = len(models.n_characters)
-    totals = counts.groupBy("gram").agg(F.sum("n").alias("n"))
-    frequent = models.bits(totals.orderBy(F.desc("n"), "gram").limit(max_grams).repartition("gram")).toArrow()
-    known_bits = frequent["bits"].combine_chunks().flatten().to_numpy().reshape(-1, n_languages)
-    measure_known = partial(_measure_known, frequent["gram"].combine_chunks(), known_bits, order)
-    measures = text_udf(measure_known, f"{_MEASURES}, others array<struct<gram: binary, n: long>>")
-
-    def measure(docs: DataFrame, name: str) -> DataFrame:
-        key, digest = unused_name(), F.unhex(F.sha2(whole_text(), 256))
-        texts = docs.select(digest.alias(key), whole_text().alias("text")).dropDuplicates([key])
-        known = stored(with_fields(texts, measures("text")).drop("text"))
-        others = known.select(key, F.inline("others"))
-        surprisals = stored(models.bits(others.select("gram").distinct()))
-        sums = F.array(*(F.sum(F.col("n") * F.col("bits")[place]) for place in range(n_languages)))
-        rest = others.join(surprisals, "gram").groupBy(key).agg(sums.alias("rest"))
-        bits = F.coalesce(F.zip_with("bits", "rest", lambda some, more: some + more), "bits").alias("bits")
-        whole = stored(known.join(rest, key, "left").select(key, F.struct(bits, "length", "has_letter").alias(name)))
-        release(known, surprisals)
-        return docs.withColumn(key, digest).join(whole, key, "left").drop(key)
-
-    return Models(models.n_characters, measure)
-
-
-def _calibrate(held_back: DataFrame, models: Models, false_rejection: float) -> dict[str, float]:
+def _measures(models: dict[str, CharacterModel]) -> Column:
+    """A struct of the text's total `bits` in each language, the `length` they were taken over, and `has_letter`."""
+    order = max((len(model.discounts) for model in models.values()), default=1)
+    measure = partial(_measure, Scorer(), list(models.values()), order)
+    return text_udf(measure, "bits array<double>, length long, has_letter boolean", SWEEP_BYTES)(whole_text())
+
+
+def _calibrate(held_back: DataFrame, models: dict[str, CharacterModel], false_rejection: float) -> dict[str, float]:
     # Two decimals keep the distinct values few enough for exact percentiles at any scale.
     entropies = "transform(found.bits, total -> ceil(100 * (total / greatest(found.length, 1))) / 100) AS bits"
-    scored = models.measure(held_back, "found").selectExpr("lang", entropies)
-    scored = scored.select("lang", F.inline(F.arrays_zip(F.lit(list(models.n_characters)).alias("model"), "bits")))
+    scored = held_back.withColumn("found", _measures(models)).selectExpr("lang", entropies)
+    scored = scored.select("lang", F.inline(F.arrays_zip(F.lit(list(models)).alias("model"), "bits")))
     figures = scored.groupBy("model").agg(
         F.expr(f"percentile(if(lang = model, bits, NULL), array(0.5, {1 - false_rejection})) AS own"),
         F.expr("median(if(lang != model, bits, NULL))"),
     )
     return {
-        language: max(high, (typical + (foreign or float(np.log2(models.n_characters[language])))) / 2)
+        language: max(high, (typical + (foreign or float(np.log2(models[language].n_characters)))) / 2)
         for language, (typical, high), foreign in figures.where("own IS NOT NULL").collect()
     }
 
@@ -191,34 +140,23 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
             )
 
 
-def _measure(models: dict[str, CharacterModel], order: int, texts: pa.Array) -> pa.Array:
-    grams, gram, offsets = _grams(texts, order)
-    return record(**_totals(texts, [model.bits(grams) for model in models.values()], gram, offsets))
-
-
-def _measure_known(known: pa.Array, known_bits: np.ndarray, order: int, texts: pa.Array) -> pa.Array:
-    """`_MEASURES` with the bits of the `known` n-grams only, and how often each text has each of the `others`."""
-    grams, gram, offsets = _grams(texts, order)
-    grams = binary_rows(grams.ravel(), order * np.arange(len(grams) + 1))
-    place = pc.index_in(grams, known).fill_null(-1).to_numpy()
-    bits = np.zeros((known_bits.shape[1], len(grams)))
-    bits[:, place >= 0] = known_bits[place[place >= 0]].T
-    pairs, n = np.unique((owners(offsets) * len(grams) + gram)[place[gram] < 0], return_counts=True)
-    owner, other = np.divmod(pairs, max(len(grams), 1))
-    bounds = offsets_of(np.bincount(owner, minlength=len(texts)))
-    others = pa.ListArray.from_arrays(bounds, record(gram=grams.take(other), n=n))
-    return record(**_totals(texts, list(bits), gram, offsets), others=others)
-
-
-def _totals(texts: pa.Array, bits: list[np.ndarray], gram: np.ndarray, offsets: np.ndarray) -> dict[str, pa.Array]:
-    """The `_MEASURES` of each text, given each language's `bits` for the distinct n-grams."""
-    owner = owners(offsets)
-    totals = np.array([np.bincount(owner, own.take(gram), len(texts)) for own in bits], np.float64)
-    return {
-        "bits": pa.ListArray.from_arrays(len(bits) * np.arange(len(texts) + 1), totals.T.ravel()),
-        "length": pa.array(np.diff(offsets)),
-        "has_letter": pa.array([any(map(str.isalpha, text)) for text in texts.to_pylist()]),
-    }
+def _measure(scorer: Scorer, models: list[CharacterModel], order: int, texts: pa.Array) -> pa.Array:
+    parts = slices(texts)
+    own_grams, own_gram, own_offsets = zip(*(_grams(texts[part], order) for part in parts))
+    stacked = np.vstack(own_grams)
+    grams, merged = _distinct(stacked.ravel(), order * np.arange(1, len(stacked) + 1), order)
+    places = np.split(merged, offsets_of([len(own) for own in own_grams])[1:-1])
+    totals = np.zeros((len(texts), len(models)))
+    for first in range(0, len(models), LANGUAGES_PER_SWEEP):
+        for language, bits in enumerate(scorer.bits(models[first : first + LANGUAGES_PER_SWEEP], grams), first):
+            for part, place, gram, offsets in zip(parts, places, own_gram, own_offsets):
+                rows = np.flatnonzero(np.diff(offsets))
+                totals[part.start + rows, language] = np.add.reduceat(bits.take(place).take(gram), offsets[rows])
+    return record(
+        bits=pa.ListArray.from_arrays(len(models) * np.arange(len(texts) + 1), totals.ravel()),
+        length=np.concatenate([np.diff(offsets) for offsets in own_offsets]),
+        has_letter=pc.match_substring_regex(texts, r"\pL"),
+    )
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,12 +171,15 @@ def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     is_kept = is_predicted.copy()
     is_kept[offsets[:-1, None] + np.arange(order - 1)] = True
     symbols, ends = symbols[is_kept], np.flatnonzero(is_predicted[is_kept]) + 1
+    return *_distinct(symbols, ends, order), np.searchsorted(np.flatnonzero(is_predicted), offsets)
+
+
+def _distinct(symbols: np.ndarray, ends: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-grams among those that stop before the `ends`, and which of them each is."""
     encoded = pa.array(range_hashes(symbols, ends - order, ends)).dictionary_encode()
-    gram = encoded.indices.to_numpy().astype(np.int64)
-    example = np.empty(len(encoded.dictionary), np.int64)
+    gram, example = encoded.indices.to_numpy(), np.empty(len(encoded.dictionary), np.int64)
     example[gram] = ends
-    grams = symbols[example[:, None] + np.arange(-order, 0)]
-    return grams, gram, np.searchsorted(np.flatnonzero(is_predicted), offsets)
+    return symbols[example[:, None] + np.arange(-order, 0)], gram
 
 
 def _symbol(character: str) -> int:

@@ -1,25 +1,59 @@
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from math import log2
 from random import Random
 from zlib import crc32
 
 import numpy as np
 import pytest
 
-from hopgraph.llm import queries
-from hopgraph.llm.kneser_ney import ALPHABET_SIZE, CharacterModel
+from hopgraph.llm import kneser_ney, queries
+from hopgraph.llm.kneser_ney import ALPHABET_SIZE, Scorer, estimate_models
 from hopgraph.llm.language import fit_language_identifier
 from tests.llm.made_up import ODD_TEXTS, by_id, prose
 
 LABELLED = "text string, lang string"
 
 
-def model_of(text, order):
-    counts = Counter(tuple(map(ord, text[start : start + order])) for start in range(len(text) - order + 1))
-    return CharacterModel(np.array(list(counts), np.uint32), np.array(list(counts.values())))
+def plain_grams(text):
+    letters = "   " + "".join(f"{word} " for word in re.findall(r"[^\W\d_]+", text.lower()))
+    return [letters[end - 4 : end] for end in range(4, len(letters) + 1)]
+
+
+class PlainKneserNey:
+    def __init__(self, texts):
+        counts, self.orders = Counter(gram for text in texts for gram in plain_grams(text)), []
+        for _ in range(4):
+            followers, rarities = defaultdict(Counter), Counter(counts.values())
+            for gram, n in counts.items():
+                followers[gram[:-1]][gram[-1]] = n
+            discount = (rarities[1] + 1) / (rarities[1] + 2 * rarities[2] + 2)
+            self.orders.insert(0, (followers, min(max(discount, 0.1), 0.9)))
+            counts = Counter(gram[1:] for gram in counts)
+
+    def chance(self, gram):
+        if not gram:
+            return 1 / ALPHABET_SIZE
+        followers, discount = self.orders[len(gram) - 1]
+        seen, below = followers[gram[:-1]], self.chance(gram[1:])
+        return (max(seen[gram[-1]] - discount, 0) + discount * len(seen) * below) / seen.total() if seen else below
+
+    def cross_entropy(self, text):
+        return np.mean([-log2(self.chance(gram)) for gram in plain_grams(text)])
+
+
+@pytest.fixture
+def model_of(frame):
+    def estimate(text, order):
+        counts = Counter(text[start : start + order].encode("utf-32-le") for start in range(len(text) - order + 1))
+        table = frame(counts.items(), "gram binary, n bigint").selectExpr("*", "struct('only') AS model")
+        return estimate_models(table, order, shard_size=10)["only",]
+
+    return estimate
 
 
 def bits(model, *grams):
-    return model.bits(np.array([list(map(ord, gram)) for gram in grams], np.uint32))
+    return Scorer().bits([model], np.array([list(map(ord, gram)) for gram in grams], np.uint32))[0]
 
 
 @pytest.fixture(scope="module")
@@ -29,12 +63,12 @@ def training(frame):
 
 
 @pytest.mark.parametrize("context", ["ab", "xa", "??"])
-def test_probabilities_sum_to_one_in_any_context(context):
+def test_probabilities_sum_to_one_in_any_context(model_of, context):
     model = model_of("abracadabra abacus cab", 3)
     assert np.exp2(-bits(model, *(context + chr(point) for point in range(ALPHABET_SIZE)))).sum() == pytest.approx(1)
 
 
-def test_lower_orders_count_contexts_and_not_occurrences():
+def test_lower_orders_count_contexts_and_not_occurrences(model_of):
     frequent_after_one, rare_after_many = bits(model_of("qu" * 50 + "aebecede", 2), "?u", "?e")
     assert rare_after_many < frequent_after_one
 
@@ -58,16 +92,27 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(docs, training
     assert found[2]["score"] < 0.01 and found[0]["score"] > 0.99
 
 
-def test_n_grams_beyond_those_that_tasks_hold_count_in_full(docs, frame, training):
+def test_n_grams_beyond_those_that_tasks_hold_count_in_full(docs, frame, training, monkeypatch):
     # Made-up text in a large alphabet, where nearly every n-gram occurs once.
     wide = ["".join(chr(0x4E00 + point) for point in Random(seed).choices(range(300), k=60)) for seed in range(40)]
     training = training.union(frame([(text, "wide") for text in wide], LABELLED))
     texts = [prose(-1, 30), prose(-1, 30), prose(-2, 30, "bl"), prose(-3, 30, "zh"), wide[0], wide[1][::-1], *ODD_TEXTS]
-    held, joined = (
-        by_id(fit_language_identifier(training, max_grams=max_grams).identify(docs(enumerate(texts))))
-        for max_grams in (250_000, 150)
-    )
-    assert joined == {doc: pytest.approx(row) for doc, row in held.items()}
+    held = by_id(fit_language_identifier(training).identify(docs(enumerate(texts))))
+    monkeypatch.setattr(kneser_ney, "HELD_BYTES", 20_000)
+    monkeypatch.setattr(kneser_ney, "GRAMS_PER_SWEEP", 100)
+    swept = by_id(fit_language_identifier(training, max_grams=150).identify(docs(enumerate(texts))))
+    assert swept == held
+
+    rows = training.collect()
+    plain = {name: PlainKneserNey(row.text for row in rows if row.lang == name) for name in ("bl", "ka", "wide")}
+    for doc, text in enumerate(texts[:6]):
+        lowest, language = min((model.cross_entropy(text), name) for name, model in plain.items())
+        assert (held[doc]["lang_pred"], held[doc]["cross_entropy"]) == (language, pytest.approx(lowest, rel=1e-12))
+
+
+def test_no_text_is_shuffled_to_be_identified(docs, training):
+    identified = fit_language_identifier(training, max_grams=1000).identify(docs([(1, "words")]))
+    assert not re.search("Exchange|Join", identified._jdf.queryExecution().executedPlan().toString())
 
 
 def test_the_whole_text_decides(docs, training):
