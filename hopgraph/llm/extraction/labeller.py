@@ -6,7 +6,7 @@ After Leonhardt, Anand and Khosla, "Boilerplate removal using a neural sequence
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, pairwise
 from math import log1p
@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from hopgraph.llm.batches import flat_bytes, offsets_of, owners, range_hashes, ranges, record, split_words, text_udf
 from hopgraph.llm.documents import whole_text, with_fields
-from hopgraph.llm.extraction.leaves import Leaf, read_leaves
+from hopgraph.llm.extraction.leaves import Leaf, names_in, read_leaves
 from hopgraph.llm.extraction.network import BidirectionalLSTM
-from hopgraph.llm.extraction.supervision import LabelledPage, Layouts, labels_from_markup
+from hopgraph.llm.extraction.supervision import MARKS, LabelledPage, Layouts, labels_from_markup
 
-MAX_PATH_VOCABULARY = 192
+MAX_PATH_VOCABULARY = 256
 WORD_BUCKETS = 64
 N_MEASURES = 9
 WIDTH = 24
@@ -54,7 +54,7 @@ class BlockLabeller:
         return np.split(self.network.logits(_vectors(pages, self.vocabulary), offsets) > 0, offsets[1:-1])
 
     def _main_texts(self, htmls: pa.Array) -> pa.Array:
-        pages = [read_leaves(html) for html in htmls.to_pylist()]
+        pages = [read_leaves(html, self.vocabulary) for html in htmls.to_pylist()]
         articles = [[leaf.text for leaf in main] for main in map(compress, pages, self.label(pages))]
         return record(
             text=pa.array(map("\n\n".join, articles), pa.string()),
@@ -78,17 +78,17 @@ def fit_block_labeller(
     """
     htmls = pages.select(whole_text("html").alias("html")).where(F.octet_length("html").between(1, max_page_bytes))
     drawn = htmls.withColumn("lot", F.xxhash64(F.lit(seed), "html")).orderBy("lot").limit(max_pages)
-    sample = [read_leaves(html) for html in sorted(set(drawn.toArrow()["html"].to_pylist()))]
-    return train_block_labeller(sample, n_layouts, n_steps, seed)
+    return train_block_labeller(sorted(set(drawn.toArrow()["html"].to_pylist())), n_layouts, n_steps, seed)
 
 
-def train_block_labeller(sample: Sequence[list[Leaf]], n_layouts: int, n_steps: int, seed: int) -> BlockLabeller:
-    """The training of `fit_block_labeller`, given the leaves of the sampled pages."""
+def train_block_labeller(htmls: Sequence[str], n_layouts: int, n_steps: int, seed: int) -> BlockLabeller:
+    """The training of `fit_block_labeller`, given the sampled pages."""
+    known = MARKS.union(_most_used(map(names_in, htmls)))
+    sample = [read_leaves(html, known) for html in htmls]
     examples = [(leaves, labels) for leaves in sample if any(labels := labels_from_markup(leaves))]
     layouts = Layouts([leaf.text for leaves in sample for leaf in leaves if leaf.link_share < 0.5], seed)
     examples += [layouts.page() for _ in range(n_layouts)]
-    uses = Counter(name for leaves, _ in examples for name in set().union(*(leaf.path for leaf in leaves)))
-    common = sorted(uses, key=lambda name: (-uses[name], name))[:MAX_PATH_VOCABULARY]
+    common = _most_used(set().union(*(leaf.path for leaf in leaves)) for leaves, _ in examples)
     vocabulary = {name: place for place, name in enumerate(common)}
 
     random = np.random.default_rng(seed)
@@ -97,6 +97,11 @@ def train_block_labeller(sample: Sequence[list[Leaf]], n_layouts: int, n_steps:
     return BlockLabeller(vocabulary, network)
 
 
+def _most_used(pages: Iterable[set[str]]) -> list[str]:
+    uses = Counter(name for names in pages for name in names)
+    return sorted(uses, key=lambda name: (-uses[name], name))[:MAX_PATH_VOCABULARY]
+
+
 def _batches(
     examples: Sequence[LabelledPage], vocabulary: dict[str, int], random: np.random.Generator
 ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -137,7 +142,9 @@ def _measures(leaves: list[Leaf]) -> Iterator[tuple[float, ...]]:
     """Length, link share, a full stop, the share of the page's prose in related places, and the step from before."""
 
     def places(leaf: Leaf) -> tuple:
-        return leaf.element, leaf.element.container, leaf.path, "article" in leaf.path
+        # Names that the network does not know still tell one part of a page from another.
+        block, container = leaf.element, leaf.element.container
+        return block, container, (leaf.path, block.words, container and container.words), "article" in leaf.path
 
     prose: Counter = Counter()
     for leaf in leaves:

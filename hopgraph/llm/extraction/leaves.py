@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -28,24 +29,33 @@ CLOSED_BY = {
     "th": {"td", "th", "tr"},
     "tr": {"tr"},
 }
-# With this many names a path takes no new ones, so that absurd nesting costs linear time.
-MAX_PATH_NAMES = 256
+# An element with one of these in it frames the page or the article. Its names tell of layout and topic more than of
+# the blocks inside, so in a path they come after OUTER and not after a dot.
+FRAMED_TAGS = ("h1", "main")
+OUTER = "^"
 
 _NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|[0-9]+")
-# A class such as "has-sidebar" tells what is beside an element, not what it is.
-_MODIFIER = re.compile(r"\b(?:has|with|no)[-_]\S*")
+# A class such as "has-sidebar" or "tag-social" tells what is beside an element or what it is about, not what it is.
+_MODIFIER = re.compile(r"(?:\b(?:has|with|no)|(?<!\S)(?:category|tag|topic))[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(eq=False)
+@dataclass(eq=False, slots=True)
 class Element:
-    """`path` has the tags from the root down to here, and with a dot before them the words of their names."""
+    """A tag with the `words` of its class, id and role, its `parent`, and the block that is its `container`."""
 
     tag: str
-    path: frozenset[str]
+    words: tuple[str, ...]
+    parent: Element | None
     container: Element | None
     depth: int
     is_seen: bool = True
+    is_frame: bool = False
+
+    def names(self) -> list[str]:
+        """What it adds to a path."""
+        mark = OUTER if self.is_frame else "."
+        return [] if self.tag in ("", "html", "head", "body") else [self.tag, *(mark + word for word in self.words)]
 
 
 @dataclass
@@ -58,27 +68,44 @@ class Leaf:
     link_share: float
 
 
-def read_leaves(html: str) -> list[Leaf]:
-    """The leaves of a whole page in order. Unclosed and stray tags are tolerated, and references decoded."""
-    reader = _LeafReader()
-    # Browsers read marked sections as comments, and some versions of the parser fail on them.
-    # The reader is not closed, since that would give out an unfinished last tag as text.
-    reader.feed(html.replace("<![", "<!-[") + "\n")
-    reader.end_leaf()
-    return reader.leaves
+def read_leaves(html: str, known: Container[str] | None = None) -> list[Leaf]:
+    """The leaves of a whole page in order. Unclosed and stray tags are tolerated, and references decoded.
+
+    A path has the names of all ancestors at any depth, or those that are `known`. Then no path is longer than that
+    vocabulary, and the time is linear in the page however it is nested.
+    """
+    reader, paths, leaves = _LeafReader(html), {None: frozenset()}, []
+    for element in reader.elements:
+        path = paths[element.parent]
+        new = [name for name in element.names() if name not in path and (known is None or name in known)]
+        paths[element] = path.union(new) if new else path
+    for text, holders, block, link_share in reader.runs:
+        leaves.append(Leaf(text, frozenset.intersection(*(paths[holder] for holder in holders)), block, link_share))
+    return leaves
+
+
+def names_in(html: str) -> set[str]:
+    """All the names that the paths of a page could have."""
+    return {name for element in _LeafReader(html).elements for name in element.names()}
 
 
 class _LeafReader(HTMLParser):
-    def __init__(self):
+    """Reads a page into its `elements` in order, and `runs` of text with the elements that hold their pieces."""
+
+    def __init__(self, html: str):
         super().__init__()
-        self.leaves: list[Leaf] = []
-        self._open = [Element("", frozenset(), None, 0)]
-        self._blocks = self._open.copy()
+        self.elements = [Element("", (), None, None, 0, is_frame=True)]
+        self.runs: list[tuple[str, list[Element], Element, float]] = []
+        self._open, self._blocks = self.elements.copy(), self.elements.copy()
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._paths: list[frozenset[str]] = []
+        self._holders: list[Element] = []
         self._n_link_characters = 0
         self._after_break = False
+        # Browsers read marked sections as comments, and some versions of the parser fail on them.
+        # The reader is not closed, since that would give out an unfinished last tag as text.
+        self.feed(html.replace("<![", "<!-[") + "\n")
+        self.end_leaf()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS or tag == "br" and self._after_break:
@@ -92,13 +119,14 @@ class _LeafReader(HTMLParser):
             return
         parent, container, attributes = self._open[-1], self._blocks[-1], dict(attrs)
         is_seen = parent.is_seen and tag not in UNSEEN_TAGS and not _is_hidden(attributes)
-        path = parent.path
-        if tag not in ("html", "head", "body") and len(path) < MAX_PATH_NAMES:
-            path = path.union([tag], _names(attributes))
-        self._open.append(Element(tag, path, container, container.depth + 1, is_seen))
+        element = Element(tag, _words(attributes), parent, container, container.depth + 1, is_seen)
+        self.elements.append(element)
+        self._open.append(element)
         self._n_open[tag] += 1
         if tag in BLOCK_TAGS:
-            self._blocks.append(self._open[-1])
+            self._blocks.append(element)
+        while tag in FRAMED_TAGS and not element.is_frame:
+            element.is_frame, element = True, element.parent
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -111,15 +139,15 @@ class _LeafReader(HTMLParser):
             return
         self._pieces.append(data)
         if visible := data.strip():
-            self._paths.append(self._open[-1].path)
+            self._holders.append(self._open[-1])
             self._n_link_characters += len(visible) if self._n_open["a"] else 0
             self._after_break = False
 
     def end_leaf(self) -> None:
-        if self._paths:
-            text, path = " ".join("".join(self._pieces).split()), frozenset.intersection(*self._paths)
-            self.leaves.append(Leaf(text, path, self._blocks[-1], min(self._n_link_characters / len(text), 1)))
-        self._pieces, self._paths, self._n_link_characters, self._after_break = [], [], 0, False
+        if self._holders:
+            text = " ".join("".join(self._pieces).split())
+            self.runs.append((text, self._holders, self._blocks[-1], min(self._n_link_characters / len(text), 1)))
+        self._pieces, self._holders, self._n_link_characters, self._after_break = [], [], 0, False
 
     def _close(self, tag: str) -> None:
         """Close the innermost open `tag` and all that is open inside it."""
@@ -133,9 +161,9 @@ class _LeafReader(HTMLParser):
                 return
 
 
-def _names(attributes: dict[str, str | None]) -> list[str]:
+def _words(attributes: dict[str, str | None]) -> tuple[str, ...]:
     named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    return [f".{word.lower()}" for word in _NAME.findall(_MODIFIER.sub("", named))]
+    return tuple(word.lower() for word in _NAME.findall(_MODIFIER.sub("", named)))
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

@@ -1,7 +1,7 @@
 """Training pages for the block labeller, without labelling by hand.
 
 Some pages say in their own markup where the article is. Those alone would teach only to read such markup, so their
-texts are also poured into generated layouts, many of which give no hint by tag or name.
+texts are also poured into generated layouts, many of which give no hint by tag or name, or a misleading one.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from dataclasses import replace
 from html import escape
 from random import Random
 
-from hopgraph.llm.extraction.leaves import Leaf, read_leaves
+from hopgraph.llm.extraction.leaves import OUTER, Leaf, read_leaves
 
 # For each part of a page, the tags and the words in a class, id or role that commonly mark it.
 ARTICLE = ("article main", "article body content entry main post story text")
@@ -26,11 +26,14 @@ BOILERPLATE = {
     "sharing": ("aside", "share sharing social tags"),
     "comments": ("", "comment comments discussion replies reply responses"),
 }
-_ARTICLE_MARKS = frozenset({"article", "main", ".article", ".main"})
+_ARTICLE_MARKS = frozenset(mark + name for name in ("article", "main") for mark in ("", ".", OUTER))
 _BOILERPLATE_MARKS = frozenset(
     mark for tags, words in BOILERPLATE.values() for mark in (*tags.split(), *(f".{word}" for word in words.split()))
 )
-_HEADER_MARKS = frozenset({"header", ".header"})
+_HEADER_MARKS = frozenset({"header", ".header", f"{OUTER}header"})
+# All the names that `labels_from_markup` looks for in a path.
+MARKS = _ARTICLE_MARKS | _BOILERPLATE_MARKS | _HEADER_MARKS
+_BOILERPLATE_WORDS = [word for _, words in BOILERPLATE.values() for word in words.split()]
 _NEUTRAL_NAMES = "block body box col container content inner item page row section text wrap wrapper".split()
 # Marks the article's blocks in a generated page until it has been read back.
 _FLAG = "\ue000"
@@ -43,7 +46,7 @@ def labels_from_markup(leaves: Sequence[Leaf]) -> list[bool]:
 
     def is_main(leaf: Leaf) -> bool:
         path = leaf.path - _HEADER_MARKS if leaf.element.tag == "h1" else leaf.path
-        return not path.isdisjoint(_ARTICLE_MARKS) and path.isdisjoint(_BOILERPLATE_MARKS)
+        return not path.isdisjoint(_ARTICLE_MARKS) and path.isdisjoint(_BOILERPLATE_MARKS | _HEADER_MARKS)
 
     return [is_main(leaf) for leaf in leaves]
 
@@ -71,7 +74,7 @@ class Layouts:
         bottom = self._some(0.2, "form", "menu") + self._some(0.9, "footer") + self._some(0.2, "notice")
         # Some sites put the whole page in one form.
         outermost = "<form>" if random.random() < 0.1 else "<body>"
-        leaves = read_leaves(outermost + self._wrapped(top + self._wrapped("".join(columns)) + bottom))
+        leaves = read_leaves(outermost + self._framed(top + self._framed("".join(columns)) + bottom))
         labels = [_FLAG in leaf.text for leaf in leaves]
         return [replace(leaf, text=leaf.text.replace(_FLAG, "")) for leaf in leaves], labels
 
@@ -110,8 +113,8 @@ class Layouts:
         tail = "".join(self._part(part, True) for part in closers if random.random() < 0.15)
         whole = title.format(words(12)) + body + tail
         if self._has_article_tag:
-            return f"<article>{whole}</article>"
-        return self._marked(ARTICLE, whole) if random.random() < 0.9 else whole
+            return f'<article class="{self._misleading()}">{whole}</article>'
+        return self._marked(ARTICLE, whole, also=self._misleading()) if random.random() < 0.9 else whole
 
     def _some(self, chance: float, *parts: str) -> str:
         chosen = [part for part in parts if self._random.random() < chance]
@@ -148,7 +151,7 @@ class Layouts:
         shape, between = self._random.choice(shapes)
         return shape.format(between.join(links))
 
-    def _marked(self, marks: tuple[str, str], inner: str, always: bool = False) -> str:
+    def _marked(self, marks: tuple[str, str], inner: str, always: bool = False, also: str = "") -> str:
         """`inner` in an element that tells what it is by its tag, by its class, or not at all."""
         random = self._random
         tags, names = (words.split() for words in marks)
@@ -158,13 +161,22 @@ class Layouts:
                 tag = random.choice(tags)
             else:
                 name += f" {random.choice(names)}"
-        return f'<{tag} class="{name}">{inner}</{tag}>'
+        return f'<{tag} class="{name} {also}">{inner}</{tag}>'
 
     def _wrapped(self, inner: str) -> str:
         while self._random.random() < 0.25:
             inner = f'<div class="{self._random.choice(_NEUTRAL_NAMES)}">{inner}</div>'
         return inner
 
+    def _framed(self, inner: str) -> str:
+        words = self._misleading(0.1)
+        return self._wrapped(f'<div class="{words}">{inner}</div>' if words else inner)
+
+    def _misleading(self, chance: float = 0.2) -> str:
+        """Now and then, class words that here tell of a topic or a layout, and elsewhere of boilerplate."""
+        random = self._random
+        return " ".join(random.sample(_BOILERPLATE_WORDS, random.randint(1, 3))) if random.random() < chance else ""
+
     def _stressed(self, words: str) -> str:
         tag = self._random.choice(["b", "em", "i", "small", "span", "strong"])
         return f"<{tag}>{words}</{tag}>" if self._random.random() < 0.4 else words

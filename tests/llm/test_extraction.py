@@ -94,6 +94,37 @@ def test_layouts_that_the_samples_do_not_have(labeller, frame):
     assert found == dict.fromkeys(range(len(LAYOUTS)), BLOCKS)
 
 
+def framed(opening, article):
+    """The first layout behind the tags `opening`, with `article` as the start tag of its article."""
+    return opening + LAYOUTS[0].format(**PARTS).replace("<article>", article)
+
+
+def distinct_words(count):
+    return ["".join(chr(ord("q") + int(digit)) for digit in f"{number:06d}") for number in range(count)]
+
+
+FRAMES = {
+    "hundreds of class words": (f"<div class='{' '.join(distinct_words(600))}'>", "<article>"),
+    "deep and named anew": ("".join(f"<div class='{word}'>" for word in distinct_words(50_000)), "<article>"),
+    "topic classes": ("", "<article class='post tag-social category-legal'>"),
+    "bare topic words": ("", "<article class='post social legal'>"),
+    "open for comments": ("", "<article class='entry comments-open'>"),
+    "named after its sidebar": ("<div class='layout sidebar-right'>", "<article>"),
+}
+
+
+def test_deep_paths_and_misleading_class_words_lose_and_add_nothing(labeller, frame):
+    pages = frame([(name, framed(*tags)) for name, tags in FRAMES.items()], "name string, html string")
+    found = {row.name: row.text.split("\n\n") for row in labeller.extract(pages).drop("html").collect()}
+    assert found == dict.fromkeys(FRAMES, BLOCKS)
+
+
+def test_a_path_has_the_known_names_of_ancestors_at_any_depth():
+    page = FRAMES["deep and named anew"][0] + "<div class='ad'><h1>title</h1><aside class='ad'>text"
+    paths = [leaf.path for leaf in read_leaves(page, known={"aside", ".ad", "^ad"})]
+    assert paths == [{"^ad"}, {"^ad", "aside", ".ad"}]
+
+
 def test_accuracy_on_held_out_generated_pages(labeller):
     layouts = Layouts([prose(seed, 5 + seed) + "." for seed in range(120)], seed=99)
     pages, labels = zip(*(layouts.page() for _ in range(200)))
