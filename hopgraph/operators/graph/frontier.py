@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from itertools import accumulate
 from math import inf
 from typing import Any, ClassVar
 
@@ -22,6 +23,8 @@ from hopgraph.scratch import combined, materialize, measured, release
 
 # When this many tables of rings have come, they are boiled down to what unfinished searches still have to remember.
 RINGS_PER_COMPACTION = 16
+# How many times as much a hop is taken to cost as the one before, until that has been seen.
+FIRST_GROWTH = 3
 
 Save = Callable[..., tuple[Any, ...]]
 
@@ -51,20 +54,35 @@ class FrontierSearch(ABC):
         self.rings: list[DataFrame] = []
         self.finished = max_hops == 0
         self._remembered, self._n_compacted = self.start, 0
-        self._depth = 0
+        self.depth = 0
         # How many rows the next hop will send at most, once that is known, and how many the last job sent.
         self._next_cost: int | None = None
-        self._last_cost = 0
+        self._last_cost = self._n_searchers = 0
+        self._growth = FIRST_GROWTH
 
     @abstractmethod
     def _first_visits(self, frontier: DataFrame, seen: DataFrame, n_hops: int) -> DataFrame:
         """The rows not `seen` within `n_hops` of `frontier`, with those `hops`, `degree` and `is_entrance`."""
 
+    def next_cost(self, exact_above: float = inf) -> int:
+        """At most how many rows the next hop will send. A bound that is `exact_above` a limit is measured afresh.
+
+        The first hop sends a row for each edge of an origin, and counts as 0 unless it is measured.
+        """
+        if (self._next_cost or 0) > exact_above:
+            frontier = self._frontier if self.rings else self._frontier.join(self._edges.degrees(), "node_id")
+            self._next_cost = frontier.agg(F.sum("degree")).first()[0] or 0
+        return self._next_cost or 0
+
+    def last_ring(self) -> DataFrame:
+        """The nodes that are as far away as the search has got."""
+        return self.rings[-1].where(f"hops = {self.depth}") if self.rings else self.start
+
     def advance(self, budget: float = 0) -> DataFrame:
         """Take one hop, then more for as long as those send no more than `budget` rows together. Returns their rings.
 
-        A caller passes what it costs to check whether origins may stop. Each hop of a growing search is weighed before
-        it is taken. Several go in one job only if nobody checks, or if the frontier has shrunk by half.
+        A caller passes what it costs to check whether origins may stop. Several hops go in one job if they would stay
+        within it at the frontier's present growth, even were every searcher to pass the largest hub.
         """
         n_before = len(self.rings)
         self._go(self._stride(budget))
@@ -80,26 +98,31 @@ class FrontierSearch(ABC):
         return self.start.unionByName(combined(self.rings).select(self.start.columns)) if self.rings else self.start
 
     def _stride(self, budget: float) -> int:
-        is_ebbing = self._last_cost and self._next_cost <= min(self._last_cost / 2, budget / self.hops_per_job)
-        stride = self.hops_per_job if is_ebbing or budget == inf else 1
-        return stride if self._max_hops is None else min(stride, self._max_hops - self._depth)
+        stride = self.hops_per_job
+        if budget < inf and stride > 1:
+            hop_costs = [(self._next_cost or 0) * self._growth**hop for hop in range(stride)]
+            spare = budget - self._n_searchers * self._edges.largest_degree if self.rings else -1
+            stride = max(1, sum(total <= spare for total in accumulate(hop_costs)))
+        return stride if self._max_hops is None else min(stride, self._max_hops - self.depth)
 
     def _go(self, n_hops: int) -> None:
         found = self._first_visits(self._frontier.drop("hops", "degree", "is_entrance"), self._seen(), n_hops)
-        found = found.withColumn("hops", F.col("hops") + self._depth)
-        self._depth += n_hops
-        costs = (F.expr(f"coalesce(sum(if(hops {place} {self._depth}, degree, 0)), 0)") for place in ("<", "="))
-        table, inner_cost, next_cost = self._save(found, *costs)
+        found = found.withColumn("hops", F.col("hops") + self.depth)
+        self.depth += n_hops
+        costs = (F.expr(f"coalesce(sum(if(hops {place} {self.depth}, degree, 0)), 0)") for place in ("<", "="))
+        n_searchers = F.approx_count_distinct(self.searcher, 0.2)
+        table, inner_cost, next_cost, self._n_searchers = self._save(found, *costs, n_searchers)
+        self._growth = (next_cost / self._next_cost) ** (1 / n_hops) if self._next_cost else FIRST_GROWTH
         self.rings.append(table)
-        self._frontier = table.where(f"hops = {self._depth} AND degree > 0")
+        self._frontier = table.where(f"hops = {self.depth} AND degree > 0")
         self._last_cost, self._next_cost = (self._next_cost or 0) + inner_cost, next_cost
-        self.finished = not next_cost or self._depth == self._max_hops
+        self.finished = not next_cost or self.depth == self._max_hops
 
     def _seen(self) -> DataFrame:
         """The rows that the next hop could run into again."""
 
         def worth_remembering(rings: list[DataFrame]) -> DataFrame:
-            rows = combined(rings).where(f"is_entrance OR hops >= {self._depth - 1}")
+            rows = combined(rings).where(f"is_entrance OR hops >= {self.depth - 1}")
             return self._remembered.unionByName(rows.select(self.start.columns))
 
         if len(older := self.rings[self._n_compacted : -2]) == RINGS_PER_COMPACTION:

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.operators.skew import MAX_SLICES, largest_hubs
+from hopgraph.operators.skew import MAX_SLICES, largest_hubs, summarize
 
 EDGES_PER_SLICE = 2_000
 
@@ -21,14 +21,19 @@ class SlicedEdges:
     """
 
     def __init__(self, edges: DataFrame):
-        n_slices = f"int(least(ceil(count / {EDGES_PER_SLICE}), {MAX_SLICES})) AS n_slices"
-        self._hubs = largest_hubs(edges.groupBy("src").count(), "count", EDGES_PER_SLICE, "src AS hub", n_slices)
-        self._edges = edges
-        if self._hubs is not None:
+        self._edges, self._hubs = edges, None
+        self.largest_degree = self.degrees().agg(F.max("degree")).first()[0] or 0
+        if self.largest_degree > EDGES_PER_SLICE:
+            n_slices = f"int(least(ceil(degree / {EDGES_PER_SLICE}), {MAX_SLICES})) AS n_slices"
+            self._hubs = largest_hubs(self.degrees(), "degree", EDGES_PER_SLICE, "node_id AS hub", n_slices)
             self._edges = edges.join(self._hubs, F.expr("src = hub"), "left").selectExpr(
                 *edges.columns, "pmod(hash(dst), coalesce(n_slices, 1)) AS edge_slice"
             )
 
+    def degrees(self) -> DataFrame:
+        """`(node_id, degree)` for the vertices with an out-edge."""
+        return summarize(self._edges, "src", "count(*) AS degree").withColumnRenamed("src", "node_id")
+
     @contextmanager
     def pinned(self) -> Iterator[None]:
         """Inside the block, keep the edges cached as the join needs them, so that steps do not shuffle them again.

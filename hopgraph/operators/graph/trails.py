@@ -99,6 +99,21 @@ class Turns(_PerOriginSearch):
         )
 
 
+class SharedTurns(Turns):
+    """`Turns` in queue order that hold for every node with the same list of peers as the origin.
+
+    Such nodes fill their queues alike, except that each leaves itself out. Here nobody is left out: an origin is listed
+    again where a peer leads back to it. So a node's own places are one less from its own entry on.
+    """
+
+    def __init__(self, edges: SlicedEdges, origins: DataFrame):
+        super().__init__(edges, origins.withColumn("width", F.lit(None)), in_queue_order=True)
+
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame, n_hops: int) -> DataFrame:
+        visits = super()._first_visits(frontier, seen.where("hops > 0"), n_hops)
+        return visits.withColumn("degree", F.expr("if(node_id = origin, 0, degree)"))
+
+
 def shortest_routes(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """`(src, dst, hops, route)`: the distance of each requested pair and the vertices of one shortest walk.
 

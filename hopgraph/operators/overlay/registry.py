@@ -21,11 +21,15 @@ def peer_links(nodes: DataFrame) -> DataFrame:
     return nodes.selectExpr("node_id AS src", "explode(array_distinct(neighbours)) AS dst").where("src != dst")
 
 
-def listed_peers(nodes: DataFrame, in_declared_order: bool) -> DataFrame:
-    """`peer_links` with `pos`, which numbers a node's links from 0 as they were declared, or else by id."""
+def peer_lists(nodes: DataFrame, in_declared_order: bool) -> DataFrame:
+    """`(node_id, peers)`: the other ids that each node links to, once each, as they were declared or else by id."""
     peers = F.expr("array_remove(array_distinct(array_compact(neighbours)), node_id)")
-    listed = F.posexplode(peers if in_declared_order else F.sort_array(peers))
-    return nodes.select(F.col("node_id").alias("src"), listed.alias("pos", "dst"))
+    return nodes.select("node_id", (peers if in_declared_order else F.sort_array(peers)).alias("peers"))
+
+
+def listed_peers(nodes: DataFrame, in_declared_order: bool) -> DataFrame:
+    """`peer_links` with `pos`, which numbers a node's links from 0 in the order of `peer_lists`."""
+    return peer_lists(nodes, in_declared_order).selectExpr("node_id AS src", "posexplode(peers) AS (pos, dst)")
 
 
 def neighbours(nodes: DataFrame, asked: DataFrame) -> DataFrame:

@@ -7,27 +7,38 @@ from pyspark.sql import DataFrame
 from hopgraph.operators.skew import summarize
 from hopgraph.operators.store import ENTRY
 
+# Nodes are dealt into 64 lots, so that a set of lots is one word.
+_LOT = "pmod(hash(node_id), 64)"
+_LOTS = f"bit_or(shiftleft(1L, {_LOT}))"
+
 
 class CopyIndex:
-    """`copies(node_id, entry_key, ...)`, joined so that a popular key's holders never multiply its readers.
+    """`copies(node_id, entry_key, ...)`, ready to be matched with probes. Further columns describe the copy."""
 
-    Any further columns say what kind of copy a row is.
-    """
+    # What `answerable` tells of a probe's key.
+    FIGURES = ("n_copies", "copy_lots")
 
     def __init__(self, copies: DataFrame):
         self.kind = [name for name in copies.columns if name not in ENTRY]
         self.copies = copies
 
     def answerable(self, probes: DataFrame) -> DataFrame:
-        """The probes whose key has a copy somewhere, with its `n_copies`. The others need no search."""
-        return probes.join(summarize(self.copies, "entry_key", "count(*) AS n_copies"), "entry_key")
+        """The probes whose key has a copy somewhere, with its `FIGURES`. The others need no search."""
+        keys = summarize(self.copies, "entry_key", "count(*) AS n_copies", f"{_LOTS} AS copy_lots")
+        return probes.join(keys, "entry_key")
 
     def in_reach(self, probes: DataFrame, reached: DataFrame, searcher: str) -> DataFrame:
         """Each `answerable` probe with each copy of its key on a `node_id` that `reached` has for its `searcher`.
 
-        A probe goes through the holders of its key or through the nodes reached, whichever are fewer.
+        A probe goes through the holders of its key or through the nodes reached, whichever are fewer, and only in the
+        lots that have both. The lot salts the joins: a widely held key or a wide reach is shared by many tasks.
         """
-        sized = probes.join(summarize(reached, searcher, "count(*) AS n_reached"), searcher)
-        among_holders = sized.where("n_copies <= n_reached").join(self.copies, "entry_key")
-        among_reached = sized.where("n_copies > n_reached").join(reached, searcher)
-        return among_holders.join(reached, [searcher, "node_id"]).unionByName(among_reached.join(self.copies, ENTRY))
+        reaches = summarize(reached, searcher, "count(*) AS n_reached", f"{_LOTS} AS reached_lots")
+        dealt = probes.join(reaches, searcher).selectExpr("*", "explode(sequence(0, 63)) AS node_lot")
+        dealt = dealt.where("bit_get(copy_lots & reached_lots, node_lot) = 1")
+        copies, reached = (rows.selectExpr("*", f"{_LOT} AS node_lot") for rows in (self.copies, reached))
+        among_holders = dealt.where("n_copies <= n_reached").join(copies, ["entry_key", "node_lot"])
+        among_reached = dealt.where("n_copies > n_reached").join(reached, [searcher, "node_lot"])
+        return among_holders.join(reached.drop("node_lot"), [searcher, "node_id"]).unionByName(
+            among_reached.join(self.copies, ENTRY)
+        )

@@ -1,4 +1,7 @@
+import json
 import os
+from collections import defaultdict
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -98,3 +101,33 @@ def written(monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_and_note)
     return tables
+
+
+@pytest.fixture
+def stages(spark, settings, tmp_path_factory):
+    """A context with the plans of large tables. When it ends, its list has the rows that each stage's tasks wrote."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    jvm, context = spark._jvm, spark._jsc.sc()
+
+    @contextmanager
+    def record():
+        folder, rows = tmp_path_factory.mktemp("events"), []
+        conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+        where = "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener(*where, conf, context.hadoopConfiguration())
+        log.start()
+        context.addSparkListener(log)
+        try:
+            yield rows
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        by_stage = defaultdict(list)
+        for line in (folder / "events").read_text().splitlines():
+            if line.startswith('{"Event":"SparkListenerTaskEnd"') and "Task Metrics" in (event := json.loads(line)):
+                shuffled, stored = (event["Task Metrics"][name] for name in ("Shuffle Write Metrics", "Output Metrics"))
+                by_stage[event["Stage ID"]].append(shuffled["Shuffle Records Written"] + stored["Records Written"])
+        rows += by_stage.values()
+
+    return record
