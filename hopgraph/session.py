@@ -26,6 +26,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Every broadcast and sort takes at least one page, and by default a page is up to 64 MB.
+    "spark.buffer.pageSize": "2m",
     # Streams that count every late row keep more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": _ROCKS_DB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
