@@ -58,6 +58,9 @@ def apply_quality_rules(
 
     The whole table of rules becomes one projection: there is no shuffle and no user function. A value that equals
     a bound passes. An empty text has all counts 0.
+
+    The default `stop_words` are German, English, Spanish and French, so good text in any other language fails the rule
+    "stop_words". For such a corpus, pass its own list or leave that rule out.
     """
     failed = F.array_compact(F.array(*(F.when(rule.fails(), rule.name) for rule in rules))).cast("array<string>")
     measures = F.struct(*(rule.value().alias(rule.name) for rule in rules))

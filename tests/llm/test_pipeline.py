@@ -1,3 +1,6 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -38,3 +41,29 @@ def test_an_empty_table_keeps_its_columns_through_the_stages(spark, frame, tmp_p
         result = stage(spark, docs, tables)
         assert result.collect() == []
         assert result.dtypes == docs.dtypes or name == corpus_pipeline.STAGES[-1][0]
+
+
+# The address is made up for the test.
+TWICE, LETTER, LEAK = (5, prose(5, 80)), (6, f"{prose(6, 80)} kami@example.org"), (7, f"{prose(7, 200_000)} {ITEM}")
+WITHOUT_LETTERS = [(1, None), (2, ""), (3, " \n"), (None, None)]
+TIED = [(8, prose(8, 80)), (8, prose(9, 80)), (None, prose(10, 80))]
+ODD_ROWS = [*WITHOUT_LETTERS, TWICE, TWICE, LETTER, LEAK, *TIED]
+LEFT_BY_STAGE = {
+    "language_id": [TWICE, TWICE, LETTER, LEAK, *TIED],
+    "simhash_dedup": [(1, None), TWICE, LETTER, LEAK, *TIED],
+    "decontamination": [*WITHOUT_LETTERS, TWICE, TWICE, LETTER, *TIED],
+    "pii_sanitisation": [*WITHOUT_LETTERS, TWICE, TWICE, (6, f"{prose(6, 80)} [EMAIL]"), LEAK, *TIED],
+    "bpe_codec": ODD_ROWS,
+}
+
+
+@pytest.mark.parametrize("name", LEFT_BY_STAGE)
+def test_each_stage_alone_on_odd_rows_and_clashing_columns(spark, frame, tmp_path, name):
+    extra = ["row", "doc", "spans", "score", "rejected", "fingerprint", "item_id", "version", "hash", "anchor"]
+    tables = write_tables(frame, tmp_path, [(*row, row[1] and "ka", None, None) for row in ODD_ROWS], extra)
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables)
+    found = result.collect()
+    assert Counter((row.doc_id, row.text) for row in found) == Counter(LEFT_BY_STAGE[name])
+    assert {row[column] for row in found for column in extra} == {"mine"}
+    assert result.dtypes == docs.dtypes or all(row.n_tokens == 0 for row in found if not row.text)
