@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from hopgraph.operators.ordering import ranked
 from hopgraph.operators.store import ENTRY
-from hopgraph.scratch import combined, counted, materialize
+from hopgraph.scratch import combined, counted, materialize, release
 
 CHUNK_ROWS = 100_000
 _CHUNK = ["node_id", "chunk"]
@@ -81,16 +81,17 @@ def _refusals(nodes: DataFrame, holdings: DataFrame, changes: DataFrame, chunk_r
     from_the_start = ("room AS room_in", "is_held AS held_in")
     is_long = F.col("n_changes") > chunk_rows
     replayed = _replay(steps.where(~is_long).withColumn("chunk", F.lit(0)).selectExpr(*_STEP, *from_the_start))
-    if n_long:
-        chunks = ranked(steps.where(is_long), "node_id", "seq", "is_removal")
-        chunks = chunks.withColumn("chunk", F.expr(f"(rank - 1) DIV {chunk_rows}"))
-        replayed = replayed.unionByName(_replay_until_settled(chunks.selectExpr(*_STEP, *from_the_start)))
-    return materialize(replayed.where("refused"))
+    refused = materialize(replayed.where("refused"))
+    if not n_long:
+        return refused
+    chunks = ranked(steps.where(is_long), "node_id", "seq", "is_removal")
+    chunks = chunks.withColumn("chunk", F.expr(f"(rank - 1) DIV {chunk_rows}"))
+    return refused.unionByName(_refused_once_settled(chunks.selectExpr(*_STEP, *from_the_start)))
 
 
-def _replay_until_settled(steps: DataFrame) -> DataFrame:
+def _refused_once_settled(steps: DataFrame) -> DataFrame:
     """Replays are appended to a log, and a chunk is replayed again only if the state that it starts in has changed."""
-    log, newest = [], None
+    log, newest, bookkeeping = [], None, ()
     for number in count():
         log.append(materialize(_replay(steps.select(*_STEP, "room_in", "held_in")).withColumn("replay", F.lit(number))))
         replays = log[-1].select(*_CHUNK, "replay")
@@ -101,8 +102,12 @@ def _replay_until_settled(steps: DataFrame) -> DataFrame:
         wrong_keys = materialize(keys.where("held_in != guess").selectExpr(*_CHUNK, "entry_key", "true AS is_wrong"))
         wrong_rooms = rooms.where("room_in != guess")
         stale, n_stale = counted(wrong_rooms.select(_CHUNK).union(wrong_keys.select(_CHUNK)).distinct())
+        release(*bookkeeping)
+        bookkeeping = newest, rooms, wrong_keys, stale
         if not n_stale:
-            return replayed.drop("replay")
+            refused = materialize(replayed.where("refused").drop("replay"))
+            release(*bookkeeping, *log)
+            return refused
         steps = (
             replayed.drop("room_in")
             .join(rooms.join(stale, _CHUNK), _CHUNK)

@@ -11,8 +11,11 @@ from pyspark.sql.types import StructType
 from hopgraph.sources.folders import Folder
 
 SNAPSHOT_EVERY = 16
-# Part of the layout on disk: tables that were written with one number cannot be read with another.
+# A snapshot that does not say how many buckets it has was written with this many.
 N_BUCKETS = 32
+# The setting of a session that gives the `n_buckets` of tables that name none.
+BUCKETS_SETTING = "spark.hopgraph.table.buckets"
+_BUCKETS_NOTE = "_buckets-"
 
 
 class KeyedTable:
@@ -23,7 +26,8 @@ class KeyedTable:
     whole table is written as a snapshot, after which older folders are no longer read.
 
     Snapshots are partitioned by a hash of the key column `looked_up_by`, if one is named. A read `among` some of
-    its values then opens only their buckets.
+    its values then opens only their buckets, so `n_buckets` should be well above the values of a batch. Each snapshot
+    notes its own number, which can therefore be changed at any time and takes effect with the next.
     """
 
     def __init__(
@@ -33,12 +37,14 @@ class KeyedTable:
         keys: list[str],
         looked_up_by: str | None = None,
         snapshot_every: int = SNAPSHOT_EVERY,
+        n_buckets: int | None = None,
     ):
         self._folder = folder
         self._schema = StructType.fromDDL(schema)
         self._keys = keys
         self._looked_up_by = looked_up_by
         self._snapshot_every = snapshot_every
+        self._n_buckets = n_buckets or int(folder.spark.conf.get(BUCKETS_SETTING, str(N_BUCKETS)))
 
     def seed(self, rows: DataFrame) -> None:
         """Make `rows` the content before version 0, unless the table was seeded already."""
@@ -57,10 +63,7 @@ class KeyedTable:
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """The table before a version, or now. `among` keeps the rows that match it on its columns, which are keys."""
-        buckets = None
-        if among is not None and self._looked_up_by in among.columns:
-            buckets = [bucket for (bucket,) in among.select(self._bucket()).distinct().collect()]
-        snapshot, *changes = self._scans(before, buckets)
+        snapshot, *changes = self._scans(before, among)
         if among is not None:
             snapshot, *changes = (part.join(among, among.columns, "semi") for part in (snapshot, *changes))
         if not changes:
@@ -76,13 +79,14 @@ class KeyedTable:
         """Like `read`, but without a shuffle, and so perhaps with replaced rows as well."""
         return reduce(DataFrame.union, self._scans(before)).drop("_version")
 
-    def _scans(self, before: int | None, buckets: list[int] | None = None) -> list[DataFrame]:
-        """The newest usable snapshot, or the given `buckets` of it, then the changes since."""
+    def _scans(self, before: int | None, among: DataFrame | None = None) -> list[DataFrame]:
+        """The newest usable snapshot, or the buckets of it that `among` falls in, then the changes since."""
         before = self.next_version() if before is None else before
         start = self._newest("snapshot", at_most=before)
         spark, paths = self._folder.spark, [] if start is None else [self._part("snapshot", start).path]
         snapshot = spark.read.schema(StructType(list(self._schema)).add("bucket", "integer")).parquet(*paths)
-        if buckets is not None:
+        if paths and among is not None and self._looked_up_by in among.columns:
+            buckets = [bucket for (bucket,) in among.select(self._bucket(start)).distinct().collect()]
             snapshot = snapshot.where(F.col("bucket").isin(buckets) | F.col("bucket").isNull())
         versions = (self._part("changes", version).path for version in range(start or 0, before))
         parts = snapshot.drop("bucket"), *(spark.read.schema(self._schema).parquet(path) for path in versions)
@@ -90,11 +94,19 @@ class KeyedTable:
 
     def _write_snapshot(self, rows: DataFrame, version: int) -> None:
         if self._looked_up_by:
-            rows = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+            if self._noted_buckets(version) is None:
+                note = self._folder / f"{_BUCKETS_NOTE}{version}-{self._n_buckets}"
+                note.filesystem.createNewFile(note.location)
+            rows = rows.withColumn("bucket", self._bucket(version)).hint("rebalance", "bucket")
         self._part("snapshot", version).write_table(rows, partition_by="bucket" if self._looked_up_by else None)
 
-    def _bucket(self) -> Column:
-        return F.pmod(F.hash(self._looked_up_by), F.lit(N_BUCKETS))
+    def _bucket(self, version: int) -> Column:
+        return F.pmod(F.hash(self._looked_up_by), F.lit(self._noted_buckets(version) or N_BUCKETS))
+
+    def _noted_buckets(self, version: int) -> int | None:
+        """The note is an empty file that is made before its snapshot, so that a retry keeps to it."""
+        prefix = f"{_BUCKETS_NOTE}{version}-"
+        return next((int(name.removeprefix(prefix)) for name in self._folder.names() if name.startswith(prefix)), None)
 
     def _newest(self, kind: str, at_most: float = float("inf"), default: int | None = None) -> int | None:
         versions = [int(name.partition("-")[2]) for name in self._folder.names() if name.startswith(f"{kind}-")]
