@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hopgraph.operators.overlay import registry
+from hopgraph.operators.overlay import augmentation, registry
 from hopgraph.operators.store import COPIES, audits, change_log, local, maintenance, messages, replication, summaries
 from hopgraph.operators.store.waves import maintenance_waves
 from hopgraph.scratch import scope
@@ -37,6 +37,18 @@ def replace_nodes(nodes: DataFrame, updates: DataFrame, holdings: DataFrame, out
     return affected_keys
 
 
+@scope()
+def connect_overlay(nodes: DataFrame, output: str) -> DataFrame:
+    """Find the fewest `new_links` that let every node reach every other, and write the registry `nodes` with them.
+
+    Returns the new links.
+    """
+    folder = Folder(nodes.sparkSession, output)
+    links = (folder / "new_links").write_table(augmentation.connecting_links(nodes))
+    folder.write_tables(nodes=augmentation.with_links(nodes, links))
+    return links
+
+
 @scope()
 def upsert_locally(nodes: DataFrame, holdings: DataFrame, requests: DataFrame, output: str) -> DataFrame:
     """Apply writes at their own nodes, within capacity, and write the new `holdings` and the `outcomes`.

@@ -66,6 +66,17 @@ class Trails(_PerOriginSearch):
         return routes
 
 
+class RouteCounts(_PerOriginSearch):
+    """Rings of `(origin, node_id, hops, n_routes)`. `n_routes` counts the shortest walks there, as a double."""
+
+    def __init__(self, edges: SlicedEdges, origins: DataFrame):
+        origins = materialize(origins.select("origin").distinct())
+        super().__init__(edges, origins.selectExpr("origin", "origin AS node_id", "1D AS n_routes"))
+
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame, n_hops: int) -> DataFrame:
+        return self._unseen(frontier, seen, F.sum("n_routes").alias("n_routes"))
+
+
 class Turns(_PerOriginSearch):
     """Rings of `(origin, node_id, hops, place)`, where `place` numbers the nodes of an origin from 1, nearest first.
 

@@ -154,3 +154,8 @@ FROM overlay_nodes LEFT JOIN distances ON origin = node_id GROUP BY node_id"""
 def overlay_cut_nodes(spark: SparkSession, tables: str) -> DataFrame:
     """The nodes whose removal would split the overlay, and how many others each would cut off."""
     return cut_nodes.cut_nodes(*load(spark, tables, "overlay_nodes"))
+
+
+def connect_overlay_job(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """From a split overlay to a written registry with the fewest new links that let every node reach every other."""
+    return store_updates.connect_overlay(*load(spark, tables, "overlay_nodes"), output_path(spark, output))

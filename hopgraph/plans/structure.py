@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hopgraph.jobs import graph
-from hopgraph.operators.graph import basics, communities, components, cycles, random_walks
+from hopgraph.operators.graph import basics, betweenness, communities, components, cores, cycles, random_walks
 from hopgraph.plans.inputs import load, output_path
 from hopgraph.plans.shared_sql import EDGES, VERTICES
 from hopgraph.plans.walks import CLOSURE
@@ -150,3 +150,13 @@ SELECT id, score FROM scores WHERE step = 20"""
 def vertex_communities(spark: SparkSession, tables: str, iterations: int = 10) -> DataFrame:
     """Closely knit groups of vertices, found by spreading labels between neighbours."""
     return communities.vertex_communities(*load(spark, tables, "graph_edges"), iterations)
+
+
+def vertex_core_numbers(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vertex's number of neighbours, and the densest core of the graph that it belongs to."""
+    return cores.core_numbers(*load(spark, tables, "graph_edges"))
+
+
+def vertex_betweenness(spark: SparkSession, tables: str, n_batches: int = 1) -> DataFrame:
+    """How much of the shortest routing between other vertices passes through each vertex."""
+    return betweenness.betweenness(*load(spark, tables, "graph_edges"), n_batches)

@@ -61,6 +61,48 @@ def cut_nodes(nodes):
         yield node, len(sizes), sum(sizes) - max(sizes, default=0), len(sizes) >= 2
 
 
+def core_numbers(edges):
+    """`(vertex, neighbours, core number)`, by taking out a vertex with the fewest neighbours left, again and again."""
+    around = successors_of([*edges, *((dst, src) for src, dst in edges)])
+    left, core = {vertex: others - {vertex} for vertex, others in around.items()}, 0
+    while left:
+        vertex = min(left, key=lambda each: len(left[each]))
+        core = max(core, len(left[vertex]))
+        for other in left.pop(vertex):
+            left[other].remove(vertex)
+        yield vertex, len(around[vertex] - {vertex}), core
+
+
+def betweenness(edges):
+    """`(vertex, betweenness)`, from every triple whose middle lies on a shortest route between the other two."""
+    successors = successors_of(edges)
+    hops = {vertex: distances(successors, vertex) for vertex in successors}
+    routes, totals = {vertex: Counter([vertex]) for vertex in successors}, dict.fromkeys(successors, 0.0)
+    for src, reached in hops.items():
+        for here in reached:
+            onward = [there for there in successors[here] if reached[there] > reached[here]]
+            routes[src].update(dict.fromkeys(onward, routes[src][here]))
+    for src, reached in hops.items():
+        for via in reached.keys() - {src}:
+            for dst, further in hops[via].items():
+                if further and reached[via] + further == reached[dst]:
+                    totals[via] += routes[src][via] * routes[via][dst] / routes[src][dst]
+    return totals.items()
+
+
+def assert_fewest_connecting_links(nodes, new_links):
+    """Fail unless `new_links` let every node reach every other, and are no more than the sources or sinks need."""
+    ids = {node for node, _, _ in nodes}
+    links = [(node, peer) for node, _, peers in nodes for peer in [node, *peers] if peer in ids]
+    n_ends = []
+    for direction in (1, -1):
+        before, after = (successors_of(link[::direction] for link in rows) for rows in (links, links + new_links))
+        assert all(distances(after, node).keys() == ids for node in sorted(ids)[:1])
+        reach = {node: frozenset(distances(before, node)) for node in ids}
+        n_ends.append(len({reach[node] for node in ids if all(node in reach[other] for other in reach[node])}))
+    assert len(new_links) == (max(n_ends) if any(reached != ids for reached in reach.values()) else 0)
+
+
 def nodes_from_lines(numbered_lines):
     nodes = {}
     for _, line in sorted(numbered_lines):

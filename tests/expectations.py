@@ -144,6 +144,21 @@ def _vertex_communities(tables, rows):
     assert_same_rows(rows, [(vertex, label, sizes[label]) for vertex, label in labels.items()])
 
 
+@checks(structure.vertex_core_numbers)
+def _vertex_core_numbers(tables, rows):
+    assert_same_rows(rows, brute_force.core_numbers(tables["graph_edges"]))
+
+
+@checks(structure.vertex_betweenness)
+def _vertex_betweenness(tables, rows):
+    assert_same_rows(rows, brute_force.betweenness(tables["graph_edges"]))
+
+
+@checks(overlay.connect_overlay_job)
+def _connect_overlay_job(tables, rows):
+    brute_force.assert_fewest_connecting_links(tables["overlay_nodes"], rows)
+
+
 @checks(overlay.overlay_cut_nodes)
 def _overlay_cut_nodes(tables, rows):
     assert_same_rows(rows, brute_force.cut_nodes(tables["overlay_nodes"]))

@@ -5,8 +5,9 @@ import random
 
 import pytest
 
-from hopgraph.operators.graph import components, cycles, estimates, random_walks
-from tests import made_up
+from hopgraph.jobs.store_updates import connect_overlay
+from hopgraph.operators.graph import betweenness, components, cores, cycles, estimates, random_walks
+from tests import brute_force, made_up
 from tests.helpers import assert_same_rows, ring, tuples
 
 
@@ -52,3 +53,24 @@ def test_estimates_hold_where_the_pairs_are_too_many_to_list(spark):
     within = dict(tuples(estimates.approx_hop_plot(star)))
     assert within == pytest.approx({**dict.fromkeys(within, (n + 1) ** 2), 0: n + 1, 1: 3 * n + 1}, rel=0.06)
     assert 2 in within
+
+
+def test_a_hub_is_in_no_deeper_core_than_its_leaves(graph):
+    clique, rays = list(itertools.combinations(range(-5, 0), 2)), [(leaf, 0) for leaf in range(1, 2001)]
+    expected = [(-1, 5, 4), *((vertex, 4, 4) for vertex in range(-5, -1)), (0, 2001, 1), (9999, 0, 0)]
+    found = cores.core_numbers(graph([*clique, *rays, (0, -1), (-1, 0), (9999, 9999)]))
+    assert_same_rows(found, expected + [(leaf, 1, 1) for leaf, _ in rays])
+
+
+def test_betweenness_of_a_ring_and_of_parallel_routes_in_batches(graph, as_if_large):
+    fan = [(src, dst) for middle in (11, 12, 13) for src, dst in ((10, middle), (middle, 14))] + [(14, 15)]
+    expected = {**dict.fromkeys(range(4), 3.0), **dict.fromkeys((11, 12, 13), 2 / 3), 10: 0.0, 14: 4.0, 15: 0.0}
+    assert_same_rows(betweenness.betweenness(graph(ring(4) + fan), n_batches=2), expected.items())
+
+
+def test_a_source_that_reaches_no_paired_sink_is_connected_and_the_registry_rewritten(spark, frame, tmp_path):
+    nodes = [("a", 1, ["x", None, "y", "ghost"]), ("b", 2, ["y"]), ("x", 0, ["x"]), ("y", -1, []), ("alone", 1, [])]
+    links = tuples(connect_overlay(frame(nodes, "overlay_nodes"), str(tmp_path)))
+    brute_force.assert_fewest_connecting_links(nodes, links)
+    expected = [(node, size, peers + [dst for src, dst in links if src == node]) for node, size, peers in nodes]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/nodes"), expected)
