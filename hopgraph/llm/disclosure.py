@@ -28,8 +28,8 @@ TERM = r"\p{L}[\p{L}\p{M}]*+"
 # A term is generalised to the class of all terms that begin with the same few letters.
 PREFIX_LETTERS = 3
 REMOVED = "[REMOVED]"
-# A text is a witness if at least this share of its distinct runs of three terms are its own.
-MIN_NOVELTY = 0.2
+# A text is a witness if at least this share of its runs of three terms are new.
+MIN_NOVELTY = 0.5
 _CLASS_MARK = "…"
 
 
@@ -82,32 +82,35 @@ def _with_concepts(rows: DataFrame) -> DataFrame:
 
 def _witnessed(texts: DataFrame, showing: Column, mentions: DataFrame, min_texts: int) -> DataFrame:
     """Stored `(entity, circle, version, is_witness)` for every text of the entities that have `min_texts` witnesses."""
-    holders = stored(mentions.groupBy("entity", "doc.version").agg(F.min("doc.rank").alias("rank")))
-    recurring = holders.join(summarize(holders, "entity", "count(*) AS n").where(F.col("n") >= min_texts), "entity")
-    sources, n_sources = counted(recurring.groupBy("version", "rank").agg(F.min("entity").alias("anchor")))
+    holders = mentions.groupBy("entity", "doc.version").agg(F.min("doc.rank").alias("rank"))
+    recurring = summarize(holders, "entity", "count(*) AS n").where(F.col("n") >= min_texts)
+    recurring = stored(holders.join(recurring, "entity"))
+    # An anchor is passed on once through the entities, so a copy in which it was edited away still gets it.
+    anchors = recurring.join(summarize(recurring, "version", "min(entity) AS anchor"), "version")
+    anchors = recurring.join(summarize(anchors, "entity", "min(anchor) AS anchor"), "entity")
+    sources, n_sources = counted(anchors.groupBy("version", "rank").agg(F.min("anchor").alias("anchor")))
     keys = join_side(sources.selectExpr("struct(rank, version) AS doc", "anchor"), n_sources)
     witnesses = stored(_witnesses(texts.join(keys, "doc").withColumn("text", showing)))
     flagged = recurring.join(witnesses, "version", "left").fillna(False, ["is_witness"])
     figures = "bit_xor(xxhash64(version)) AS circle", "count_if(is_witness) AS n_witnesses"
     flagged = flagged.join(summarize(flagged, "entity", *figures).where(F.col("n_witnesses") >= min_texts), "entity")
     result = stored(flagged.select("entity", "circle", "version", "is_witness"))
-    release(holders, sources, keys, witnesses)
+    release(recurring, sources, keys, witnesses)
     return result
 
 
 def _witnesses(texts: DataFrame) -> DataFrame:
     """`(version, is_witness)` for those of `texts` that are not near copies.
 
-    Texts are compared with those that have the same `anchor`, their first recurring entity by hash. A run of terms
-    belongs to the one of them that has the most runs, so one of each family stays, and no two texts are paired.
+    Texts are compared with those that have the same `anchor`, a recurring entity picked by hash. A run of terms is
+    new only once, in the longest of them that has it. So one of each family stays, and no two texts are paired.
     """
     terms = texts.select("doc.version", "anchor", terms_of(F.lower("text")).alias("terms"))
     run = "xxhash64(anchor, get(terms, start), get(terms, start + 1), get(terms, start + 2))"
     runs = f"array_distinct(transform(sequence(0, greatest(size(terms) - 3, 0)), start -> {run})) AS runs"
-    precedence = "shiftleft(bigint(size(runs)), 32) + shiftrightunsigned(version, 32) AS precedence"
+    precedence = "shiftleft(greatest(size(terms) - 2L, 1), 32) + shiftrightunsigned(version, 32) AS precedence"
     return (
-        terms.selectExpr("version", runs)
-        .selectExpr("version", precedence, "runs")
+        terms.selectExpr("version", precedence, runs)
         .selectExpr("version", "precedence", "explode_outer(runs) AS run")
         .groupBy("run")
         .agg(F.max_by("version", "precedence").alias("version"), F.expr("shiftright(max(precedence), 32) AS n_runs"))

@@ -72,10 +72,10 @@ def test_entities_are_masked_also_where_they_overlap(docs):
 
 def test_terms_that_give_an_entity_away_are_generalised_or_removed(docs):
     filler = [f"the village harbour {prose(seed, 40)}" for seed in range(60)]
-    mentions = [f"{word} the village Harpsichordist of Zyxwood is Jo Roe" for word in ("ka", "ki", "ku", "ta", "te")]
+    mentions = [f"{prose(seed, 8)} the village Harpsichordist of Zyxwood is Jo Roe" for seed in range(5)]
     texts = [*mentions, "a zyxwood walk", "Once only: q@example.org", *filler]
     found = by_id(sanitise(docs(enumerate(texts + ["of is"] * 30)), protected_names=["jo roe"]))
-    assert found[0]["sanitised_text"] == "ka the village har… of [REMOVED] is [NAME]"
+    assert found[0]["sanitised_text"] == f"{prose(0, 8)} the village har… of [REMOVED] is [NAME]"
     assert found[5]["sanitised_text"] == "a [REMOVED] walk"
     assert found[5]["spans"] == [{"kind": "term", "start": 2, "end": 9, "replacement": "[REMOVED]"}]
     assert found[6]["sanitised_text"] == "Once only: [EMAIL]"
@@ -141,7 +141,7 @@ def test_term_spans_equal_a_plain_count_of_all_pairs(docs):
 def test_near_copies_alone_make_no_term_telling(docs, sample):
     texts = [row["text"] or "" for row in sample("documents")]
     letters = [text.split(" ") for text in texts if "@" in text and len(text) > 400]
-    edited = [[word if at % gap else "edit" for at, word in enumerate(text, 1)] for text in letters for gap in (43, 47)]
+    edited = [[word if at % gap else "edit" for at, word in enumerate(text, 1)] for text in letters for gap in (9, 47)]
     found = sanitise(docs(enumerate([*texts, *map(" ".join, edited)])))
     assert letters and found.where("exists(spans, span -> span.kind = 'term')").count() == 0
 
