@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hopgraph.llm.disclosure import TERM, revealing_terms, terms_of
 from hopgraph.llm.documents import attach, doc_key, stored, whole_text
 from hopgraph.operators.skew import join_side
-from hopgraph.scratch import counted
+from hopgraph.scratch import counted, release
 
 REVEALING_TERM = "term"
 
@@ -123,9 +123,11 @@ def _matches(texts: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
 
 
 def _located(matches: DataFrame, *columns: Column) -> DataFrame:
-    """`(doc, kind, start, end)` and `columns` of each match, once even if its document is a repeated row."""
-    sizes = F.length("match").alias("size"), F.length("before").alias("gap")
-    matches = matches.select("doc", "kind", "place", *sizes, *columns).distinct()
+    """`(doc, kind, start, end)` and `columns` of each match, once even if its document is a repeated row.
+
+    A match has its own `size`, and the `gap` since the one before it of its kind.
+    """
+    matches = matches.select("doc", "kind", "place", "size", "gap", *columns).distinct()
     end = F.sum(F.col("gap") + F.col("size")).over(Window.partitionBy("doc", "kind").orderBy("place"))
     return matches.withColumns({"start": end - F.col("size"), "end": end}).drop("place", "size", "gap")
 
@@ -137,19 +139,27 @@ def _mentions(texts: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
     entity = F.xxhash64("kind", F.when(is_number, _digits(F.col("match"))).otherwise(F.lower("match")))
     sides = F.reverse(terms_of(F.col("before"))), terms_of(F.col("after"))
     context = F.when(is_valid, F.concat(*(F.slice(side, 1, reach) for side in sides)))
-    located = _located(_matches(texts, kinds), entity.alias("entity"), context.alias("context"))
-    return located.where("context IS NOT NULL")
+    matches = _matches(texts, kinds).withColumns({"size": F.length("match"), "gap": F.length("before")})
+    return _located(matches, entity.alias("entity"), context.alias("context")).where("context IS NOT NULL")
 
 
 def _term_spans(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """`(doc, kind, start, end, replacement)`. Offsets are worked out only in the documents that have such a term."""
+    """`(doc, kind, start, end, replacement)`. Only the revealing terms themselves become rows with offsets."""
     # Terms are joined by hash, so that a row's size is bounded however long its term is.
     revealing = join_side(revealing.selectExpr("xxhash64(term) AS code", "replacement"), revealing.count())
-    code = F.xxhash64(F.lower("match")).alias("code")
-    used = texts.select("doc", F.explode(terms_of(F.col("text"))).alias("match")).select("doc", code)
-    affected = join_side(*counted(used.join(revealing, "code", "semi").select("doc").distinct()))
-    terms = _located(_matches(texts.join(affected, "doc", "semi"), [Kind(REVEALING_TERM, TERM)]), code)
-    return stored(terms.join(revealing, "code").drop("code"))
+    used = texts.select("doc", F.posexplode(terms_of(F.col("text"))).alias("place", "term"))
+    hits = used.withColumn("code", F.xxhash64(F.lower("term"))).join(revealing, "code")
+    in_order = F.expr("sort_array(collect_set(struct(place, replacement))) AS hits")
+    hits, n_docs = counted(hits.groupBy("doc").agg(in_order))
+    affected = texts.join(join_side(hits.select("doc"), n_docs), "doc", "semi").join(hits, "doc")
+    pieces = affected.select("doc", "hits", terms_of(F.col("text")).alias("terms"), F.split("text", TERM).alias("gaps"))
+    passed = "sequence(coalesce(get(hits, i - 1).place, -1) + 1, hit.place)"
+    gap = f"aggregate({passed}, -length(terms[hit.place]), (n, at) -> n + length(gaps[at]) + length(terms[at]))"
+    measures = f"struct(hit.place AS place, hit.replacement AS new, length(terms[hit.place]) AS size, {gap} AS gap)"
+    matches = pieces.selectExpr("doc", f"inline(transform(hits, (hit, i) -> {measures}))")
+    spans = stored(_located(matches.withColumn("kind", F.lit(REVEALING_TERM)), F.col("new").alias("replacement")))
+    release(hits)
+    return spans
 
 
 def _rewritten(text: Column, spans: Column) -> Column:
