@@ -88,6 +88,27 @@ def test_contention_between_origins_whose_lists_become_long(passes, monkeypatch)
     passes(nodes, made_up.writes(2, nodes, n_rows=50), made_up.holdings(2, nodes, n_rows=15), copies=2)
 
 
+@pytest.mark.parametrize(("n_clients", "most_passes"), [(2, 1), (25, 7)])
+def test_clients_of_one_gate_fill_a_hundred_nodes_together_in_a_few_passes(passes, n_clients, most_passes):
+    """Clients too small to sweep alone are pooled only when their first lists run out, which takes six passes."""
+    random, clients = Random(4), [(f"client{i}", 0, ["gate"]) for i in range(n_clients)]
+    writes = [(seq, random.choice(clients)[0], key, value) for seq, _, key, value in at_the_gate(200)]
+    assert len(passes(clients + behind_a_gate(random.choices(range(22), k=100)), writes)) <= most_passes
+
+
+@pytest.mark.parametrize(
+    ("n_held", "most_passes"), [([4], 2), ([2], 2), ([4] * 19 + [3], 5)], ids=["lack one", "lack three", "mixed"]
+)
+def test_repairs_fill_sixty_nodes_in_a_few_passes(frame, written, n_held, most_passes):
+    """One of the passes goes to finding that the first list is too short."""
+    random = Random(5)
+    nodes, holders = behind_a_gate(random.choices(range(1, 9), k=60)), ["gate", "x", "y", "z"]
+    holdings = [(node, f"k{i:03d}", "v") for i in range(250) for node in holders[: random.choice(n_held)]]
+    tables = frame(nodes, "overlay_nodes"), frame(holdings, "holdings"), frame([], "node_losses")
+    assert_same_rows(repair_replicas(*tables).new_copies, brute_force.Store(nodes, holdings).repair())
+    assert sum("made_in" in table.columns for table in written) <= most_passes
+
+
 def test_repairs_pass_over_holders_on_a_long_list(frame, monkeypatch):
     monkeypatch.setattr(assignment, "SHORT_LIST", 4)
     nodes = behind_a_gate([0, 0, 4, 4, 4, 4, 4])
