@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from hopgraph.llm.batches import binary_rows, flat_bytes, record, text_udf
+from hopgraph.llm.chunk_memory import ChunkMemory
 from hopgraph.llm.documents import whole_text, with_fields
 from hopgraph.llm.token_automaton import TokenAutomaton
 
 # A worker remembers the ids of up to this many chunks of text, of up to this size.
 MAX_REMEMBERED = 690_000
 MAX_REMEMBERED_BYTES = 40
+# The text that is encoded at a time. Its working arrays come on top of what a worker remembers.
+SLICE_BYTES = 1 << 19
 # A text cut finely. A file's texts are cut so only if it finds the same words in these chunks as in the whole.
 _PROBE = ("it's", ".", " a", ".b", ",c", ".", "\n\nd", ",", "\n e", "\n1", "\n")
 _UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
@@ -53,7 +56,7 @@ class BytePairCodec:
         byte_of = _byte_alphabet()
         self._inner = {character: ids[character] for character in byte_of}
         self._final = {character: ids[character + suffix] for character in byte_of}
-        self._remembered: dict[bytes, bytes] = {}
+        self._remembered = ChunkMemory(MAX_REMEMBERED, MAX_REMEMBERED_BYTES)
 
         # A file without a decoder prints its labels as they are, with spaces between.
         labels = [
@@ -80,7 +83,7 @@ class BytePairCodec:
     def _udf(self, rows: DataFrame, method: Callable, returns: str) -> Callable[[Column], Column]:
         """`method` of a broadcast copy of the codec, which a worker keeps from task to task with what it remembers."""
         shared = rows.sparkSession.sparkContext.broadcast(_WithCode(self))
-        return text_udf(lambda values: method(shared.value, values), returns)
+        return text_udf(lambda values: method(shared.value, values), returns, SLICE_BYTES)
 
     def _encode_and_decode(self, texts: pa.Array) -> pa.Array:
         token_ids = self._encode(texts)
@@ -93,9 +96,7 @@ class BytePairCodec:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = binary_rows(data, cuts).dictionary_encode()
-        known = self._remembered.get
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([known(chunk) or self._encode_chunk(chunk) for chunk in distinct], pa.large_binary())
+        encoded = self._remembered.encodings(chunks.dictionary, self._encode_chunk)
         token_ids, chunk_offsets = flat_bytes(encoded.take(chunks.indices))
         return binary_rows(token_ids, chunk_offsets[np.searchsorted(cuts, offsets)])
 
@@ -107,10 +108,7 @@ class BytePairCodec:
                 continue
             for word in self._words(piece):
                 token_ids += self._automaton.encode((*map(self._inner.get, word[:-1]), self._final[word[-1]]))
-        packed = array("I", token_ids).tobytes()
-        if len(chunk) <= MAX_REMEMBERED_BYTES and len(self._remembered) < MAX_REMEMBERED:
-            self._remembered[chunk] = packed
-        return packed
+        return array("I", token_ids).tobytes()
 
     def _words(self, text: str) -> list[str]:
         normalized = self._normalizer.normalize_str(text) if self._normalizer is not None else text
