@@ -84,7 +84,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1,
     size = len(STATISTICS)
     pairs = list(combinations_with_replacement(range(size), 2))
     labels = labels.selectExpr("doc_id", "int(quality) AS quality").where("quality IN (0, 1)").distinct()
-    labelled = docs.select("doc_id", text_statistics(whole_text()).alias("x")).join(labels, "doc_id")
+    # The join comes first, so that no unlabelled text is measured.
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id").withColumn("x", text_statistics(whole_text()))
     moments = labelled.groupBy("quality").agg(
         F.count("*"),
         F.expr(f"array({', '.join(f'avg(x[{i}])' for i in range(size))})"),
