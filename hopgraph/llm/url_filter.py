@@ -55,14 +55,14 @@ class UrlFilter:
         """Add the columns of `apply_rules`, the `log_ratio` of each whole `url`, and the `block_chance` that it gives.
 
         Where no rule fits, the `verdict` is to block if that chance is above `threshold`. Without models both figures
-        are null and such a URL is allowed. A null URL is judged as an empty one, and equal URLs alike.
+        are null and such a URL is allowed. A null URL is judged as an empty one. Equal URLs are scored once.
         """
         judged = apply_rules(pages, self.rules).drop("log_ratio")
         if self.models is None:
             judged = judged.withColumn("log_ratio", F.lit(None).cast("double"))
         else:
-            key = unused_name()
-            ratios = self.models.log_ratios(pages.select(_key().alias("key"), whole_text("url").alias("url")))
+            key, urls = unused_name(), pages.select(whole_text("url").alias("url")).distinct()
+            ratios = self.models.log_ratios(urls.withColumn("key", _key()))
             judged = judged.withColumn(key, _key()).join(ratios.withColumnRenamed("key", key), key, "left").drop(key)
         chance = 1 / (1 + F.exp(-self.slope * F.col("log_ratio") - self.offset))
         verdict = F.coalesce("verdict", F.when(chance > threshold, BLOCK).otherwise(ALLOW))
