@@ -16,8 +16,9 @@ from xxhash import xxh64_intdigest
 
 from hopgraph.llm.batches import offsets_of
 
-# From this length on, XXH64 works in stripes.
 LONG = 32
+# XXH64 takes this many bytes at a time for as long as it can, in four lanes.
+_STRIPE = 32
 # The five primes of the XXH64 specification.
 _P1, _P2, _P3, _P4, _P5 = (
     0x9E3779B185EBCA87,
@@ -46,14 +47,14 @@ class ByteRanges:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def xxh64(self, seed: int = 0) -> np.ndarray:
-        """The XXH64 of every range."""
-        hashes = np.empty(len(self), np.uint64)
-        return self._fill(hashes, slice(None), partial(self._short_xxh64, seed), partial(xxh64_intdigest, seed=seed))
+    def xxh64(self, seed: int = 0, long: int = LONG) -> np.ndarray:
+        """The XXH64 of every range. Where many are longer than `LONG`, a higher `long`, up to 255, is faster."""
+        together, singly = partial(self._short_xxh64, seed), partial(xxh64_intdigest, seed=seed)
+        return self._fill(np.empty(len(self), np.uint64), slice(None), together, singly, long)
 
     def crc32(self, chosen: np.ndarray) -> np.ndarray:
         """The CRC-32 of the ranges numbered `chosen`."""
-        return self._fill(np.empty(len(chosen), np.uint32), chosen, self._short_crc32, zlib.crc32)
+        return self._fill(np.empty(len(chosen), np.uint32), chosen, self._short_crc32, zlib.crc32, LONG)
 
     def are_equal(self, some: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Whether each of the ranges numbered `some` has the same bytes as its partner in `others`."""
@@ -69,23 +70,26 @@ class ByteRanges:
             pairs, here, there, n_left = pairs[go_on], here[go_on] + 8, there[go_on] + 8, n_left[go_on] - 8
         return equal
 
-    def _fill(self, hashes: np.ndarray, chosen: np.ndarray | slice, short: Callable, long: Callable) -> np.ndarray:
+    def _fill(
+        self, hashes: np.ndarray, chosen: np.ndarray | slice, together: Callable, singly: Callable, long: int
+    ) -> np.ndarray:
         starts, lengths = self.starts[chosen], self.lengths[chosen]
-        classes = np.minimum(lengths, LONG).astype(np.uint8)
+        classes = np.minimum(lengths, long).astype(np.uint8)
         by_length = np.argsort(classes, kind="stable")
         for length, (first, last) in enumerate(pairwise(offsets_of(np.bincount(classes)))):
             group = by_length[first:last]
-            if length == LONG:
+            if length == long:
                 bounds = zip(starts[group].tolist(), lengths[group].tolist())
-                hashes[group] = [long(self._raw[start : start + size]) for start, size in bounds]
+                hashes[group] = [singly(self._raw[start : start + size]) for start, size in bounds]
             elif len(group):
-                hashes[group] = short(starts[group], length)
+                hashes[group] = together(starts[group], length)
         return hashes
 
     def _short_xxh64(self, seed: int, starts: np.ndarray, length: int) -> np.ndarray:
-        state = np.full(len(starts), (seed + _P5 + length) % 2**64, np.uint64)
-        for offset in range(0, length - 7, 8):
-            state = _rotated(state ^ _rotated(self._lanes[offset:][starts] * _P2, 31) * _P1, 27) * _P1 + _P4
+        in_stripes = length - length % _STRIPE
+        state = self._after_stripes(seed, starts, in_stripes) + length
+        for offset in range(in_stripes, length - 7, 8):
+            state = _rotated(state ^ _mixed(0, self._lanes[offset:][starts]), 27) * _P1 + _P4
         if length & 4:
             state = _rotated(state ^ (self._lanes[length & ~7 :][starts] & 0xFFFFFFFF) * _P1, 23) * _P2 + _P3
         for offset in range(length & ~3, length):
@@ -94,6 +98,17 @@ class ByteRanges:
         state = (state ^ state >> 29) * _P3
         return state ^ state >> 32
 
+    def _after_stripes(self, seed: int, starts: np.ndarray, length: int) -> np.ndarray:
+        if not length:
+            return np.full(len(starts), (seed + _P5) % 2**64, np.uint64)
+        lanes = [(seed + start) % 2**64 for start in (_P1 + _P2, _P2, 0, -_P1)]
+        for stripe in range(0, length, _STRIPE):
+            lanes = [_mixed(lane, self._lanes[stripe + 8 * i :][starts]) for i, lane in enumerate(lanes)]
+        state = sum(map(_rotated, lanes, (1, 7, 12, 18)))
+        for lane in lanes:
+            state = (state ^ _mixed(0, lane)) * _P1 + _P4
+        return state
+
     def _short_crc32(self, starts: np.ndarray, length: int) -> np.ndarray:
         state = np.full(len(starts), zlib.crc32(bytes(length)), np.uint32)
         for offset in range(length):
@@ -101,5 +116,9 @@ class ByteRanges:
         return state
 
 
+def _mixed(state: np.ndarray | int, lane: np.ndarray) -> np.ndarray:
+    return _rotated(state + lane * _P2, 31) * _P1
+
+
 def _rotated(values: np.ndarray, n_bits: int) -> np.ndarray:
     return values << n_bits | values >> 64 - n_bits

@@ -22,9 +22,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from hopgraph.llm.batches import flat_bytes, ranges, split_words, text_udf, whole_groups
+from hopgraph.llm.byte_ranges import ByteRanges
 from hopgraph.llm.documents import doc_key, stored, unused_name, whole_text
 from hopgraph.operators.graph.components import weak_components
 from hopgraph.operators.skew import join_summary
@@ -32,6 +32,8 @@ from hopgraph.scratch import release
 
 SEED = 42
 N_SEGMENTS = 32
+# Shingles of this many bytes or more are too rare to be hashed together with others of their length.
+LONG_SHINGLE = 56
 # The chance that two unrelated segments have the same count, and the comparisons that cost as much as a shuffled row.
 SAME_COUNT = 3 / 8
 COMPARISONS_PER_ROW = 20
@@ -120,8 +122,7 @@ def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:
     owner = np.repeat(np.arange(len(texts)), n_shingles)
     first = ranges(offsets[:-1], n_shingles)
     starts, ends = word_starts[first] + 1, word_starts[np.minimum(first + shingle_words, offsets[owner + 1])]
-    joined = spaced.tobytes()
-    hashes = np.array([xxh64_intdigest(joined[a:b], SEED) for a, b in zip(starts.tolist(), ends.tolist())], "<u8")
+    hashes = ByteRanges(spaced, starts, ends - starts).xxh64(SEED, long=LONG_SHINGLE)
 
     # Votes are counted a byte at a time: how often each value comes, times the bits of that value.
     bits = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)

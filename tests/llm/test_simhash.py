@@ -6,6 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from hopgraph.llm import queries, simhash
+from hopgraph.llm.byte_ranges import ByteRanges
 from hopgraph.llm.simhash import drop_near_duplicates, near_duplicate_groups, spanning_links
 from tests.llm.made_up import ODD_TEXTS, by_id, prose
 
@@ -63,6 +64,14 @@ def test_no_link_is_lost_in_clusters_chains_or_crowded_cells(frame, monkeypatch,
     assert smallest_reachable(prints, links) == plain_components(prints, distance)
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+def test_ranges_of_several_stripes_hash_as_the_library_hashes_them(seed):
+    data, lengths = Random(0).randbytes(400), np.arange(300).repeat(2)
+    starts = np.arange(len(lengths)) % 97
+    hashes = ByteRanges(np.frombuffer(data, np.uint8), starts, lengths).xxh64(seed, long=255)
+    assert hashes.tolist() == [xxh64_intdigest(data[at : at + size], seed) for at, size in zip(starts, lengths)]
+
+
 def test_equal_bit_counts_are_not_enough(frame):
     assert spanning_links(frame([(0b010101,), (0b101010,)], "fingerprint bigint")).count() == 0
 
