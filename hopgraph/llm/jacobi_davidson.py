@@ -47,7 +47,8 @@ def largest_eigenpairs(
         # Shifting past the Ritz value by its error keeps an early correction from aiming at a smaller eigenvalue.
         shifts = ritz_values[active] + errors[active]
         equations = _correction_operator(product, np.hstack([locked, basis[:, active]]), shifts)
-        corrections = minres(equations, -residuals[:, active], inner_steps, tolerance=0.5**iteration)
+        # The first equations are about poor vectors, and solving them well would be passes spent for nothing.
+        corrections = minres(equations, -residuals[:, active], min(iteration + 1, inner_steps), 0.5**iteration)
 
         kept = slice(n_done, n_done + MAX_BLOCKS * block // 2 if len(ritz_values) >= MAX_BLOCKS * block else None)
         known = np.hstack([locked, basis[:, kept]])

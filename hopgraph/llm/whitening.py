@@ -15,9 +15,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegralType
 
-from hopgraph.llm.batches import offsets_of
+from hopgraph.llm.batches import binary_rows, flat_bytes, offsets_of
 from hopgraph.llm.documents import stored
 from hopgraph.llm.jacobi_davidson import largest_eigenpairs
 from hopgraph.scratch import release
@@ -33,11 +34,12 @@ class Centre:
     n: int
     sums: tuple[Fraction, ...]
 
-    def subtracted_from(self, vectors: pa.Array) -> np.ndarray:
-        """The non-null `vectors` as centred rows. The mean goes in two parts, so a large one costs no precision."""
+    def subtracted_from(self, entries: np.ndarray) -> np.ndarray:
+        """The flat `entries` as centred rows. The mean goes in two parts, so a large one costs no precision."""
         means = [total / self.n for total in self.sums]
-        rows = vectors.flatten().to_numpy().reshape(-1, len(means))
-        return rows - np.array(means, float) - np.array([mean - Fraction(float(mean)) for mean in means], float)
+        rows = entries.reshape(-1, len(means)) - np.array(means, float)
+        rows -= np.array([mean - Fraction(float(mean)) for mean in means], float)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -69,7 +71,8 @@ class Whitening:
 
     def _whiten(self, vectors: pa.Array) -> pa.Array:
         is_valid = vectors.is_valid().to_numpy(zero_copy_only=False)
-        values = self.project(self.centre.subtracted_from(vectors)).ravel() if is_valid.any() else np.empty(0)
+        entries = vectors.flatten().to_numpy()
+        values = self.project(self.centre.subtracted_from(entries)).ravel() if is_valid.any() else np.empty(0)
         return pa.ListArray.from_arrays(offsets_of(is_valid * len(self.variances)), values, mask=vectors.is_null())
 
 
@@ -95,8 +98,10 @@ def fit_whitening(rows: DataFrame, n_components: int = 16, column: str = "embedd
 
 
 def _fit(vectors: DataFrame, centre: Centre, n_components: int) -> Whitening:
+    packed = _PackedVectors(vectors, centre)
+
     def covariance_times(block: np.ndarray) -> np.ndarray:
-        return _mean_of(vectors, centre, lambda centred: centred.T @ (centred @ block)).reshape(block.shape)
+        return packed.mean_of(lambda centred: centred.T @ (centred @ block)).reshape(block.shape)
 
     variances, components = largest_eigenpairs(covariance_times, len(centre.sums), n_components)
     n_kept = int(np.sum(variances > NEGLIGIBLE * variances[0]))
@@ -107,20 +112,34 @@ def _fit(vectors: DataFrame, centre: Centre, n_components: int) -> Whitening:
         whitened = whitening.project(centred)
         return np.concatenate([[np.square(centred).sum()], whitened.sum(axis=0), (whitened.T @ whitened).ravel()])
 
-    (total,), means, products = np.split(_mean_of(vectors, centre, moments), [1, 1 + n_kept])
+    (total,), means, products = np.split(packed.mean_of(moments), [1, 1 + n_kept])
+    release(packed.table)
     error = np.abs(products.reshape(n_kept, n_kept) - np.outer(means, means) - np.eye(n_kept)).max(initial=0)
     return replace(whitening, total_variance=float(total), identity_error=float(error))
 
 
-def _mean_of(vectors: DataFrame, centre: Centre, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The flat mean over all vectors of something that `summed` adds up over a batch of centred ones."""
+class _PackedVectors:
+    """The `vectors(x)` of a fit in a `table` with one binary cell for each, so that a pass converts no single entry."""
+
+    def __init__(self, vectors: DataFrame, centre: Centre):
+        def pack(batch: pa.Array) -> pa.Array:
+            return binary_rows(batch.flatten().to_numpy(), np.arange(len(batch) + 1) * len(centre.sums))
+
+        self.table = stored(vectors.select(F.arrow_udf(pack, "binary")("x").alias("x")))
+        self._centre, self._dtype = centre, to_arrow_type(vectors.schema["x"].dataType.elementType).to_pandas_dtype()
+
+    def mean_of(self, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The flat mean over all vectors of something that `summed` adds up over a batch of centred ones."""
+        centre, dtype = self._centre, self._dtype
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.ravel(sum((summed(centre.subtracted_from(batch["x"])) for batch in batches), 0.0))
-        yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            centred = (centre.subtracted_from(flat_bytes(batch["x"])[0].view(dtype)) for batch in batches)
+            total = np.ravel(sum(map(summed, centred), 0.0))
+            yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
-    totals = vectors.mapInArrow(add_up, "cell long, part double").groupBy("cell").agg(F.sum("part").alias("total"))
-    return totals.toArrow().sort_by("cell")["total"].to_numpy() / centre.n
+        parts = self.table.mapInArrow(add_up, "cell long, part double")
+        totals = parts.groupBy("cell").agg(F.sum("part").alias("total"))
+        return totals.toArrow().sort_by("cell")["total"].to_numpy() / centre.n
 
 
 def _sums(vectors: DataFrame) -> tuple[Fraction, ...]:

@@ -87,3 +87,10 @@ def test_tables_without_variance_have_no_components(frame, rows, expected):
 def test_the_query_on_an_empty_table(spark, frame, tmp_path):
     frame([], queries.SCHEMAS["embeddings"]).write.parquet(f"{tmp_path}/embeddings.parquet")
     assert queries.embedding_whitening(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("kind", ["tinyint", "float"])
+def test_narrow_entries_are_fitted_in_double_precision(frame, kind):
+    vectors = np.array([[1, -7], [100, 3], [-128, 127], [5, 5]])
+    whitening = fit_whitening(frame([(row,) for row in vectors.tolist()], f"embedding array<{kind}>"))
+    assert whitening.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[::-1], rel=1e-12)
