@@ -198,8 +198,10 @@ def embedding_whitening(spark: SparkSession, tables: str) -> DataFrame:
     vectors = load(spark, tables, "embeddings").selectExpr("vec_id", on_grid)
     whitening = fit_whitening(vectors, n_components=16, column="x")
     n = F.lit(whitening.centre.n).cast("long")
-    sums = F.lit([str(total) for total in whitening.centre.sums]).cast("array<decimal(37, 0)>")
-    gaps = F.zip_with("x", sums, lambda x, total: (n * x.cast("decimal(19, 0)") - total).try_cast("long"))
+    # With each sum split as n * whole + rest, a step leaves 64 bits only if the result does.
+    parts = [divmod(int(total), whitening.centre.n) for total in whitening.centre.sums]
+    sums = F.lit([list(part) for part in parts]).cast("array<array<long>>")
+    gaps = F.zip_with("x", sums, lambda x, part: F.try_subtract(F.try_multiply(n, F.try_subtract(x, part[0])), part[1]))
     deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
     rows = whitening.whiten(vectors, "x").select("vec_id", deviation.alias("deviation"), "whitened")
     return rows.select("vec_id", "deviation", F.posexplode("whitened")).select(
