@@ -2,7 +2,8 @@
 
 The covariance matrix is never formed. Spark multiplies it with a few vectors at a time, as a sum over the centred rows,
 and `jacobi_davidson` finds the components from such products. A pass costs rows x dimensions x components, and only
-dimensions x components numbers leave a task or reach the driver.
+dimensions x components numbers leave a task or reach the driver. Quantised vectors are reread in as few bytes as their
+range needs, however wide their type is.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import IntegralType
@@ -86,20 +87,22 @@ def fit_whitening(rows: DataFrame, n_components: int = 16, column: str = "embedd
     """
     if n_components < 1:
         raise ValueError("n_components must be at least 1")
-    distinct = stored(rows.select(F.col(column).alias("x")).where(_is_usable(F.col("x"))).distinct())
-    lengths = distinct.groupBy(F.size("x").alias("size")).count()
+    # A filter here would be pushed into `rows`, and would compute a derived vector once for each test.
+    distinct = rows.select(F.col(column).alias("x")).distinct()
+    distinct = stored(distinct.withColumn("size", F.when(_is_usable(F.col("x")), F.size("x"))))
+    lengths = distinct.where("size IS NOT NULL").groupBy("size").count()
     n, size = lengths.agg(F.max(F.struct("count", "size"))).first()[0] or (0, 0)
-    vectors = distinct.where(F.size("x") == size)
-    whitening = Whitening(Centre(n, _sums(vectors)), np.empty((size, 0)), np.empty(0))
+    vectors = distinct.where(F.col("size") == size)
+    dimensions = _dimensions(vectors)
+    centre = Centre(n, tuple(Fraction(dimension.total) for dimension in dimensions))
+    whitening = Whitening(centre, np.empty((size, 0)), np.empty(0))
     if n > 1:
-        whitening = _fit(vectors, whitening.centre, min(n_components, size, n - 1))
+        whitening = _fit(_PackedVectors(vectors, centre, dimensions), centre, min(n_components, size, n - 1))
     release(distinct)
     return whitening
 
 
-def _fit(vectors: DataFrame, centre: Centre, n_components: int) -> Whitening:
-    packed = _PackedVectors(vectors, centre)
-
+def _fit(packed: _PackedVectors, centre: Centre, n_components: int) -> Whitening:
     def covariance_times(block: np.ndarray) -> np.ndarray:
         return packed.mean_of(lambda centred: centred.T @ (centred @ block)).reshape(block.shape)
 
@@ -119,14 +122,24 @@ def _fit(vectors: DataFrame, centre: Centre, n_components: int) -> Whitening:
 
 
 class _PackedVectors:
-    """The `vectors(x)` of a fit in a `table` with one binary cell for each, so that a pass converts no single entry."""
+    """The `vectors(x)` of a fit in a `table` with one binary cell for each, so that a pass converts no single entry.
+
+    An integer is stored as its distance from the lowest of its dimension, in the narrowest type that holds them all.
+    """
+
+    def __init__(self, vectors: DataFrame, centre: Centre, dimensions: list[Row]):
+        dtype, lows = to_arrow_type(vectors.schema["x"].dataType.elementType).to_pandas_dtype(), [0] * len(dimensions)
+        if _has_integers(vectors):
+            lows = [dimension.low for dimension in dimensions]
+            dtype = np.min_scalar_type(max(dimension.high - dimension.low for dimension in dimensions))
 
-    def __init__(self, vectors: DataFrame, centre: Centre):
         def pack(batch: pa.Array) -> pa.Array:
-            return binary_rows(batch.flatten().to_numpy(), np.arange(len(batch) + 1) * len(centre.sums))
+            entries = batch.flatten().to_numpy().reshape(-1, len(lows)) - np.array(lows, np.int64)
+            return binary_rows(entries.astype(dtype).ravel(), np.arange(len(batch) + 1) * len(lows))
 
         self.table = stored(vectors.select(F.arrow_udf(pack, "binary")("x").alias("x")))
-        self._centre, self._dtype = centre, to_arrow_type(vectors.schema["x"].dataType.elementType).to_pandas_dtype()
+        self._centre = Centre(centre.n, tuple(total - centre.n * low for total, low in zip(centre.sums, lows)))
+        self._dtype = dtype
 
     def mean_of(self, summed: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The flat mean over all vectors of something that `summed` adds up over a batch of centred ones."""
@@ -142,10 +155,18 @@ class _PackedVectors:
         return totals.toArrow().sort_by("cell")["total"].to_numpy() / centre.n
 
 
-def _sums(vectors: DataFrame) -> tuple[Fraction, ...]:
-    kind = "decimal(38, 0)" if isinstance(vectors.schema["x"].dataType.elementType, IntegralType) else "double"
-    sums = vectors.select(F.posexplode("x")).groupBy("pos").agg(F.sum(F.col("col").cast(kind)))
-    return tuple(Fraction(total) for _, total in sorted(sums.collect()))
+def _dimensions(vectors: DataFrame) -> list[Row]:
+    """The `total`, `low` and `high` of each dimension. A task adds integers in two halves, which cannot overflow."""
+    halves = "cast(sum(shiftright(bigint(col), 32)) AS decimal(19, 0)) * 4294967296 + sum(bigint(col) & 4294967295)"
+    total = F.expr(halves if _has_integers(vectors) else "sum(double(col))").alias("total")
+    entries = vectors.select(F.spark_partition_id().alias("task"), "x").select("task", F.posexplode("x"))
+    parts = entries.groupBy("pos", "task").agg(total, F.min("col").alias("low"), F.max("col").alias("high"))
+    figures = "sum(total) AS total", "min(low) AS low", "max(high) AS high"
+    return sorted(parts.groupBy("pos").agg(*map(F.expr, figures)).collect())
+
+
+def _has_integers(vectors: DataFrame) -> bool:
+    return isinstance(vectors.schema["x"].dataType.elementType, IntegralType)
 
 
 def _is_usable(vector: Column) -> Column:

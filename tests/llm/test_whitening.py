@@ -94,3 +94,13 @@ def test_narrow_entries_are_fitted_in_double_precision(frame, kind):
     vectors = np.array([[1, -7], [100, 3], [-128, 127], [5, 5]])
     whitening = fit_whitening(frame([(row,) for row in vectors.tolist()], f"embedding array<{kind}>"))
     assert whitening.variances == pytest.approx(np.linalg.eigvalsh(np.cov(vectors.T, bias=True))[::-1], rel=1e-12)
+
+
+@pytest.mark.parametrize(("low", "span"), [(2**62, 256), (-(2**63), 2**64 - 1)], ids=["just over a byte", "all longs"])
+def test_integers_keep_exact_sums_and_their_variance_in_any_range(frame, low, span):
+    steps = [[0, span // 3], [span, span // 2], [span // 5, span], [span // 7, 0]]
+    rows = [([low + step for step in vector],) for vector in steps]
+    whitening = fit_whitening(frame(rows, "embedding array<bigint>"))
+    assert whitening.centre.sums == tuple(len(steps) * low + sum(dimension) for dimension in zip(*steps))
+    expected = np.linalg.eigvalsh(np.cov(np.array(steps, float).T, bias=True))[::-1]
+    assert whitening.variances == pytest.approx(expected, rel=1e-12)
