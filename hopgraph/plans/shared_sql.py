@@ -68,6 +68,46 @@ room AS (
     FROM overlay_nodes LEFT JOIN holdings USING (node_id) GROUP BY node_id, capacity
 )"""
 
+# The `replicas` of the writes, all `versions` of each entry, and the `replicated` holdings at the end. A write's nodes
+# depend only on those of earlier writes, so choosing for all writes until nothing changes equals taking them in turn.
+REPLICAS = f"""{REQUEST_REACH}, {WRITES}, {ROOM},
+candidates AS MATERIALIZED (
+    SELECT seq, node_id, entry_key, hops, coalesce(free, 0) AS n_free, holdings.entry_value IS NOT NULL AS held
+    FROM writes JOIN reach USING (origin) LEFT JOIN room USING (node_id) LEFT JOIN holdings USING (node_id, entry_key)
+    WHERE held OR n_free > 0
+),
+passes(pass, seq, node_id, entry_key, hops, held) AS (
+    SELECT 0, NULL::BIGINT, NULL::VARCHAR, NULL::VARCHAR, NULL::INTEGER, true
+    UNION ALL (
+        WITH brought AS (
+            SELECT node_id, entry_key, min(seq) AS since, rank() OVER (PARTITION BY node_id ORDER BY min(seq)) AS slot
+            FROM passes WHERE NOT held GROUP BY node_id, entry_key
+        ), chosen AS (
+            SELECT c.seq, c.node_id, c.entry_key, c.hops, c.held
+            FROM candidates c LEFT JOIN brought own ON own.node_id = c.node_id AND own.entry_key = c.entry_key
+            LEFT JOIN brought filler ON filler.node_id = c.node_id AND filler.slot = c.n_free
+            WHERE c.held OR own.slot <= c.n_free OR filler.since IS NULL OR c.seq <= filler.since
+            QUALIFY row_number() OVER (PARTITION BY c.seq ORDER BY c.hops, c.node_id) <= 5
+        )
+        SELECT (SELECT max(pass) + 1 FROM passes), * FROM chosen
+        WHERE (SELECT list((seq, node_id) ORDER BY seq, node_id) FROM chosen)
+              IS DISTINCT FROM (SELECT list((seq, node_id) ORDER BY seq, node_id) FROM passes)
+    )
+),
+replicas AS (
+    SELECT seq, node_id, entry_key, entry_value, hops,
+           NOT held AND seq = min(seq) OVER (PARTITION BY node_id, entry_key) AS is_new
+    FROM (FROM passes QUALIFY pass = max(pass) OVER ()) JOIN writes USING (seq, entry_key)
+),
+versions AS (
+    SELECT node_id, entry_key, entry_value, seq AS since FROM replicas
+    UNION ALL SELECT node_id, entry_key, entry_value, NULL FROM holdings
+),
+replicated AS (
+    SELECT * FROM versions
+    QUALIFY row_number() OVER (PARTITION BY node_id, entry_key ORDER BY since DESC NULLS LAST) = 1
+)"""
+
 SURVIVORS = "survivors AS (SELECT * FROM holdings ANTI JOIN node_losses USING (node_id))"
 
 WINNING_UPDATES = """

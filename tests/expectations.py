@@ -53,6 +53,12 @@ SQL = {
     entries.store_pages: entries.STORE_PAGES_SQL,
     entries.upsert_with_quota: entries.UPSERT_WITH_QUOTA_SQL,
     entries.delete_keys: entries.DELETE_KEYS_SQL,
+    replicas.place_replicas: replicas.PLACE_REPLICAS_SQL,
+    replicas.retrieve_after_crash_job: replicas.RETRIEVE_AFTER_CRASH_SQL,
+    replicas.placement_status: replicas.PLACEMENT_STATUS_SQL,
+    replicas.node_fill_order: replicas.NODE_FILL_ORDER_SQL,
+    replicas.stale_copies: replicas.STALE_COPIES_SQL,
+    replicas.interleaved_reads: replicas.INTERLEAVED_READS_SQL,
     replicas.lookup_nearest: replicas.LOOKUP_NEAREST_SQL,
     replicas.read_load_by_holder: replicas.READ_LOAD_BY_HOLDER_SQL,
     replicas.reads_after_loss: replicas.READS_AFTER_LOSS_SQL,
@@ -74,12 +80,12 @@ CHECKS = {}
 
 
 def verify(query, tables, result):
-    """Fail unless the Arrow table `result` is right for `query` on `tables`."""
+    """Fail unless the Arrow table `result` is right for `query` on `tables`, by its SQL and by any other check."""
     if query in SQL:
         expected = tables.db.sql(SQL[query])
         assert result.column_names == expected.columns
         assert_same_rows(result, expected.fetchall())
-    else:
+    if query in CHECKS or query not in SQL:
         CHECKS[query](tables, tuples(result))
 
 
