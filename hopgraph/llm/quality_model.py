@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from hopgraph.llm.batches import code_points, map_characters, owners, range_hashes, scramble, split_words, text_udf
 from hopgraph.llm.documents import whole_text
 
+# The size of the broadcast filter of labelled ids, in 64-bit words. It decides the work of a fit, not its result.
+FILTER_WORDS = 1 << 18
 STATISTICS = (
     "log_words",
     "log_word_length",
@@ -84,8 +86,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1,
     size = len(STATISTICS)
     pairs = list(combinations_with_replacement(range(size), 2))
     labels = labels.selectExpr("doc_id", "int(quality) AS quality").where("quality IN (0, 1)").distinct()
-    # The join comes first, so that no unlabelled text is measured.
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id").withColumn("x", text_statistics(whole_text()))
+    # Texts are measured where they lie, and only their statistics go through the join.
+    measured = _maybe_labelled(docs, labels).select("doc_id", text_statistics(whole_text()).alias("x"))
+    labelled = measured.join(labels, "doc_id")
     moments = labelled.groupBy("quality").agg(
         F.count("*"),
         F.expr(f"array({', '.join(f'avg(x[{i}])' for i in range(size))})"),
@@ -107,6 +110,16 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, pooling: float = 0.1,
     return QualityModel(*map(ClassDensity.of, means, covariances, priors))
 
 
+def _maybe_labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The `(doc_id, text)` that pass a bit filter of the labelled ids: all with a label, and some others by chance."""
+    digest = F.xxhash64(F.col("doc_id").cast("string"))
+    word = F.pmod(F.shiftright(digest, 6), F.lit(FILTER_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(digest, F.lit(64)).cast("int"))
+    words = labels.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    probed = docs.select("doc_id", "text", word).join(F.broadcast(words), "word")
+    return probed.where(F.col("bits").bitwiseAND(bit) != 0).select("doc_id", "text")
+
+
 def text_statistics(text: Column) -> Column:
     """The `STATISTICS` of a non-null text, as an array."""
 
