@@ -85,6 +85,7 @@ def as_if_large(settings, monkeypatch):
     monkeypatch.setattr(ordering, "LARGE_GROUP", 10)
     monkeypatch.setattr(sliced_edges, "EDGES_PER_SLICE", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(skew, "SMALL_TABLE", 0)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
 
 
