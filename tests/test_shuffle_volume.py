@@ -7,8 +7,9 @@ import pytest
 
 from hopgraph.operators import skew
 from hopgraph.operators.store import assignment, replication
+from hopgraph.operators.store.lookup import lookup_nearest
 from tests import brute_force
-from tests.helpers import WRITES, assert_same_rows, tuples
+from tests.helpers import READS, WRITES, assert_same_rows, tuples
 
 
 @pytest.fixture(autouse=True)
@@ -57,3 +58,13 @@ def test_a_sieve_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, n_wo
     kept, others = map(tuples, skew.Sieve(1000).split(spark.range(1000), wanted, "id"))
     assert_same_rows(kept + others, zip(range(1000)))
     assert min(others) >= (50,) and len(kept) <= most_kept
+
+
+def test_a_search_for_the_nearest_copy_leaves_other_keys_alone(frame, stages):
+    nodes = frame([("a", 1, ["b"])], "overlay_nodes")
+    holdings = frame([("b", f"k{i}", "v") for i in range(2000)], "holdings")
+    with stages() as rows:
+        answers = lookup_nearest(nodes, holdings, frame([(1, "a", "k7")], READS))
+    assert_same_rows(answers, [(1, "a", "k7", True, "v", "b", 1)])
+    # All three belong to the look at the origin, before the search.
+    assert n_stages_of(2000, rows) == 3
