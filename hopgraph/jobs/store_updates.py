@@ -100,7 +100,7 @@ def replicate(
     placement = replication.place_replicas(nodes, holdings, messages.writes(requests), copies)
     placements, *_ = Folder(nodes.sparkSession, output).write_tables(
         placements=placement.replicas(),
-        holdings=local.apply_changes(holdings, placement.changes()),
+        holdings=placement.merged(holdings).select(holdings.columns),
         quarantine=messages.malformed(requests, messages.STORE),
     )
     return placements

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from hopgraph.operators import skew
+from hopgraph.operators import ordering, skew
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_nearest
 from tests import brute_force
@@ -68,3 +68,12 @@ def test_a_search_for_the_nearest_copy_leaves_other_keys_alone(frame, stages):
     assert_same_rows(answers, [(1, "a", "k7", True, "v", "b", 1)])
     # All three belong to the look at the origin, before the search.
     assert n_stages_of(2000, rows) == 3
+
+
+@pytest.mark.parametrize("large_group", [7, 50_000])
+def test_copies_are_merged_into_the_holdings_in_one_shuffle(sites, placement, stages, monkeypatch, large_group):
+    monkeypatch.setattr(ordering, "LARGE_GROUP", large_group)
+    with stages() as rows:
+        merged = tuples(placement.merged(sites.tables[1]))
+    assert_same_rows([row[:3] for row in merged], [row[:3] for row in sites.entries])
+    assert n_stages_of(4900, rows) == 1
