@@ -2,33 +2,57 @@
 
 A search counts the shortest routes from every origin, ring by ring, and the rings are then read backward to share each
 target out among the vertices before it (Brandes, "A faster algorithm for betweenness centrality", 2001).
+
+Origins with similar surroundings form *teams*, and one search finds the edges that a whole team reaches. If those fit
+in a task they are sent there once, and nothing is shuffled per pair. The other teams' origins search by joins.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.graph.basics import distinct_edges, vertices
 from hopgraph.operators.graph.frontier import search_edges
+from hopgraph.operators.graph.search import origin_slots
 from hopgraph.operators.graph.sliced_edges import SlicedEdges
-from hopgraph.operators.graph.trails import RouteCounts
-from hopgraph.scratch import combined, materialize, release
+from hopgraph.operators.graph.trails import Reach, RouteCounts
+from hopgraph.scratch import combined, counted, materialize, release
+
+# A team has this many words of 64 origins.
+WORDS_PER_TEAM = 8
+# A team that reaches more edges than this is not given to a single task.
+EDGES_PER_TEAM = 500_000
+# A task takes as many origins at once as could walk this many edges together.
+STEPS_PER_CHUNK = 2_000_000
 
 
 def betweenness(edges: DataFrame, n_batches: int = 1) -> DataFrame:
     """`(id, betweenness)`: the share of shortest routes through the vertex, summed over all pairs of other vertices.
 
-    It is exact and not normalised, so the work is one row for each vertex and edge that it reaches. Origins are taken
-    in `n_batches` in turn, which divides the scratch space by as much and changes no result.
+    It is exact and not normalised, so the work is one step for each vertex and edge that it reaches. Origins that reach
+    far are taken in `n_batches` in turn, which divides their scratch space by as much and changes no result.
     """
     if n_batches < 1:
         raise ValueError("n_batches must be at least 1")
     edges = materialize(distinct_edges(edges))
     prepared = search_edges(edges.where("src != dst"))
-    origins = prepared.degrees().selectExpr("node_id AS origin")
-    totals = vertices(edges).withColumn("betweenness", F.lit(0.0))
-    for batch in range(n_batches):
+    slots = origin_slots(edges, prepared.degrees().selectExpr("node_id AS origin"))
+    teams = Reach(prepared, slots.selectExpr(f"word DIV {WORDS_PER_TEAM} AS origin", "origin AS node_id"))
+    reached = prepared.send(teams.all_rings()).selectExpr("origin AS team", "src", "dst", "hops = 0 AS is_member")
+    reached = materialize(reached)
+    wide, n_wide = counted(reached.groupBy("team").count().where(F.col("count") > EDGES_PER_TEAM))
+    members = reached.where("is_member").join(wide, "team", "semi")
+    origins = materialize(members.selectExpr("src AS origin").distinct())
+    zeros = vertices(edges).withColumn("betweenness", F.lit(0.0))
+    near = reached.join(wide, "team", "anti").groupBy("team").applyInArrow(_team_shares(STEPS_PER_CHUNK), zeros.schema)
+    totals = materialize(zeros.union(near).groupBy("id").agg(F.sum("betweenness").alias("betweenness")))
+    release(slots, reached, wide, *teams.rings)
+    for batch in range(n_batches if n_wide else 0):
         search = RouteCounts(prepared, origins.where(F.pmod(F.hash("origin"), F.lit(n_batches)) == batch))
         search.all_rings()
         if shares := _shares(search.rings, prepared):
@@ -39,6 +63,40 @@ def betweenness(edges: DataFrame, n_batches: int = 1) -> DataFrame:
     return totals
 
 
+def _team_shares(steps_per_chunk: int) -> Callable[[pa.Table], pa.Table]:
+    """A function from a team's edges to what its members' routes add to each `id`. Executors need not import it."""
+
+    def shares(edges):
+        edges = edges.sort_by("src")
+        ids, ends = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]), return_inverse=True)
+        src, dst = np.split(ends, 2)
+        degrees, totals = np.bincount(src, minlength=len(ids)), np.zeros(len(ids))
+        stops, members = np.cumsum(degrees), np.unique(src[edges["is_member"].to_numpy()])
+        chunk = max(1, steps_per_chunk // len(src))
+        for origins in np.split(members, range(chunk, len(members), chunk)):
+            # A visit is a cell of the table of origins by vertices.
+            n_routes, share = np.zeros((2, len(origins) * len(ids)))
+            ring, steps = np.arange(len(origins)) * len(ids) + origins, []
+            n_routes[ring] = 1
+            while ring.size:
+                fanout = degrees[ring % len(ids)]
+                taken = np.arange(fanout.sum()) + np.repeat(stops[ring % len(ids)] - np.cumsum(fanout), fanout)
+                tails = np.repeat(ring, fanout)
+                heads = tails - src[taken] + dst[taken]
+                is_first = n_routes[heads] == 0
+                tails, heads = tails[is_first], heads[is_first]
+                np.add.at(n_routes, heads, n_routes[tails])
+                steps.append((tails, heads))
+                ring = np.unique(heads)
+            for tails, heads in reversed(steps[1:]):
+                worth = 1 / n_routes[heads] + share[heads]
+                np.add.at(share, tails, worth)
+                np.add.at(totals, tails % len(ids), n_routes[tails] * worth)
+        return pa.table({"id": pa.array(ids[totals != 0], edges["src"].type), "betweenness": totals[totals != 0]})
+
+    return shares
+
+
 def _shares(rings: list[DataFrame], edges: SlicedEdges) -> list[DataFrame]:
     """Tables of `(origin, node_id, n_routes, share)` for the visits that some shortest route goes on from.
 
@@ -48,7 +106,7 @@ def _shares(rings: list[DataFrame], edges: SlicedEdges) -> list[DataFrame]:
     for ring, next_ring in zip(rings[-2::-1], rings[::-1]):
         ahead = next_ring.join(shares[-1].drop("n_routes"), visit, "left") if shares else next_ring
         ahead = ahead.selectExpr(*visit, f"1 / n_routes + {'coalesce(share, 0)' if shares else 0} AS worth")
-        steps = edges.send(ring.select(*visit, "n_routes")).join(ahead, visit)
+        steps = edges.near(ring).send(ring.select(*visit, "n_routes")).join(ahead, visit)
         steps = steps.groupBy("origin", F.col("src").alias("node_id"), "n_routes")
         shares.append(materialize(steps.agg(F.sum("worth").alias("share"))))
     return shares

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import copy
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hopgraph.operators.skew import MAX_SLICES, largest_hubs, summarize
+from hopgraph.operators.skew import MAX_SLICES, Sieve, largest_hubs, summarize
 
 EDGES_PER_SLICE = 2_000
 
@@ -22,7 +23,8 @@ class SlicedEdges:
 
     def __init__(self, edges: DataFrame):
         self._edges, self._hubs = edges, None
-        self.largest_degree = self.degrees().agg(F.max("degree")).first()[0] or 0
+        largest_degree, n_edges = self.degrees().agg(F.max("degree"), F.sum("degree")).first()
+        self.largest_degree, self.sieve = largest_degree or 0, Sieve(n_edges or 0)
         if self.largest_degree > EDGES_PER_SLICE:
             n_slices = f"int(least(ceil(degree / {EDGES_PER_SLICE}), {MAX_SLICES})) AS n_slices"
             self._hubs = largest_hubs(self.degrees(), "degree", EDGES_PER_SLICE, "node_id AS hub", n_slices)
@@ -34,6 +36,12 @@ class SlicedEdges:
         """`(node_id, degree)` for the vertices with an out-edge."""
         return summarize(self._edges, "src", "count(*) AS degree").withColumnRenamed("src", "node_id")
 
+    def near(self, rows: DataFrame, end: str = "src") -> SlicedEdges:
+        """These edges without most of those whose `end` is no `node_id` of the stored `rows`."""
+        part = copy(self)
+        part._edges = self.sieve.keep(self._edges, rows.selectExpr(f"node_id AS {end}"), end)
+        return part
+
     @contextmanager
     def pinned(self) -> Iterator[None]:
         """Inside the block, keep the edges cached as the join needs them, so that steps do not shuffle them again.

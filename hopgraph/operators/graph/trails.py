@@ -31,8 +31,10 @@ class _PerOriginSearch(FrontierSearch):
 
     def _unseen(self, frontier: DataFrame, seen: DataFrame, *merged: Column) -> DataFrame:
         """The nodes newly reached from `frontier`, with the aggregates `merged` of the rows that got there."""
+        seen = self._edges.sieve.keep(seen, frontier, "origin")
         return (
-            self._edges.send(frontier)
+            self._edges.near(frontier)
+            .send(frontier)
             .unionByName(seen.selectExpr(*_VISIT, "true AS is_seen"), allowMissingColumns=True)
             .groupBy(*_VISIT)
             .agg(*merged, *(F.max(name).alias(name) for name in ("degree", "is_entrance", "is_seen")))
@@ -66,6 +68,13 @@ class Trails(_PerOriginSearch):
         return routes
 
 
+class Reach(_PerOriginSearch):
+    """Rings of `(origin, node_id, hops)`. The nodes of the stored `start` that share an `origin` search as one."""
+
+    def _first_visits(self, frontier: DataFrame, seen: DataFrame, n_hops: int) -> DataFrame:
+        return self._unseen(frontier, seen)
+
+
 class RouteCounts(_PerOriginSearch):
     """Rings of `(origin, node_id, hops, n_routes)`. `n_routes` counts the shortest walks there, as a double."""
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hopgraph.operators import ordering, skew
+from hopgraph.operators.graph import betweenness
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_nearest
 from tests import brute_force
@@ -77,3 +78,21 @@ def test_copies_are_merged_into_the_holdings_in_one_shuffle(sites, placement, st
         merged = tuples(placement.merged(sites.tables[1]))
     assert_same_rows([row[:3] for row in merged], [row[:3] for row in sites.entries])
     assert n_stages_of(4900, rows) == 1
+
+
+def test_betweenness_moves_no_row_per_pair_of_near_vertices(graph, stages):
+    star = [edge for leaf in range(1, 201) for edge in ((0, leaf), (leaf, 0))]
+    with stages() as rows:
+        found = tuples(betweenness.betweenness(graph(star)))
+    assert_same_rows(found, [(0, 200 * 199.0), *((leaf, 0.0) for leaf in range(1, 201))])
+    # There is a team in each of the eight partitions, and it gets the edges once.
+    assert max(map(sum, rows)) <= 8 * len(star)
+
+
+def test_teams_too_wide_for_a_task_add_their_routes_by_joins(graph, as_if_large, written, monkeypatch):
+    monkeypatch.setattr(betweenness, "EDGES_PER_TEAM", 25)
+    monkeypatch.setattr(betweenness, "STEPS_PER_CHUNK", 30)
+    fan = [edge for middle in range(2, 32) for edge in ((0, middle), (middle, 1))]
+    edges = fan + [(n + src, n + dst) for n in range(100, 150, 10) for src, dst in ((0, 1), (0, 2), (1, 3), (2, 3))]
+    assert_same_rows(betweenness.betweenness(graph(edges), n_batches=2), brute_force.betweenness(edges))
+    assert [0 < table.n_rows < 4 for table in written if table.columns == ["team", "count"]] == [True]
