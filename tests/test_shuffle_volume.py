@@ -96,3 +96,12 @@ def test_teams_too_wide_for_a_task_add_their_routes_by_joins(graph, as_if_large,
     edges = fan + [(n + src, n + dst) for n in range(100, 150, 10) for src, dst in ((0, 1), (0, 2), (1, 3), (2, 3))]
     assert_same_rows(betweenness.betweenness(graph(edges), n_batches=2), brute_force.betweenness(edges))
     assert [0 < table.n_rows < 4 for table in written if table.columns == ["team", "count"]] == [True]
+
+
+def test_stale_copies_are_found_in_one_shuffle(sites, placement, stages):
+    with stages() as rows:
+        stale = tuples(replication.stale_copies(sites.tables[1], placement))
+    newest = {key: (value, seq) for seq, _, key, value, _ in sorted(sites.replicas)}
+    entries = [(node, key, value, *newest[key]) for node, key, value, *_ in sites.entries if key in newest]
+    assert_same_rows(stale, [entry for entry in entries if entry[2] != entry[3]])
+    assert n_stages_of(5000, rows) == 1
