@@ -6,13 +6,14 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from hopgraph.concurrency import together
 from hopgraph.functions.time import micros, period_number, utc_date
 from hopgraph.jobs.four_hop_index import FourHopIndex
-from hopgraph.scratch import materialize
-from hopgraph.streaming.base import FileStream, TableStream
+from hopgraph.operators.skew import n_tasks
+from hopgraph.scratch import counted, materialize
+from hopgraph.sources.tables import SCHEMAS
+from hopgraph.streaming.base import TableStream
 
 _IS_EDGE = "src IS NOT NULL AND dst IS NOT NULL"
 
@@ -36,17 +37,18 @@ class FourHopStream(TableStream):
         return self._index.pairs()
 
 
-class TimedWalkStream(FileStream):
+class TimedWalkStream(TableStream):
     """Appends to `walks` each relay: an edge into a vertex, and an edge out of it at most `within` later.
 
-    By default every row counts however late it is, so state is kept for good. With `lateness`, such as
-    "3 days", older state is dropped and so are later rows. The join is keyed by vertex and time period,
-    which spreads a busy vertex over the partitions; `slices` spreads each period of it over `slices`
-    squared more, at the price of that many copies of each row.
+    Past edges lie in the table `arrivals`, and a batch is joined with those of its own and the adjoining time periods.
+    So every row counts however late it is, and executors keep no state. With `lateness`, such as "3 days", later rows
+    are dropped. The join is keyed by vertex and period, which spreads a busy vertex over the partitions; `slices`
+    spreads each period of it over `slices` squared more, at the price of that many copies of each row.
     """
 
     source, arrival_order = "edge_arrivals", "arrival_id"
     _SCHEMA = "first_id bigint, second_id bigint, src bigint, via bigint, dst bigint, completed_at timestamp"
+    _ARRIVAL = ["arrival_id", "seen_at", "period"]
 
     def __init__(
         self,
@@ -58,18 +60,26 @@ class TimedWalkStream(FileStream):
     ):
         super().__init__(spark, output)
         self._within, self._lateness, self._slices = within, lateness, slices
+        self._arrivals = self.table("arrivals", f"{SCHEMAS[self.source]}, period bigint", self._ARRIVAL, "period")
 
-    def sink(self, rows: DataFrame) -> DataStreamWriter:
+    def prepare(self, rows: DataFrame) -> DataFrame:
         if self._lateness:
-            rows = rows.withWatermark("seen_at", self._lateness)
-        arrivals = (
-            rows.where(_IS_EDGE)
-            .dropDuplicates(["arrival_id", "seen_at"])
-            .withColumn("period", period_number(F.col("seen_at"), self._within))
-            .withColumn("own_slice", F.pmod(F.hash("arrival_id"), F.lit(self._slices)))
-            .withColumn("any_slice", F.explode(F.lit(list(range(self._slices)))))
-        )
-        first = arrivals.selectExpr(
+            rows = rows.withWatermark("seen_at", self._lateness).dropDuplicates(["arrival_id", "seen_at"])
+        return rows.where(_IS_EDGE).withColumn("period", period_number(F.col("seen_at"), self._within))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        periods = materialize(batch.selectExpr("explode(sequence(period - 1, period + 1)) AS period").distinct())
+        old, n_old = counted(self._arrivals.read(batch_id, among=periods))
+        new, n_new = counted(batch.dropDuplicates(self._ARRIVAL).join(old, self._ARRIVAL, "anti"))
+        walks = self._relays(new, new.unionByName(old), n_old + n_new)
+        if n_old:
+            walks = walks.union(self._relays(old, new, n_old + n_new))
+        together(self.spark, lambda: self._arrivals.upsert(new, batch_id), lambda: self.log("walks", walks, batch_id))
+
+    def _relays(self, first: DataFrame, second: DataFrame, n_arrivals: int) -> DataFrame:
+        own_slice = F.pmod(F.hash("arrival_id"), F.lit(self._slices)).alias("own_slice")
+        any_slice = F.explode(F.lit(list(range(self._slices)))).alias("any_slice")
+        first = first.select("*", own_slice, any_slice).selectExpr(
             "arrival_id AS first_id",
             "src",
             "dst AS via",
@@ -77,24 +87,26 @@ class TimedWalkStream(FileStream):
             "explode(array(period, period + 1)) AS period",
             f"own_slice * {self._slices} + any_slice AS slice",
         )
-        second = arrivals.selectExpr(
+        second = second.select("*", own_slice, any_slice).selectExpr(
             "arrival_id AS second_id",
-            "src AS second_src",
+            "src AS via",
             "dst",
             "seen_at AS completed_at",
-            "period AS second_period",
-            f"any_slice * {self._slices} + own_slice AS second_slice",
+            "period",
+            f"any_slice * {self._slices} + own_slice AS slice",
         )
-        is_relay = F.expr(
-            "via = second_src AND period = second_period AND slice = second_slice AND first_id != second_id"
-            " AND completed_at >= started_at"
+        cell, n_partitions = ["via", "period", "slice"], n_tasks(first, 3 * self._slices * n_arrivals)
+        first, second = (side.repartition(n_partitions, *cell) for side in (first, second))
+        walks = first.join(second.hint("merge"), cell).where(
+            "first_id != second_id AND completed_at >= started_at"
             f" AND completed_at <= started_at + INTERVAL {micros(self._within)} MICROSECONDS"
         )
-        walks = first.join(second, is_relay).select("first_id", "second_id", "src", "via", "dst", "completed_at")
-        return walks.writeStream.format("parquet").option("path", (self.folder / "walks").path)
+        return walks.select("first_id", "second_id", "src", "via", "dst", "completed_at")
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet((self.folder / "walks").path)
+        walks = self.folder / "walks"
+        batches = (walks / name for name in walks.names())
+        return self.spark.read.schema(self._SCHEMA).parquet(*(batch.path for batch in batches if batch.is_complete()))
 
 
 class VertexCountStream(TableStream):

@@ -70,6 +70,11 @@ def test_timed_walks_in_slices(bumpy_run, tables):
     verify(streams.stream_timed_walks, tables, bumpy_run(TimedWalkStream, slices=3).result().toArrow())
 
 
+def test_timed_walks_need_no_state_store_and_survive_a_failed_batch(bumpy_run, tables, tmp_path):
+    verify(streams.stream_timed_walks, tables, bumpy_run(TimedWalkStream, failing_table="arrivals").result().toArrow())
+    assert not list(tmp_path.glob("out/checkpoint/state/*"))
+
+
 def test_timed_walks_with_bounded_lateness(spark, tmp_path, deliver):
     stream = TimedWalkStream(spark, str(tmp_path / "out"), lateness="1 day")
     hours = [made_up.START + timedelta(hours=n) for n in range(100)]
