@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.operators.graph.basics import adjacent_pairs
+from hopgraph.operators.skew import Sieve
 from hopgraph.scratch import counted, materialize, release
 
 
@@ -18,26 +19,37 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     "Distributed k-core decomposition", 2013). All values of k settle together, and a step ranks only the vertices that
     have just lost a neighbour at their own level. A long chain takes a step for every two of its vertices.
     """
-    pairs = materialize(adjacent_pairs(edges).select("id", "other"))
+    pairs, n_pairs = counted(adjacent_pairs(edges).select("id", "other"))
+    sieve, links = Sieve(n_pairs), pairs.where("id != other")
     degrees = pairs.groupBy("id").agg(F.expr("count_if(id != other) AS n_adjacent"))
     bounds, n_fallen = counted(degrees.selectExpr("*", "n_adjacent AS core_number", f"{2**62} AS before"))
     while n_fallen:
-        lowered = bounds.join(_h_indexes(pairs.where("id != other"), bounds), "id", "left")
+        shaken = materialize(_shaken(links, bounds, sieve))
+        due, steady = sieve.split(bounds, shaken, "id")
+        lowered = due.join(_h_indexes(links, bounds, shaken, sieve), "id", "left")
+        lowered = lowered.unionByName(steady, allowMissingColumns=True)
         lowered = lowered.selectExpr("id", "n_adjacent", "least(h, core_number)", "core_number").toDF(*bounds.columns)
         previous, (bounds, n_fallen) = bounds, counted(lowered, "core_number < before")
-        release(previous)
+        release(previous, shaken)
     release(pairs)
     return bounds.drop("before")
 
 
-def _h_indexes(pairs: DataFrame, bounds: DataFrame) -> DataFrame:
-    """`(id, h)` for the vertices with a neighbour whose bound has just fallen below their own.
+def _shaken(pairs: DataFrame, bounds: DataFrame, sieve: Sieve) -> DataFrame:
+    """`(id, core_number)` for the vertices with a neighbour whose bound has just fallen below their own."""
+    fallen = bounds.where("core_number < before").selectExpr("id AS other", "core_number AS bound", "before")
+    pairs = sieve.keep(pairs, fallen, "other")
+    shaken = pairs.join(fallen, "other").join(sieve.keep(bounds.select("id", "core_number"), pairs, "id"), "id")
+    return shaken.where("bound < core_number AND core_number <= before").select("id", "core_number").distinct()
+
+
+def _h_indexes(pairs: DataFrame, bounds: DataFrame, shaken: DataFrame, sieve: Sieve) -> DataFrame:
+    """`(id, h)` for the `shaken` vertices.
 
     Neighbours are counted by bound before they are ranked, so a hub has only a row for each distinct one.
     """
-    others = bounds.selectExpr("id AS other", "core_number AS bound", "before")
-    shaken = pairs.join(others.where("bound < before"), "other").join(bounds.select("id", "core_number"), "id")
-    shaken = shaken.where("bound < core_number AND core_number <= before").select("id", "core_number").distinct()
+    pairs = sieve.keep(pairs, shaken, "id")
+    others = sieve.keep(bounds.selectExpr("id AS other", "core_number AS bound"), pairs, "other")
     return (
         pairs.join(shaken, "id")
         .join(others, "other")

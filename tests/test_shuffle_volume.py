@@ -7,6 +7,7 @@ import pytest
 
 from hopgraph.operators import ordering, skew
 from hopgraph.operators.graph import betweenness
+from hopgraph.operators.graph.cores import core_numbers
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_nearest
 from tests import brute_force
@@ -105,3 +106,11 @@ def test_stale_copies_are_found_in_one_shuffle(sites, placement, stages):
     entries = [(node, key, value, *newest[key]) for node, key, value, *_ in sites.entries if key in newest]
     assert_same_rows(stale, [entry for entry in entries if entry[2] != entry[3]])
     assert n_stages_of(5000, rows) == 1
+
+
+def test_a_fraying_chain_does_not_move_the_settled_cores_again(graph, stages):
+    edges = cliques(100, 5) + list(itertools.pairwise(range(-7, 0)))
+    with stages() as rows:
+        found = core_numbers(graph(edges))
+    assert_same_rows(found, brute_force.core_numbers(edges))
+    assert n_stages_of(2000, rows) <= 6
