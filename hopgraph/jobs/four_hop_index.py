@@ -35,8 +35,8 @@ class FourHopIndex:
 
     def update(self, timed_edges: DataFrame, version: int) -> DataFrame:
         """Apply `(src, dst, joined_at)` rows as `version`. Returns the pairs that are new or were joined earlier."""
-        candidates = timed_edges
+        candidates = timed_edges, timed_edges.count()
         for table in (self._edges, self._two_hop):
             known = table.read_unmerged(before=version)
-            candidates = walks_through(table.upsert(improvements(candidates, known), version), known)
-        return self._four_hop.upsert(improvements(candidates, self._four_hop.read_unmerged(before=version)), version)
+            candidates = walks_through(table.upsert(improvements(*candidates, known), version), known)
+        return self._four_hop.upsert(improvements(*candidates, self._four_hop.read_unmerged(before=version)), version)

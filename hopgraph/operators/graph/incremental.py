@@ -10,32 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
-from hopgraph.operators.graph.products import chain
-from hopgraph.operators.skew import join_summary
+from hopgraph.operators.graph.products import chain, chain_size
+from hopgraph.operators.skew import grouped, join_summary
 from hopgraph.scratch import materialize
 
 
-def improvements(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """The earliest candidate for each pair that is new, or earlier than it is known to be."""
-    earliest = candidates.groupBy("src", "dst").agg(F.min("joined_at").alias("joined_at"))
-    as_good = F.expr("src = known_src AND dst = known_dst AND known_at <= joined_at")
-    return earliest.join(known.toDF("known_src", "known_dst", "known_at"), as_good, "anti")
+def improvements(candidates: DataFrame, n_candidates: float, known: DataFrame) -> DataFrame:
+    """The earliest of about `n_candidates` for each pair that is new, or earlier than it is known to be."""
+    rows = candidates.unionByName(known.toDF("src", "dst", "known_at"), allowMissingColumns=True)
+    pairs = grouped(rows, n_candidates + known.count(), "src", "dst")
+    earliest = pairs.agg(*(F.min(time).alias(time) for time in ("joined_at", "known_at")))
+    return earliest.where("known_at IS NULL OR joined_at < known_at").drop("known_at")
 
 
-def walks_through(changed: DataFrame, known: DataFrame) -> DataFrame:
-    """The ends and completion times of the two-step walks over both tables that use a `changed` row."""
+def walks_through(changed: DataFrame, known: DataFrame) -> tuple[DataFrame, float]:
+    """The ends and completion times of the two-step walks over both tables that use a `changed` row, and how many."""
 
-    def ahead() -> DataFrame:
+    def ahead() -> tuple[DataFrame, float]:
         following = join_summary(known, changed.selectExpr("dst AS src").distinct(), "src", "semi")
         return _timed_walks(changed, changed.unionByName(materialize(following)))
 
-    def behind() -> DataFrame:
+    def behind() -> tuple[DataFrame, float]:
         preceding = join_summary(known, changed.selectExpr("src AS dst").distinct(), "dst", "semi")
         return _timed_walks(materialize(preceding), changed)
 
-    return DataFrame.union(*together(changed.sparkSession, ahead, behind))
+    walks, sizes = zip(*together(changed.sparkSession, ahead, behind))
+    return DataFrame.union(*walks), sum(sizes)
 
 
-def _timed_walks(first: DataFrame, second: DataFrame) -> DataFrame:
+def _timed_walks(first: DataFrame, second: DataFrame) -> tuple[DataFrame, float]:
     walks = chain(first.withColumnRenamed("joined_at", "first_at"), second.withColumnRenamed("joined_at", "second_at"))
-    return walks.selectExpr("src", "dst", "greatest(first_at, second_at) AS joined_at")
+    return walks.selectExpr("src", "dst", "greatest(first_at, second_at) AS joined_at"), chain_size(first, second)

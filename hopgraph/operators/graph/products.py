@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.concurrency import together
 from hopgraph.operators.graph.basics import distinct_edges
-from hopgraph.operators.skew import fan_out_join, join_summary, meet
+from hopgraph.operators.skew import fan_out_join, grouped, join_size, join_summary, meet
 from hopgraph.scratch import materialize, materialize_all
 
 
@@ -16,6 +16,11 @@ def chain(first: DataFrame, second: DataFrame) -> DataFrame:
     return fan_out_join(first.withColumnRenamed("dst", "via"), second.withColumnRenamed("src", "via"), "via")
 
 
+def chain_size(first: DataFrame, second: DataFrame) -> float:
+    """How many rows `chain` would give."""
+    return join_size(first.selectExpr("dst AS via"), second.selectExpr("src AS via"), "via")
+
+
 def two_step_walks(first: DataFrame, second: DataFrame) -> DataFrame:
     """`(src, via, dst)`: every walk along one edge of `first` and then one edge of `second`."""
     walks = chain(*materialize_all(distinct_edges(first), distinct_edges(second)))
@@ -38,7 +43,7 @@ def two_hop(edges: DataFrame) -> DataFrame:
 
 
 def _count_two_step_walks(edges: DataFrame) -> DataFrame:
-    return chain(edges, edges).groupBy("src", "dst").agg(F.count("*").alias("n_walks"))
+    return grouped(chain(edges, edges), chain_size(edges, edges), "src", "dst").agg(F.count("*").alias("n_walks"))
 
 
 def four_hop_walk_counts(edges: DataFrame) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from math import ceil
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from hopgraph.scratch import materialize, materialize_all
 
+# How many rows of ids one task groups or sorts, in a few hundred MB.
+ROWS_PER_TASK = 2_000_000
 ROWS_PER_SLICE = 100_000
 MAX_SLICES = 10_000
 # Bounds the broadcast list of hubs. A key that misses the list has under 1/MAX_HUBS of the join's output.
@@ -82,20 +86,45 @@ def largest_hubs(keys: DataFrame, size: str, above: int, *columns: str) -> DataF
     return F.broadcast(keys.sparkSession.createDataFrame(hubs)) if hubs.num_rows else None
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
-    """A many-to-many inner join in which the keys with the most output rows are salted.
+def n_tasks(rows: DataFrame, n_rows: float) -> int:
+    """The session's number of shuffle partitions, or as many more as `n_rows` need."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(n_rows / ROWS_PER_TASK))
 
-    Adaptive execution sees only the bytes that go into a join, so it misses a hub whose modest inputs
-    multiply to a huge output. Here a hub's larger side is dealt into slices and its smaller side is
-    copied to each. Both inputs are read twice, so pass stored tables.
+
+def grouped(rows: DataFrame, n_rows: float, *keys: str) -> GroupedData:
+    """Group about `n_rows` by `keys` in tasks of bounded size.
+
+    Left to itself, Spark begins to group a join's output in the join's own tasks, which it has sized by their input.
+    Ranges keep rows with the same first key together, where they compress well, and still split a hub's.
     """
-    sizes = (
+    if n_rows > ROWS_PER_TASK:
+        rows = rows.repartitionByRange(n_tasks(rows, n_rows), *keys)
+    return rows.groupBy(*keys)
+
+
+def join_size(left: DataFrame, right: DataFrame, key: str) -> float:
+    """How many rows an inner join would give."""
+    return _key_sizes(left, right, key).agg(F.sum("n_rows")).first()[0] or 0
+
+
+def _key_sizes(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    return (
         left.selectExpr(key, "true AS is_left")
         .union(right.selectExpr(key, "false AS is_left"))
         .groupBy(key)
         .agg(F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right"))
         .withColumn("n_rows", F.expr("double(n_left) * n_right"))
     )
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """A many-to-many inner join in which the keys with the most output rows are salted.
+
+    Adaptive execution sees only the bytes that go into a join, so it misses a hub whose modest inputs
+    multiply to a huge output. Here a hub's larger side is dealt into slices and its smaller side is
+    copied to each. Both inputs are read twice, so pass stored tables.
+    """
+    sizes = _key_sizes(left, right, key)
     n_slices = f"int(ceil(least(n_rows / {rows_per_slice}, greatest(n_left, n_right), {MAX_SLICES}))) AS n_slices"
     hubs = largest_hubs(sizes, "n_rows", rows_per_slice, key, "n_left >= n_right AS deal_left", n_slices)
     if hubs is None:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from hopgraph.jobs.four_hop_index import FourHopIndex
 from hopgraph.operators import ordering, skew
 from hopgraph.operators.graph import betweenness
 from hopgraph.operators.graph.cores import core_numbers
@@ -114,3 +115,12 @@ def test_a_fraying_chain_does_not_move_the_settled_cores_again(graph, stages):
         found = core_numbers(graph(edges))
     assert_same_rows(found, brute_force.core_numbers(edges))
     assert n_stages_of(2000, rows) <= 6
+
+
+def test_new_pairs_are_found_in_as_many_tasks_as_their_walks_need(spark, graph, tmp_path, written, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    index, old, new = FourHopIndex(spark, str(tmp_path)), cliques(100, 5), [(0, 5), (7, 12), (0, 1)]
+    assert index.add(graph(old)).count() == 2500
+    assert written[-1].n_rows == 2500 and written[-1].most_in_a_task < 200
+    expected = set(brute_force.walk_pairs(old + new, 4)) - set(brute_force.walk_pairs(old, 4))
+    assert_same_rows(index.add(graph(new)), expected)
