@@ -50,7 +50,8 @@ def four_hop_walk_counts(edges: DataFrame) -> DataFrame:
     """`(src, dst, n_walks)`: the number of four-edge walks between each pair that has one."""
     squared = materialize(_count_two_step_walks(materialize(distinct_edges(edges))))
     halves = chain(squared.toDF("src", "dst", "n_first"), squared.toDF("src", "dst", "n_second"))
-    return halves.groupBy("src", "dst").agg(F.expr("sum(n_first * n_second) AS n_walks"))
+    pairs = grouped(halves, chain_size(squared, squared), "src", "dst")
+    return pairs.agg(F.expr("sum(n_first * n_second) AS n_walks"))
 
 
 def four_hop_witness(edges: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hopgraph.jobs.four_hop_index import FourHopIndex
 from hopgraph.operators import ordering, skew
 from hopgraph.operators.graph import betweenness
 from hopgraph.operators.graph.cores import core_numbers
+from hopgraph.operators.graph.products import four_hop_walk_counts
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_nearest
 from tests import brute_force
@@ -124,3 +125,11 @@ def test_new_pairs_are_found_in_as_many_tasks_as_their_walks_need(spark, graph,
     assert written[-1].n_rows == 2500 and written[-1].most_in_a_task < 200
     expected = set(brute_force.walk_pairs(old + new, 4)) - set(brute_force.walk_pairs(old, 4))
     assert_same_rows(index.add(graph(new)), expected)
+
+
+def test_walks_are_counted_in_as_many_tasks_as_they_need(graph, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    edges = cliques(100, 5)
+    counts = four_hop_walk_counts(graph(edges))
+    assert_same_rows(counts, [(*edge, 51) for edge in edges] + [(vertex, vertex, 52) for vertex in range(500)])
+    assert counts.selectExpr("spark_partition_id()").distinct().count() == 100 * 5**3 / 500
