@@ -12,6 +12,7 @@ from hopgraph.operators.graph.cores import core_numbers
 from hopgraph.operators.graph.products import four_hop_walk_counts
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_nearest
+from hopgraph.operators.store.maintenance import repair_replicas
 from tests import brute_force
 from tests.helpers import READS, WRITES, assert_same_rows, tuples
 
@@ -133,3 +134,12 @@ def test_walks_are_counted_in_as_many_tasks_as_they_need(graph, monkeypatch):
     counts = four_hop_walk_counts(graph(edges))
     assert_same_rows(counts, [(*edge, 51) for edge in edges] + [(vertex, vertex, 52) for vertex in range(500)])
     assert counts.selectExpr("spark_partition_id()").distinct().count() == 100 * 5**3 / 500
+
+
+def test_undisputed_repairs_are_not_shuffled_while_they_are_assigned(frame, sites, stages):
+    holdings = [(f"s{i % 100}-0", f"k{i}", "v") for i in range(1000)]
+    with stages() as rows:
+        repair = repair_replicas(sites.tables[0], frame(holdings, "holdings"), frame([], "node_losses"))
+    assert_same_rows(repair.new_copies, brute_force.Store(sites.nodes, holdings).repair())
+    # Offers, grants and new copies are stored, and the grants fetch their values.
+    assert n_stages_of(4000, rows) == 4
