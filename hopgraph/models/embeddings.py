@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ from hopgraph.scratch import materialize
 
 DIMENSIONS = 32
 WALK_LENGTHS = (2, 4)
+# A vertex with more neighbours than this is home to none of them, so that homes stay small.
+LARGEST_HOME = 1_000
 
 
 def vertex_embeddings(edges: DataFrame, dimensions: int = DIMENSIONS, seed: int = 0) -> DataFrame:
@@ -23,18 +27,39 @@ def vertex_embeddings(edges: DataFrame, dimensions: int = DIMENSIONS, seed: int
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
     adjacent = materialize(both_ends(whole_edges(edges)).select("id", "other").distinct())
-    drawn = (f"float(xxhash64({seed}L, {i}, id) / pow(2, 63) / sqrt(count)) AS {axis}" for i, axis in enumerate(axes))
-    vectors = materialize(adjacent.groupBy("id").count()).selectExpr("id", *drawn)
-    kept = None
-    for length in range(1, max(WALK_LENGTHS) + 1):
-        around = adjacent.join(vectors.withColumnRenamed("id", "other"), "other")
-        vectors = materialize(around.groupBy("id").agg(*(F.expr(f"float(avg({axis})) AS {axis}") for axis in axes)))
+    degrees = materialize(adjacent.groupBy("id").count())
+    homes = materialize(_homes(adjacent, degrees))
+    links = materialize(adjacent.join(degrees.withColumnRenamed("id", "other"), "other").join(homes, "id"))
+    drawn = (f"float(xxhash64({seed}L, {i}, other) / pow(2, 63) / sqrt(count))" for i in range(dimensions))
+    # The random vectors are drawn where they are needed, so the first step sends none.
+    vectors, kept = _means(links, drawn), None
+    for length in range(2, max(WALK_LENGTHS) + 1):
+        # The join gives out a vector's copies in a row, and those bound for one home compress to little more than one.
+        around = links.join(vectors.withColumnRenamed("id", "other").hint("merge"), "other")
+        vectors = _means(around, (f"vector[{i}]" for i in range(dimensions)))
         if length in WALK_LENGTHS:
-            kept = _unit(vectors) if kept is None else kept.union(_unit(vectors))
-    summed = kept.groupBy("id").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
+            vectors = materialize(vectors) if length < max(WALK_LENGTHS) else vectors
+            kept = vectors if kept is None else kept.union(vectors)
+    kept = kept.repartition("id").selectExpr("id", *(f"vector[{i}] AS {axis}" for i, axis in enumerate(axes)))
+    summed = _unit(kept).groupBy("id").agg(*(F.expr(f"sum({axis}) AS {axis}") for axis in axes))
     return _unit(summed).select("id", F.array(*axes).cast("array<float>").alias("embedding"))
 
 
+def _homes(adjacent: DataFrame, degrees: DataFrame) -> DataFrame:
+    """`(id, home)`: the best connected of a vertex and its neighbours, hubs aside. A hub's own home is null."""
+    ordinary = degrees.where(f"count <= {LARGEST_HOME}").selectExpr("id AS other", "count")
+    choices = adjacent.join(ordinary, "other").unionByName(degrees.selectExpr("id", "id AS other", "count"))
+    home = f"if(max(count) > {LARGEST_HOME}, NULL, max_by(other, shiftleft(count, 32) + hash(other))) AS home"
+    return choices.groupBy("id").agg(F.expr(home))
+
+
+def _means(around: DataFrame, entries: Iterable[str]) -> DataFrame:
+    """`(id, vector)`: the means of the SQL `entries`. Partial sums outweigh a few vectors, so only hubs send them."""
+    mean = F.array(*(F.expr(f"float(avg({entry}))") for entry in entries)).alias("vector")
+    at_home = around.where("home IS NOT NULL").repartition("home").groupBy("home", "id").agg(mean).drop("home")
+    return at_home.union(around.where("home IS NULL").groupBy("id").agg(mean))
+
+
 def _unit(vectors: DataFrame) -> DataFrame:
     axes = vectors.columns[1:]
     squares = " + ".join(f"double({axis}) * {axis}" for axis in axes)

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from hopgraph.jobs.four_hop_index import FourHopIndex
+from hopgraph.models import embeddings
 from hopgraph.operators import ordering, skew
 from hopgraph.operators.graph import betweenness
 from hopgraph.operators.graph.cores import core_numbers
@@ -13,7 +14,7 @@ from hopgraph.operators.graph.products import four_hop_walk_counts
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_nearest
 from hopgraph.operators.store.maintenance import repair_replicas
-from tests import brute_force
+from tests import brute_force, made_up
 from tests.helpers import READS, WRITES, assert_same_rows, tuples
 
 
@@ -143,3 +144,12 @@ def test_undisputed_repairs_are_not_shuffled_while_they_are_assigned(frame, site
     assert_same_rows(repair.new_copies, brute_force.Store(sites.nodes, holdings).repair())
     # Offers, grants and new copies are stored, and the grants fetch their values.
     assert n_stages_of(4000, rows) == 4
+
+
+def test_vectors_are_stored_once_and_do_not_depend_on_their_homes(graph, written, monkeypatch):
+    edges = graph(made_up.edges(seed=3))
+    vectors = dict(tuples(embeddings.vertex_embeddings(edges, dimensions=4)))
+    assert sum("vector" in table.columns for table in written) == 1
+    monkeypatch.setattr(embeddings, "LARGEST_HOME", 2)
+    with_hubs = sorted(tuples(embeddings.vertex_embeddings(edges, dimensions=4)))
+    assert with_hubs == [(vertex, pytest.approx(vectors[vertex], abs=1e-6)) for vertex in sorted(vectors)]
