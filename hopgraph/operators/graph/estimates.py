@@ -71,8 +71,9 @@ def approx_hop_plot(edges: DataFrame) -> DataFrame:
     is_growing = f"{sizes[-1]} != {sizes[-2]}"
     gains, n_growing, stored = [n_vertices], n_vertices, balls
     while n_growing:
+        between_live = backwards.near(balls).near(balls, "dst")
         for name in sizes[2:]:
-            balls = _grow_balls(balls, backwards, name)
+            balls = _grow_balls(balls, between_live, name)
         previous = stored
         stored, n_growing, *job_gains = measured(
             balls,
@@ -93,13 +94,16 @@ def approx_hop_plot(edges: DataFrame) -> DataFrame:
 def _grow_balls(balls: DataFrame, backwards: SlicedEdges, name: str) -> DataFrame:
     """Merge into each of `balls(node_id, sketch, <sizes>)` its successors' that just grew, and add the size `name`."""
     sizes = balls.columns[2:]
+    has_grown = f"{sizes[-1]} != {sizes[-2]}"
+    # A complete ball keeps its row for the sizes, but its sketch need not travel any more.
+    is_live = f"{has_grown} OR {sizes[-1]} > {LISTED_SIZE}"
     return (
-        backwards.keep_and_send(balls, f"{sizes[-1]} != {sizes[-2]}")
+        backwards.keep_and_send(balls.withColumn("sketch", F.expr(f"if({is_live}, sketch, NULL)")), has_grown)
         .groupBy("node_id")
         .agg(
             F.expr("hll_union_agg(sketch) AS sketch"),
             *(F.expr(f"max(if(moved, NULL, {size})) AS {size}") for size in sizes),
         )
         .where(f"{sizes[-1]} IS NOT NULL")
-        .selectExpr("*", f"hll_sketch_estimate(sketch) AS {name}")
+        .selectExpr("*", f"if({is_live}, hll_sketch_estimate(sketch), {sizes[-1]}) AS {name}")
     )

@@ -10,9 +10,10 @@ from hopgraph.models import embeddings
 from hopgraph.operators import ordering, skew
 from hopgraph.operators.graph import betweenness
 from hopgraph.operators.graph.cores import core_numbers
+from hopgraph.operators.graph.estimates import approx_hop_plot
 from hopgraph.operators.graph.products import four_hop_walk_counts
 from hopgraph.operators.store import assignment, replication
-from hopgraph.operators.store.lookup import lookup_nearest
+from hopgraph.operators.store.lookup import lookup_in_declared_order, lookup_nearest
 from hopgraph.operators.store.maintenance import repair_replicas
 from tests import brute_force, made_up
 from tests.helpers import READS, WRITES, assert_same_rows, tuples
@@ -120,6 +121,16 @@ def test_a_fraying_chain_does_not_move_the_settled_cores_again(graph, stages):
     assert n_stages_of(2000, rows) <= 6
 
 
+def test_asking_peers_in_turn_leaves_other_keys_alone(frame, stages):
+    nodes = frame([("a", 1, ["c", "b"])], "overlay_nodes")
+    holdings = frame([("b", f"k{i}", "v") for i in range(2000)], "holdings")
+    with stages() as rows:
+        answers = lookup_in_declared_order(nodes, holdings, frame([(1, "a", "k7")], READS))
+    assert_same_rows(answers, [(1, True, "v", "b", 1, 2)])
+    # All three belong to the look at the origin, before the search.
+    assert n_stages_of(2000, rows) == 3
+
+
 def test_new_pairs_are_found_in_as_many_tasks_as_their_walks_need(spark, graph, tmp_path, written, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
     index, old, new = FourHopIndex(spark, str(tmp_path)), cliques(100, 5), [(0, 5), (7, 12), (0, 1)]
@@ -153,3 +164,12 @@ def test_vectors_are_stored_once_and_do_not_depend_on_their_homes(graph, written
     monkeypatch.setattr(embeddings, "LARGEST_HOME", 2)
     with_hubs = sorted(tuples(embeddings.vertex_embeddings(edges, dimensions=4)))
     assert with_hubs == [(vertex, pytest.approx(vectors[vertex], abs=1e-6)) for vertex in sorted(vectors)]
+
+
+def test_the_edges_of_complete_balls_are_not_shuffled_again(graph, stages):
+    edges = cliques(5, 30) + list(itertools.pairwise(range(-7, 0)))
+    with stages() as rows:
+        plot = approx_hop_plot(graph(edges))
+    assert_same_rows(plot, enumerate(itertools.accumulate([157, 5 * 30 * 29 + 6, 5, 4, 3, 2, 1])))
+    # They are made distinct, stored, and joined in the first job.
+    assert n_stages_of(5 * 30 * 29, rows) == 3
