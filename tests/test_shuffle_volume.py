@@ -12,6 +12,7 @@ from hopgraph.operators.graph import betweenness
 from hopgraph.operators.graph.cores import core_numbers
 from hopgraph.operators.graph.estimates import approx_hop_plot
 from hopgraph.operators.graph.products import four_hop_walk_counts
+from hopgraph.operators.overlay import vicinity
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_in_declared_order, lookup_nearest
 from hopgraph.operators.store.maintenance import repair_replicas
@@ -173,3 +174,42 @@ def test_the_edges_of_complete_balls_are_not_shuffled_again(graph, stages):
     assert_same_rows(plot, enumerate(itertools.accumulate([157, 5 * 30 * 29 + 6, 5, 4, 3, 2, 1])))
     # They are made distinct, stored, and joined in the first job.
     assert n_stages_of(5 * 30 * 29, rows) == 3
+
+
+def star_sites(n_sites, capacity=lambda site, leaf: 99):
+    """Sites of thirty nodes, in which the first is linked both ways with the others."""
+    ids = [[f"s{site}-{leaf:02d}" for leaf in range(30)] for site in range(n_sites)]
+    return [
+        (node, capacity(site, leaf), members[:1] if leaf else members[1:])
+        for site, members in enumerate(ids)
+        for leaf, node in enumerate(members)
+    ]
+
+
+def test_the_whole_lists_of_quiet_origins_are_never_shuffled(frame, stages):
+    # In the first site, writes have to go beyond two heads.
+    nodes = star_sites(10, lambda site, leaf: 99 if site or leaf > 15 else int(leaf == 3))
+    writes = [(seq, node, f"k{seq % 200}", "v") for seq, (node, _, _) in enumerate(nodes)]
+    with stages() as rows:
+        placed = replication.place_replicas(frame(nodes, "overlay_nodes"), frame([], "holdings"), frame(writes, WRITES))
+    assert_same_rows(placed.replicas(), brute_force.Store(nodes).replicate_all(writes))
+    assert n_stages_of(30 * len(nodes), rows) == 0
+
+
+@pytest.mark.parametrize("first_width", [4, 6])
+def test_a_quiet_origin_goes_past_its_head_and_past_its_list(frame, monkeypatch, first_width):
+    monkeypatch.setattr(vicinity, "FIRST_WIDTH", first_width)
+    nodes = star_sites(2, lambda site, leaf: int(site or leaf > 9))
+    writes = [(1, "s0-01", "a", "v"), (2, "s1-01", "b", "v")]
+    placed = replication.place_replicas(frame(nodes, "overlay_nodes"), frame([], "holdings"), frame(writes, WRITES), 1)
+    assert_same_rows(placed.replicas(), [(1, "s0-10", "a", "v", 2), (2, "s1-01", "b", "v", 0)])
+
+
+@pytest.mark.parametrize("max_hops", [0, 1, 3])
+def test_lists_are_the_same_when_large_teams_are_dealt_out(frame, monkeypatch, max_hops):
+    monkeypatch.setattr(vicinity, "LARGEST_TEAM", 2)
+    nodes = made_up.nodes(seed=3)
+    store, table = brute_force.Store(nodes), frame(nodes, "overlay_nodes")
+    nearby = vicinity.Vicinity(table, table.selectExpr("node_id AS origin"), max_hops)
+    listed = [(origin, *near) for origin, _, _ in nodes for near in store.by_distance(origin)[: vicinity.FIRST_WIDTH]]
+    assert_same_rows(nearby.nodes.select("origin", "hops", "node_id"), [row for row in listed if row[1] <= max_hops])
