@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from hopgraph.concurrency import together
 from hopgraph.operators.overlay.vicinity import Vicinity
+from hopgraph.operators.skew import Sieve
 from hopgraph.operators.store import COPIES, ENTRY, messages
 from hopgraph.operators.store.local import free_capacity, upsert_into
 from hopgraph.operators.store.replication import place_into
-from hopgraph.scratch import materialize
+from hopgraph.scratch import counted, materialize
 from hopgraph.sources.tables import SCHEMAS
 from hopgraph.streaming.base import TableStream
 
@@ -58,9 +59,10 @@ class WriteStream(TableStream):
         if applied := self._applied.read(batch_id).first():
             self._require_repeats(batch.where(F.col("seq") <= applied.seq).select("seq"), batch_id)
             batch = batch.where(F.col("seq") > applied.seq)
-        writes = materialize(messages.writes(batch))
+        writes, n_writes = counted(messages.writes(batch))
         room = self._room.read(batch_id)
-        held = self._holdings.read(batch_id, among=materialize(writes.select("entry_key").distinct()))
+        keys = materialize(writes.select("entry_key").distinct())
+        held = self._holdings.read(batch_id, among=keys, sieve=Sieve(n_writes))
         changes = materialize(self.write(writes, room, held, batch_id))
         taken = changes.where("is_new").groupBy("node_id").count()
         room_left = taken.join(room, "node_id").selectExpr("node_id", "free - count AS free")

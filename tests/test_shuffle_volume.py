@@ -16,6 +16,8 @@ from hopgraph.operators.overlay import vicinity
 from hopgraph.operators.store import assignment, replication
 from hopgraph.operators.store.lookup import lookup_in_declared_order, lookup_nearest
 from hopgraph.operators.store.maintenance import repair_replicas
+from hopgraph.sources.folders import Folder
+from hopgraph.sources.keyed_table import KeyedTable
 from tests import brute_force, made_up
 from tests.helpers import READS, WRITES, assert_same_rows, tuples
 
@@ -213,3 +215,23 @@ def test_lists_are_the_same_when_large_teams_are_dealt_out(frame, monkeypatch, m
     nearby = vicinity.Vicinity(table, table.selectExpr("node_id AS origin"), max_hops)
     listed = [(origin, *near) for origin, _, _ in nodes for near in store.by_distance(origin)[: vicinity.FIRST_WIDTH]]
     assert_same_rows(nearby.nodes.select("origin", "hops", "node_id"), [row for row in listed if row[1] <= max_hops])
+
+
+def test_the_lists_of_a_batch_are_picked_without_shuffling_them(frame, stages):
+    nodes = star_sites(10)
+    table = frame(nodes, "overlay_nodes")
+    origins = frame([("ghost",), *(node[:1] for node in nodes[::2])], "origin string")
+    of_all = vicinity.Vicinity(table, table.selectExpr("node_id AS origin"))
+    with stages() as rows:
+        picked = of_all.of(origins)
+    assert_same_rows(picked.nodes, tuples(vicinity.Vicinity(table, origins).nodes))
+    assert n_stages_of(30 * 150, rows) == 1
+
+
+def test_a_sifted_read_of_a_keyed_table_leaves_other_keys_alone(spark, tmp_path, stages):
+    table = KeyedTable(Folder(spark, str(tmp_path)) / "table", "id bigint, version int", ["id"])
+    table.seed(spark.range(2000).selectExpr("id", "0 AS version"))
+    table.upsert(spark.range(2, 2002).selectExpr("id", "1 AS version"), 0)
+    with stages() as rows:
+        assert_same_rows(table.read(among=spark.range(1, 3), sieve=skew.Sieve(2000)), [(1, 0), (2, 1)])
+    assert n_stages_of(2000, rows) == 0
