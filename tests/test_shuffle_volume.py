@@ -13,7 +13,7 @@ from hopgraph.operators.graph.cores import core_numbers
 from hopgraph.operators.graph.estimates import approx_hop_plot
 from hopgraph.operators.graph.products import four_hop_walk_counts
 from hopgraph.operators.overlay import vicinity
-from hopgraph.operators.store import assignment, replication
+from hopgraph.operators.store import assignment, audits, lookup, replication
 from hopgraph.operators.store.lookup import lookup_in_declared_order, lookup_nearest
 from hopgraph.operators.store.maintenance import repair_replicas
 from hopgraph.sources.folders import Folder
@@ -235,3 +235,36 @@ def test_a_sifted_read_of_a_keyed_table_leaves_other_keys_alone(spark, tmp_path,
     with stages() as rows:
         assert_same_rows(table.read(among=spark.range(1, 3), sieve=skew.Sieve(2000)), [(1, 0), (2, 1)])
     assert n_stages_of(2000, rows) == 0
+
+
+def test_reads_move_no_row_for_each_holder_of_their_key(frame, stages):
+    nodes = star_sites(20)
+    holdings = [(f"s{site}-{(key + site) % 30:02d}", f"k{key}", "v") for key in range(25) for site in range(20)]
+    probes = itertools.product((node for node, _, _ in nodes[::30]), range(25))
+    reads = [(seq, origin, f"k{key}") for seq, (origin, key) in enumerate(probes)]
+    with stages() as rows:
+        answers = lookup_nearest(frame(nodes, "overlay_nodes"), frame(holdings, "holdings"), frame(reads, READS))
+    store = brute_force.Store(nodes, holdings)
+    assert_same_rows(answers, [(*read, *store.nearest(*read[1:])) for read in reads])
+    # The readers make a word in each of the eight partitions, and each word asks for all 500 copies.
+    assert n_stages_of(3000, rows) == 0
+
+
+@pytest.mark.parametrize("rows_per_check", [0, 1000], ids=["from both ends", "from the readers"])
+def test_light_and_heavy_keys_together_give_the_nearest_copies(frame, monkeypatch, rows_per_check):
+    monkeypatch.setattr(lookup, "FEW_HOLDERS", 2)
+    monkeypatch.setattr(lookup, "ROWS_PER_CHECK", rows_per_check)
+    nodes = made_up.nodes(seed=7)
+    holdings, reads = made_up.holdings(7, nodes, n_rows=40), made_up.reads(7, nodes, n_rows=300)
+    store = brute_force.Store(nodes, holdings)
+    answers = lookup_nearest(frame(nodes, "overlay_nodes"), frame(holdings, "holdings"), frame(reads, READS))
+    assert_same_rows(answers, [(*read, *store.nearest(*read[1:])) for read in reads])
+
+
+def test_entries_on_nodes_that_are_not_lost_are_not_shuffled(frame, stages):
+    entries = [(f"n{i % 100}", f"k{i}", "v") for i in range(2000)]
+    losses = frame([("n1",), ("n1",), (None,)], "node_id string")
+    with stages() as rows:
+        left = tuples(audits.surviving_holdings(frame(entries, "holdings"), losses, skew.Sieve(2000)))
+    assert_same_rows(left, [entry for entry in entries if entry[0] != "n1"])
+    assert n_stages_of(100, rows) == 0
