@@ -55,10 +55,10 @@ class ReadHitRateStream(TableStream):
 
     source, arrival_order = "requests", "seq"
     _FIGURES = {
-        "n_local": "if(hops = 0, count, 0)",
-        "n_remote": "if(hops > 0, count, 0)",
-        "n_missed": "if(hops IS NULL, count, 0)",
-        "total_hops": "coalesce(hops * count, 0)",
+        "n_local": "if(hops = 0, 1, 0)",
+        "n_remote": "if(hops > 0, 1, 0)",
+        "n_missed": "if(hops IS NULL, 1, 0)",
+        "total_hops": "coalesce(hops, 0)",
     }
 
     def __init__(
@@ -80,11 +80,10 @@ class ReadHitRateStream(TableStream):
         return reads.select("origin", F.col("payload").alias("entry_key"), hour.alias("hour_start"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        demand = materialize(batch.groupBy(*batch.columns).count())
-        copies = materialize(self._copies.read(among=demand.select("entry_key")))
-        answers = self._finder.nearest(copies, demand.select("origin", "entry_key"))
-        added = demand.join(answers, ["origin", "entry_key"], "left").selectExpr("hour_start", *self._FIGURES.values())
-        stored = self._hours.read(batch_id, among=demand.select("hour_start").distinct())
+        copies = materialize(self._copies.read_unmerged(among=batch.select("entry_key")))
+        answers = self._finder.nearest(copies, batch.select("origin", "entry_key"))
+        added = batch.join(answers, ["origin", "entry_key"], "left").selectExpr("hour_start", *self._FIGURES.values())
+        stored = self._hours.read(batch_id, among=batch.select("hour_start").distinct())
         totals = stored.union(added).groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._FIGURES))
         self._hours.upsert(totals, batch_id)
 

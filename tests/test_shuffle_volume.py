@@ -12,6 +12,7 @@ from hopgraph.operators.graph import betweenness
 from hopgraph.operators.graph.cores import core_numbers
 from hopgraph.operators.graph.estimates import approx_hop_plot
 from hopgraph.operators.graph.products import four_hop_walk_counts
+from hopgraph.operators.graph.search import SparingSearch
 from hopgraph.operators.overlay import vicinity
 from hopgraph.operators.store import assignment, audits, lookup, replication
 from hopgraph.operators.store.lookup import lookup_in_declared_order, lookup_nearest
@@ -268,3 +269,13 @@ def test_entries_on_nodes_that_are_not_lost_are_not_shuffled(frame, stages):
         left = tuples(audits.surviving_holdings(frame(entries, "holdings"), losses, skew.Sieve(2000)))
     assert_same_rows(left, [entry for entry in entries if entry[0] != "n1"])
     assert n_stages_of(100, rows) == 0
+
+
+def test_a_sparing_search_moves_only_the_edges_of_its_frontier(frame, graph, stages):
+    edges = cliques(100, 5) + [(-3, -2), (-2, -1), (-1, 0)]
+    search = SparingSearch.over(graph(edges), frame([(-3,)], "origin bigint"), max_hops=6)
+    search.advance()
+    with stages() as rows:
+        found = tuples(search.all_rings().select("node_id", "hops"))
+    assert_same_rows(found, [(-3, 0), (-2, 1), (-1, 2), (0, 3), *((vertex, 4) for vertex in range(1, 5))])
+    assert n_stages_of(100, rows) == 0
