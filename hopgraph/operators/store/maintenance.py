@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hopgraph.operators.ordering import ranked
 from hopgraph.operators.overlay.vicinity import Vicinity
-from hopgraph.operators.skew import join_summary
+from hopgraph.operators.skew import Sieve, join_summary
 from hopgraph.operators.store import COPIES, ENTRY
 from hopgraph.operators.store.assignment import assign_copies
 from hopgraph.operators.store.audits import mark_lost
@@ -47,7 +47,8 @@ def repair_replicas(nodes: DataFrame, holdings: DataFrame, losses: DataFrame, co
     Keys take slots in key order. A key is copied from its smallest surviving holder to the nodes nearest
     to that which lack it and have space, the emptied nodes included.
     """
-    marked = mark_lost(holdings, losses)
+    sieve = Sieve(holdings.count())
+    marked = mark_lost(holdings, losses, sieve)
     survivors = marked.where("NOT is_lost").drop("is_lost")
     keys = materialize(
         marked.groupBy("entry_key")
@@ -59,8 +60,9 @@ def repair_replicas(nodes: DataFrame, holdings: DataFrame, losses: DataFrame, co
     )
     room = free_capacity(nodes, survivors)
     grants, _ = assign_copies(claims, partial(Vicinity, nodes), room, survivors, copies, overwrite=False)
+    sources = sieve.keep(holdings.withColumnRenamed("node_id", "origin"), claims, "origin", "entry_key")
     new_copies = materialize(
-        grants.join(holdings.withColumnRenamed("node_id", "origin"), ["origin", "entry_key"]).selectExpr(
+        grants.join(sources, ["origin", "entry_key"]).selectExpr(
             "entry_key", "node_id", "entry_value", "origin AS source_node", "hops"
         )
     )

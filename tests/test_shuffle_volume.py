@@ -279,3 +279,12 @@ def test_a_sparing_search_moves_only_the_edges_of_its_frontier(frame, graph, sta
         found = tuples(search.all_rings().select("node_id", "hops"))
     assert_same_rows(found, [(-3, 0), (-2, 1), (-1, 2), (0, 3), *((vertex, 4) for vertex in range(1, 5))])
     assert n_stages_of(100, rows) == 0
+
+
+def test_a_repair_does_not_shuffle_the_copies_of_sound_keys(frame, sites, stages):
+    holdings = [(f"s{i % 100}-{j}", f"k{i}", "v") for i in range(1000) for j in range(5)]
+    with stages() as rows:
+        repair = repair_replicas(sites.tables[0], frame(holdings, "holdings"), frame([("s7-2",)], "node_id string"))
+        assert_same_rows(repair.holdings, holdings)
+    assert_same_rows(repair.new_copies, [(f"k{i}", "s7-2", "v", "s7-0", 1) for i in range(7, 1000, 100)])
+    assert n_stages_of(4000, rows) == 0
