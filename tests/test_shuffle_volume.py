@@ -1,7 +1,9 @@
 """Large tables are shuffled a few times and in tasks of bounded size, however many steps a job takes."""
 
 import itertools
+from collections import Counter
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
@@ -288,3 +290,90 @@ def test_a_repair_does_not_shuffle_the_copies_of_sound_keys(frame, sites, stages
         assert_same_rows(repair.holdings, holdings)
     assert_same_rows(repair.new_copies, [(f"k{i}", "s7-2", "v", "s7-0", 1) for i in range(7, 1000, 100)])
     assert n_stages_of(4000, rows) == 0
+
+
+@pytest.fixture
+def beside_the_sites(frame, sites, stages):
+    """Places more writes on more nodes together with those of the `sites`, and returns the rows of each stage."""
+
+    def run(nodes, writes):
+        nodes, holdings, writes = sites.nodes + nodes, tuples(sites.tables[1]), tuples(sites.tables[2]) + writes
+        with stages() as rows:
+            placed = replication.place_replicas(frame(nodes, "overlay_nodes"), sites.tables[1], frame(writes, WRITES))
+        assert_same_rows(placed.replicas(), brute_force.Store(nodes, holdings).replicate_all(writes))
+        return rows
+
+    return run
+
+
+def test_one_sweeping_origin_does_not_shuffle_the_offers_of_all_others(beside_the_sites):
+    nodes = [("gate", 0, [f"n{i:02d}" for i in range(20)]), *((f"n{i:02d}", 2, []) for i in range(20))]
+    rows = beside_the_sites(nodes, [(2000 + i, "gate", f"k{i}", "v") for i in range(20)])
+    # Offers and grants are stored.
+    assert n_stages_of(5000, rows) == 2
+
+
+def test_a_crowded_node_does_not_move_the_offers_at_other_nodes_again(frame, stages, monkeypatch):
+    monkeypatch.setattr(ordering, "LARGE_GROUP", 40)
+    nodes = [(f"s{i}-{j}", 9, [f"s{i}-{k}" for k in range(1, 5) if not j]) for i in range(100) for j in range(5)]
+    nodes += [("a", 0, ["fills", "lasts"]), ("b", 0, ["fills", "lasts"]), ("fills", 45, []), ("lasts", 99, [])]
+    writes = [(seq, f"s{seq % 100}-0", f"k{seq}", "v") for seq in range(1000)]
+    writes += [(1000 + i, "ab"[i % 2], f"k{i % 71}", "w") for i in range(130)]
+    with stages() as rows:
+        placed = replication.place_replicas(frame(nodes, "overlay_nodes"), frame([], "holdings"), frame(writes, WRITES))
+    assert_same_rows(placed.replicas(), brute_force.Store(nodes).replicate_all(writes))
+    # The offers are stored, and judged in each of two passes.
+    assert n_stages_of(5000, rows) == 3
+
+
+def test_the_nth_smallest_is_found_in_any_block(frame, monkeypatch):
+    monkeypatch.setattr(ordering, "LARGE_GROUP", 10)
+    values = [-12, -3, 0, 9, 10, 19, 20, 55]
+    rows = frame([(n, value, n) for n in range(1, 10) for value in values], "id int, value bigint, n int")
+    assert_same_rows(ordering.nth_smallest(rows, "id", "value", "n"), enumerate(values, 1))
+
+
+def test_widening_some_lists_does_not_store_the_others_again(frame, written):
+    nodes = star_sites(10) + [(gate, 0, [f"n{i:03d}" for i in range(200)]) for gate in "abc"]
+    store, table = brute_force.Store(nodes), frame(nodes, "overlay_nodes")
+    nearby = vicinity.Vicinity(table, table.selectExpr("node_id AS origin"))
+    for gate in "aba":
+        assert nearby.widen(frame([(gate,)], "origin string"))
+    widths = {"b": 128, "c": 32}
+    listed = [(origin, *near) for origin, _, _ in nodes for near in store.by_distance(origin)[: widths.get(origin)]]
+    assert_same_rows(nearby.nodes.select("origin", "hops", "node_id"), listed)
+    assert max(table.n_rows for table in written) < 30 * 300
+
+
+def sifted_placement(*tables):
+    """For the fixtures of the module, which are made before `always_sifted`."""
+    with mock.patch.object(skew, "SMALL_TABLE", 0):
+        return replication.place_replicas(*tables)
+
+
+@pytest.fixture(scope="module")
+def sifted(sites):
+    return sifted_placement(*sites.tables)
+
+
+def test_nodes_are_counted_up_without_shuffling_the_copies_of_unshared_keys(sites, sifted, stages):
+    with stages() as rows:
+        filled = tuples(replication.node_fill_order(*sites.tables[:2], sifted))
+    before, after = (Counter(row[0] for row in entries) for entries in (tuples(sites.tables[1]), sites.entries))
+    assert_same_rows(filled, [(node, before[node], after[node], {"c": 1000}.get(node)) for node, _, _ in sites.nodes])
+    assert n_stages_of(4900, rows) == 0
+
+
+@pytest.fixture(scope="module")
+def meeting(frame):
+    """Two origins bring `both` to one node. `own` is written twice at one origin, and refused at another."""
+    nodes = [("a", 9, ["c"]), ("b", 9, ["c"]), ("c", 9, [])]
+    series = [("a", "both"), ("b", "both"), ("a", "own"), ("a", "own"), ("ghost", "own"), ("b", "held")]
+    writes = [(seq, origin, key, f"v{seq}") for seq, (origin, key) in enumerate(series)]
+    tables = frame(nodes, "overlay_nodes"), frame([("c", "held", "old")], "holdings"), frame(writes, WRITES)
+    return sifted_placement(*tables)
+
+
+def test_a_key_from_two_origins_takes_one_slot(meeting):
+    shared = [("a", "both", 0), ("c", "both", 0), ("b", "both", 1)]
+    assert_same_rows(meeting.new_copies(), [*shared, ("a", "own", 2), ("c", "own", 2), ("b", "held", 5)])
