@@ -377,3 +377,16 @@ def meeting(frame):
 def test_a_key_from_two_origins_takes_one_slot(meeting):
     shared = [("a", "both", 0), ("c", "both", 0), ("b", "both", 1)]
     assert_same_rows(meeting.new_copies(), [*shared, ("a", "own", 2), ("c", "own", 2), ("b", "held", 5)])
+
+
+def test_the_entries_of_unshared_keys_are_set_without_a_shuffled_row_for_each(sites, sifted, stages):
+    with stages() as rows:
+        changes = tuples(sifted.changes())
+    assert_same_rows([row[:4] for row in changes], [entry for entry in sites.entries if entry[3] is not None])
+    assert n_stages_of(4900, rows) == 0
+
+
+def test_an_entry_is_set_by_the_last_write_that_reached_it(meeting):
+    shared = [("a", "both", "v0", 0, True), ("b", "both", "v1", 1, True), ("c", "both", "v1", 1, True)]
+    own = [("a", "own", "v3", 3, True), ("c", "own", "v3", 3, True)]
+    assert_same_rows(meeting.changes(), [*shared, *own, ("b", "held", "v5", 5, True), ("c", "held", "v5", 5, False)])
